@@ -1,0 +1,32 @@
+"""Submitting independent Spark actions at the same time, so that one's tail idles no executor."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from martwright.sources.warehouse import Release, Writer, write_parquet
+
+Result = TypeVar("Result")
+
+
+def for_each(
+    spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]
+) -> dict[str, Result]:
+    """Call ``action`` for all names at once. The first failure is raised when all have ended."""
+    with ThreadPoolExecutor() as pool:
+        running = {
+            name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
+        }
+    return {name: future.result() for name, future in running.items()}
+
+
+def replace_all(
+    release: Release, tables: Mapping[str, DataFrame], writer: Writer = write_parquet
+) -> dict[str, int]:
+    """Replace several tables of a release at once. Returns their sizes."""
+    return for_each(release.spark, tables, lambda name: release.replace(name, tables[name], writer))
