@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import calendar
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,3 +24,9 @@ def quarter_start(day: Column | str) -> Column:
 def wall_clock(moment: datetime) -> Column:
     """``moment`` as a timestamp without time zone, whatever the zones of session and machine."""
     return F.expr(literal(moment))
+
+
+def years_before(day: date, years: int) -> date:
+    """The same day in an earlier year; 28 February where that year has no 29th."""
+    year = day.year - years
+    return day.replace(year=year, day=min(day.day, calendar.monthrange(year, day.month)[1]))

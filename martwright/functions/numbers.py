@@ -25,15 +25,19 @@ def round_half_up(value: Column, scale: int) -> Column:
     """``value`` as ``decimal(18, scale)``, halves away from zero.
 
     Rounding to six places first keeps the last bits of a floating-point sum, which vary with the
-    order of addition, from deciding a half.
+    order of addition, from deciding a half. A value too large for the type becomes null, so that
+    one absurd record cannot stop a whole mart.
     """
-    return value.cast("decimal(38,6)").cast(f"decimal(18,{scale})")
+    return value.try_cast("decimal(38,6)").try_cast(f"decimal(18,{scale})")
 
 
 def exact_ratio(numerator: str, denominator: str, decimal_type: str) -> Column:
-    """Two whole-number columns divided without floating point and rounded half up; null for 0."""
+    """Two whole-number columns divided without floating point, halves away from zero.
+
+    Null if the denominator is 0 or the result is too large for the type.
+    """
     quotient = f"try_divide(CAST({numerator} AS decimal(19,0)), {denominator})"
-    return F.expr(f"CAST({quotient} AS {decimal_type})")
+    return F.expr(f"try_cast({quotient} AS {decimal_type})")
 
 
 def percent_change(value: Column, base: Column) -> Column:

@@ -46,7 +46,8 @@ def lookup(
         return _join(facts, F.broadcast(dimension), keys, how, nulls_match)
 
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = f"xxhash64({', '.join(f'CAST({quoted(key)} AS string)' for key in keys)})"
+    types = dict(facts.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({quoted(k)} AS {types[k]})' for k in keys)})"
     hot = [] if facts.isStreaming else _hot_hashes(facts, key_hash, partitions)
     if not hot:
         return _join(facts, dimension, keys, how, nulls_match)
@@ -99,7 +100,7 @@ def asof_join(events: DataFrame, states: DataFrame, key: str, day: str, since: s
         .where("_state IS NULL AND _latest IS NOT NULL")
         .selectExpr(key, day, "_latest.*")
     )
-    return lookup(events, answers, [key, day], "left").selectExpr(*events.columns, *values)
+    return lookup(events, answers, [key, day], "left")
 
 
 def _hot_hashes(facts: DataFrame, key_hash: str, partitions: int) -> list[int]:
@@ -114,8 +115,8 @@ def _hot_hashes(facts: DataFrame, key_hash: str, partitions: int) -> list[int]:
 def _join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, nulls_match: bool
 ) -> DataFrame:
-    if not nulls_match:
-        return left.join(right, keys, how)
+    """Join on equally named keys, keeping the left side's columns in their order."""
     twins = {key: f"_same_{key}" for key in keys}
-    same = " AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
+    equals = "<=>" if nulls_match else "="
+    same = " AND ".join(f"{quoted(key)} {equals} {quoted(twin)}" for key, twin in twins.items())
     return left.join(right.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())

@@ -128,6 +128,13 @@ def with_row_number(table: DataFrame, order: Sequence[Column | str], name: str)
     return Stored(placed.frame.withColumn(name, number).drop("_id"), placed.rows)
 
 
+def keep_largest_groups(rows: DataFrame, key: str, groups: int) -> DataFrame:
+    """All rows of the most frequent non-null keys, ties going to the smaller. Reads twice."""
+    sizes = rows.dropna(subset=[key]).groupBy(key).count()
+    largest = sizes.orderBy(F.desc("count"), key).take(groups)
+    return rows.where(F.col(key).isin([row[key] for row in largest]))
+
+
 def report_order(*order: Column | str) -> Column:
     """Row numbers for a summary with one row per code, week or top-k entry.
 
