@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from martwright.operators.checks import require_empty, require_key
 from martwright.plans.parallel import for_each, replace_all
-from martwright.portal import grade_mart, performance_mart, reports
+from martwright.portal import audits, grade_mart, performance_mart, reports
 from martwright.portal.logs import ENROLMENT, clean_logs, rejected_logs
 from martwright.sources.csv_files import read_csv, require_csv
 from martwright.sources.jdbc import Database, append_once
@@ -45,6 +45,18 @@ def clean(spark: SparkSession, source: str, target: str, strict: bool = False) -
     return release.written
 
 
+def write_audits(spark: SparkSession, source: str, target: str) -> dict[str, int]:
+    """Publish the log's key problems and rule violations, and where the marts' grades disagree."""
+    logs = read_table(spark, source, "user_logs")
+    findings = {
+        "key_problems": audits.log_key_problems(logs),
+        "rule_violations": audits.log_rule_violations(logs),
+        "grade_disagreements": audits.grade_disagreements(logs),
+    }
+    with publishing(spark, target) as release:
+        return replace_all(release, findings)
+
+
 def update_grade_mart(
     spark: SparkSession, source: str, target: str, run_time: datetime
 ) -> dict[str, int]:

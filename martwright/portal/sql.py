@@ -20,7 +20,7 @@ _MEANS = """avg(s_all) AS avg_s_all, avg(s_course_viewed) AS avg_course_viewed,
 def hundredths(numerator: str, denominator: str, precision: int) -> str:
     """A ratio of whole numbers, rounded half away from zero without floating point."""
     steps = f"(200 * abs({numerator}) + {denominator}) // nullif(2 * {denominator}, 0)"
-    return f"CAST(sign({numerator}) * ({steps})::BIGINT * 0.01 AS DECIMAL({precision}, 2))"
+    return f"try_cast(sign({numerator}) * ({steps})::BIGINT * 0.01 AS DECIMAL({precision}, 2))"
 
 
 CLEAN_LOGS = f"""
