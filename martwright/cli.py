@@ -12,8 +12,6 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
-
 from martwright.defaults import SEED
 from martwright.estate import jobs as estate
 from martwright.estate import raw_layer
@@ -95,14 +93,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martwright", description="Run a Martwright job.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.name in OPTIONS:
-                default = fallbacks.get(parameter.name, parameter.default)
-                presence = {"required": True} if default is parameter.empty else {"default": default}
-                flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, **presence, **OPTIONS[parameter.name])
+            if parameter.name not in OPTIONS:
+                continue
+            default = fallbacks.get(parameter.name, parameter.default)
+            presence = {"required": True} if default is parameter.empty else {"default": default}
+            flag = "--" + parameter.name.replace("_", "-")
+            command.add_argument(flag, **presence, **OPTIONS[parameter.name])
     return parser
 
 

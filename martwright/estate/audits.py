@@ -80,12 +80,13 @@ def ownership_problems(properties: DataFrame, owners: DataFrame) -> DataFrame:
     lists = properties.select("property_id", owners_from_json("owner_info").alias("entries"))
     ids = "array_compact(entries.owner_id)"
     share_sum = "aggregate(entries, 0D, (total, e) -> total + coalesce(e.share, 0))"
+    deviation = f"round(abs({share_sum} - 1), 12)"
     faults = _problems(
         unreadable="entries IS NULL",
         no_owner="array_size(entries) = 0",
         repeated_owner=f"array_size(array_distinct({ids})) < array_size({ids})",
         bad_share="exists(entries, e -> e.share IS NULL OR e.share <= 0 OR e.share > 1)",
-        share_sum=f"array_size(entries) > 0 AND round(abs({share_sum} - 1), 12) > {SHARE_TOLERANCE}",
+        share_sum=f"array_size(entries) > 0 AND {deviation} > {SHARE_TOLERANCE}",
     )
     entry_count = "array_size(entries) AS entry_count"
     listed = lists.selectExpr("property_id", entry_count, "explode(entries.owner_id) AS owner_id")
@@ -96,23 +97,23 @@ def ownership_problems(properties: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def deal_party_problems(transactions: DataFrame, properties: DataFrame) -> DataFrame:
-    """Deals whose seller is the buyer, or neither is listed as owner nor bought on an earlier day."""
+    """Deals whose seller is the buyer, or is no listed owner and did not buy on an earlier day."""
     first_purchases = (
         transactions.where("deal_date IS NOT NULL")
         .groupBy("property_id", F.expr("buyer_id AS seller_id"))
         .agg(*named(bought_on="min(deal_date)"))
     )
-    lists = properties.select("property_id", owners_from_json("owner_info").owner_id.alias("listed"))
-    sales = lookup(transactions.where("seller_id IS NOT NULL"), lists, "property_id").withColumn(
-        "listed", F.expr("array_contains(listed, seller_id)")
+    lists = properties.select("property_id", owners_from_json("owner_info").owner_id.alias("ids"))
+    sales = transactions.where("seller_id IS NOT NULL")
+    checked = lookup(sales, lists, "property_id").selectExpr(
+        *sales.columns, "array_contains(ids, seller_id) AS listed"
     )
+    traced = lookup(checked, first_purchases, ["property_id", "seller_id"], "left", keys_like=sales)
     faults = _problems(
         self_sale="seller_id = buyer_id",
         seller_without_title="(listed OR bought_on < deal_date) IS NOT TRUE",
     )
-    return lookup(sales, first_purchases, ["property_id", "seller_id"], "left").selectExpr(
-        "transaction_id", faults, "property_id", "seller_id"
-    )
+    return traced.selectExpr("transaction_id", faults, "property_id", "seller_id")
 
 
 def _problems(**conditions: str) -> str:

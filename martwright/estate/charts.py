@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.estate.deals import located_deals
 from martwright.functions.addresses import lenient_district
 from martwright.functions.dates import quarter_start
 from martwright.functions.sql_text import named
-from martwright.estate.deals import located_deals
 from martwright.operators.joins import lookup
-from martwright.operators.ranking import report_order
+from martwright.operators.ranking import with_sort_order
 from martwright.sources.scratch import checkpoint
 
 TREND_KEY = ("quarter_start", "property_type")
@@ -26,7 +26,7 @@ def top_priced_districts(mart: DataFrame, size: int = 15) -> DataFrame:
         .orderBy(*dearest_first)
         .limit(size)
         .select(
-            report_order(*dearest_first).alias("price_rank"),
+            F.row_number().over(Window.orderBy(*dearest_first)).alias("price_rank"),
             "district",
             "property_type",
             "avg_price_per_sqm",
@@ -38,11 +38,8 @@ def top_priced_districts(mart: DataFrame, size: int = 15) -> DataFrame:
 
 def deals_by_property_type(mart: DataFrame) -> DataFrame:
     """The mart's deals per property type, numbered from the largest."""
-    return (
-        mart.groupBy("property_type")
-        .agg(F.expr("sum(total_deals) AS total_deals"))
-        .withColumn("sort_order", report_order(F.desc("total_deals"), "property_type"))
-    )
+    counts = mart.groupBy("property_type").agg(F.expr("sum(total_deals) AS total_deals"))
+    return with_sort_order(counts, F.desc("total_deals"), "property_type")
 
 
 def trend_sums(transactions: DataFrame, properties: DataFrame) -> DataFrame:
@@ -53,7 +50,9 @@ def trend_sums(transactions: DataFrame, properties: DataFrame) -> DataFrame:
         .groupBy(quarter_start("deal_date").alias("quarter_start"), "property_type")
         .agg(
             *named(
-                deal_count="count(*)", priced_deals="count(price)", unit_price_sum="sum(price / area)"
+                deal_count="count(*)",
+                priced_deals="count(price)",
+                unit_price_sum="sum(price / area)",
             )
         )
     )

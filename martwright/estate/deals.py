@@ -15,9 +15,9 @@ def located_deals(transactions: DataFrame, properties: DataFrame, district: Colu
 
     The rule runs once per property, ahead of the join, so no address is copied to its deals.
     """
-    located = properties.withColumn("district", district).drop("address")
+    located = properties.select("property_id", district.alias("district"), "property_type", "area")
     found = located.where(f"district != {literal(OTHER_DISTRICT)}")
-    return lookup(transactions, found.selectExpr("property_id", "district", "property_type", "area"), "property_id")
+    return lookup(transactions, found, "property_id")
 
 
 def deal_facts(transactions: DataFrame, properties: DataFrame) -> DataFrame:

@@ -77,37 +77,39 @@ class EstateGraph:
 
     def links(self) -> DataFrame:
         """The triples that link two individuals, leaving out references to unknown ones."""
-        holdings = self.properties.selectExpr("property_id", "explode_outer(owner_ids) AS owner_id")
-        links = [_linked(resolve_links(holdings, owner_id=self.owners), "owner_id", OWNS, "property_id")]
+        holdings = self.properties.selectExpr("explode_outer(owner_ids) AS owner_id", "property_id")
+        links = [_linked(resolve_links(holdings, owner_id=self.owners), OWNS, "property_id")]
         for predicate, table, column, parent in (
             (CONCERNS, self.deals, "property_id", self.properties),
             (SELLER, self.deals, "seller_id", self.owners),
             (BUYER, self.deals, "buyer_id", self.owners),
             (LISTS, self.prices, "property_id", self.properties),
         ):
-            resolved = resolve_links(table, **{column: parent})
-            links.append(_linked(resolved, table.columns[0], predicate, column))
+            links.append(_linked(resolve_links(table, **{column: parent}), predicate, column))
         return reduce(DataFrame.union, links)
 
     def triples(self) -> DataFrame:
         """All types, attributes and links."""
-        tables = {OWNER: self.owners, PROPERTY: self.properties, DEAL: self.deals, PRICE: self.prices}
-        descriptions = [
-            describe(
-                table,
-                _individual(class_name, table.columns[0]),
-                class_name,
-                {a: value for a, value in ATTRIBUTES.items() if a.domain == class_name},
-            )
-            for class_name, table in tables.items()
+        parts = [
+            _described(self.owners, OWNER),
+            _described(self.properties, PROPERTY),
+            _described(self.deals, DEAL),
+            _described(self.prices, PRICE),
+            self.links(),
         ]
-        return reduce(DataFrame.union, [*descriptions, self.links()])
+        return reduce(DataFrame.union, parts)
 
 
 def _individual(class_name: str, column: str) -> Column:
     return entity_id(ID_PREFIXES[class_name], column)
 
 
-def _linked(rows: DataFrame, source: str, predicate: Predicate, target: str) -> DataFrame:
-    subject = _individual(predicate.domain, source)
+def _described(rows: DataFrame, class_name: str) -> DataFrame:
+    own = {label: value for label, value in ATTRIBUTES.items() if label.domain == class_name}
+    return describe(rows, _individual(class_name, rows.columns[0]), class_name, own)
+
+
+def _linked(rows: DataFrame, predicate: Predicate, target: str) -> DataFrame:
+    """Links from the individual in the first column to the one in the column ``target``."""
+    subject = _individual(predicate.domain, rows.columns[0])
     return link(rows, subject, predicate, _individual(predicate.range, target))

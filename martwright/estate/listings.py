@@ -24,12 +24,12 @@ def current_prices(history: DataFrame) -> DataFrame:
         _complete(history)
         .groupBy("property_id")
         .agg(F.expr("max(struct(change_date, price_history_id, new_price)) AS latest"))
-        .selectExpr("property_id", "latest.price_history_id", "latest.change_date", "latest.new_price")
+        .select("property_id", "latest.price_history_id", "latest.change_date", "latest.new_price")
     )
 
 
 def price_periods(history: DataFrame) -> DataFrame:
-    """The periods in which each price was valid; ``valid_to`` is exclusive and null for the last."""
+    """When each price was valid; ``valid_to`` is exclusive, and null for the current price."""
     in_order = "OVER (PARTITION BY property_id ORDER BY change_date)"
     return (
         daily_prices(history)

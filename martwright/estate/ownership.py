@@ -20,7 +20,7 @@ from martwright.operators.joins import lookup
 
 def list_entries(properties: DataFrame, *carried: str) -> DataFrame:
     """One row per entry of each readable owner list, with further ``carried`` property columns."""
-    entries = properties.select("property_id", *carried, F.posexplode(owners_from_json("owner_info")))
+    entries = properties.select("*", F.posexplode(owners_from_json("owner_info")))
     return entries.selectExpr("property_id", "pos + 1 AS entry_no", "col.*", *carried)
 
 
@@ -37,7 +37,8 @@ def owner_list_encodings(properties: DataFrame) -> DataFrame:
     whole in its row, so it is merged there, from the runs of equal owners in the sorted list.
     """
     usable = "sort_array(filter(listed, e -> e.owner_id IS NOT NULL AND e.share IS NOT NULL))"
-    run_starts = "transform(entries, (e, i) -> if(e.owner_id = get(entries, i - 1).owner_id, NULL, i))"
+    same_owner = "e.owner_id = get(entries, i - 1).owner_id"
+    run_starts = f"transform(entries, (e, i) -> if({same_owner}, NULL, i))"
     run = "slice(entries, start + 1, coalesce(get(starts, n + 1), size(entries)) - start)"
     total = f"aggregate({run}, 0D, (total, e) -> total + e.share)"
     merged = f"""transform(starts, (start, n) -> struct(

@@ -71,7 +71,7 @@ def estimated_quartiles(facts: DataFrame) -> DataFrame:
         facts.where("property_type IS NOT NULL AND price IS NOT NULL")
         .groupBy(*SEGMENT)
         .agg(*named(priced_deals="count(*)", found=quartiles))
-        .selectExpr(*SEGMENT, "priced_deals", "found[0] AS q1", "found[1] AS median", "found[2] AS q3")
+        .selectExpr("* EXCEPT (found)", "found[0] AS q1", "found[1] AS median", "found[2] AS q3")
     )
 
 

@@ -57,7 +57,11 @@ def estate_chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.build_price_mart(spark, data_dir, mart)
     jobs.write_chart_datasets(spark, data_dir, mart, target)
     report = Namespace(spark, target)
-    plotted = [report.read(name).selectExpr(literal(name), *sql) for name, sql in PLOTTED_VALUES.items()]
+    plotted = [
+        report.read(chart).selectExpr(literal(chart), *values)
+        for chart, values in PLOTTED_VALUES.items()
+        if chart in report
+    ]
     return reduce(DataFrame.union, plotted).toDF("chart", "label", "series", "amount")
 
 

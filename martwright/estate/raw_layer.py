@@ -114,7 +114,8 @@ def _keep_one_row_per_key(release: Release, name: str, tally: _Tally) -> None:
     )
     reason = f"if({row_key} IS NULL, 'null key', 'repeated key')"
     tally.quarantined.append(surplus.selectExpr(literal(name), reason, "copies", "to_json(row)"))
-    tally.repeated_key_rows = tally.rows_read - release.replace(name, sound.union(kept.select("row.*")))
+    remaining = release.replace(name, sound.union(kept.select("row.*")))
+    tally.repeated_key_rows = tally.rows_read - remaining
 
 
 def _reject_dangling(release: Release, name: str, tally: _Tally) -> None:

@@ -371,3 +371,25 @@ SELECT * REPLACE (
     nullif(cadastral_number, '') AS cadastral_number, nullif(owner_info, '') AS owner_info)
 FROM estate_properties
 """
+
+SEGMENT_PRICES = f"""
+SELECT district, property_type, list(price ORDER BY price) AS prices
+FROM ({DEAL_FACTS}) WHERE property_type IS NOT NULL AND price IS NOT NULL GROUP BY ALL
+"""
+
+VALUED_DEALS = """
+SELECT transaction_id, deal_date >= DATE '2026-01-01' AS is_test, price, area
+FROM estate_transactions JOIN estate_properties USING (property_id)
+WHERE price > 0 AND area > 0 AND deal_date IS NOT NULL
+"""
+
+CO_OWNERS = f"""
+WITH known AS (FROM ({OWNER_SHARES}) WHERE owner_known)
+SELECT one.owner_id, other.owner_id FROM known one JOIN known other USING (property_id)
+"""
+
+DEAL_PARTIES = """
+SELECT seller_id, buyer_id FROM estate_transactions
+WHERE seller_id <> buyer_id AND seller_id IN (SELECT owner_id FROM estate_owners)
+    AND buyer_id IN (SELECT owner_id FROM estate_owners)
+"""

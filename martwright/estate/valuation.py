@@ -31,9 +31,9 @@ PLAUSIBLE_SPREAD = 3.0
 PRIOR_DEALS = 0.5
 
 PROPERTY_FEATURES = {
-    "is_house": "double(lower(trim(property_type)) <=> 'дом')",
-    "is_commercial": "double(lower(trim(property_type)) <=> 'коммерческое')",
-    "is_ground_floor": "double(floor_no <=> 1)",
+    "is_house": "if(trim(property_type) IN ('Дом', 'дом'), 1D, 0D)",
+    "is_commercial": "if(trim(property_type) IN ('Коммерческое', 'коммерческое'), 1D, 0D)",
+    "is_ground_floor": "if(floor_no = 1, 1D, 0D)",
     "log_area": "ln(area)",
     "decades_newer": "if(build_year BETWEEN 1800 AND 2100, (build_year - 1990) / 10, 0)",
 }
@@ -54,8 +54,9 @@ def value_deals(
 
     The baseline is the area times the training deals' median price per square metre.
     """
+    district = lenient_district("address").alias("district")
     described = properties.where("area > 0").select(
-        "property_id", "area", lenient_district("address").alias("district"), *named(**PROPERTY_FEATURES)
+        "property_id", "area", district, *named(**PROPERTY_FEATURES)
     )
     dated = transactions.where("price > 0 AND deal_date IS NOT NULL").selectExpr(
         "transaction_id",

@@ -18,8 +18,8 @@ MART_PREFIXES = ("г.", "к.", "п.", "д.", "с.", "клх ")
 LENIENT_PREFIXES = ("г.", "к.", "п.", "д.", "с.", "ст.", "клх ")
 
 # The tolerant rule's settlement name: Cyrillic words up to a comma or a house number.
-LENIENT_NAME = r"([А-Яа-яЁё\s-]+?)(?:,|\s+[д.,])"
-FIRST_WORD = r"([^\s,]+)"
+LENIENT_NAME = r"[А-Яа-яЁё\s-]+?(?=,|\s+[д.,])"
+FIRST_WORD = r"[^\s,]+"
 
 
 def strict_district(address: str, prefixes: Sequence[str] = MART_PREFIXES) -> Column:
@@ -45,10 +45,9 @@ def lenient_district(address: str, prefixes: Sequence[str] = LENIENT_PREFIXES) -
     """
     column = quoted(address)
     opening = rf"(?U)^(?:{'|'.join(map(_verbatim, prefixes))})\s*+"
-    name, word = _group(column, opening + LENIENT_NAME), _group(column, opening + FIRST_WORD)
-    return F.expr(
-        f"if({column} RLIKE {literal(opening)}, coalesce({name}, {word}), {literal(OTHER_DISTRICT)})"
-    )
+    name = _group(column, f"{opening}({LENIENT_NAME}|{FIRST_WORD})")
+    without_name = f"if({column} RLIKE {literal(opening)}, NULL, {literal(OTHER_DISTRICT)})"
+    return F.expr(f"coalesce({name}, {without_name})")
 
 
 def _verbatim(text: str) -> str:
@@ -56,4 +55,5 @@ def _verbatim(text: str) -> str:
 
 
 def _group(column: str, pattern: str) -> str:
-    return f"nullif(regexp_extract({column}, {literal(pattern)}, 1), '')"
+    """SQL for the first match's group, or null; ``nullif(regexp_extract())`` would match twice."""
+    return f"get(regexp_extract_all({column}, {literal(pattern)}), 0)"

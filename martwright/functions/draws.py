@@ -55,11 +55,15 @@ class Draws:
         """One of ``words``."""
         return f"elt(int({self.integer(name, 1, len(words))}), {', '.join(map(literal, words))})"
 
+    def element(self, name: str, array: str) -> str:
+        """One element of a non-empty array column."""
+        return f"element_at({array}, int({self.integer(name, 1, f'size({array})')}))"
+
     def weighted(self, name: str, weights: Mapping[int | str, float]) -> str:
         """A key of ``weights``, whose values are the chances and add up to 1."""
         values = [literal(value) if isinstance(value, str) else str(value) for value in weights]
-        limits = zip(values[:-1], accumulate(weights.values()))
-        branches = (f"WHEN {self.fraction(name)} < {limit}D THEN {value}" for value, limit in limits)
+        drawn, limits = self.fraction(name), zip(values[:-1], accumulate(weights.values()))
+        branches = (f"WHEN {drawn} < {limit}D THEN {value}" for value, limit in limits)
         return f"CASE {' '.join(branches)} ELSE {values[-1]} END"
 
     def _bits(self, name: str) -> str:

@@ -15,10 +15,10 @@ def decimal_comma_to_point(text: Column | str) -> Column:
     return F.replace(text, F.lit(","), F.lit("."))
 
 
-def parse_float(text: Column) -> Column:
-    """The finite 32-bit number that ``text`` spells between optional spaces, else null."""
-    number = F.when(text.rlike(rf"^ *+{DECIMAL_NUMBER} *\z"), text.cast("float"))
-    return F.when(F.abs(number) < float("inf"), number)
+def is_float(text: Column) -> Column:
+    """Whether ``text`` spells, between optional spaces, a number that is finite in 32 bits."""
+    finite = F.abs(text.try_cast("float")) < float("inf")
+    return text.rlike(rf"^ *+{DECIMAL_NUMBER} *\z") & finite
 
 
 def round_half_up(value: Column, scale: int) -> Column:

@@ -66,9 +66,15 @@ def key_violations(rows: DataFrame, key: Sequence[str], *measures: Column) -> Da
 
 
 def dangling_references(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """The rows whose ``column`` is neither null nor in the first column of ``parent``."""
-    filled = child.where(f"{quoted(column)} IS NOT NULL")
-    return lookup(filled, key_column(parent, column), column, "anti")
+    """The rows whose ``column`` is neither null nor in the first column of ``parent``.
+
+    If either side is text, as one stray word in a CSV file makes it, both are compared as text.
+    """
+    as_text = "string" in (dict(child.dtypes)[column], parent.dtypes[0][1])
+    value = f"string({quoted(column)}) AS _value" if as_text else f"{quoted(column)} AS _value"
+    filled = child.where(f"{quoted(column)} IS NOT NULL").selectExpr("*", value)
+    keys = key_column(parent, column).selectExpr(value)
+    return lookup(filled, keys, "_value", "anti").drop("_value")
 
 
 def require_empty(violations: DataFrame, problem: str) -> None:

@@ -24,14 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining.rows:
         leaders = _choose_leaders(remaining.frame, seed=len(contractions))
         contractions.append(leaders)
-        remaining = checkpoint(_simple(_follow(_follow(remaining.frame, "a", leaders), "b", leaders)))
+        remaining = checkpoint(_simple(_follow(remaining.frame, leaders, "a", "b")))
     if not contractions:
         return remaining.frame.selectExpr("a AS node", "b AS component", "0L AS size")
 
     # Undoing the steps from the last keeps each join as small as its step was.
     labels = contractions.pop()
     for earlier in reversed(contractions):
-        labels = checkpoint(_follow(earlier.frame, "leader", labels))
+        labels = checkpoint(_follow(earlier.frame, labels, "leader"))
     groups = labels.frame.groupBy("leader").agg(*named(component="min(node)", size="count(*)"))
     return lookup(labels.frame, groups, "leader", dimension_rows=labels.rows).drop("leader")
 
@@ -75,14 +75,17 @@ def _choose_leaders(edges: DataFrame, seed: int) -> Stored:
     )
     first = f"if({priority('next')} < {priority('leader')}, next, leader) AS leader"
     for _ in range(2):
-        ahead = _follow(leaders.frame.selectExpr("*", "leader AS next"), "next", leaders)
+        ahead = _follow(leaders.frame.selectExpr("*", "leader AS next"), leaders, "next")
         leaders = checkpoint(ahead.selectExpr("node", first))
     return leaders
 
 
-def _follow(rows: DataFrame, column: str, leaders: Stored) -> DataFrame:
-    """Replace the node in ``column`` by its leader, where it has one."""
-    pointers = leaders.frame.toDF(column, "_leader")
-    found = lookup(rows, pointers, column, "left", dimension_rows=leaders.rows)
-    replaced = f"coalesce(_leader, {column}) AS {column}"
-    return found.selectExpr(*(replaced if name == column else name for name in rows.columns))
+def _follow(rows: DataFrame, leaders: Stored, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their leaders, where they have one."""
+    moved = rows
+    for column in columns:
+        pointers = leaders.frame.toDF(column, "_leader")
+        found = lookup(moved, pointers, column, "left", dimension_rows=leaders.rows, keys_like=rows)
+        replaced = f"coalesce(_leader, {column}) AS {column}"
+        moved = found.selectExpr(*(replaced if name == column else name for name in rows.columns))
+    return moved

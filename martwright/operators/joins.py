@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,8 +11,12 @@ from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import quoted
 
-HOT_KEY_SAMPLE = 0.01
-MOST_HOT_KEYS = 256
+# A key is hot, and is cut into pieces, if fewer than this many like it fill a shuffle partition.
+PIECES_PER_PARTITION = 8
+
+# Hot keys are judged from a sample, and only if it shows them often enough to be more than noise.
+SAMPLE_FRACTION = 0.01
+FEWEST_SIGHTINGS = 10
 
 
 def fits_broadcast(frame: DataFrame, rows: int | None = None) -> bool:
@@ -32,12 +38,14 @@ def lookup(
     *,
     dimension_rows: int | None = None,
     nulls_match: bool = False,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``facts`` to the few ``dimension`` rows of their key: inner, left, semi or anti.
 
-    A dimension that passes ``fits_broadcast`` is broadcast. Otherwise the facts of the busiest
-    keys are spread over all shuffle partitions and only those keys' dimension rows are copied.
-    Finding these keys reads ``facts`` once more, so it should be a scan or a stored result.
+    A dimension that passes ``fits_broadcast`` is broadcast. Otherwise each hot key's facts are
+    salted over as many partitions as they need, and only those keys' dimension rows are copied.
+    Hot keys are found in a sample of ``facts`` or, where that would repeat an earlier join, of
+    the table ``keys_like`` that the facts came from.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "semi", "anti"):
@@ -48,16 +56,19 @@ def lookup(
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     types = dict(facts.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({quoted(k)} AS {types[k]})' for k in keys)})"
-    hot = [] if facts.isStreaming else _hot_hashes(facts, key_hash, partitions)
-    if not hot:
+    pieces = _pieces(facts if keys_like is None else keys_like, key_hash, partitions)
+    if pieces is None:
         return _join(facts, dimension, keys, how, nulls_match)
 
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        slot = F.expr(f"int((pmod({key_hash}, {partitions}) + _slot) % {partitions})")
+        slotted = side.withColumn("_slot", F.expr(salt)).withColumn("_slot", slot)
+        return slotted.repartitionById(partitions, "_slot")
+
     # The partition id also splits identical rows and, unlike a random salt, survives a retry.
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
-    salt = F.expr(f"if({is_hot}, spark_partition_id() % {partitions}, 0)")
-    every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {partitions - 1}, 0)))")
-    facts, dimension = facts.withColumn("_salt", salt), dimension.withColumn("_salt", every_salt)
-    return _join(facts, dimension, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    spread = salted(facts, f"spark_partition_id() % {pieces}")
+    copied = salted(dimension, f"explode(sequence(0, {pieces} - 1))")
+    return _join_in_slots(spread, copied, [*keys, "_slot"], how, nulls_match).drop("_slot")
 
 
 def key_column(table: DataFrame, name: str) -> DataFrame:
@@ -67,9 +78,10 @@ def key_column(table: DataFrame, name: str) -> DataFrame:
 
 def resolve_links(links: DataFrame, **ends: DataFrame) -> DataFrame:
     """The links whose ends all exist; each ``column=table`` names an end and its keyed table."""
+    resolved = links
     for column, table in ends.items():
-        links = lookup(links, key_column(table, column), column, "semi")
-    return links
+        resolved = lookup(resolved, key_column(table, column), column, "semi", keys_like=links)
+    return resolved
 
 
 def mark_known(rows: DataFrame, column: str, table: DataFrame, flag: str) -> DataFrame:
@@ -103,13 +115,35 @@ def asof_join(events: DataFrame, states: DataFrame, key: str, day: str, since: s
     return lookup(events, answers, [key, day], "left")
 
 
-def _hot_hashes(facts: DataFrame, key_hash: str, partitions: int) -> list[int]:
-    """Hashes of the keys that would fill about half a shuffle partition or more by themselves."""
-    sample = facts.selectExpr(f"{key_hash} AS key_hash").sample(HOT_KEY_SAMPLE, seed=0)
-    by_size = sample.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
-    busiest = by_size.take(MOST_HOT_KEYS + 1)
-    total = busiest[0]["count"] if busiest else 0
-    return [row.key_hash for row in busiest[1:] if 2 * row["count"] * partitions > total]
+def _pieces(facts: DataFrame, key_hash: str, partitions: int) -> str | None:
+    """SQL for the number of pieces that a row's key is cut into; None if no key is hot.
+
+    There is room for only a few hot keys per partition, which bounds what is collected.
+    """
+    if facts.isStreaming:
+        return None
+    all_pieces = partitions * PIECES_PER_PARTITION
+    sample = facts.selectExpr(f"{key_hash} AS key_hash").sample(SAMPLE_FRACTION, seed=0)
+    by_size = sample.rollup("key_hash").count().where(f"count >= {FEWEST_SIGHTINGS}")
+    total_and_busiest = by_size.orderBy(F.desc("count"), "key_hash").take(1 + all_pieces)
+    hot = defaultdict(list)
+    for value, sightings in total_and_busiest[1:]:
+        needed = all_pieces * sightings / total_and_busiest[0]["count"]
+        if needed > 1:
+            hot[min(2 ** math.ceil(math.log2(needed)), partitions)].append(f"{value}L")
+    tiers = [f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {n}" for n, hashes in hot.items()]
+    return f"CASE {' '.join(tiers)} ELSE 1 END" if tiers else None
+
+
+def _join_in_slots(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, nulls_match: bool
+) -> DataFrame:
+    """Join two salted sides where they are; Spark would move a semi or anti join ahead of that."""
+    if how in ("inner", "left"):
+        return _join(left, right, keys, how, nulls_match)
+    present = right.select(*keys).distinct().withColumn("_found", F.lit(True))
+    wanted = "_found" if how == "semi" else "_found IS NULL"
+    return _join(left, present, keys, "left", nulls_match).where(wanted).drop("_found")
 
 
 def _join(
@@ -117,6 +151,9 @@ def _join(
 ) -> DataFrame:
     """Join on equally named keys, keeping the left side's columns in their order."""
     twins = {key: f"_same_{key}" for key in keys}
-    equals = "<=>" if nulls_match else "="
-    same = " AND ".join(f"{quoted(key)} {equals} {quoted(twin)}" for key, twin in twins.items())
+    # Under <=> Spark would not see that both sides are already partitioned by the slot.
+    same = " AND ".join(
+        f"{quoted(key)} {'<=>' if nulls_match and key != '_slot' else '='} {quoted(twin)}"
+        for key, twin in twins.items()
+    )
     return left.join(right.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())

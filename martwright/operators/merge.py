@@ -1,7 +1,4 @@
-"""Keyed updates of an immutable table: each operator returns the table's next content.
-
-Target and source have one row per non-null key, so these joins cannot be skewed.
-"""
+"""Keyed updates of an immutable table: each operator returns the table's next content."""
 
 from __future__ import annotations
 
@@ -11,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import quoted
+from martwright.operators.joins import lookup
 
 ALWAYS = "true"
 NEVER = "false"
@@ -26,6 +24,8 @@ def merge(
 ) -> DataFrame:
     """Update and insert in one join. No row is ever deleted.
 
+    Both sides have one row per key, so the join cannot be skewed.
+
     ``overwrite`` gives, for each column that a matched row may change, the SQL condition under
     which it takes the source's value, even a null. Source rows without a match are added where
     ``insert`` holds, with null in columns that the source lacks. Conditions call the two sides
@@ -45,7 +45,7 @@ def merge(
     old = target.withColumn("_in_target", F.lit(True)).alias("target")
     new = source.withColumn("_in_source", F.lit(True)).alias("source")
     return (
-        old.join(new, list(key), "left" if insert == NEVER else "full")
+        old.join(new, list(key), "full")
         .where(f"_in_target OR ({insert})")
         .selectExpr(*map(value, target.columns))
     )
@@ -63,9 +63,15 @@ def insert_if_absent(target: DataFrame, source: DataFrame, key: Sequence[str]) -
 
 
 def update_from(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Overwrite the source's columns in matched rows and insert nothing."""
-    overwrite = dict.fromkeys(source.columns, ALWAYS)
-    return merge(target, source, key, overwrite=overwrite, insert=NEVER)
+    """Overwrite the source's columns in matched rows, even with null, and insert nothing.
+
+    Any number of target rows may share a key, so a dimension can update a table of facts.
+    """
+    updated = [name for name in source.columns if name not in key]
+    values = source.select(*key, F.struct(*updated).alias("_new"))
+    matched = lookup(target, values, key, "left")
+    new = {name: matched["_new"][name] for name in updated}
+    return update_where(matched, "_new IS NOT NULL", **new).drop("_new")
 
 
 def update_where(table: DataFrame, condition: str, **values: Column) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Exact quantiles of groups too large for one task.
+"""Exact quantiles and percent ranks of groups too large for one task.
 
 Spark's ``percentile`` holds all of a group's distinct values in one task's memory. Here whole
 numbers are put into bands by their square root: counting the bands shows which of them hold the
-wanted positions, and only those are then ordered. For values up to V, a group has at most 2√V
-bands and a band 2√V distinct values, so no window grows with the number of rows.
+wanted positions, and only those are then ordered. For values up to V, a group has about √V / 16
+bands and a band 64√V distinct values at most, so no window grows with the number of rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 
 from martwright.functions.sql_text import named, quoted
 from martwright.operators.joins import lookup
-from martwright.sources.scratch import checkpoint
+from martwright.sources.scratch import Stored, checkpoint
+
+ROOTS_PER_BAND = 32
 
 
 def exact_quantiles(
@@ -27,9 +29,7 @@ def exact_quantiles(
     group = ", ".join(map(quoted, keys))
     value = quoted(column)
     banded = rows.where(f"{value} IS NOT NULL").selectExpr(
-        *map(quoted, keys),
-        f"{value} AS _value",
-        f"bigint(signum({value}) * sqrt(abs(double({value})))) AS _band",
+        *map(quoted, keys), f"{value} AS _value", _band(value)
     )
     positions = {name: f"({fraction}D * (_total - 1))" for name, fraction in fractions.items()}
     holds_position = " OR ".join(
@@ -61,6 +61,26 @@ def exact_quantiles(
     )
 
 
+def with_percent_rank(table: Stored, column: str, name: str) -> DataFrame:
+    """Add SQL's ``percent_rank()`` over the whole table by a whole-number column, null last."""
+    value = quoted(column)
+    counts = checkpoint(table.frame.groupBy(column).count().selectExpr("*", _band(value)))
+    bands = (
+        counts.frame.groupBy("_band")
+        .agg(*named(size="sum(count)"))
+        .selectExpr("_band", "sum(size) OVER (ORDER BY _band NULLS LAST) - size AS _before")
+    )
+    smaller = f"_before + sum(count) OVER (PARTITION BY _band ORDER BY {value}) - count"
+    ranks = lookup(
+        counts.frame, bands, "_band", dimension_rows=counts.rows, nulls_match=True
+    ).selectExpr(value, f"({smaller}) / {max(table.rows - 1, 1)} AS {quoted(name)}")
+    return lookup(table.frame, ranks, column, dimension_rows=counts.rows, nulls_match=True)
+
+
+def _band(value: str) -> str:
+    return f"bigint(signum({value}) * sqrt(abs(double({value}))) / {ROOTS_PER_BAND}) AS _band"
+
+
 def _interpolated(position: str) -> str:
     below = f"double(min(if(_through > floor({position}), _value, NULL)))"
     above = f"double(min(if(_through > ceil({position}), _value, NULL)))"

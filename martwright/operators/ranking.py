@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import named
-from martwright.sources.scratch import Stored, checkpoint
+from martwright.sources.scratch import ONE_PARTITION_ROWS, Stored, checkpoint
 
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
@@ -41,7 +41,8 @@ class _Search:
     @property
     def bin(self) -> str:
         """SQL for a number that rises with the first column that is not yet settled."""
-        i, low, high = next((i, *bound) for i, bound in enumerate(self.bounds) if bound[0] < bound[1])
+        i = next(i for i, (low, high) in enumerate(self.bounds) if low < high)
+        low, high = self.bounds[i]
         offset = f"double(k{i} - ({0 if low < 0 <= high else low}L))"
         return f"int(signum({offset}) * log1p(abs({offset})) * {BIN_DENSITY})"
 
@@ -117,15 +118,26 @@ def percent_rank_band(table: Stored, column: str, limits: Sequence[float]) -> Co
     return rank_group(table, [f"coalesce({column}, {LONG_MAX}L)", f"int(isnull({column}))"], sizes)
 
 
-def with_row_number(table: DataFrame, order: Sequence[Column | str], name: str) -> Stored:
-    """Number all rows from 1: a range-partitioned sort plus the sizes of earlier partitions."""
-    placed = checkpoint(table.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+def with_row_number(
+    table: DataFrame, order: Sequence[Column | str], name: str, kind: str = "bigint"
+) -> Stored:
+    """Number all rows from 1.
+
+    A table that proves small gets a plain window. Any other is sorted into range partitions,
+    and a row's number is its place in its partition plus the sizes of the earlier ones.
+    """
+    stored = checkpoint(table)
+    if stored.rows <= ONE_PARTITION_ROWS:
+        number = F.row_number().over(Window.orderBy(*order))
+        return Stored(stored.frame.withColumn(name, number.cast(kind)), stored.rows)
+    in_order = stored.frame.orderBy(*order)
+    placed = checkpoint(in_order.withColumn("_id", F.monotonically_increasing_id()))
     partition = f"int(shiftright(_id, {PLACE_BITS}))"
     sizes = dict(placed.frame.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
     first = f"array({', '.join(f'{start}L' for start in starts)})[{partition}]"
     number = F.expr(f"{first} + (_id & {2**PLACE_BITS - 1})")
-    return Stored(placed.frame.withColumn(name, number).drop("_id"), placed.rows)
+    return Stored(placed.frame.withColumn(name, number.cast(kind)).drop("_id"), placed.rows)
 
 
 def keep_largest_groups(rows: DataFrame, key: str, groups: int) -> DataFrame:
@@ -135,12 +147,9 @@ def keep_largest_groups(rows: DataFrame, key: str, groups: int) -> DataFrame:
     return rows.where(F.col(key).isin([row[key] for row in largest]))
 
 
-def report_order(*order: Column | str) -> Column:
-    """Row numbers for a summary with one row per code, week or top-k entry.
-
-    This runs in one task. Anything that grows with the data needs ``with_row_number``.
-    """
-    return F.row_number().over(Window.orderBy(*order))
+def with_sort_order(report: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``sort_order``, a row's place from 1, so that a stored report keeps its order."""
+    return with_row_number(report, order, "sort_order", "int").frame
 
 
 def _after(order: Sequence[str], key: Sequence[int]) -> str:

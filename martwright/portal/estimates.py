@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import named
-from martwright.portal.logs import ENROLMENT, HIGH, LOW, MEDIUM, enrolment_rows
+from martwright.portal.logs import ENROLMENT, HIGH, LOW, MEDIUM, event_totals
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -40,9 +40,7 @@ def active_students(logs: DataFrame) -> DataFrame:
 
 def activity_categories(logs: DataFrame) -> DataFrame:
     """Each enrolment's event total, labelled by estimated quartiles of all totals."""
-    totals = (
-        enrolment_rows(logs).groupBy(*ENROLMENT).agg(F.expr("sum(ifnull(s_all, 0)) AS total_events"))
-    )
+    totals = event_totals(logs)
     cuts = totals.agg(F.percentile_approx("total_events", [0.25, 0.75], RANK_ACCURACY)).scalar()
     category = (
         F.when(F.expr("total_events <= low_cut"), LOW)

@@ -67,7 +67,8 @@ def area_under_roc(scores: DataFrame) -> float | None:
         *named(fails="double(count_if(failed))", passes="double(count_if(NOT failed))")
     )
     outscored = steps.selectExpr("*", "sum(passes) OVER (ORDER BY step) - passes / 2 AS below")
-    return outscored.selectExpr("try_divide(sum(fails * below), sum(fails) * sum(passes))").first()[0]
+    area = "try_divide(sum(fails * below), sum(fails) * sum(passes))"
+    return outscored.selectExpr(area).first()[0]
 
 
 def _fit(training: DataFrame, features: list[str]) -> str:

@@ -68,7 +68,8 @@ def update_performance_mart(
     spark: SparkSession, source: str, target: str, run_time: datetime, variant: str = "quartile"
 ) -> dict[str, int]:
     """Merge the delivered log into the performance mart, by quartile or percent-rank rules."""
-    return performance_mart.publish(*read_tables(spark, source, *RAW_TABLES), target, run_time, variant)
+    logs, departments = read_tables(spark, source, *RAW_TABLES)
+    return performance_mart.publish(logs, departments, target, run_time, variant)
 
 
 def send_grades(

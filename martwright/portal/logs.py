@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.numbers import decimal_comma_to_point, parse_float
+from martwright.functions.numbers import decimal_comma_to_point, is_float
 from martwright.operators.joins import lookup
 
 # Weekly counts of all events, course views, quiz views, module views and submissions.
@@ -38,6 +38,12 @@ def enrolment_rows(logs: DataFrame) -> DataFrame:
     return named_both.withColumnsRenamed({"userid": "student_id", "courseid": "course_id"})
 
 
+def event_totals(logs: DataFrame) -> DataFrame:
+    """Each enrolment's ``total_events``, graded or not, with null counting as 0."""
+    total = F.expr("sum(coalesce(s_all, 0)) AS total_events")
+    return enrolment_rows(logs).groupBy(*ENROLMENT).agg(total)
+
+
 def with_department(rows: DataFrame, departments: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``department_name`` by the code in ``depart``; an inner join drops unknown codes."""
     names = departments.selectExpr("department_id AS depart", "department_name")
@@ -46,7 +52,8 @@ def with_department(rows: DataFrame, departments: DataFrame, how: str = "inner")
 
 def mean_activity() -> Column:
     """``s_all_avg`` as a number, whether written with a comma or a point; null if it is none."""
-    return parse_float(decimal_comma_to_point("s_all_avg"))
+    text = decimal_comma_to_point("s_all_avg")
+    return F.when(is_float(text), text.cast("float"))
 
 
 def clean_logs(logs: DataFrame) -> DataFrame:
@@ -62,4 +69,4 @@ def rejected_logs(logs: DataFrame) -> DataFrame:
 
 
 def _is_rejected() -> Column:
-    return F.isnotnull("s_all_avg") & mean_activity().isNull()
+    return F.isnotnull("s_all_avg") & ~is_float(decimal_comma_to_point("s_all_avg"))

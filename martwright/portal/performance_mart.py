@@ -27,7 +27,7 @@ from martwright.functions.numbers import exact_ratio
 from martwright.functions.sql_text import named, nulls_greatest
 from martwright.functions.text import decode
 from martwright.operators.checks import require_key
-from martwright.operators.merge import ALWAYS, merge, update_where
+from martwright.operators.merge import ALWAYS, merge, update_from, update_where
 from martwright.operators.ranking import ntile, percent_rank_band
 from martwright.portal import spells
 from martwright.portal.logs import (
@@ -115,7 +115,10 @@ def quartile_mart(
 def percent_rank_mart(
     stored: DataFrame, logs: DataFrame, departments: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """The percent-rank mart after merging a log delivery into ``stored``, which may be empty."""
+    """The percent-rank mart after merging a log delivery into ``stored``, which may be empty.
+
+    Every row takes the current name of its stored department, or keeps the old if that is gone.
+    """
     latest = spells.LATEST_NUMERIC_GRADE_ROW
     summary = _summarise(
         logs,
@@ -126,22 +129,15 @@ def percent_rank_mart(
         final_grade=f"{latest}.numeric_grade",
         **{total: f"sum({counter})" for total, counter in TOTALS.items()},
         codes=f"min({nulls_greatest('leveled', 'name_osno')})",
-    ).withColumns(
-        {
-            "depart": F.col("department_id"),
-            "avg_weekly_events": _weekly_mean(),
-            "last_update": wall_clock(run_time),
-        }
-    )
-    unranked = materialize(
-        merge(
-            stored,
-            with_department(summary, departments, "left"),
-            ENROLMENT,
-            overwrite=dict.fromkeys([*TOTALS, *ALWAYS_REFRESHED, "avg_weekly_events"], ALWAYS),
-            insert="source.final_grade IS NOT NULL",
-        )
+    ).withColumns({"avg_weekly_events": _weekly_mean(), "last_update": wall_clock(run_time)})
+    merged = merge(
+        stored,
+        summary,
+        ENROLMENT,
+        overwrite=dict.fromkeys([*TOTALS, *ALWAYS_REFRESHED, "avg_weekly_events"], ALWAYS),
+        insert="source.final_grade IS NOT NULL",
     )
+    unranked = materialize(update_from(merged, departments, ["department_id"]))
     band = percent_rank_band(unranked, "total_events", [0.25, 0.75])
     return unranked.frame.withColumn("activity_category", F.lit([LOW, MEDIUM, HIGH])[band])
 

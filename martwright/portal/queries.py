@@ -90,6 +90,11 @@ def weekly_average_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekly_average_events(_logs(spark, data_dir))
 
 
+def activity_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each enrolment's exact percent rank by total events."""
+    return reports.activity_standings(_logs(spark, data_dir))
+
+
 def top_department_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The departments with the most top-graded and the most failing students."""
     return reports.top_department_by_grade(*_logs_and_departments(spark, data_dir))

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from martwright.functions.sql_text import named
 from martwright.functions.text import decode
 from martwright.operators.joins import lookup
-from martwright.operators.ranking import report_order
+from martwright.operators.quantiles import with_percent_rank
+from martwright.operators.ranking import with_sort_order
 from martwright.portal.logs import (
     FAILING_GRADE,
     FUNDING,
     OTHER,
     TOP_GRADE,
+    event_totals,
     mean_activity,
     with_department,
 )
@@ -29,36 +31,32 @@ ACTIVITY_MEANS = {
 
 def overview(logs: DataFrame) -> DataFrame:
     """One row: the log's size, its department codes and the usable mean-activity values."""
-    per_code = (
-        logs.select("depart", mean_activity().cast("double").alias("activity"))
-        .groupBy("depart")
-        .agg(*named(n="count(*)", usable="count(activity)", sum="sum(activity)", top="max(activity)"))
-    )
-    return per_code.agg(
+    return logs.select("depart", mean_activity().cast("double").alias("activity")).agg(
         *named(
-            log_rows="coalesce(sum(n), 0)",
-            department_count="count(depart)",
-            activity_values="coalesce(sum(usable), 0)",
-            average_activity="try_divide(sum(sum), sum(usable))",
-            max_activity="max(top)",
+            log_rows="count(*)",
+            department_count="count(DISTINCT depart)",
+            activity_values="count(activity)",
+            average_activity="avg(activity)",
+            max_activity="max(activity)",
         )
     )
 
 
 def department_preview(logs: DataFrame, departments: DataFrame, size: int) -> DataFrame:
     """Any ``size`` log rows with their department's name, to see that a load worked."""
-    return with_department(logs, departments).select("userid", "courseid", "department_name").limit(size)
+    matched = with_department(logs, departments)
+    return matched.select("userid", "courseid", "department_name").limit(size)
 
 
 def courses_per_department(logs: DataFrame, departments: DataFrame) -> DataFrame:
     """Distinct courses per department name; ``is_top`` marks the one with the most."""
-    place = report_order(F.desc("course_count"), F.asc_nulls_last("department_name"))
-    return (
+    counts = (
         with_department(logs, departments)
         .groupBy("department_name")
         .agg(F.expr("count(DISTINCT courseid) AS course_count"))
-        .withColumn("is_top", place == 1)
     )
+    placed = with_sort_order(counts, F.desc("course_count"), F.asc_nulls_last("department_name"))
+    return placed.selectExpr(*counts.columns, "sort_order = 1 AS is_top")
 
 
 def shared_courses(logs: DataFrame, departments: DataFrame) -> DataFrame:
@@ -84,11 +82,8 @@ def shared_courses(logs: DataFrame, departments: DataFrame) -> DataFrame:
 
 def grade_distribution(logs: DataFrame) -> DataFrame:
     """Distinct students per grade, taken as the text that was logged."""
-    return (
-        logs.groupBy("namer_level")
-        .agg(F.expr("count(DISTINCT userid) AS student_count"))
-        .withColumn("sort_order", report_order(F.asc_nulls_last("namer_level")))
-    )
+    counts = logs.groupBy("namer_level").agg(F.expr("count(DISTINCT userid) AS student_count"))
+    return with_sort_order(counts, F.asc_nulls_last("namer_level"))
 
 
 def most_active_student(logs: DataFrame) -> DataFrame:
@@ -104,11 +99,13 @@ def most_active_student(logs: DataFrame) -> DataFrame:
 
 def weekly_average_events(logs: DataFrame) -> DataFrame:
     """Mean events per log row in each week."""
-    return (
-        logs.groupBy("num_week")
-        .agg(F.expr("avg(s_all) AS avg_events"))
-        .withColumn("sort_order", report_order(F.asc_nulls_last("num_week")))
-    )
+    weeks = logs.groupBy("num_week").agg(F.expr("avg(s_all) AS avg_events"))
+    return with_sort_order(weeks, F.asc_nulls_last("num_week"))
+
+
+def activity_standings(logs: DataFrame) -> DataFrame:
+    """Each enrolment's event total and the exact share of all others that have fewer events."""
+    return with_percent_rank(checkpoint(event_totals(logs)), "total_events", "percent_rank")
 
 
 def students_by_department_and_grade(logs: DataFrame, departments: DataFrame) -> DataFrame:
@@ -134,29 +131,22 @@ def top_department_by_grade(logs: DataFrame, departments: DataFrame) -> DataFram
 
 def activity_by_funding_week(logs: DataFrame) -> DataFrame:
     """Mean activity per funding code and week, busiest first. Unknown codes label themselves."""
-    busiest_first = report_order(
+    label = decode("name_osno", FUNDING, F.col("name_osno")).alias("funding")
+    groups = logs.groupBy(F.expr("name_osno AS funding_code"), label, "num_week")
+    return with_sort_order(
+        groups.agg(*_activity_means()),
         F.desc_nulls_first("avg_s_all"),
         F.asc_nulls_last("funding_code"),
         F.asc_nulls_last("num_week"),
     )
-    return (
-        logs.groupBy(F.expr("name_osno AS funding_code"), "num_week")
-        .agg(*_activity_means())
-        .select(
-            "funding_code",
-            decode("funding_code", FUNDING, F.col("funding_code")).alias("funding"),
-            "num_week",
-            *ACTIVITY_MEANS,
-            busiest_first.alias("sort_order"),
-        )
-    )
 
 
 def course_peak_week_by_funding(logs: DataFrame) -> DataFrame:
     """Each course's busiest week, the earliest on a tie, split by how students are funded."""
+    funding = decode("name_osno", FUNDING, F.lit(OTHER)).alias("funding")
     weekly = (
         logs.where("courseid IS NOT NULL AND num_week IS NOT NULL")
-        .groupBy("courseid", "num_week", decode("name_osno", FUNDING, F.lit(OTHER)).alias("funding"))
+        .groupBy("courseid", "num_week", funding)
         .agg(*named(events="coalesce(sum(s_all), 0)", log_rows="count(*)"), *_activity_means())
         .repartition("courseid")
     )
@@ -166,9 +156,8 @@ def course_peak_week_by_funding(logs: DataFrame) -> DataFrame:
         weekly.selectExpr("*", f"{week_total} AS peak_events")
         .selectExpr("*", f"{place} AS place")
         .where("place = 1")
-        .selectExpr(
-            "courseid", "funding", "num_week AS peak_week", "peak_events", "log_rows", *ACTIVITY_MEANS
-        )
+        .withColumnRenamed("num_week", "peak_week")
+        .selectExpr("courseid", "funding", "peak_week", "peak_events", "log_rows", *ACTIVITY_MEANS)
     )
 
 

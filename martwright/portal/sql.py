@@ -75,6 +75,12 @@ SELECT num_week, avg(s_all) AS avg_events,
 FROM user_logs GROUP BY num_week
 """
 
+ACTIVITY_STANDINGS = f"""
+SELECT student_id, course_id, coalesce(sum(s_all), 0)::BIGINT AS total_events,
+    percent_rank() OVER (ORDER BY total_events) AS percent_rank
+FROM ({_ENROLMENT_ROWS}) GROUP BY student_id, course_id
+"""
+
 _GRADED_STUDENTS = """
 SELECT namer_level AS grade, department_name, count(DISTINCT userid) AS student_count
 FROM user_logs JOIN departments ON depart = department_id
@@ -263,3 +269,31 @@ FROM (
     INTO NAME column_name VALUE content)
 WHERE length(content) > 255
 """
+
+LOGS_WITH_DEPARTMENT = """
+SELECT userid, courseid, department_name FROM user_logs JOIN departments ON depart = department_id
+"""
+
+ACTIVE_STUDENTS = """
+SELECT ['department_week', 'department', 'week', 'all'][grouping(depart, num_week) + 1] AS scope,
+    depart, num_week, count(DISTINCT userid) AS active_students
+FROM user_logs
+WHERE s_all > 0 AND userid IS NOT NULL AND depart IS NOT NULL AND num_week IS NOT NULL
+GROUP BY CUBE (depart, num_week) HAVING count(*) > 0
+"""
+
+MIDTERM_OUTCOMES = f"""
+SELECT student_id, course_id, student_id % 5 = 0 AS is_test, bool_or(namer_level = '2') AS failed,
+    avg(coalesce(s_all, 0)) FILTER (num_week <= 14) AS mean_events
+FROM ({_ENROLMENT_ROWS}) GROUP BY student_id, course_id
+HAVING bool_or(num_week <= 14) AND bool_or(namer_level IN ('2', '3', '4', '5'))
+"""
+
+PHASE_SHARES = f"""
+SELECT student_id, course_id,
+    sum(s_all * (num_week < 11)::INT) / sum(s_all) AS share_1,
+    sum(s_all * (num_week IN (11, 12, 13, 14))::INT) / sum(s_all) AS share_2,
+    sum(s_all * (num_week IN (15, 16, 17, 18, 19))::INT) / sum(s_all) AS share_3,
+    sum(s_all * (num_week > 19)::INT) / sum(s_all) AS share_4
+FROM ({_ENROLMENT_ROWS}) WHERE s_all > 0 AND num_week IS NOT NULL GROUP BY student_id, course_id
+"""

@@ -103,7 +103,7 @@ def pool_knowledge(employee_knowledge: DataFrame, knowledge: DataFrame) -> DataF
 
 
 def requirement_sets(targets: DataFrame, links: DataFrame, items: DataFrame) -> DataFrame:
-    """The catalogue ``targets`` with the sorted, distinct ids from ``items`` ``required`` by each."""
+    """The catalogue ``targets`` with the sorted ids of the ``items`` ``required`` by each."""
     (target_id, target_name), item_id = targets.columns, items.columns[0]
     valid = resolve_links(links, **{item_id: items})
     # Unlike a join, a union lets Spark see that the result is no larger than its inputs.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from martwright.functions.sql_text import named
 from martwright.operators.division import missing_items
 from martwright.operators.joins import mark_known, resolve_links
+from martwright.operators.merge import insert_if_absent
 from martwright.skills.base import SkillBase, employee_rows
 
 
@@ -32,8 +33,9 @@ class Edits:
 
 def add_requirements(base: SkillBase, additions: DataFrame) -> DataFrame:
     """The position requirements with those additions whose ends exist, each link once."""
-    valid = resolve_links(additions, position_id=base.job_positions, competency_id=base.competencies)
-    return base.position_competency.unionByName(valid).distinct()
+    ends = {"position_id": base.job_positions, "competency_id": base.competencies}
+    valid = resolve_links(additions, **ends).distinct()
+    return insert_if_absent(base.position_competency.distinct(), valid, list(ends))
 
 
 def grant_everything(people: DataFrame, knowledge: DataFrame) -> DataFrame:

@@ -51,8 +51,8 @@ def build_graph(
         BROKEN_LINKS: base.broken_links(),
     }
     with publishing(spark, target) as release:
-        if replace_all(release, tables)[BROKEN_LINKS]:
-            log.warning("%d links were ignored; see %s", release.written[BROKEN_LINKS], BROKEN_LINKS)
+        if ignored := replace_all(release, tables)[BROKEN_LINKS]:
+            log.warning("%d links name null or unknown ids; see %s", ignored, BROKEN_LINKS)
         unsupported = inference.stale_positions(release.read(FACTS), base.position_needs())
         require_empty(unsupported, "positions were inferred without their competencies")
     return release.written

@@ -151,3 +151,13 @@ FROM ({_TRIPLES})
 """
 
 EXPORTED_TRIPLES = f"SELECT * EXCLUDE (inferred) FROM ({TRIPLES_WITHOUT_EMPTY_NAMES})"
+
+KNOWLEDGE_HELD = f"""{RULES}
+SELECT employee_id, ARRAY(SELECT knowledge_id FROM holds WHERE employee_id = e.employee_id)
+FROM employees e
+"""
+
+KNOWLEDGE_NEEDED = f"""{RULES}
+SELECT competency_id, ARRAY(SELECT knowledge_id FROM needs WHERE competency_id = c.competency_id)
+FROM competencies c
+"""

@@ -52,7 +52,8 @@ def greedy_plan(
     )
     # An imaginary gap that nobody has keeps every item in the running.
     every_item = knowledge.selectExpr("array(knowledge_id)", "0L")
-    gaps = checkpoint(short_gaps.union(every_item).groupBy("missing").agg(*named(facts="sum(facts)")))
+    by_gap = short_gaps.union(every_item).groupBy("missing")
+    gaps = checkpoint(by_gap.agg(*named(facts="sum(facts)")))
 
     gains: dict[int, int] = {}
     while len(gains) < trainings and (best := _best_item(gaps.frame, taught=list(gains))):

@@ -19,6 +19,9 @@ from martwright.sources.warehouse import Namespace
 # From narrowest to widest: a column gets the widest type that any of its fields needs.
 INFERRED_TYPES = ("bigint", "double", "string")
 
+# A file with line breaks inside fields cannot be split, so none should be large.
+ROWS_PER_FILE = 500_000
+
 
 @dataclass(frozen=True)
 class InferredCsv:
@@ -29,9 +32,9 @@ class InferredCsv:
     null_counts: dict[str, int]
 
 
-def write_csv(frame: DataFrame, folder: str) -> None:
+def write_csv(frame: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write UTF-8 CSV files, each with a header line, to a new folder."""
-    frame.write.csv(
+    frame.write.option("maxRecordsPerFile", rows_per_file).csv(
         folder,
         header=True,
         escape='"',

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -29,6 +30,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches just ``path``; Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path, in name order, that a glob pattern matches."""
+    file_system, hadoop_path = locate(spark, pattern)
+    matches = file_system.globStatus(hadoop_path)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, hadoop_path = locate(spark, path)

@@ -48,14 +48,17 @@ def conform(frame: DataFrame, table: str) -> DataFrame:
     return frame.selectExpr(*casts)
 
 
-def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """A raw table, as a load job published it at ``location`` or from ``<table>.parquet`` there."""
+def read_tables(spark: SparkSession, location: str, *tables: str) -> list[DataFrame]:
+    """Raw tables, as one load published them at ``location`` or from ``<table>.parquet`` there."""
     namespace = Namespace(spark, location)
-    if table in namespace:
-        return conform(namespace.read(table), table)
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{namespace.location}/{table}.parquet")
+    return [
+        conform(namespace.read(table), table)
+        if table in namespace
+        else spark.read.schema(SCHEMAS[table]).parquet(f"{namespace.location}/{table}.parquet")
+        for table in tables
+    ]
 
 
-def read_tables(spark: SparkSession, location: str, *tables: str) -> list[DataFrame]:
-    """Several raw tables from one location, in the order named."""
-    return [read_table(spark, location, table) for table in tables]
+def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """One raw table; see ``read_tables``."""
+    return read_tables(spark, location, table)[0]

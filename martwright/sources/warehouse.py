@@ -78,7 +78,7 @@ class Namespace:
         """A Parquet table's rows. With a schema in ``if_absent``, a missing table is empty."""
         if if_absent is not None and table not in self:
             return empty_frame(self.spark, if_absent)
-        folders = self.folders(table)
+        folders = map(filesystem.escape_glob, self.folders(table))
         schema = StructType.fromJson(self.manifest.tables[table].schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
@@ -93,11 +93,11 @@ class Namespace:
         ]
 
     def _newest_manifest(self) -> Manifest:
-        names = filesystem.list_names(self.spark, f"{self.location}/_releases")
-        if not names:
+        manifests = f"{filesystem.escape_glob(self.location)}/_releases/*.json"
+        newest = filesystem.last_match(self.spark, manifests)
+        if newest is None:
             return Manifest()
-        text = filesystem.read_text(self.spark, f"{self.location}/_releases/{names[-1]}")
-        saved = json.loads(text)
+        saved = json.loads(filesystem.read_text(self.spark, newest))
         tables = {name: TableFiles(**files) for name, files in saved["tables"].items()}
         return Manifest(saved["number"], tables, saved["batch_id"])
 

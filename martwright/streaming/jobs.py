@@ -29,6 +29,7 @@ def run_stream(
     files_per_batch: int = Feed.files_per_batch,
 ) -> dict[str, int]:
     """Start or resume a stream; the static tables that some streams need are at ``source``."""
-    STREAMS[stream](spark, Feed(inbox, target, source, files_per_batch, interval)).awaitTermination()
+    feed = Feed(inbox, target, source, files_per_batch, interval)
+    STREAMS[stream](spark, feed).awaitTermination()
     result = Namespace(spark, target)
     return {table: result.row_count(table) for table in result.manifest.tables}

@@ -89,7 +89,9 @@ def maintain_department_activity(spark: SparkSession, feed: Feed) -> StreamingQu
     )
 
     def upsert(release: Release, changed: DataFrame) -> None:
-        columns = ("depart AS department_id", "department_name", "num_week", *measures)
-        DEPARTMENT_ACTIVITY.upsert(release, with_department(changed, departments).selectExpr(*columns))
+        known = with_department(changed, departments).selectExpr(
+            "depart AS department_id", "department_name", "num_week", *measures
+        )
+        DEPARTMENT_ACTIVITY.upsert(release, known)
 
     return feed.start(weekly, upsert)

@@ -29,10 +29,8 @@ def announce_eligibility(spark: SparkSession, feed: Feed) -> StreamingQuery:
         learners = checkpoint(updated)
         eligible = eligible_positions(learners.frame, needs, positions)
         if ANNOUNCEMENTS in release:
-            ids = learners.frame.select("employee_id")
-            earlier = lookup(
-                release.read(ANNOUNCEMENTS), ids, "employee_id", "semi", dimension_rows=learners.rows
-            )
+            announced, ids = release.read(ANNOUNCEMENTS), learners.frame.select("employee_id")
+            earlier = lookup(announced, ids, "employee_id", "semi", dimension_rows=learners.rows)
             eligible = eligible.join(earlier, ["employee_id", "position_id"], "anti")
         release.append(ANNOUNCEMENTS, eligible)
 

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the final state of the streams that have no batch twin."""
+"""What the streams without a batch twin end up with, stated in DuckDB SQL for the tests."""
 
 from martwright.portal import sql
 

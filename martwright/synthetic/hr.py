@@ -40,7 +40,9 @@ class CompanySize:
     positions: int = 20
 
 
-def generate(spark: SparkSession, size: CompanySize, seed: int, today: date) -> dict[str, DataFrame]:
+def generate(
+    spark: SparkSession, size: CompanySize, seed: int, today: date
+) -> dict[str, DataFrame]:
     """The four related tables by name."""
     staff = employees(spark, size, seed, today)
     history = salary_history(staff, seed, today)
@@ -114,4 +116,5 @@ def salary_history(staff: DataFrame, seed: int, today: date) -> DataFrame:
 def _unique_name(key: str, words: Sequence[str]) -> str:
     """The words in turn, with an ordinal in front once they have all been used."""
     word = f"elt(int(({key} - 1) % {len(words)} + 1), {', '.join(map(literal, words))})"
-    return f"concat(if({key} > {len(words)}, (({key} - 1) DIV {len(words)} + 1) || '-й ', ''), {word})"
+    ordinal = f"(({key} - 1) DIV {len(words)} + 1) || '-й '"
+    return f"concat(if({key} > {len(words)}, {ordinal}, ''), {word})"

@@ -20,6 +20,7 @@ from martwright.synthetic import text
 from martwright.synthetic.tables import child_records, id_range, with_drawn
 
 PROPERTY_TYPES = ("Квартира", "Дом", "Коммерческое")
+CADASTRAL_RANGES = ((10, 99), (10, 99), (100_000, 999_999), (1, 999))
 OWNER_COUNT_WEIGHTS = {1: 0.7, 2: 0.2, 3: 0.1}
 SMALLEST_SHARE_PERCENT = 10
 
@@ -48,17 +49,18 @@ def generate(spark: SparkSession, size: MarketSize, seed: int, today: date) -> d
     """The four related tables by name. No table needs a join or a shuffle."""
     built = properties(spark, size, seed)
     # A property's owners follow from its id, so a deal draws them again instead of joining.
-    offered = _offers(spark, size.deals, size.properties, seed, today).selectExpr(
-        "*", "property_no AS property_id", f"{_owner_ids(seed, size.owners)} AS owner_nos"
+    offers = _offers(spark, size.deals, size.properties, seed, today)
+    sold = with_drawn(
+        offers.withColumnRenamed("property_no", "property_id"),
+        owners=_owner_ids(seed, size.owners),
+        seller_id=_deal_draws(seed).element("seller", "owners"),
+        buyer_id=_deal_draws(seed).other_than("buyer", "seller_id", size.owners),
     )
-    sold = _with_parties(offered, size.owners, seed)
     return {
         OWNERS: owners(spark, size.owners, seed),
         PROPERTIES: built,
         PRICES: price_history(built, seed, today).drop("record_no"),
-        TRANSACTIONS: conform(
-            sold.withColumnsRenamed({"seller_no": "seller_id", "buyer_no": "buyer_id"}), TRANSACTIONS
-        ),
+        TRANSACTIONS: conform(sold, TRANSACTIONS),
     }
 
 
@@ -80,8 +82,6 @@ def owners(spark: SparkSession, count: int, seed: int) -> DataFrame:
 def properties(spark: SparkSession, size: MarketSize, seed: int) -> DataFrame:
     """Properties with one to three different owners, whose shares add up to exactly 1."""
     draws = Draws(seed, "property", "property_id")
-    cadastral_ranges = ((10, 99), (10, 99), (100_000, 999_999), (1, 999))
-    cadastral = (draws.integer(f"cadastre {i}", *bounds) for i, bounds in enumerate(cadastral_ranges))
     # Everyone gets the smallest share; what is left over is cut at random points.
     spare = f"(100 - {SMALLEST_SHARE_PERCENT} * size(ids))"
     cut = f"if(n = 0, {spare}, {draws.each('n').integer('cut', 0, spare)})"
@@ -94,12 +94,12 @@ def properties(spark: SparkSession, size: MarketSize, seed: int) -> DataFrame:
         rooms=draws.integer("rooms", 1, 5),
         floor_no=draws.integer("floor", 1, 25),
         build_year=draws.integer("year", 1950, 2024),
-        cadastral_number=f"concat_ws(':', {', '.join(cadastral)})",
+        cadastral_number=text.cadastral_number(draws, CADASTRAL_RANGES),
         ids=_owner_ids(seed, size.owners),
     )
-    shared = drawn.selectExpr("*", f"sort_array(transform(ids, (id, n) -> {cut})) AS cuts").selectExpr(
-        "*", f"transform(ids, (id, n) -> struct(id AS owner_id, {share} AS share)) AS shares"
-    )
+    cuts = with_drawn(drawn, cuts=f"sort_array(transform(ids, (id, n) -> {cut}))")
+    entry = f"struct(id AS owner_id, {share} AS share)"
+    shared = with_drawn(cuts, shares=f"transform(ids, (id, n) -> {entry})")
     return conform(shared.withColumn("owner_info", owners_to_json("shares")), PROPERTIES)
 
 
@@ -109,11 +109,12 @@ def price_history(listed: DataFrame, seed: int, today: date) -> DataFrame:
     most = max(CHANGE_COUNT_WEIGHTS)
     changes = f"slice(sequence(1, {most}), 1, {draws.weighted('changes', CHANGE_COUNT_WEIGHTS)})"
     day = draws.each("n").day("day", FIRST_LISTING, today)
-    step = f"({HIGHEST_FACTOR} - {LOWEST_FACTOR}) * {draws.each('n').fraction('factor')}"
+    spread = f"({HIGHEST_FACTOR} - {LOWEST_FACTOR})"
+    factor = f"({LOWEST_FACTOR} + {spread} * {draws.each('n').fraction('factor')})"
     prices = f"""aggregate(
         {changes},
         array({draws.integer("first price", 1_000_000, 20_000_000)}),
-        (past, n) -> array_append(past, floor(element_at(past, -1) * ({LOWEST_FACTOR} + {step}))))"""
+        (past, n) -> array_append(past, floor(element_at(past, -1) * {factor})))"""
     records = f"""zip_with(
         array_prepend(sort_array(transform({changes}, n -> {day})), {literal(FIRST_LISTING)}),
         {prices},
@@ -136,18 +137,20 @@ def deals_over(
     sellable = with_row_number(
         lookup(holdings, people.frame, "owner_id", dimension_rows=people.rows)
         .groupBy("property_id")
-        .agg(F.expr("sort_array(collect_list(owner_no)) AS owner_nos")),
+        .agg(F.expr("sort_array(collect_list(struct(owner_no, owner_id))) AS owners")),
         ["property_id"],
         "property_no",
     )
     possible = count if sellable.rows and people.rows > 1 else 0
     offers = _offers(given_owners.sparkSession, possible, sellable.rows, seed, today)
-    offered = lookup(offers, sellable.frame, "property_no", dimension_rows=sellable.rows)
-    sold = _with_parties(offered, people.rows, seed)
-    for party in ("seller", "buyer"):
-        ids = people.frame.toDF(f"{party}_id", f"{party}_no")
-        sold = lookup(sold, ids, f"{party}_no", dimension_rows=people.rows)
-    return conform(sold, TRANSACTIONS)
+    # Drawn numbers are uniform, so these joins have no hot keys.
+    sold = with_drawn(
+        offers.join(sellable.frame, "property_no"),
+        seller=_deal_draws(seed).element("seller", "owners"),
+        seller_id="seller.owner_id",
+        buyer_no=_deal_draws(seed).other_than("buyer", "seller.owner_no", people.rows),
+    )
+    return conform(sold.join(people.frame.toDF("buyer_id", "buyer_no"), "buyer_no"), TRANSACTIONS)
 
 
 def _owner_ids(seed: int, owner_count: int) -> str:
@@ -165,7 +168,7 @@ def _offers(
     spark: SparkSession, count: int, property_count: int, seed: int, today: date
 ) -> DataFrame:
     """Deals without their parties; ``property_no`` counts the properties from 1."""
-    draws = Draws(seed, "deal", "transaction_id")
+    draws = _deal_draws(seed)
     return with_drawn(
         id_range(spark, "transaction_id", count),
         deal_date=draws.day("day", years_before(today, YEARS_OF_DEALS), today),
@@ -175,11 +178,5 @@ def _offers(
     )
 
 
-def _with_parties(offered: DataFrame, owner_count: int, seed: int) -> DataFrame:
-    """Add a ``seller_no`` from the array ``owner_nos`` and any other owner as ``buyer_no``."""
-    draws = Draws(seed, "deal", "transaction_id")
-    return with_drawn(
-        offered,
-        seller_no=f"element_at(owner_nos, int({draws.integer('seller', 1, 'size(owner_nos)')}))",
-        buyer_no=draws.other_than("buyer", "seller_no", owner_count),
-    )
+def _deal_draws(seed: int) -> Draws:
+    return Draws(seed, "deal", "transaction_id")

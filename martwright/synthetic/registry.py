@@ -18,6 +18,7 @@ from martwright.synthetic.tables import child_records, id_range, with_drawn
 
 SHARES = ("1/1", "1/2", "1/3", "1/4")
 OBJECT_TYPES = ("квартира", "дом", "коммерческое")
+CADASTRAL_RANGES = ((10, 99), (10, 99), (1_000_000, 9_999_999), (10, 99))
 OWNER_COUNT_WEIGHTS = {1: 0.8, 2: 0.2}
 FEWEST_RECORDS, MOST_RECORDS = 2, 3
 YEARS_OF_PRICES = 10
@@ -52,7 +53,8 @@ def as_graph(tables: Mapping[str, DataFrame]) -> EstateGraph:
 def owners(spark: SparkSession, count: int, seed: int) -> DataFrame:
     """Owners with a passport and a share written as a fraction."""
     draws = Draws(seed, "registry owner", "owner_id")
-    series, number = draws.integer("series", 1_000, 9_999), draws.integer("number", 100_000, 999_999)
+    series = draws.integer("series", 1_000, 9_999)
+    number = draws.integer("number", 100_000, 999_999)
     return with_drawn(
         id_range(spark, "owner_id", count),
         full_name=text.full_name(draws),
@@ -64,11 +66,10 @@ def owners(spark: SparkSession, count: int, seed: int) -> DataFrame:
 def objects(spark: SparkSession, size: MarketSize, seed: int) -> DataFrame:
     """Objects with one or two different owners."""
     draws = Draws(seed, "registry object", "object_id")
-    cadastral_ranges = ((10, 99), (10, 99), (1_000_000, 9_999_999), (10, 99))
-    cadastral = (draws.integer(f"cadastre {i}", *bounds) for i, bounds in enumerate(cadastral_ranges))
     first = draws.integer("first owner", 1, size.owners)
     candidates = f"array({first}, {draws.other_than('second owner', first, size.owners)})"
-    chosen = f"array_distinct(slice({candidates}, 1, {draws.weighted('owners', OWNER_COUNT_WEIGHTS)}))"
+    wanted = draws.weighted("owners", OWNER_COUNT_WEIGHTS)
+    chosen = f"array_distinct(slice({candidates}, 1, {wanted}))"
     return with_drawn(
         id_range(spark, "object_id", size.properties),
         address=text.address(draws),
@@ -77,7 +78,7 @@ def objects(spark: SparkSession, size: MarketSize, seed: int) -> DataFrame:
         rooms=draws.integer("rooms", 1, 10),
         floor_no=draws.integer("floor", 1, 30),
         build_year=draws.integer("year", 1950, 2024),
-        cadastral_number=f"concat_ws(':', {', '.join(cadastral)})",
+        cadastral_number=text.cadastral_number(draws, CADASTRAL_RANGES),
     ).withColumn("owner_ids", join_id_list(F.expr(chosen)))
 
 
@@ -98,11 +99,11 @@ def deals(spark: SparkSession, size: MarketSize, seed: int, today: date) -> Data
 def price_archive(listed: DataFrame, seed: int, today: date) -> DataFrame:
     """Two or three prices per ``property_id``, around a base that grows; dates are in no order."""
     draws = Draws(seed, "price archive", "property_id")
+    growth = draws.each("n").integer("growth", 100_000, 1_000_000)
     bases = f"""aggregate(
         sequence(2, {draws.integer("records", FEWEST_RECORDS, MOST_RECORDS)}),
         array({draws.integer("base", 1_500_000, 45_000_000)}),
-        (past, n) -> array_append(
-            past, element_at(past, -1) + {draws.each("n").integer("growth", 100_000, 1_000_000)}))"""
+        (past, n) -> array_append(past, element_at(past, -1) + {growth}))"""
     records = f"""transform({bases}, (base, n) -> struct(
         {draws.each("n").day("day", years_before(today, YEARS_OF_PRICES), today)} AS change_date,
         base AS base_price,

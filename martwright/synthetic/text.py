@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from martwright.functions.addresses import LENIENT_PREFIXES
 from martwright.functions.draws import Draws
 
@@ -12,7 +14,7 @@ STEMS = (
 )
 TOWN_ENDINGS = ("овск", "ово", "овка", "оград", "ополье")
 STREET_TYPES = ("ул.", "наб.", "пл.")
-MALE_NAMES = ("Антон", "Борис", "Вадим", "Глеб", "Денис", "Егор", "Захар", "Роман", "Степан", "Тимур")
+MALE_NAMES = ("Антон", "Борис", "Вадим", "Глеб", "Денис", "Егор", "Захар", "Олег", "Роман", "Тимур")
 FEMALE_NAMES = ("Алла", "Вера", "Дарья", "Ева", "Зоя", "Инна", "Кира", "Лидия", "Нина", "Ульяна")
 MAILBOXES = ("bereg", "kedr", "lug", "ostrov", "rodnik", "sneg", "sokol", "tuman")
 
@@ -52,10 +54,16 @@ def settlement(draws: Draws) -> str:
 
 def address(draws: Draws) -> str:
     """One line with settlement, street, house and a postcode from an unused range."""
-    return f"""concat(
-        {settlement(draws)}, ', ',
-        {draws.choice("street type", STREET_TYPES)}, ' ', {draws.choice("street", STEMS)}, 'овая',
-        ', д. ', {draws.integer("house", 1, 199)}, ', 0', {draws.integer("code", 10_000, 99_999)})"""
+    kind, street = draws.choice("street type", STREET_TYPES), draws.choice("street", STEMS)
+    house, code = draws.integer("house", 1, 199), draws.integer("postcode", 10_000, 99_999)
+    parts = f"{settlement(draws)}, ', ', {kind}, ' ', {street}, 'овая, д. ', {house}, ', 0', {code}"
+    return f"concat({parts})"
+
+
+def cadastral_number(draws: Draws, ranges: Sequence[tuple[int, int]]) -> str:
+    """One number from each range, joined by colons."""
+    numbers = (draws.integer(f"cadastre {i}", *bounds) for i, bounds in enumerate(ranges))
+    return f"concat_ws(':', {', '.join(numbers)})"
 
 
 def phone(draws: Draws) -> str:
