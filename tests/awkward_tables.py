@@ -29,9 +29,10 @@ ADDRESSES = [
     for prefix in ("г.", "к.", "п.", "д.", "с.", "ст.", "клх")
     for town in TOWNS
 ]
-BROKEN_ADDRESSES = [None, "", "г.", "г. ", "г.  , 1", "г. , г. Ан", "клх", "клх\xa0Ан, 1", "г.Ан, 1"]
+BROKEN_ADDRESSES = [None, "", "г.", "г. ", "г.  , 1", "г. , г. Ан", "клх", "клх\xa0Ан, 1"]
 BROKEN_ADDRESSES += ["к.Ан, д. 5 к. 3", "Г. Ан, 1", " г. Ан, 1", "г.\xa0Ан, 1", "г. Ан\xa0, 1"]
-BROKEN_ADDRESSES += ["г. Ан\nд. 5", "г. Ан д. 5", 'г. "Ан"\\, 1', "г. Ан", "гд Ан, 1", "г. Гай, 1"]
+BROKEN_ADDRESSES += ["г. Ан\nд. 5", "г. Ан д. 5", 'г. "Ан"\\, 1', "г. Ан", "гд Ан, 1"]
+BROKEN_ADDRESSES += ["г.Ан, 1", "ст.  Ан  Бор ,", "п. -\u2003д", "г. Гаи\u0306, 1"]
 
 BROKEN_OWNER_LISTS = [None, "", "[]", " [ ] ", "[{}]", "null", "[null]", "[1]", '{"owner_id": 1}']
 BROKEN_OWNER_LISTS += [
@@ -178,7 +179,8 @@ def _estate(generator: random.Random) -> dict[str, list[dict]]:
 
 
 def _skills(generator: random.Random) -> dict[str, list[dict]]:
-    knowledge, competencies, positions = [*range(12), BIG], [*range(1, 9), -BIG], [*range(1, 9), BIG]
+    knowledge = [*range(12), BIG]
+    competencies, positions = [*range(1, 9), -BIG], [*range(1, 9), BIG]
     needs = _drawn(
         generator,
         22,
@@ -186,7 +188,10 @@ def _skills(generator: random.Random) -> dict[str, list[dict]]:
         knowledge_id=[None, 99, *knowledge],
     )
     asks = _drawn(
-        generator, 16, position_id=[None, 99, *positions[1:]], competency_id=[None, 99, *competencies]
+        generator,
+        16,
+        position_id=[None, 99, *positions[1:]],
+        competency_id=[None, 99, *competencies],
     )
     held = _drawn(
         generator,

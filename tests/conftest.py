@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from martwright.operators import joins
 from martwright.session import build_session
+from martwright.sources.jdbc import Database
 from tests import awkward_tables
 from tests.support import settings
 
@@ -60,7 +63,20 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Treat every table as too large to broadcast."""
+def target(tmp_path: Path) -> str:
+    """A location that does not exist yet."""
+    return str(tmp_path / "target")
+
+
+@pytest.fixture
+def database() -> Database:
+    """An empty in-memory database that only this process sees."""
+    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=3)
+
+
+@pytest.fixture
+def no_broadcast(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Treat every table as too large to broadcast, and look for hot keys even in tiny ones."""
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -39,13 +39,22 @@ def write_table(folder: Path, name: str, records: Iterable[Mapping], file_name:
     pq.write_table(pa.Table.from_pylist(list(records), schema), path)
 
 
+def write_csv_files(folder: Path, **tables: Iterable[str]) -> str:
+    """Save lines as ``<table>.csv`` under each raw table's header. Returns the location."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in tables.items():
+        content = "\n".join([",".join(column_types(name)), *lines])
+        (folder / f"{name}.csv").write_text(content, encoding="utf-8")
+    return str(folder)
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """A result, or some of its columns, as sorted tuples with nulls first."""
     chosen = frame.select(*columns) if columns else frame
     return sorted(map(tuple, chosen.collect()), key=_sort_key)
 
 
-def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
+def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB's answer over the raw tables in ``data_dir``."""
     connection = duckdb.connect()
     for name in SCHEMAS:
@@ -57,7 +66,8 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL's answer."""
     answer = run_sql(sql, data_dir)
-    assert result.dtypes == [(name, _spark_type(str(kind))) for name, kind, *_ in answer.description]
+    columns = [(name, _spark_type(str(kind))) for name, kind, *_ in answer.description]
+    assert result.dtypes == columns
     assert_same_rows(result.collect(), answer.fetchall())
 
 
