@@ -53,7 +53,7 @@ def with_department(rows: DataFrame, departments: DataFrame, how: str = "inner")
 def mean_activity() -> Column:
     """``s_all_avg`` as a number, whether written with a comma or a point; null if it is none."""
     text = decimal_comma_to_point("s_all_avg")
-    return F.when(is_float(text), text.cast("float"))
+    return F.when(is_float(text), text.cast("double"))
 
 
 def clean_logs(logs: DataFrame) -> DataFrame:

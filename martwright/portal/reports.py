@@ -31,7 +31,7 @@ ACTIVITY_MEANS = {
 
 def overview(logs: DataFrame) -> DataFrame:
     """One row: the log's size, its department codes and the usable mean-activity values."""
-    return logs.select("depart", mean_activity().cast("double").alias("activity")).agg(
+    return logs.select("depart", mean_activity().alias("activity")).agg(
         *named(
             log_rows="count(*)",
             department_count="count(DISTINCT depart)",

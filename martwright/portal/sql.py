@@ -4,7 +4,7 @@ _POINTED_ACTIVITY = "trim(replace(s_all_avg, ',', '.'), ' ')"
 _ACTIVITY = rf"""CASE
     WHEN regexp_full_match({_POINTED_ACTIVITY}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
         AND isfinite(try_cast({_POINTED_ACTIVITY} AS FLOAT))
-    THEN try_cast({_POINTED_ACTIVITY} AS FLOAT) END"""
+    THEN {_POINTED_ACTIVITY} END"""
 
 _ENROLMENT_ROWS = """
     SELECT userid AS student_id, courseid AS course_id, * EXCLUDE (userid, courseid)
@@ -25,7 +25,7 @@ def hundredths(numerator: str, denominator: str, precision: int) -> str:
 
 CLEAN_LOGS = f"""
 SELECT * REPLACE (
-    {_ACTIVITY} AS s_all_avg,
+    ({_ACTIVITY})::FLOAT AS s_all_avg,
     replace(s_course_viewed_avg, ',', '.') AS s_course_viewed_avg,
     replace(s_q_attempt_viewed_avg, ',', '.') AS s_q_attempt_viewed_avg,
     replace(s_a_course_module_viewed_avg, ',', '.') AS s_a_course_module_viewed_avg,

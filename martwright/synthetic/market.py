@@ -15,7 +15,7 @@ from martwright.functions.owner_lists import owner_ids_from_json, owners_to_json
 from martwright.functions.sql_text import literal
 from martwright.operators.joins import lookup
 from martwright.operators.ranking import with_row_number
-from martwright.sources.tables import conform
+from martwright.sources.tables import conform, read_tables
 from martwright.synthetic import text
 from martwright.synthetic.tables import child_records, id_range, with_drawn
 
@@ -44,6 +44,12 @@ class MarketSize:
         if self.deals and (self.owners < 2 or not self.properties):
             raise ValueError("deals need at least one property and two owners")
 
+    @classmethod
+    def of_tables(cls, spark: SparkSession, location: str) -> MarketSize:
+        """The size of the real market whose raw tables are at ``location``."""
+        tables = read_tables(spark, location, OWNERS, PROPERTIES, TRANSACTIONS)
+        return cls(*(table.count() for table in tables))
+
 
 def generate(spark: SparkSession, size: MarketSize, seed: int, today: date) -> dict[str, DataFrame]:
     """The four related tables by name. No table needs a join or a shuffle."""

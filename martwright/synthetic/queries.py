@@ -25,14 +25,14 @@ def synth_hr_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synth_estate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties of an exported market as large as the given one."""
-    size = _market_size(spark, data_dir)
+    size = market.MarketSize.of_tables(spark, data_dir)
     jobs.export_market(spark, scratch_folder(spark, "market"), SEED, TODAY, **asdict(size))
     return market.properties(spark, size, SEED)
 
 
 def synth_registry_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals of an exported registry, each with its seller's papers and its object."""
-    size = _market_size(spark, data_dir)
+    size = market.MarketSize.of_tables(spark, data_dir)
     jobs.export_registry(spark, scratch_folder(spark, "registry"), SEED, TODAY, **asdict(size))
     deals = registry.deals(spark, size, SEED, TODAY)
     sellers = registry.owners(spark, size.owners, SEED).selectExpr(
@@ -44,12 +44,6 @@ def synth_registry_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.selectExpr(*deals.columns, *sellers.columns[1:], *objects.columns[1:])
 
 
-def synth_registry_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The knowledge-graph triples of a generated registry as large as the given market."""
-    tables = registry.generate(spark, _market_size(spark, data_dir), SEED, TODAY)
-    return registry.as_graph(tables).triples()
-
-
 def synth_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A made-up history of listed prices for the given properties."""
     return market.price_history(read_table(spark, data_dir, PROPERTIES), SEED, TODAY)
@@ -64,8 +58,3 @@ def synth_estate_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many made-up deals as there are real ones, over the given properties and owners."""
     properties, owners, deals = read_tables(spark, data_dir, PROPERTIES, OWNERS, TRANSACTIONS)
     return market.deals_over(properties, owners, deals.count(), SEED, TODAY)
-
-
-def _market_size(spark: SparkSession, data_dir: str) -> market.MarketSize:
-    tables = read_tables(spark, data_dir, OWNERS, PROPERTIES, TRANSACTIONS)
-    return market.MarketSize(*(table.count() for table in tables))
