@@ -8,25 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.estate.tables import FOREIGN_KEYS, NATURAL_KEYS
 from martwright.functions.owner_lists import owners_from_json
 from martwright.functions.sql_text import literal, named
 from martwright.operators.checks import dangling_references, key_violations
 from martwright.operators.joins import lookup
 
-OWNERS, PROPERTIES = "estate_owners", "estate_properties"
-PRICES, TRANSACTIONS = "price_history", "estate_transactions"
-TABLES = (OWNERS, PROPERTIES, PRICES, TRANSACTIONS)
-
-# Each table's first column is its primary key. These identify a row in the real world as well.
-NATURAL_KEYS = {
-    OWNERS: {"passport": ["passport_series", "passport_number"]},
-    PROPERTIES: {"cadastral": ["cadastral_number"]},
-}
-FOREIGN_KEYS = {
-    PRICES: {"property_id": PROPERTIES},
-    TRANSACTIONS: {"property_id": PROPERTIES, "seller_id": OWNERS, "buyer_id": OWNERS},
-}
-
 SHARE_TOLERANCE = 1e-6
 
 

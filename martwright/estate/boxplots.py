@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from martwright.estate.deals import located_deals
 from martwright.functions.sql_text import named
+from martwright.operators.joins import lookup
 from martwright.operators.quantiles import exact_quantiles
 from martwright.operators.ranking import keep_largest_groups
 from martwright.sources.scratch import materialize
@@ -58,9 +58,9 @@ def outliers(prices: DataFrame, districts: int = DISTRICTS_SHOWN) -> DataFrame:
 
 def _with_fences(prices: DataFrame, districts: int) -> DataFrame:
     shown = keep_largest_groups(prices, "district", districts)
-    one_row_per_district = exact_quantiles(shown, ["district"], "price", QUARTILES).selectExpr(
+    fenced = exact_quantiles(shown, ["district"], "price", QUARTILES).selectExpr(
         "*",
         f"q1 - {FENCE_REACH} * (q3 - q1) AS low_fence",
         f"q3 + {FENCE_REACH} * (q3 - q1) AS high_fence",
     )
-    return shown.join(F.broadcast(one_row_per_district), "district", "left")
+    return lookup(shown, fenced, "district", "left", dimension_rows=districts)

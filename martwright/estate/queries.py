@@ -21,7 +21,7 @@ from martwright.estate import (
     ownership,
     price_mart,
 )
-from martwright.estate.audits import OWNERS, PRICES, PROPERTIES, TABLES, TRANSACTIONS
+from martwright.estate.tables import OWNERS, PRICES, PROPERTIES, TABLES, TRANSACTIONS
 from martwright.estate.valuation import value_deals
 from martwright.functions.addresses import CHART_PREFIXES, lenient_district, strict_district
 from martwright.functions.sql_text import literal

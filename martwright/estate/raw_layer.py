@@ -14,11 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.estate.audits import FOREIGN_KEYS, TABLES, broken_references_of
+from martwright.estate.audits import broken_references_of
+from martwright.estate.tables import FOREIGN_KEYS, TABLES
 from martwright.functions.sql_text import literal, quoted
 from martwright.operators.checks import IntegrityError, key_violations
 from martwright.operators.joins import lookup
-from martwright.plans.parallel import for_each, replace_all
+from martwright.parallel import for_each
 from martwright.sources.csv_files import find_csv, infer_csv, require_csv
 from martwright.sources.frames import empty_frame, small_frame
 from martwright.sources.scratch import checkpoint
@@ -77,7 +78,7 @@ def load(
             raise IntegrityError(f"keys or references are broken in {', '.join(faulty)}")
         rejects = [rows for tally in tallies.values() for rows in tally.quarantined]
         quarantine = reduce(DataFrame.union, rejects, empty_frame(spark, QUARANTINE_SCHEMA))
-        replace_all(release, {QUARANTINE: quarantine, REPORT: _report(release, tallies)})
+        release.replace_all({QUARANTINE: quarantine, REPORT: _report(release, tallies)})
     return release.written
 
 

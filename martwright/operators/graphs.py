@@ -11,6 +11,8 @@ from martwright.functions.sql_text import named
 from martwright.operators.joins import lookup
 from martwright.sources.scratch import Stored, checkpoint
 
+WALK_STEPS = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, its ``component`` (the smallest node in it) and ``size``, for all linked nodes.
@@ -68,16 +70,17 @@ def _choose_leaders(edges: DataFrame, seed: int) -> Stored:
         return f"xxhash64({seed}, {node})"
 
     # Pointing at a neighbour, never at itself, lets all the leaves of a hub merge in one step.
-    leaders = checkpoint(
+    pointers = checkpoint(
         _both_ways(edges)
         .groupBy("node")
         .agg(F.expr(f"min_by(neighbour, {priority('neighbour')}) AS leader"))
     )
-    first = f"if({priority('next')} < {priority('leader')}, next, leader) AS leader"
-    for _ in range(2):
-        ahead = _follow(leaders.frame.selectExpr("*", "leader AS next"), leaders, "next")
-        leaders = checkpoint(ahead.selectExpr("node", first))
-    return leaders
+    # The pointers lead to two nodes that point at each other; a walk stays on the first of them.
+    earlier = f"if({priority('next')} < {priority('leader')}, next, leader) AS leader"
+    walks = pointers.frame.selectExpr("*", "leader AS next")
+    for _ in range(WALK_STEPS):
+        walks = _follow(walks, pointers, "next").selectExpr("node", earlier, "next")
+    return checkpoint(walks.drop("next"))
 
 
 def _follow(rows: DataFrame, leaders: Stored, *columns: str) -> DataFrame:

@@ -1,26 +1,12 @@
-"""Telling rows apart by content, and drawing a repeatable sample on that basis."""
+"""Repeatable samples of an exact size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.sql_text import quoted
-
-FINGERPRINT = ("_content_1", "_content_2")
-
-
-def fingerprint(columns: Sequence[str]) -> list[str]:
-    """SQL for two 64-bit hashes that stand in for a wide row in a shuffle."""
-    # xxhash64 skips nulls, so (1, null) and (null, 1) need the flags to differ.
-    values = [quoted(name) for name in columns]
-    content = values + [f"{value} IS NULL" for value in values]
-    return [
-        f"xxhash64({', '.join(parts)}) AS {name}"
-        for name, parts in zip(FINGERPRINT, (content, reversed(content)))
-    ]
+from martwright.functions.fingerprints import FINGERPRINT, fingerprint
+from martwright.operators.joins import lookup
 
 
 def sample_rows(table: DataFrame, size: int, seed: int) -> DataFrame:
@@ -53,7 +39,7 @@ def sample_rows(table: DataFrame, size: int, seed: int) -> DataFrame:
         .agg(F.expr("count(*) AS _copies"))
     )
     return (
-        marked.join(F.broadcast(drawn), list(FINGERPRINT))
+        lookup(marked, drawn, FINGERPRINT, dimension_rows=size)
         .distinct()
         .withColumn("_copies", F.expr("explode(sequence(1, _copies))"))
         .drop("_copies", *FINGERPRINT)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from martwright.sources.warehouse import Release, Writer, write_parquet
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
@@ -23,10 +21,3 @@ def for_each(
             name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
         }
     return {name: future.result() for name, future in running.items()}
-
-
-def replace_all(
-    release: Release, tables: Mapping[str, DataFrame], writer: Writer = write_parquet
-) -> dict[str, int]:
-    """Replace several tables of a release at once. Returns their sizes."""
-    return for_each(release.spark, tables, lambda name: release.replace(name, tables[name], writer))

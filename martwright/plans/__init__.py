@@ -1 +1 @@
-"""Runs made of several jobs: side by side, or in restartable stages."""
+"""The daily runs: several jobs in order, as stages that can be retried and resumed."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from martwright.estate import jobs, raw_layer
-from martwright.estate.audits import TABLES
+from martwright.estate.tables import TABLES
 from martwright.plans.stages import RowCounts, run_stages
 from martwright.sources.csv_files import require_csv
 
@@ -14,7 +14,12 @@ RAW, MART, CHARTS = "raw", "mart", "charts"
 
 
 def run(
-    spark: SparkSession, source: str, target: str, run_id: str, stop_after: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    run_id: str,
+    stop_after: str | None = None,
+    multiline: bool = True,
 ) -> dict[str, RowCounts]:
     """Run the stages load, mart and charts; the same run id resumes, a new one starts afresh."""
     raw, mart, charts = (f"{target}/{namespace}" for namespace in (RAW, MART, CHARTS))
@@ -23,7 +28,7 @@ def run(
         # A mart of today's deals and yesterday's properties would look right and be wrong.
         for table in TABLES:
             require_csv(spark, source, table)
-        return raw_layer.load(spark, source, raw)
+        return raw_layer.load(spark, source, raw, multiline=multiline)
 
     def write_charts() -> RowCounts:
         counts = jobs.write_chart_datasets(spark, raw, mart, charts)

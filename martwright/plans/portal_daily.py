@@ -20,11 +20,12 @@ def run(
     run_id: str,
     run_time: datetime,
     stop_after: str | None = None,
+    multiline: bool = True,
 ) -> dict[str, RowCounts]:
     """Load, clean, update both marts and report; the same run id resumes a stopped run."""
     raw, clean, marts, report = (f"{target}/{name}" for name in (RAW, CLEAN, MARTS, REPORT))
     stages = {
-        "load": lambda: jobs.load_csv(spark, source, raw),
+        "load": lambda: jobs.load_csv(spark, source, raw, multiline),
         "clean": lambda: jobs.clean(spark, raw, clean),
         "grades": lambda: jobs.update_grade_mart(spark, raw, marts, run_time),
         "performance": lambda: jobs.update_performance_mart(spark, raw, marts, run_time),

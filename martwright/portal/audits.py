@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from martwright.functions.fingerprints import FINGERPRINT, fingerprint
 from martwright.functions.sql_text import named
 from martwright.operators.checks import Rule, breaks_key, max_length, not_null, rule_violations
-from martwright.operators.sampling import FINGERPRINT, fingerprint
 from martwright.portal.grade_mart import FINAL_GRADE
 from martwright.portal.logs import ENROLMENT, HAS_REGULAR_GRADE
 from martwright.portal.spells import LATEST_NUMERIC_GRADE_ROW, spells

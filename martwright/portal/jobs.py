@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from martwright.operators.checks import require_empty, require_key
-from martwright.plans.parallel import for_each, replace_all
+from martwright.parallel import for_each
 from martwright.portal import audits, grade_mart, performance_mart, reports
 from martwright.portal.logs import ENROLMENT, clean_logs, rejected_logs
 from martwright.sources.csv_files import read_csv, require_csv
@@ -30,7 +30,7 @@ def load_csv(
         for name in RAW_TABLES
     }
     with publishing(spark, target) as release:
-        replace_all(release, tables)
+        release.replace_all(tables)
         require_key(release.read("departments"), "departments", ["department_id"])
     return release.written
 
@@ -41,7 +41,7 @@ def clean(spark: SparkSession, source: str, target: str, strict: bool = False) -
     if strict:
         require_empty(rejected_logs(logs).select("s_all_avg"), "s_all_avg is not always a number")
     with publishing(spark, target) as release:
-        replace_all(release, {CLEAN_LOGS: clean_logs(logs), REJECTED_LOGS: rejected_logs(logs)})
+        release.replace_all({CLEAN_LOGS: clean_logs(logs), REJECTED_LOGS: rejected_logs(logs)})
     return release.written
 
 
@@ -54,7 +54,7 @@ def write_audits(spark: SparkSession, source: str, target: str) -> dict[str, int
         "grade_disagreements": audits.grade_disagreements(logs),
     }
     with publishing(spark, target) as release:
-        return replace_all(release, findings)
+        return release.replace_all(findings)
 
 
 def update_grade_mart(

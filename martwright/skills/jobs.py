@@ -13,7 +13,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.checks import require_empty
-from martwright.plans.parallel import replace_all
 from martwright.skills import graph, inference
 from martwright.skills.base import TABLES, SkillBase
 from martwright.skills.edits import Edits, merge_grants
@@ -51,7 +50,7 @@ def build_graph(
         BROKEN_LINKS: base.broken_links(),
     }
     with publishing(spark, target) as release:
-        if ignored := replace_all(release, tables)[BROKEN_LINKS]:
+        if ignored := release.replace_all(tables)[BROKEN_LINKS]:
             log.warning("%d links name null or unknown ids; see %s", ignored, BROKEN_LINKS)
         unsupported = inference.stale_positions(release.read(FACTS), base.position_needs())
         require_empty(unsupported, "positions were inferred without their competencies")
@@ -65,7 +64,7 @@ def export_rdf(spark: SparkSession, source: str, target: str) -> dict[str, int]:
     triples = graph.triples(base, materialize(inference.conclusions(base)).frame)
     writer = partial(write_elements, vocabulary=graph.VOCABULARY)
     with publishing(spark, target) as release:
-        release.replace(RDF_EXPORT, as_elements(triples, graph.VOCABULARY), writer)
+        release.export(RDF_EXPORT, as_elements(triples, graph.VOCABULARY), writer)
     return release.written
 
 
@@ -86,7 +85,7 @@ def apply_edits(
     """
     with publishing(spark, target) as release:
         base = _base(release, source)
-        changed = replace_all(release, edits.changed_tables(base))
+        changed = release.replace_all(edits.changed_tables(base))
         if infer_again:
             before = release.read(FACTS, if_absent=inference.FACT_SCHEMA)
             edited = replace(base, **{name: release.read(name) for name in changed})

@@ -30,7 +30,6 @@ def insert_with_defaults(rows: DataFrame, table: str) -> None:
 
 def register_views(namespace: Namespace) -> list[str]:
     """Make a namespace's Parquet tables available to ``spark.sql`` under their own names."""
-    tables = sorted(namespace.manifest.tables)
-    for table in tables:
+    for table in namespace.tables:
         namespace.read(table).createOrReplaceTempView(table)
-    return tables
+    return namespace.tables

@@ -47,10 +47,9 @@ def write_csv(frame: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
 def find_csv(spark: SparkSession, location: str, table: str) -> str | None:
     """The path of a table's published CSV export, else of ``<table>.csv``; None if absent."""
     namespace = Namespace(spark, location)
-    if table in namespace:
-        return namespace.folders(table)[0]
-    path = f"{namespace.location}/{table}.csv"
-    return path if filesystem.exists(spark, path) else None
+    exported = table in namespace and table not in namespace.tables
+    path = namespace.folders(table)[0] if exported else f"{namespace.location}/{table}.csv"
+    return filesystem.escape_glob(path) if filesystem.exists(spark, path) else None
 
 
 def require_csv(spark: SparkSession, location: str, table: str) -> str:

@@ -16,13 +16,14 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martwright.parallel import for_each
 from martwright.sources import filesystem
 from martwright.sources.frames import counted, empty_frame
 
@@ -33,9 +34,9 @@ Writer = Callable[[DataFrame, str], None]
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's rows are: the row count of each of its folders, oldest first."""
+    """The row count of each of a table's folders, oldest first. An export has no schema."""
 
-    schema: dict
+    schema: dict | None
     folders: dict[str, int]
 
 
@@ -48,11 +49,6 @@ class Manifest:
     batch_id: int | None = None
 
 
-def write_parquet(frame: DataFrame, folder: str) -> None:
-    """Write ``frame`` to a new Parquet folder."""
-    frame.write.parquet(folder)
-
-
 class Namespace:
     """The tables at one location as they were when it was opened."""
 
@@ -64,6 +60,11 @@ class Namespace:
     def __contains__(self, table: str) -> bool:
         return table in self.manifest.tables
 
+    @property
+    def tables(self) -> list[str]:
+        """The names of the Parquet tables, as opposed to exports."""
+        return sorted(name for name, files in self.manifest.tables.items() if files.schema)
+
     def folders(self, table: str) -> list[str]:
         """The folders that hold a table's files."""
         if table not in self:
@@ -79,6 +80,8 @@ class Namespace:
         if if_absent is not None and table not in self:
             return empty_frame(self.spark, if_absent)
         folders = map(filesystem.escape_glob, self.folders(table))
+        if table not in self.tables:
+            raise ValueError(f"{table} at {self.location} is an export, not a Parquet table")
         schema = StructType.fromJson(self.manifest.tables[table].schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
@@ -110,23 +113,37 @@ class Release(Namespace):
         self.manifest.number += 1
         self.written: dict[str, int] = {}
 
-    def replace(self, table: str, frame: DataFrame, writer: Writer = write_parquet) -> int:
+    def replace(self, table: str, frame: DataFrame) -> int:
         """Make ``frame`` the table's whole content, creating it if absent. Returns its size."""
-        return self._write(table, frame, writer, kept={})
+        return self._write(table, frame, kept={})
+
+    def replace_all(self, frames: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Replace several tables at the same time. Returns their sizes."""
+        return for_each(self.spark, frames, lambda table: self.replace(table, frames[table]))
 
     def append(self, table: str, frame: DataFrame) -> int:
-        """Add rows to a Parquet table, creating it if absent. Returns their number."""
+        """Add rows to a table, creating it if absent. Returns their number."""
         kept = self.manifest.tables[table].folders if table in self else {}
-        return self._write(table, frame, write_parquet, kept)
+        return self._write(table, frame, kept)
+
+    def export(self, name: str, frame: DataFrame, writer: Writer) -> int:
+        """Replace a folder of files for other tools, which ``writer`` fills. Returns the rows."""
+        return self._write(name, frame, kept={}, writer=writer)
 
-    def _write(self, table: str, frame: DataFrame, writer: Writer, kept: dict[str, int]) -> int:
+    def _write(
+        self, table: str, frame: DataFrame, kept: dict[str, int], writer: Writer | None = None
+    ) -> int:
         folder = f"{table}/{self.manifest.number:010d}-{uuid.uuid4().hex[:12]}"
         watched, observation = counted(frame)
-        writer(watched, f"{self.location}/{folder}")
-        rows = observation.get["rows"]
-        folders = kept if kept and not rows else {**kept, folder: rows}
-        self.manifest.tables[table] = TableFiles(frame.schema.jsonValue(), folders)
-        self.written[table] = rows
+        if writer:
+            writer(watched, f"{self.location}/{folder}")
+        else:
+            watched.write.parquet(f"{self.location}/{folder}")
+        rows = self.written[table] = observation.get["rows"]
+        self.manifest.tables[table] = TableFiles(
+            schema=None if writer else frame.schema.jsonValue(),
+            folders=kept if kept and not rows else {**kept, folder: rows},
+        )
         return rows
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.estate.audits import PRICES, PROPERTIES, TRANSACTIONS
 from martwright.estate.charts import MEAN_UNIT_PRICE, TREND_KEY, trend_sums
 from martwright.estate.listings import current_prices
+from martwright.estate.tables import PRICES, PROPERTIES, TRANSACTIONS
 from martwright.functions.sql_text import named
 from martwright.sources.warehouse import Namespace, Release
 from martwright.streaming.keyed_table import KeyedTable

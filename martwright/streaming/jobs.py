@@ -32,4 +32,4 @@ def run_stream(
     feed = Feed(inbox, target, source, files_per_batch, interval)
     STREAMS[stream](spark, feed).awaitTermination()
     result = Namespace(spark, target)
-    return {table: result.row_count(table) for table in result.manifest.tables}
+    return {table: result.row_count(table) for table in result.tables}

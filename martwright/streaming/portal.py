@@ -36,7 +36,7 @@ def ingest_logs(spark: SparkSession, feed: Feed) -> StreamingQuery:
         finally:
             first_seen.unpersist()
 
-    return feed.start(feed.read(spark, "user_logs").dropDuplicates(), append)
+    return feed.start(_first_sightings(feed.read(spark, "user_logs")), append)
 
 
 def maintain_grade_mart(spark: SparkSession, feed: Feed) -> StreamingQuery:
@@ -95,3 +95,18 @@ def maintain_department_activity(spark: SparkSession, feed: Feed) -> StreamingQu
         DEPARTMENT_ACTIVITY.upsert(release, known)
 
     return feed.start(weekly, upsert)
+
+
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it.
+
+    On a stream, ``dropDuplicates`` shuffles every copy of a row to the same task, whereas an
+    aggregation combines them first. The current time is the batch's, also when it is replayed.
+    """
+    return (
+        rows.selectExpr("struct(*) AS content", "current_timestamp() AS batch")
+        .groupBy("content")
+        .agg(*named(is_new="min(batch) = max(batch)"))
+        .where("is_new")
+        .select("content.*")
+    )

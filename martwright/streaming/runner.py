@@ -26,7 +26,8 @@ class Feed:
     """Where Parquet files arrive, where results go, where any static tables are, and the pace.
 
     Without an ``interval`` such as "1 minute", a run works off the files that are there and then
-    stops.
+    stops. ``state_partitions`` defaults to the session's shuffle partitions; the first run fixes
+    it for good.
     """
 
     inbox: str
@@ -34,6 +35,7 @@ class Feed:
     source: str | None = None
     files_per_batch: int = 1_000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def static_table(self, spark: SparkSession, table: str) -> DataFrame:
         """A raw table that the arriving rows are matched with."""
@@ -72,18 +74,24 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = changes.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-        with _state_settings(changes.sparkSession):
+        with _state_settings(changes.sparkSession, self.state_partitions):
             return writer.start(checkpointLocation=f"{self.target}/_progress")
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query copies them."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+    wanted = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

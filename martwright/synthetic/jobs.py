@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.plans.parallel import replace_all
+from martwright.parallel import for_each
 from martwright.sources.csv_files import write_csv
 from martwright.sources.warehouse import publishing
 from martwright.synthetic import hr, market, registry
@@ -57,4 +57,4 @@ def export_registry(
 
 def _export(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> dict[str, int]:
     with publishing(spark, target) as release:
-        return replace_all(release, tables, write_csv)
+        return for_each(spark, tables, lambda name: release.export(name, tables[name], write_csv))

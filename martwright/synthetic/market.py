@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.estate.audits import OWNERS, PRICES, PROPERTIES, TRANSACTIONS
+from martwright.estate.tables import OWNERS, PRICES, PROPERTIES, TRANSACTIONS
 from martwright.functions.dates import years_before
 from martwright.functions.draws import Draws
 from martwright.functions.owner_lists import owner_ids_from_json, owners_to_json

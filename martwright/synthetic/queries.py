@@ -7,7 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.defaults import SEED, TODAY
-from martwright.estate.audits import OWNERS, PROPERTIES, TRANSACTIONS
+from martwright.estate.tables import OWNERS, PROPERTIES, TRANSACTIONS
 from martwright.operators.joins import lookup
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import read_table, read_tables

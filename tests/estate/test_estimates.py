@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.estate import queries, sql
-from martwright.estate.audits import PROPERTIES, TRANSACTIONS
+from martwright.estate.tables import PROPERTIES, TRANSACTIONS
 from martwright.estate.valuation import value_deals
 from martwright.sources.tables import read_tables
 from tests.support import assert_matches_sql, rows, run_sql, table

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from martwright.estate import jobs, price_mart
-from martwright.estate.audits import PROPERTIES, TRANSACTIONS
+from martwright.estate.tables import PROPERTIES, TRANSACTIONS
 from martwright.operators.checks import IntegrityError
 from martwright.sources.jdbc import append_rows
 from martwright.sources.tables import read_table

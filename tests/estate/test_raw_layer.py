@@ -5,7 +5,7 @@ import json
 import pytest
 
 from martwright.estate import raw_layer
-from martwright.estate.audits import OWNERS, PRICES, PROPERTIES, TRANSACTIONS
+from martwright.estate.tables import OWNERS, PRICES, PROPERTIES, TRANSACTIONS
 from martwright.operators.checks import IntegrityError
 from martwright.sources.warehouse import Namespace
 from tests.support import rows, write_csv_files

@@ -4,7 +4,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from martwright.operators.sampling import fingerprint, sample_rows
+from martwright.functions.fingerprints import fingerprint
+from martwright.operators.sampling import sample_rows
 from martwright.sources.frames import small_frame
 from tests.support import rows
 

@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from martwright.plans.parallel import for_each
+from martwright.parallel import for_each
 from martwright.plans.stages import run_stages
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from martwright.sources.catalog import register_views
+from martwright.sources.csv_files import find_csv, read_csv, write_csv
 from martwright.sources.warehouse import Namespace, publishing
 from tests.support import rows
 
@@ -71,6 +72,15 @@ def test_a_location_may_hold_spaces_and_brackets(spark, tmp_path):
     assert Namespace(spark, location).row_count("a") == 2
 
 
+def test_a_new_export_replaces_the_last_and_is_no_table(spark, target):
+    for size in (3, 1):
+        with publishing(spark, target) as release:
+            release.export("numbers", spark.range(size), write_csv)
+    assert rows(read_csv(spark, find_csv(spark, target, "numbers"), "id bigint")) == [(0,)]
+    with pytest.raises(ValueError, match="export"):
+        Namespace(spark, target).read("numbers")
+
+
 def test_published_tables_can_be_queried_in_sql(spark, target):
     publish(spark, target, published_numbers=4)
     assert register_views(Namespace(spark, target)) == ["published_numbers"]

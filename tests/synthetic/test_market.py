@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from martwright.estate import sql
-from martwright.estate.audits import OWNERS, PRICES, PROPERTIES, TRANSACTIONS
+from martwright.estate.tables import OWNERS, PRICES, PROPERTIES, TRANSACTIONS
 from martwright.sources.tables import column_types
 from martwright.synthetic import market, queries
 from tests.support import rows, run_sql, table
