@@ -53,11 +53,11 @@ class Draws:
 
     def choice(self, name: str, words: Sequence[str]) -> str:
         """One of ``words``."""
-        return f"elt(int({self.integer(name, 1, len(words))}), {', '.join(map(literal, words))})"
+        return self.element(name, f"array({', '.join(map(literal, words))})")
 
     def element(self, name: str, array: str) -> str:
-        """One element of a non-empty array column."""
-        return f"element_at({array}, int({self.integer(name, 1, f'size({array})')}))"
+        """One element of a non-empty SQL array."""
+        return f"{array}[pmod({self._bits(name)}, size({array}))]"
 
     def weighted(self, name: str, weights: Mapping[int | str, float]) -> str:
         """A key of ``weights``, whose values are the chances and add up to 1."""
