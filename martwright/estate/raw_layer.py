@@ -8,8 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from martwright.operators.joins import lookup
 from martwright.parallel import for_each
 from martwright.sources.csv_files import find_csv, infer_csv, require_csv
 from martwright.sources.frames import empty_frame, small_frame
-from martwright.sources.scratch import checkpoint
+from martwright.sources.scratch import Stored, checkpoint
 from martwright.sources.tables import SCHEMAS
 from martwright.sources.warehouse import Release, publishing
 
@@ -39,46 +38,45 @@ COLUMNS_SCHEMA = """
     null_count bigint, row_count bigint"""
 
 
-@dataclass
-class _Tally:
-    """What became of one table's records."""
+class _Sifted(NamedTuple):
+    """The rows that passed a check, the others as quarantine records, and how many those are."""
 
-    rows_read: int
-    repeated_key_rows: int = 0
-    dangling_rows: int = 0
-    quarantined: list[DataFrame] = field(default_factory=list)
+    passed: DataFrame
+    rejects: DataFrame
+    reject_count: int
 
 
 def load(
     spark: SparkSession, source: str, target: str, strict: bool = False, multiline: bool = True
 ) -> dict[str, int]:
-    """Replace the raw tables at ``target`` from CSV, with a quarantine and a load report.
+    """Replace the four raw tables from CSV, along with a quarantine and a load report.
 
     A missing file is reported and leaves its earlier table in place. If strict, a missing file or
     any violation fails the load and nothing is published.
     """
     locate = require_csv if strict else find_csv
     paths = {name: path for name in TABLES if (path := locate(spark, source, name))}
-    if len(paths) < len(TABLES):
-        log.warning("%s lacks %s", source, [name for name in TABLES if name not in paths])
+    missing = [name for name in TABLES if name not in paths]
+    if missing:
+        log.warning("%s has no file for %s", source, ", ".join(missing))
 
     with publishing(spark, target) as release:
 
-        def store(name: str) -> _Tally:
-            tally = _Tally(release.replace(name, infer_csv(spark, paths[name], multiline).frame))
-            _keep_one_row_per_key(release, name, tally)
-            return tally
-
-        tallies = for_each(spark, paths, store)
-        children = [name for name in paths if name in FOREIGN_KEYS]
-        for_each(spark, children, lambda name: _reject_dangling(release, name, tallies[name]))
-
-        faulty = [name for name, tally in tallies.items() if tally.quarantined]
-        if strict and faulty:
-            raise IntegrityError(f"keys or references are broken in {', '.join(faulty)}")
-        rejects = [rows for tally in tallies.values() for rows in tally.quarantined]
-        quarantine = reduce(DataFrame.union, rejects, empty_frame(spark, QUARANTINE_SCHEMA))
-        release.replace_all({QUARANTINE: quarantine, REPORT: _report(release, tallies)})
+        def store(name: str) -> int:
+            return release.replace(name, infer_csv(spark, paths[name], multiline).frame)
+
+        rows_read = for_each(spark, paths, store)
+        delivered = {name: release.read(name, if_absent=SCHEMAS[name]) for name in TABLES}
+        outcomes = for_each(spark, paths, lambda name: _validate(release, name, delivered, strict))
+
+        report = [(name, "missing", None, None, None, None) for name in missing]
+        quarantine = empty_frame(spark, QUARANTINE_SCHEMA)
+        for name, (keys, references) in outcomes.items():
+            counts = keys.reject_count, references.reject_count, release.row_count(name)
+            report.append((name, "loaded", rows_read[name], *counts))
+            quarantine = quarantine.union(keys.rejects).union(references.rejects)
+        report_table = small_frame(spark, report, REPORT_SCHEMA)
+        release.replace_all({QUARANTINE: quarantine, REPORT: report_table})
     return release.written
 
 
@@ -93,17 +91,27 @@ def describe_sources(spark: SparkSession, source: str) -> DataFrame:
     return small_frame(spark, columns, COLUMNS_SCHEMA)
 
 
-def _keep_one_row_per_key(release: Release, name: str, tally: _Tally) -> None:
-    """Of rows that share a key keep the smallest; rows without a key go with the others."""
-    table = release.read(name)
+def _validate(
+    release: Release, name: str, delivered: Mapping[str, DataFrame], strict: bool
+) -> tuple[_Sifted, _Sifted]:
+    """Check a table's key and then its references, and store it again without the rejects."""
+    keys = _one_row_per_key(delivered[name], name)
+    parents = {column: delivered[parent] for column, parent in FOREIGN_KEYS.get(name, {}).items()}
+    references = _without_dangling(keys.passed, name, parents)
+    if rejected := keys.reject_count + references.reject_count:
+        if strict:
+            raise IntegrityError(f"{rejected} rows of {name} break its key or a reference")
+        release.replace(name, references.passed)
+    return keys, references
+
+
+def _one_row_per_key(table: DataFrame, name: str) -> _Sifted:
+    """Of rows that share a key only the smallest passes; rows without a key never do."""
     key = table.columns[0]
     bad_keys = checkpoint(key_violations(table, [key]).select(key))
     if not bad_keys.rows:
-        return
-    sound, contested = (
-        lookup(table, bad_keys.frame, key, how, dimension_rows=bad_keys.rows, nulls_match=True)
-        for how in ("anti", "semi")
-    )
+        return _all_passed(table)
+    sound, contested = _split(table, bad_keys)
     versions = checkpoint(contested.selectExpr("struct(*) AS row").groupBy("row").count()).frame
     row_key = f"row.{quoted(key)}"
     kept = versions.where(f"{row_key} IS NOT NULL").groupBy(row_key).agg(F.expr("min(row) AS row"))
@@ -114,38 +122,34 @@ def _keep_one_row_per_key(release: Release, name: str, tally: _Tally) -> None:
         .where("copies > 0")
     )
     reason = f"if({row_key} IS NULL, 'null key', 'repeated key')"
-    tally.quarantined.append(surplus.selectExpr(literal(name), reason, "copies", "to_json(row)"))
-    remaining = release.replace(name, sound.union(kept.select("row.*")))
-    tally.repeated_key_rows = tally.rows_read - remaining
+    return _Sifted(
+        passed=sound.union(kept.select("row.*")),
+        rejects=surplus.selectExpr(literal(name), reason, "copies", "to_json(row)"),
+        reject_count=surplus.selectExpr("sum(copies)").first()[0],
+    )
 
 
-def _reject_dangling(release: Release, name: str, tally: _Tally) -> None:
-    """Take out the rows that refer to a key that the release's parent tables lack."""
-    table = release.read(name)
-    key = table.columns[0]
-    parents = {
-        column: release.read(parent, if_absent=SCHEMAS[parent])
-        for column, parent in FOREIGN_KEYS[name].items()
-    }
+def _without_dangling(table: DataFrame, name: str, parents: Mapping[str, DataFrame]) -> _Sifted:
+    """A row passes unless one of its columns holds a key that the column's parent table lacks."""
+    if not parents:
+        return _all_passed(table)
     reason = "'unknown ' || array_join(sort_array(collect_set(column_name)), ', ') AS _reason"
-    broken = broken_references_of(table, parents).groupBy(F.col("row_id").alias(key))
+    broken = broken_references_of(table, parents).groupBy(F.col("row_id").alias(table.columns[0]))
     dangling = checkpoint(broken.agg(F.expr(reason)))
-    if not dangling.rows:
-        return
-    sound, rejected = (
-        lookup(table, dangling.frame, key, how, dimension_rows=dangling.rows)
-        for how in ("anti", "inner")
-    )
+    sound, rejected = _split(table, dangling)
     record = "to_json(struct(* EXCEPT (_reason)))"
-    tally.quarantined.append(rejected.selectExpr(literal(name), "_reason", "1L", record))
-    tally.dangling_rows = dangling.rows
-    release.replace(name, sound)
+    rejects = rejected.selectExpr(literal(name), "_reason", "1L", record)
+    return _Sifted(sound, rejects, dangling.rows) if dangling.rows else _all_passed(table)
 
 
-def _report(release: Release, tallies: Mapping[str, _Tally]) -> DataFrame:
-    lines = [(name, "missing", None, None, None, None) for name in TABLES if name not in tallies]
-    lines += [
-        (name, "loaded", t.rows_read, t.repeated_key_rows, t.dangling_rows, release.row_count(name))
-        for name, t in tallies.items()
+def _split(table: DataFrame, listed: Stored) -> list[DataFrame]:
+    """The rows whose key is not ``listed``, and those whose key is, with the list's columns."""
+    key = table.columns[0]
+    return [
+        lookup(table, listed.frame, key, how, dimension_rows=listed.rows, nulls_match=True)
+        for how in ("anti", "inner")
     ]
-    return small_frame(release.spark, lines, REPORT_SCHEMA).coalesce(1)
+
+
+def _all_passed(table: DataFrame) -> _Sifted:
+    return _Sifted(table, empty_frame(table.sparkSession, QUARANTINE_SCHEMA), 0)

@@ -1,13 +1,12 @@
 """The skill graph's jobs. Each takes locations, publishes all or nothing and returns row counts.
 
 Edits never touch the source. The tables they change are stored at the target and from then on
-take the place of the source's.
+take the place of the source's. A graph that ``build_graph`` published is its own source.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,8 @@ from martwright.skills.edits import Edits, merge_grants
 from martwright.sources.csv_files import read_csv, require_csv
 from martwright.sources.rdf_xml import as_elements, write_elements
 from martwright.sources.scratch import materialize
-from martwright.sources.tables import SCHEMAS, read_table
-from martwright.sources.warehouse import Namespace, publishing
+from martwright.sources.tables import SCHEMAS, conform, read_table, read_tables
+from martwright.sources.warehouse import Namespace, Release, publishing
 
 log = logging.getLogger(__name__)
 
@@ -35,23 +34,22 @@ RDF_EXPORT = "rdf"
 def build_graph(
     spark: SparkSession, source: str, target: str, strict: bool = False
 ) -> dict[str, int]:
-    """Load six CSV tables, infer, and publish the triples, the facts and a report of bad links.
+    """Load six CSV tables and publish them with inferred facts, triples and their bad links.
 
     If strict, a requirement with an unresolved end fails the job before anything is written.
     """
-    paths = {name: require_csv(spark, source, name) for name in TABLES}
-    base = SkillBase(*(read_csv(spark, path, SCHEMAS[name]) for name, path in paths.items()))
-    if strict:
-        require_empty(base.broken_requirements(), "requirements name null or unknown ids")
-    concluded = materialize(inference.conclusions(base)).frame
-    tables = {
-        TRIPLES: graph.triples(base, concluded),
-        FACTS: inference.as_facts(concluded),
-        BROKEN_LINKS: base.broken_links(),
+    files = {
+        name: read_csv(spark, require_csv(spark, source, name), SCHEMAS[name]) for name in TABLES
     }
+    if strict:
+        broken = SkillBase(**files).broken_requirements()
+        require_empty(broken, "requirements name null or unknown ids")
     with publishing(spark, target) as release:
-        if ignored := release.replace_all(tables)[BROKEN_LINKS]:
+        release.replace_all(files)
+        base = _base(release, source)
+        if ignored := release.replace(BROKEN_LINKS, base.broken_links()):
             log.warning("%d links name null or unknown ids; see %s", ignored, BROKEN_LINKS)
+        _replace_inferred(release, base, with_triples=True)
         unsupported = inference.stale_positions(release.read(FACTS), base.position_needs())
         require_empty(unsupported, "positions were inferred without their competencies")
     return release.written
@@ -59,8 +57,7 @@ def build_graph(
 
 def export_rdf(spark: SparkSession, source: str, target: str) -> dict[str, int]:
     """Publish the graph, inferred facts included, as RDF/XML. An empty name counts as none."""
-    tables = (read_table(spark, source, name) for name in TABLES)
-    base = SkillBase(*(table.replace("", None) for table in tables))
+    base = SkillBase(*(table.replace("", None) for table in read_tables(spark, source, *TABLES)))
     triples = graph.triples(base, materialize(inference.conclusions(base)).frame)
     writer = partial(write_elements, vocabulary=graph.VOCABULARY)
     with publishing(spark, target) as release:
@@ -71,7 +68,7 @@ def export_rdf(spark: SparkSession, source: str, target: str) -> dict[str, int]:
 def infer(spark: SparkSession, source: str, target: str) -> dict[str, int]:
     """Discard the stored inferred facts and infer them again."""
     with publishing(spark, target) as release:
-        release.replace(FACTS, inference.as_facts(inference.conclusions(_base(release, source))))
+        _replace_inferred(release, _base(release, source), with_triples=TRIPLES in release)
     return release.written
 
 
@@ -84,12 +81,10 @@ def apply_edits(
     no longer hold.
     """
     with publishing(spark, target) as release:
-        base = _base(release, source)
-        changed = release.replace_all(edits.changed_tables(base))
+        release.replace_all(edits.changed_tables(_base(release, source)))
         if infer_again:
             before = release.read(FACTS, if_absent=inference.FACT_SCHEMA)
-            edited = replace(base, **{name: release.read(name) for name in changed})
-            release.replace(FACTS, inference.as_facts(inference.conclusions(edited)))
+            _replace_inferred(release, _base(release, source), with_triples=TRIPLES in release)
             release.replace(FACT_CHANGES, inference.fact_changes(before, release.read(FACTS)))
     return release.written
 
@@ -124,9 +119,19 @@ def audit(spark: SparkSession, source: str, target: str) -> DataFrame:
     return inference.stale_positions(stored.read(FACTS), _base(stored, source).position_needs())
 
 
-def _table(edited: Namespace, source: str, name: str) -> DataFrame:
-    return read_table(edited.spark, edited.location if name in edited else source, name)
+def _replace_inferred(release: Release, base: SkillBase, with_triples: bool) -> None:
+    concluded = inference.conclusions(base)
+    if with_triples:
+        concluded = materialize(concluded).frame
+        release.replace(TRIPLES, graph.triples(base, concluded))
+    release.replace(FACTS, inference.as_facts(concluded))
+
+
+def _table(stored: Namespace, source: str, name: str) -> DataFrame:
+    if name in stored:
+        return conform(stored.read(name), name)
+    return read_table(stored.spark, source, name)
 
 
-def _base(edited: Namespace, source: str) -> SkillBase:
-    return SkillBase(*(_table(edited, source, name) for name in TABLES))
+def _base(stored: Namespace, source: str) -> SkillBase:
+    return SkillBase(*(_table(stored, source, name) for name in TABLES))

@@ -91,7 +91,14 @@ def test_the_graph_is_built_around_bad_links_unless_strict(spark, tmp_path, targ
     assert not (tmp_path / "target").exists()
 
     counts = jobs.build_graph(spark, source, target)
-    assert counts == {jobs.TRIPLES: 123, jobs.FACTS: 20, jobs.BROKEN_LINKS: 2}
+    loaded = {name: len(records) for name, records in example.TABLES.items()}
+    loaded |= {"position_competency": 9, "employee_knowledge": 22}
+    assert counts == {**loaded, jobs.TRIPLES: 123, jobs.FACTS: 20, jobs.BROKEN_LINKS: 2}
     triples = rows(Namespace(spark, target).read(jobs.TRIPLES))
     assert ("сотрудник_3", "может_занимать_должность", "position 3", None, True) in triples
     assert sum(inferred for *_, inferred in triples) == 20
+
+
+def test_editing_a_built_graph_also_updates_its_triples(spark, tmp_path, target):
+    assert jobs.build_graph(spark, example.as_csv(tmp_path), target)[jobs.TRIPLES] == 125
+    assert jobs.apply_edits(spark, target, target, requiring(spark, (4, 4)))[jobs.TRIPLES] == 123

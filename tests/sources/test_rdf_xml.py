@@ -68,3 +68,8 @@ def test_classes_and_properties_are_declared(folder):
 def test_characters_that_xml_forbids_are_removed(spark, target):
     triples = [("a\x00", "имя", "b\x0b\ufffec", "string"), ("a", "имя", "bc", "string")]
     assert rows(export(spark, triples, target)) == [("a", "имя", "bc", "string")]
+
+
+def test_a_name_of_forbidden_characters_alone_becomes_empty(spark, target):
+    found = export(spark, [("a", "имя", "\x01", "string")], target)
+    assert rows(found) == [("a", "имя", "", "string")]
