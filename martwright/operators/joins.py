@@ -65,8 +65,10 @@ def lookup(
         slotted = side.withColumn("_slot", F.expr(salt)).withColumn("_slot", slot)
         return slotted.repartitionById(partitions, "_slot")
 
-    # The partition id also splits identical rows and, unlike a random salt, survives a retry.
-    spread = salted(facts, f"spark_partition_id() % {pieces}")
+    # Unlike a random salt, this one survives a retry. The first other column, usually the row's
+    # id, splits the rows of one input partition, and the partition's id splits identical rows.
+    other = quoted(next((name for name in facts.columns if name not in keys), keys[0]))
+    spread = salted(facts, f"pmod(bigint(hash({other})) + spark_partition_id(), {pieces})")
     copied = salted(dimension, f"explode(sequence(0, {pieces} - 1))")
     return _join_in_slots(spread, copied, [*keys, "_slot"], how, nulls_match).drop("_slot")
 

@@ -82,12 +82,13 @@ def send_grades(
 
 
 def write_semester_report(spark: SparkSession, source: str, target: str) -> dict[str, int]:
-    """Publish the semester's five answer tables and one row of headlines."""
+    """Publish the semester's six answer tables and one row of headlines."""
     logs, departments = read_tables(spark, source, *RAW_TABLES)
     answers = {
         "courses_per_department": lambda: reports.courses_per_department(logs, departments),
         "shared_courses": lambda: reports.shared_courses(logs, departments),
         "grade_distribution": lambda: reports.grade_distribution(logs),
+        "top_and_failing_students": lambda: reports.top_and_failing_students(logs, departments),
         "weekly_average_events": lambda: reports.weekly_average_events(logs),
         "activity_by_funding_week": lambda: reports.activity_by_funding_week(logs),
     }
@@ -95,10 +96,10 @@ def write_semester_report(spark: SparkSession, source: str, target: str) -> dict
         for_each(spark, answers, lambda name: release.replace(name, answers[name]()))
         headlines = reports.semester_headlines(
             logs,
-            departments,
             course_counts=release.read("courses_per_department"),
             shared=release.read("shared_courses"),
             weekly=release.read("weekly_average_events"),
+            graded=release.read("top_and_failing_students"),
         )
         release.replace(HEADLINES, headlines)
     return release.written

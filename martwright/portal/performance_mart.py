@@ -3,7 +3,7 @@
 It exists under two sets of rules that fill the same 19 columns but give different answers.
 
 ===================  ==================================  ====================================
-..                   quartile                            percent rank
+aspect               quartile                            percent rank
 ===================  ==================================  ====================================
 graded rows          grade 2 to 5                        any grade of up to nine digits
 identity             separate maxima over graded rows    the latest graded row, then fixed
@@ -27,11 +27,11 @@ from martwright.functions.numbers import exact_ratio
 from martwright.functions.sql_text import named, nulls_greatest
 from martwright.functions.text import decode
 from martwright.operators.checks import require_key
+from martwright.operators.joins import lookup
 from martwright.operators.merge import ALWAYS, merge, update_from, update_where
 from martwright.operators.ranking import ntile, percent_rank_band
 from martwright.portal import spells
 from martwright.portal.logs import (
-    COUNTERS,
     EDUCATION_LEVELS,
     ENROLMENT,
     FUNDING,
@@ -40,7 +40,6 @@ from martwright.portal.logs import (
     LOW,
     MEDIUM,
     OTHER,
-    with_department,
 )
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import publishing
@@ -70,8 +69,15 @@ COLUMNS = {
 SCHEMA = ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
 
 IDENTITY = ("department_id", "semester", "course_year", "final_grade")
-TOTALS = dict(zip((name for name in COLUMNS if name.startswith("total_")), COUNTERS, strict=True))
+TOTALS = {
+    "total_events": "s_all",
+    "total_course_views": "s_course_viewed",
+    "total_quiz_views": "s_q_attempt_viewed",
+    "total_module_views": "s_a_course_module_viewed",
+    "total_submissions": "s_a_submission_status_viewed",
+}
 ALWAYS_REFRESHED = ("education_level", "education_base", "peak_activity_week", "consistency_score")
+HAS_NEW_GRADE = "source.final_grade IS NOT NULL"
 
 
 def quartile_mart(
@@ -93,23 +99,30 @@ def quartile_mart(
         **{total: f"sum(if({graded}, coalesce({c}, 0), 0))" for total, c in TOTALS.items()},
         codes=f"max({nulls_greatest('last_week', 'leveled', 'name_osno', 'depart')})",
     )
-    merged = merge(
-        stored.selectExpr("*", "int(NULL) AS week_count"),
-        with_department(summary.selectExpr("*", "codes.depart"), departments, "left"),
-        ENROLMENT,
-        overwrite={
-            **dict.fromkeys([*IDENTITY, *TOTALS], "source.final_grade IS NOT NULL"),
-            **dict.fromkeys([*ALWAYS_REFRESHED, "department_name", "week_count"], ALWAYS),
-        },
-        insert="source.final_grade IS NOT NULL",
+    # Two working columns go through the merge; they stay null in rows that the delivery lacks.
+    merged = materialize(
+        merge(
+            stored.selectExpr("*", "int(NULL) AS week_count", "bigint(NULL) AS depart"),
+            summary.selectExpr("*", "codes.depart"),
+            ENROLMENT,
+            overwrite={
+                **dict.fromkeys([*IDENTITY, *TOTALS], HAS_NEW_GRADE),
+                **dict.fromkeys([*ALWAYS_REFRESHED, "week_count", "depart"], ALWAYS),
+            },
+            insert=HAS_NEW_GRADE,
+        )
     )
-    unranked = materialize(
-        update_where(merged, "week_count IS NOT NULL", avg_weekly_events=_weekly_mean())
+    names = departments.toDF("depart", "latest_department")
+    refreshed = update_where(
+        lookup(merged.frame, names, "depart", "left"),
+        "week_count IS NOT NULL",
+        department_name=F.col("latest_department"),
+        avg_weekly_events=_weekly_mean(),
     )
-    quartile = ntile(unranked, ["coalesce(total_events, 0)", *ENROLMENT], 4)
+    quartile = ntile(merged, ["coalesce(total_events, 0)", *ENROLMENT], 4)
     category = F.element_at(F.lit([LOW, MEDIUM, MEDIUM, HIGH]), quartile)
     stamped = {"activity_category": category, "last_update": wall_clock(run_time)}
-    return unranked.frame.withColumns(stamped).drop("week_count")
+    return refreshed.withColumns(stamped).selectExpr(*COLUMNS)
 
 
 def percent_rank_mart(
@@ -130,16 +143,13 @@ def percent_rank_mart(
         **{total: f"sum({counter})" for total, counter in TOTALS.items()},
         codes=f"min({nulls_greatest('leveled', 'name_osno')})",
     ).withColumns({"avg_weekly_events": _weekly_mean(), "last_update": wall_clock(run_time)})
-    merged = merge(
-        stored,
-        summary,
-        ENROLMENT,
-        overwrite=dict.fromkeys([*TOTALS, *ALWAYS_REFRESHED, "avg_weekly_events"], ALWAYS),
-        insert="source.final_grade IS NOT NULL",
+    measures = dict.fromkeys([*TOTALS, *ALWAYS_REFRESHED, "avg_weekly_events"], ALWAYS)
+    merged = materialize(
+        merge(stored, summary, ENROLMENT, overwrite=measures, insert=HAS_NEW_GRADE)
     )
-    unranked = materialize(update_from(merged, departments, ["department_id"]))
-    band = percent_rank_band(unranked, "total_events", [0.25, 0.75])
-    return unranked.frame.withColumn("activity_category", F.lit([LOW, MEDIUM, HIGH])[band])
+    band = percent_rank_band(merged, "total_events", [0.25, 0.75])
+    refreshed = update_from(merged.frame, departments, ["department_id"])
+    return refreshed.withColumn("activity_category", F.lit([LOW, MEDIUM, HIGH])[band])
 
 
 VARIANTS = {"quartile": quartile_mart, "percent-rank": percent_rank_mart}

@@ -108,7 +108,7 @@ def activity_standings(logs: DataFrame) -> DataFrame:
     return with_percent_rank(checkpoint(event_totals(logs)), "total_events", "percent_rank")
 
 
-def students_by_department_and_grade(logs: DataFrame, departments: DataFrame) -> DataFrame:
+def top_and_failing_students(logs: DataFrame, departments: DataFrame) -> DataFrame:
     """Distinct top-graded and failing students per department name."""
     extremes = logs.where(F.col("namer_level").isin(TOP_GRADE, FAILING_GRADE))
     return (
@@ -122,7 +122,7 @@ def top_department_by_grade(logs: DataFrame, departments: DataFrame) -> DataFram
     """The department with the most top-graded students and the one with the most failing."""
     place = "PARTITION BY grade ORDER BY student_count DESC, department_name NULLS LAST"
     return (
-        students_by_department_and_grade(logs, departments)
+        top_and_failing_students(logs, departments)
         .selectExpr("*", f"row_number() OVER ({place}) AS place")
         .where("place = 1")
         .drop("place")
@@ -163,12 +163,12 @@ def course_peak_week_by_funding(logs: DataFrame) -> DataFrame:
 
 def semester_headlines(
     logs: DataFrame,
-    departments: DataFrame,
     course_counts: DataFrame,
     shared: DataFrame,
     weekly: DataFrame,
+    graded: DataFrame,
 ) -> DataFrame:
-    """One row of headline answers, reusing three of the reports above; null without a winner."""
+    """One row of headline answers, reusing four of the reports above; null without a winner."""
 
     def winner(candidates: DataFrame, name: str, score: str) -> Column:
         ranked = candidates.dropna(subset=[name, score]).orderBy(F.desc(score), name)
@@ -177,7 +177,6 @@ def semester_headlines(
     def department_with_most(counts: DataFrame, score: str) -> Column:
         return winner(counts.where(f"{score} > 0"), "department_name", score)
 
-    graded = students_by_department_and_grade(logs, departments)
     excellent, failing = (graded.where(graded.grade == g) for g in (TOP_GRADE, FAILING_GRADE))
     answers = {
         "department_count": logs.agg(F.count_distinct("depart")).scalar(),

@@ -123,8 +123,13 @@ class Release(Namespace):
 
     def append(self, table: str, frame: DataFrame) -> int:
         """Add rows to a table, creating it if absent. Returns their number."""
-        kept = self.manifest.tables[table].folders if table in self else {}
-        return self._write(table, frame, kept)
+        if table not in self:
+            return self.replace(table, frame)
+        files = self.manifest.tables[table]
+        stored = StructType.fromJson(files.schema).simpleString()
+        if frame.schema.simpleString() != stored:
+            raise ValueError(f"rows for {table} at {self.location} must have the type {stored}")
+        return self._write(table, frame, kept=files.folders)
 
     def export(self, name: str, frame: DataFrame, writer: Writer) -> int:
         """Replace a folder of files for other tools, which ``writer`` fills. Returns the rows."""

@@ -16,6 +16,7 @@ from martwright.portal.logs import (
     rejected_logs,
     with_department,
 )
+from martwright.sources.scratch import checkpoint
 from martwright.sources.warehouse import Namespace, Release
 from martwright.streaming.keyed_table import KeyedTable
 from martwright.streaming.runner import Feed
@@ -89,7 +90,7 @@ def maintain_department_activity(spark: SparkSession, feed: Feed) -> StreamingQu
     )
 
     def upsert(release: Release, changed: DataFrame) -> None:
-        known = with_department(changed, departments).selectExpr(
+        known = with_department(checkpoint(changed).frame, departments).selectExpr(
             "depart AS department_id", "department_name", "num_week", *measures
         )
         DEPARTMENT_ACTIVITY.upsert(release, known)

@@ -56,7 +56,8 @@ class Feed:
         """Start, or resume, passing each batch of new or changed rows to ``apply``.
 
         A batch's writes are published together with its id. If the stream stops before Spark
-        has noted the batch as done, the replay finds that id and publishes nothing.
+        has noted the batch as done, the replay finds that id and publishes nothing. Reading a
+        batch also updates the stream's state, so ``apply`` should read it once and to the end.
         """
 
         def publish(batch: DataFrame, batch_id: int) -> None:

@@ -38,7 +38,10 @@ def test_a_salted_lookup_equals_a_plain_join(facts, dimension, how, nulls_match)
     assert rows(found) == rows(facts.join(dimension, same, how).drop(dimension.key))
 
 
-def test_no_task_gets_the_whole_hot_key(spark, facts, dimension):
+@pytest.mark.parametrize("hot_rows", ["identical", "in one input partition"])
+def test_no_task_gets_the_whole_hot_key(spark, facts, dimension, hot_rows):
+    if hot_rows == "in one input partition":
+        facts = facts.coalesce(1).withColumn("value", F.monotonically_increasing_id())
     unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, unaided):
         joined = lookup(facts, dimension, "key", "left")

@@ -45,6 +45,8 @@ def test_a_table_can_be_rebuilt_from_itself_and_appended_to(spark, target):
         release.replace("a", release.read("a").selectExpr("id + 10 AS id"))
         release.append("a", spark.range(1))
         release.append("a", spark.range(0))
+        with pytest.raises(ValueError, match="id:bigint"):
+            release.append("a", spark.range(1).toDF("other"))
     current = Namespace(spark, target)
     assert rows(current.read("a")) == [(0,), (10,), (11,)]
     assert len(current.folders("a")) == 2
