@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import named
 from martwright.operators.joins import lookup
-from martwright.sources.scratch import Stored, checkpoint
+from martwright.sources.scratch import Stored, checkpoint, materialize
 
+# How many pointers a node follows beyond its own when it looks for a leader.
 WALK_STEPS = 2
 
 
@@ -26,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining.rows:
         leaders = _choose_leaders(remaining.frame, seed=len(contractions))
         contractions.append(leaders)
-        remaining = checkpoint(_simple(_follow(remaining.frame, leaders, "a", "b")))
+        remaining = materialize(_simple(_follow(remaining.frame, leaders, "a", "b")))
     if not contractions:
         return remaining.frame.selectExpr("a AS node", "b AS component", "0L AS size")
 
@@ -75,7 +76,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> Stored:
         .groupBy("node")
         .agg(F.expr(f"min_by(neighbour, {priority('neighbour')}) AS leader"))
     )
-    # The pointers lead to two nodes that point at each other; a walk stays on the first of them.
+    # The leader is the node of first priority on the walk, so two that point at each other agree.
     earlier = f"if({priority('next')} < {priority('leader')}, next, leader) AS leader"
     walks = pointers.frame.selectExpr("*", "leader AS next")
     for _ in range(WALK_STEPS):

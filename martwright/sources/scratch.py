@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.sources import filesystem
 from martwright.sources.frames import counted
 
-# A checkpoint this small is read as one partition, which spares the following step its shuffles.
+# A result this small is read as one partition, which spares the following step its shuffles.
 ONE_PARTITION_ROWS = 50_000
 
 
@@ -45,18 +45,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> Stored:
-    """Compute ``frame`` now and cut its lineage; for the steps of iterative jobs."""
+    """Compute ``frame`` now and cut its lineage.
+
+    The result inherits Spark's size estimate, which every join multiplies. A loop that joins its
+    own results must ``materialize`` once per turn, or planning drowns in ever longer numbers.
+    """
     shared_folder(frame.sparkSession)
     watched, observation = counted(frame)
     saved = watched.checkpoint()
-    rows = observation.get["rows"]
-    return Stored(saved.coalesce(1) if rows <= ONE_PARTITION_ROWS else saved, rows)
+    return _stored(saved, observation.get["rows"])
 
 
 def materialize(frame: DataFrame) -> Stored:
-    """Compute ``frame`` now as Parquet; for large results that later passes read by column."""
+    """Compute ``frame`` now as Parquet, which has a true size and can be read by column."""
     spark = frame.sparkSession
     folder = scratch_folder(spark, "table")
     watched, observation = counted(frame)
     watched.write.mode("append").parquet(folder)
-    return Stored(spark.read.schema(frame.schema).parquet(folder), observation.get["rows"])
+    return _stored(spark.read.schema(frame.schema).parquet(folder), observation.get["rows"])
+
+
+def _stored(frame: DataFrame, rows: int) -> Stored:
+    return Stored(frame.coalesce(1) if rows <= ONE_PARTITION_ROWS else frame, rows)

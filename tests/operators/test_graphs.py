@@ -5,6 +5,7 @@ import random
 import pytest
 
 from martwright.operators import graphs
+from martwright.operators.joins import fits_broadcast
 from martwright.sources.frames import small_frame
 from tests import brute_force
 from tests.support import assert_same_rows, rows
@@ -26,17 +27,17 @@ def test_components_of_a_tangle_with_a_hub(spark):
     assert_same_rows(found.collect(), brute_force.components(graph, list(graph)))
 
 
-def test_a_long_chain_takes_few_steps(spark, monkeypatch):
-    steps, choose_leaders = [], graphs._choose_leaders
+def test_a_long_chain_takes_few_steps_with_sane_size_estimates(spark, monkeypatch):
+    looks_small, choose_leaders = [], graphs._choose_leaders
 
-    def counting(edges, seed):
-        steps.append(seed)
+    def watching(edges, seed):
+        looks_small.append(fits_broadcast(edges))
         return choose_leaders(edges, seed)
 
-    monkeypatch.setattr(graphs, "_choose_leaders", counting)
+    monkeypatch.setattr(graphs, "_choose_leaders", watching)
     found = graphs.connected_components(spark.range(2000).selectExpr("id", "id + 1"))
     assert rows(found) == [(node, 0, 2001) for node in range(2001)]
-    assert len(steps) <= 11
+    assert len(looks_small) <= 11 and all(looks_small)
 
 
 def test_a_graph_without_edges_has_no_components(spark):
