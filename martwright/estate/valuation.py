@@ -69,27 +69,31 @@ def value_deals(
     deals = stored.frame.selectExpr("*", "ln(price / area) AS label")
     training = deals.where("NOT is_test")
 
-    level = training.selectExpr(_median("label")).first()[0] or 0.0
+    level = _median(training, "label").first().median or 0.0
     trend = _fit(training.where(f"abs(label - {level}D) < {PLAUSIBLE_SPREAD}"), level)
-    shrunk = f"{_median(f'label - {trend}')} * count(*) / (count(*) + {PRIOR_DEALS}D)"
-    districts = checkpoint(training.groupBy("district").agg(*named(correction=shrunk)))
+    shrunk = f"median * deals / (deals + {PRIOR_DEALS}D) AS correction"
+    unexplained = _median(training, f"label - {trend}", "district")
+    districts = checkpoint(unexplained.selectExpr("district", shrunk))
 
     lowest, highest = level - PLAUSIBLE_SPREAD, level + PLAUSIBLE_SPREAD
     estimate = f"least(greatest({trend} + coalesce(correction, 0), {lowest}D), {highest}D)"
     valued = lookup(deals, districts.frame, "district", "left", dimension_rows=districts.rows)
     valued = valued.selectExpr("*", f"area * exp({estimate}) AS predicted_price")
 
-    guesses = ("predicted_price", f"area * exp({level}D)")
-    errors = (_median(f"least(abs({guess} - price) / price, 100)") for guess in guesses)
-    model_error, baseline_error = valued.where("is_test").selectExpr(*errors).first()
-    log.info("valuation: median error %s on test deals, baseline %s", model_error, baseline_error)
+    both = f"stack(2, 'model', predicted_price, 'baseline', area * exp({level}D))"
+    guesses = valued.where("is_test").selectExpr("price", f"{both} AS (method, guess)")
+    typical = _median(guesses, "least(abs(guess - price) / price, 100)", "method")
+    errors = {row.method: row.median for row in typical.collect()}
+    log.info("valuation: median relative errors on the test deals are %s", errors)
     predictions = valued.selectExpr("transaction_id", "is_test", "price", "predicted_price")
-    return Valuation(predictions, model_error, baseline_error)
+    return Valuation(predictions, errors.get("model"), errors.get("baseline"))
 
 
-def _median(value: str) -> str:
-    """SQL for a median to three decimals: Spark keeps one count per value, and these are few."""
-    return f"median(rint(({value}) * 1000)) / 1000"
+def _median(deals: DataFrame, value: str, *keys: str) -> DataFrame:
+    """Each group's ``deals`` and ``median`` to three decimals, which leaves few values to count."""
+    counts = deals.groupBy(*keys, *named(thousandths=f"rint(({value}) * 1000)")).count()
+    median = "percentile(thousandths, 0.5, count) / 1000"
+    return counts.groupBy(*keys).agg(*named(deals="sum(count)", median=median))
 
 
 def _fit(training: DataFrame, level: float) -> str:

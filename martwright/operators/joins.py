@@ -126,13 +126,12 @@ def _pieces(facts: DataFrame, key_hash: str, partitions: int) -> str | None:
         return None
     all_pieces = partitions * PIECES_PER_PARTITION
     sample = facts.selectExpr(f"{key_hash} AS key_hash").sample(SAMPLE_FRACTION, seed=0)
-    by_size = sample.rollup("key_hash").count().where(f"count >= {FEWEST_SIGHTINGS}")
-    total_and_busiest = by_size.orderBy(F.desc("count"), "key_hash").take(1 + all_pieces)
+    sightings = sample.groupBy("key_hash").count()
+    needed = F.col("count") * all_pieces / sightings.agg(F.sum("count")).scalar()
+    sized = sightings.withColumn("needed", needed)
     hot = defaultdict(list)
-    for value, sightings in total_and_busiest[1:]:
-        needed = all_pieces * sightings / total_and_busiest[0]["count"]
-        if needed > 1:
-            hot[min(2 ** math.ceil(math.log2(needed)), partitions)].append(f"{value}L")
+    for key in sized.where(f"needed > 1 AND count >= {FEWEST_SIGHTINGS}").collect():
+        hot[min(2 ** math.ceil(math.log2(key.needed)), partitions)].append(f"{key.key_hash}L")
     tiers = [f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {n}" for n, hashes in hot.items()]
     return f"CASE {' '.join(tiers)} ELSE 1 END" if tiers else None
 
