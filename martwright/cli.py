@@ -18,6 +18,7 @@ from martwright.estate import raw_layer
 from martwright.plans import estate_daily, portal_daily
 from martwright.portal import jobs as portal
 from martwright.portal.performance_mart import VARIANTS
+from martwright.ready_made import QUERIES, publish_query
 from martwright.session import build_session
 from martwright.skills import jobs as skills
 from martwright.streaming import jobs as streaming
@@ -50,6 +51,7 @@ COMMANDS: dict[str, Callable[..., Mapping]] = {
     "generate-market": synthetic.export_market,
     "generate-registry": synthetic.export_registry,
     "stream": streaming.run_stream,
+    "publish": publish_query,
 }
 
 # How each job parameter is given. Database settings come from the environment instead, which
@@ -58,6 +60,7 @@ OPTIONS: dict[str, dict] = {
     "source": {"help": "location of the input tables"},
     "target": {"help": "location to publish to"},
     "mart": {"help": "location of the price mart"},
+    "query": {"choices": list(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
     "table": {"help": "name of the table"},
     "strict": {"action": "store_true", "help": "fail instead of setting bad rows aside"},
     "multiline": {

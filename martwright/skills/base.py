@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,13 +42,9 @@ class SkillBase:
 
     def broken_requirements(self) -> DataFrame:
         """The requirement links with an unresolved end; ignoring one makes a target too easy."""
-        return reduce(
-            DataFrame.union,
-            [
-                self._broken("competency_knowledge", self.competencies, self.knowledge, "fatal"),
-                self._broken("position_competency", self.job_positions, self.competencies, "fatal"),
-            ],
-        )
+        needs = self._broken("competency_knowledge", self.competencies, self.knowledge, "fatal")
+        asks = self._broken("position_competency", self.job_positions, self.competencies, "fatal")
+        return needs.union(asks)
 
     def broken_links(self) -> DataFrame:
         """All links with an unresolved end, how often each occurs and how serious it is."""

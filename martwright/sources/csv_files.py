@@ -90,7 +90,10 @@ def infer_csv(spark: SparkSession, path: str, multiline: bool = True) -> Inferre
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(header=True, escape='"', multiLine=multiline, mode="FAILFAST")
+    # Unless told otherwise, the parser takes NUL for a second escape character and drops it.
+    return spark.read.options(
+        header=True, escape='"', charToEscapeQuoteEscaping='"', multiLine=multiline, mode="FAILFAST"
+    )
 
 
 def _type_index(column: str) -> str:

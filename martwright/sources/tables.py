@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.sources.warehouse import Namespace
 
 SCHEMAS = {
+    # Meant as one row per course, student and week. Each counter is followed by its mean so far,
+    # with a decimal comma. Then come the grade, kind of assessment, department, funding code, mode
+    # of study, education level, semester, year of study and day of the assessment.
     "user_logs": """
         courseid bigint, userid bigint, num_week int,
         s_all int, s_all_avg string,
@@ -20,17 +23,20 @@ SCHEMAS = {
     "estate_owners": """
         owner_id bigint, full_name string, passport_series bigint, passport_number bigint,
         passport_issued_by string, address string, phone string, email string""",
+    # owner_info is JSON such as [{"owner_id": 12, "share": 1.0}]. Deals do not update it.
     "estate_properties": """
         property_id bigint, address string, property_type string, area double, rooms bigint,
         floor_no bigint, build_year bigint, cadastral_number string, owner_info string""",
     "estate_transactions": """
         transaction_id bigint, deal_date date, property_id bigint, seller_id bigint,
         buyer_id bigint, price bigint, notary string""",
+    # One row per change of a listed price. A record that is sent again repeats the whole row.
     "price_history": """
         price_history_id bigint, property_id bigint, change_date date, new_price bigint""",
     "knowledge": "knowledge_id bigint, knowledge_name string",
     "competencies": "competency_id bigint, competency_name string",
     "job_positions": "position_id bigint, position_name string",
+    # Links without a key: what competencies and positions require, and what employees know.
     "competency_knowledge": "competency_id bigint, knowledge_id bigint",
     "position_competency": "position_id bigint, competency_id bigint",
     "employee_knowledge": "employee_id bigint, full_name string, knowledge_id bigint",

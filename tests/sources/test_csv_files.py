@@ -1,6 +1,7 @@
 """CSV round trips, strict loading and type inference. The malformed files are made up."""
 
 import csv
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -28,6 +29,13 @@ def test_values_survive_in_spark_and_in_other_readers(spark, target):
     assert sorted(text for part in parts for text in part) == sorted(TEXTS)
 
 
+def test_every_short_mix_of_special_characters_survives(spark, target):
+    texts = ["".join(mix) for size in (1, 2, 3) for mix in product('",\n\r\t\0\\# ', repeat=size)]
+    written = small_frame(spark, [(text, text) for text in texts], "first string, last string")
+    write_csv(written, target)
+    assert rows(read_csv(spark, target, "first string, last string")) == rows(written)
+
+
 def test_null_and_empty_text_are_both_an_empty_field(spark, target):
     write_csv(small_frame(spark, [(1, "", None), (None, None, None)], SCHEMA).coalesce(1), target)
     [path] = Path(target).glob("*.csv")

@@ -1,5 +1,6 @@
 """Every stream ends with the batch answer, through late rows, a crash and a restart."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -70,6 +71,34 @@ def test_a_crash_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, target,
     assert_matches_sql(read(result), expected, awkward_dir)
 
 
+def test_a_row_that_is_sent_again_is_stored_or_quarantined_once(spark, tmp_path, target):
+    inbox = tmp_path / "inbox"
+    for number, means in enumerate([["1,5", "1,5", "нет"], ["нет", "1,5", "1.5"]]):
+        write_table(inbox, "user_logs", [{"s_all_avg": mean} for mean in means], f"part{number}")
+        run_stream(spark, "log-ingest", str(inbox), target)
+    result = Namespace(spark, target)
+    assert rows(result.read(portal.CLEAN_LOGS), "s_all_avg") == [(1.5,), (1.5,)]
+    assert rows(result.read(portal.REJECTED_LOGS), "s_all_avg") == [("нет",)]
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path, target):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    feed = Feed(str(inbox), target, interval="100 milliseconds", state_partitions=2)
+    query = estate.maintain_current_prices(spark, feed)
+    try:
+        for number, (day, current) in enumerate([(2, 2), (1, 2), (3, 3)]):
+            change = {"price_history_id": number, "property_id": 1, "new_price": day}
+            write_table(tmp_path, "price_history", [{**change, "change_date": date(2024, 1, day)}])
+            (tmp_path / "price_history.parquet").rename(inbox / f"part{number}.parquet")
+            query.processAllAvailable()
+            prices = estate.CURRENT_PRICES.read(Namespace(spark, target))
+            assert rows(prices, "new_price") == [(current,)]
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    finally:
+        query.stop()
+
+
 def test_an_enrolment_leaves_the_mart_when_a_greater_text_arrives(spark, tmp_path, target):
     feed = Feed(str(tmp_path / "inbox"), target)
     for number, (grade, expected) in enumerate([("3", [(3,)]), ("неявка", []), ("5", [])]):

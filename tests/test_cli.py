@@ -74,6 +74,12 @@ def test_edits_come_from_csv_files(run, tmp_path, target):
     assert counts == {"position_competency": 8, "employee_knowledge": 22}
 
 
+def test_a_ready_made_query_is_published_under_its_name(run, tmp_path, target):
+    source = example.as_parquet(tmp_path)
+    counts = run("publish", query="employee_profiles", source=source, target=target)
+    assert counts == {"employee_profiles": 7}
+
+
 def test_a_failure_is_reported_in_the_exit_status(spark, tmp_path, target, caplog):
     flags = ["--source", str(tmp_path), "--target", target, "--variant", "percent-rank"]
     assert cli.main(["performance-mart", *flags]) == 1
