@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+REPORT_TIMEOUT_SECONDS = 30
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few report rows as a DataFrame of known size that needs no Python on the executors."""
@@ -23,7 +26,23 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet().limit(0)
 
 
-def counted(frame: DataFrame) -> tuple[DataFrame, Observation]:
-    """The same rows, and an observation whose ``rows`` the next write fills at no extra pass."""
-    observation = Observation()
-    return frame.observe(observation, F.expr("count(*) AS rows")), observation
+class CountedRows:
+    """Counts rows on their way to storage, which saves a pass: write ``frame``, then ask."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._observation = Observation()
+        self.frame = rows.observe(self._observation, F.expr("count(*) AS rows"))
+
+    def total(self, written: DataFrame) -> int:
+        """The number of rows written.
+
+        Spark reports it through an event queue that drops events when it overflows. Rather than
+        wait for ever, ``written`` is then counted after all.
+        """
+        report = self._observation._jo.future()
+        deadline = time.monotonic() + REPORT_TIMEOUT_SECONDS
+        while not report.isCompleted():
+            if time.monotonic() > deadline:
+                return written.count()
+            time.sleep(0.002)
+        return self._observation.get["rows"]

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources import filesystem
-from martwright.sources.frames import counted
+from martwright.sources.frames import CountedRows
 
 # A result this small is read as one partition, which spares the following step its shuffles.
 ONE_PARTITION_ROWS = 50_000
@@ -51,19 +51,19 @@ def checkpoint(frame: DataFrame) -> Stored:
     own results must ``materialize`` once per turn, or planning drowns in ever longer numbers.
     """
     shared_folder(frame.sparkSession)
-    watched, observation = counted(frame)
-    saved = watched.checkpoint()
-    return _stored(saved, observation.get["rows"])
+    counted = CountedRows(frame)
+    return _stored(counted.frame.checkpoint(), counted)
 
 
 def materialize(frame: DataFrame) -> Stored:
     """Compute ``frame`` now as Parquet, which has a true size and can be read by column."""
     spark = frame.sparkSession
     folder = scratch_folder(spark, "table")
-    watched, observation = counted(frame)
-    watched.write.mode("append").parquet(folder)
-    return _stored(spark.read.schema(frame.schema).parquet(folder), observation.get["rows"])
+    counted = CountedRows(frame)
+    counted.frame.write.mode("append").parquet(folder)
+    return _stored(spark.read.schema(frame.schema).parquet(folder), counted)
 
 
-def _stored(frame: DataFrame, rows: int) -> Stored:
-    return Stored(frame.coalesce(1) if rows <= ONE_PARTITION_ROWS else frame, rows)
+def _stored(saved: DataFrame, counted: CountedRows) -> Stored:
+    rows = counted.total(saved)
+    return Stored(saved.coalesce(1) if rows <= ONE_PARTITION_ROWS else saved, rows)

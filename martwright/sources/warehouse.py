@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from martwright.parallel import for_each
 from martwright.sources import filesystem
-from martwright.sources.frames import counted, empty_frame
+from martwright.sources.frames import CountedRows, empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -139,12 +139,12 @@ class Release(Namespace):
         self, table: str, frame: DataFrame, kept: dict[str, int], writer: Writer | None = None
     ) -> int:
         folder = f"{table}/{self.manifest.number:010d}-{uuid.uuid4().hex[:12]}"
-        watched, observation = counted(frame)
+        counted = CountedRows(frame)
         if writer:
-            writer(watched, f"{self.location}/{folder}")
+            writer(counted.frame, f"{self.location}/{folder}")
         else:
-            watched.write.parquet(f"{self.location}/{folder}")
-        rows = self.written[table] = observation.get["rows"]
+            counted.frame.write.parquet(f"{self.location}/{folder}")
+        rows = self.written[table] = counted.total(frame)
         self.manifest.tables[table] = TableFiles(
             schema=None if writer else frame.schema.jsonValue(),
             folders=kept if kept and not rows else {**kept, folder: rows},

@@ -4,6 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from martwright.sources import frames
 from martwright.sources.scratch import checkpoint, materialize, scratch_folder, shared_folder
 from tests.support import executed_plan, rows
 
@@ -39,3 +40,8 @@ def test_a_stored_result_is_counted_and_loses_its_lineage(spark, store, size):
     assert stored.rows == size
     assert rows(stored.frame) == [(i,) for i in range(size)]
     assert "Aggregate" not in executed_plan(stored.frame)
+
+
+def test_rows_are_counted_again_if_their_report_never_comes(spark, monkeypatch):
+    monkeypatch.setattr(frames, "REPORT_TIMEOUT_SECONDS", 0.01)
+    assert frames.CountedRows(spark.range(3)).total(written=spark.range(3)) == 3
