@@ -46,6 +46,7 @@ class Manifest:
 
     number: int = 0
     tables: dict[str, TableFiles] = field(default_factory=dict)
+    stream_id: str | None = None
     batch_id: int | None = None
 
 
@@ -102,7 +103,7 @@ class Namespace:
             return Manifest()
         saved = json.loads(filesystem.read_text(self.spark, newest))
         tables = {name: TableFiles(**files) for name, files in saved["tables"].items()}
-        return Manifest(saved["number"], tables, saved["batch_id"])
+        return Manifest(**{**saved, "tables": tables})
 
 
 class Release(Namespace):

@@ -62,16 +62,17 @@ class Feed:
 
         def publish(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
-            published = Namespace(spark, self.target).manifest.batch_id
-            if published is not None and published > batch_id:
-                raise RuntimeError(f"{self.target} is ahead of its stream's saved progress")
-            if published == batch_id:
+            stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            published = Namespace(spark, self.target).manifest
+            if published.stream_id not in (None, stream_id):
+                raise RuntimeError(f"{self.target} was filled by a stream whose progress is lost")
+            if published.batch_id is not None and published.batch_id >= batch_id:
                 # The state store commits only what has been read to the end.
                 batch.write.format("noop").save(mode="append")
                 return
             with publishing(spark, self.target) as release:
                 apply(release, batch)
-                release.manifest.batch_id = batch_id
+                release.manifest.stream_id, release.manifest.batch_id = stream_id, batch_id
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = changes.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)

@@ -1,5 +1,6 @@
 """Every stream ends with the batch answer, through late rows, a crash and a restart."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -120,6 +121,15 @@ def test_eligibility_is_announced_by_the_batch_that_completes_it(spark, tmp_path
         assert counts == {skills.ANNOUNCEMENTS: announced}
 
 
+def test_results_without_their_progress_are_never_added_to(spark, awkward_dir, tmp_path, target):
+    inbox, restored = tmp_path / "inbox", tmp_path / "restored"
+    write_table(inbox, "estate_transactions", [{"transaction_id": 1}])
+    run_stream(spark, "price-trend", str(inbox), target, awkward_dir)
+    shutil.copytree(target, restored, ignore=shutil.ignore_patterns("_progress"))
+    with pytest.raises(StreamingQueryException, match="progress is lost"):
+        run_stream(spark, "price-trend", str(inbox), str(restored), awkward_dir)
+
+
 def test_a_stream_says_which_static_table_it_lacks(spark, tmp_path, target):
     with pytest.raises(ValueError, match="estate_properties"):
         run_stream(spark, "price-trend", str(tmp_path), target)
