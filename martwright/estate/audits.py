@@ -95,7 +95,7 @@ def deal_party_problems(transactions: DataFrame, properties: DataFrame) -> DataF
     checked = lookup(sales, lists, "property_id").selectExpr(
         *sales.columns, "array_contains(ids, seller_id) AS listed"
     )
-    traced = lookup(checked, first_purchases, ["property_id", "seller_id"], "left", keys_like=sales)
+    traced = lookup(checked, first_purchases, ["property_id", "seller_id"], "left")
     faults = _problems(
         self_sale="seller_id = buyer_id",
         seller_without_title="(listed OR bought_on < deal_date) IS NOT TRUE",

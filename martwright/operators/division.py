@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import named, quoted
-from martwright.operators.joins import fits_broadcast, lookup
+from martwright.operators.joins import lookup
 
 TARGETS_PER_PAGE = 1_000
 
@@ -46,10 +46,9 @@ def missing_items(subjects: DataFrame, held: str, targets: DataFrame) -> DataFra
     """One row for every subject and every target, with the sorted array ``missing``.
 
     The result is the full grid by definition, so narrow ``targets`` first where only some
-    matter. Targets travel to the subjects packed into arrays: one if they can be broadcast,
-    otherwise pages of bounded size.
+    matter. Targets travel to the subjects packed into pages of bounded size.
     """
-    pages = 1 if fits_broadcast(targets) else targets.count() // TARGETS_PER_PAGE + 1
+    pages = targets.count() // TARGETS_PER_PAGE + 1
     packed = targets.groupBy(F.expr(f"pmod(hash({_description(targets)}), {pages}) AS _page")).agg(
         F.expr("collect_list(struct(*)) AS _targets")
     )

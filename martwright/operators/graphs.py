@@ -89,7 +89,7 @@ def _follow(rows: DataFrame, leaders: Stored, *columns: str) -> DataFrame:
     moved = rows
     for column in columns:
         pointers = leaders.frame.toDF(column, "_leader")
-        found = lookup(moved, pointers, column, "left", dimension_rows=leaders.rows, keys_like=rows)
+        found = lookup(moved, pointers, column, "left", dimension_rows=leaders.rows)
         replaced = f"coalesce(_leader, {column}) AS {column}"
         moved = found.selectExpr(*(replaced if name == column else name for name in rows.columns))
     return moved

@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from martwright.functions.sql_text import quoted
 
-# A key is hot, and is cut into pieces, if fewer than this many like it fill a shuffle partition.
-PIECES_PER_PARTITION = 8
+FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
 
-# Hot keys are judged from a sample, and only if it shows them often enough to be more than noise.
-SAMPLE_FRACTION = 0.01
-FEWEST_SIGHTINGS = 10
 
+def fits_broadcast(frame: DataFrame, rows: int) -> bool:
+    """Whether ``rows`` counted rows are certain to be within the session's broadcast limit.
 
-def fits_broadcast(frame: DataFrame, rows: int | None = None) -> bool:
-    """Whether ``frame`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The size comes from the files behind it, or from ``rows`` for a narrow table just counted.
+    A count says nothing about the size of text or lists, so such tables never pass.
     """
+    if not all(isinstance(field.dataType, FIXED_WIDTH) for field in frame.schema):
+        return False
     limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if rows is not None:
-        return rows * frame._jdf.schema().defaultSize() <= limit
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return rows * frame._jdf.schema().defaultSize() <= limit
 
 
 def lookup(
@@ -38,39 +33,25 @@ def lookup(
     *,
     dimension_rows: int | None = None,
     nulls_match: bool = False,
-    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``facts`` to the few ``dimension`` rows of their key: inner, left, semi or anti.
 
-    A dimension that passes ``fits_broadcast`` is broadcast. Otherwise each hot key's facts are
-    salted over as many partitions as they need, and only those keys' dimension rows are copied.
-    Hot keys are found in a sample of ``facts`` or, where that would repeat an earlier join, of
-    the table ``keys_like`` that the facts came from.
+    Each side is read once, and the facts' columns keep their order. A broadcast is asked for only
+    if ``dimension_rows`` proves it safe; otherwise Spark chooses, and in a shuffled join adaptive
+    execution cuts the partition of a hot key into pieces.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if fits_broadcast(dimension, dimension_rows):
-        return _join(facts, F.broadcast(dimension), keys, how, nulls_match)
-
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    types = dict(facts.dtypes)
-    key_hash = f"xxhash64({', '.join(f'try_cast({quoted(k)} AS {types[k]})' for k in keys)})"
-    pieces = _pieces(facts if keys_like is None else keys_like, key_hash, partitions)
-    if pieces is None:
-        return _join(facts, dimension, keys, how, nulls_match)
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        slot = F.expr(f"int((pmod({key_hash}, {partitions}) + _slot) % {partitions})")
-        slotted = side.withColumn("_slot", F.expr(salt)).withColumn("_slot", slot)
-        return slotted.repartitionById(partitions, "_slot")
-
-    # Unlike a random salt, this one survives a retry. The first other column, usually the row's
-    # id, splits the rows of one input partition, and the partition's id splits identical rows.
-    other = quoted(next((name for name in facts.columns if name not in keys), keys[0]))
-    spread = salted(facts, f"pmod(bigint(hash({other})) + spark_partition_id(), {pieces})")
-    copied = salted(dimension, f"explode(sequence(0, {pieces} - 1))")
-    return _join_in_slots(spread, copied, [*keys, "_slot"], how, nulls_match).drop("_slot")
+    twins = {key: f"_same_{key}" for key in keys}
+    equals = "<=>" if nulls_match else "="
+    conditions = [f"{quoted(key)} {equals} {quoted(twin)}" for key, twin in twins.items()]
+    renamed = dimension.withColumnsRenamed(twins)
+    if dimension_rows is not None and fits_broadcast(dimension, dimension_rows):
+        renamed = F.broadcast(renamed)
+    else:
+        conditions.append(_own_shuffle(facts, renamed, keys[0], twins[keys[0]]))
+    return facts.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*twins.values())
 
 
 def key_column(table: DataFrame, name: str) -> DataFrame:
@@ -82,7 +63,7 @@ def resolve_links(links: DataFrame, **ends: DataFrame) -> DataFrame:
     """The links whose ends all exist; each ``column=table`` names an end and its keyed table."""
     resolved = links
     for column, table in ends.items():
-        resolved = lookup(resolved, key_column(table, column), column, "semi", keys_like=links)
+        resolved = lookup(resolved, key_column(table, column), column, "semi")
     return resolved
 
 
@@ -117,44 +98,12 @@ def asof_join(events: DataFrame, states: DataFrame, key: str, day: str, since: s
     return lookup(events, answers, [key, day], "left")
 
 
-def _pieces(facts: DataFrame, key_hash: str, partitions: int) -> str | None:
-    """SQL for the number of pieces that a row's key is cut into; None if no key is hot.
+def _own_shuffle(facts: DataFrame, dimension: DataFrame, key: str, twin: str) -> str:
+    """A further join key that equal keys always meet, and that no other operator is dealt by.
 
-    There is room for only a few hot keys per partition, which bounds what is collected.
+    Spark splits a skewed join only if its shuffles serve nothing else. Without this key, a join
+    would share them with an aggregation or another join on the same column, and stay whole.
     """
-    if facts.isStreaming:
-        return None
-    all_pieces = partitions * PIECES_PER_PARTITION
-    sample = facts.selectExpr(f"{key_hash} AS key_hash").sample(SAMPLE_FRACTION, seed=0)
-    sightings = sample.groupBy("key_hash").count()
-    needed = F.col("count") * all_pieces / sightings.agg(F.sum("count")).scalar()
-    sized = sightings.withColumn("needed", needed)
-    hot = defaultdict(list)
-    for key in sized.where(f"needed > 1 AND count >= {FEWEST_SIGHTINGS}").collect():
-        hot[min(2 ** math.ceil(math.log2(key.needed)), partitions)].append(f"{key.key_hash}L")
-    tiers = [f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {n}" for n, hashes in hot.items()]
-    return f"CASE {' '.join(tiers)} ELSE 1 END" if tiers else None
-
-
-def _join_in_slots(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, nulls_match: bool
-) -> DataFrame:
-    """Join two salted sides where they are; Spark would move a semi or anti join ahead of that."""
-    if how in ("inner", "left"):
-        return _join(left, right, keys, how, nulls_match)
-    present = right.select(*keys).distinct().withColumn("_found", F.lit(True))
-    wanted = "_found" if how == "semi" else "_found IS NULL"
-    return _join(left, present, keys, "left", nulls_match).where(wanted).drop("_found")
-
-
-def _join(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, nulls_match: bool
-) -> DataFrame:
-    """Join on equally named keys, keeping the left side's columns in their order."""
-    twins = {key: f"_same_{key}" for key in keys}
-    # Under <=> Spark would not see that both sides are already partitioned by the slot.
-    same = " AND ".join(
-        f"{quoted(key)} {'<=>' if nulls_match and key != '_slot' else '='} {quoted(twin)}"
-        for key, twin in twins.items()
-    )
-    return left.join(right.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
+    seed = zlib.crc32(" ".join(facts.columns + dimension.columns).encode())
+    kind = dict(facts.dtypes)[key]
+    return f"hash({seed}L, {quoted(key)}) = hash({seed}L, try_cast({quoted(twin)} AS {kind}))"

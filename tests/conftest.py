@@ -10,7 +10,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from martwright.operators import joins
 from martwright.session import build_session
 from martwright.sources.jdbc import Database
 from tests import awkward_tables
@@ -38,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with some tens of thousands of rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to a folder whose subfolder sf0.01 holds the raw tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -75,8 +76,7 @@ def database() -> Database:
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Treat every table as too large to broadcast, and look for hot keys even in tiny ones."""
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+def no_broadcast(spark: SparkSession) -> Iterator[None]:
+    """Treat every table as too large to broadcast."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -5,7 +5,6 @@ import random
 import pytest
 
 from martwright.operators import graphs
-from martwright.operators.joins import fits_broadcast
 from martwright.sources.frames import small_frame
 from tests import brute_force
 from tests.support import assert_same_rows, rows
@@ -31,7 +30,7 @@ def test_a_long_chain_takes_few_steps_with_sane_size_estimates(spark, monkeypatc
     looks_small, choose_leaders = [], graphs._choose_leaders
 
     def watching(edges, seed):
-        looks_small.append(fits_broadcast(edges))
+        looks_small.append(edges._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1e7)
         return choose_leaders(edges, seed)
 
     monkeypatch.setattr(graphs, "_choose_leaders", watching)

@@ -1,6 +1,7 @@
 """Lookups and as-of joins, above all with one key in a third of the rows."""
 
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -12,12 +13,21 @@ from tests.support import assert_same_rows, executed_plan, rows, settings
 
 FACT_ROWS = 30_000
 
+# Spark's defaults, with the sizes from which it acts scaled down to these tables.
+SCALED_DOWN = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    "spark.sql.shuffle.partitions": "32",
+}
+
 
 @pytest.fixture
 def facts(spark):
-    """A third are identical copies under key 7, a tenth have no key, and some keys are unknown."""
+    """A third have key 7, a tenth have no key, and some keys are unknown."""
     return spark.range(FACT_ROWS, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 0, id) AS value",
+        "xxhash64(id) AS value",
         "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 10 != 1 THEN id % 1100 END AS key",
     )
 
@@ -30,32 +40,31 @@ def dimension(spark):
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_lookup_equals_a_plain_join(facts, dimension, how, nulls_match):
+def test_a_shuffled_lookup_equals_a_plain_join(facts, dimension, how, nulls_match):
     same = facts.key.eqNullSafe(dimension.key) if nulls_match else facts.key == dimension.key
     found = lookup(facts, dimension, "key", how, nulls_match=nulls_match)
-    plan = executed_plan(found)
-    assert "_slot" in plan and "hashpartitioning" not in plan
     assert rows(found) == rows(facts.join(dimension, same, how).drop(dimension.key))
 
 
-@pytest.mark.parametrize("hot_rows", ["identical", "in one input partition"])
-def test_no_task_gets_the_whole_hot_key(spark, facts, dimension, hot_rows):
-    if hot_rows == "in one input partition":
-        facts = facts.coalesce(1).withColumn("value", F.monotonically_increasing_id())
-    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, unaided):
-        joined = lookup(facts, dimension, "key", "left")
-        sizes = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-        assert max(size for _, size in sizes.collect()) < 1.3 * FACT_ROWS / 8
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+@pytest.mark.parametrize("aggregated", [False, True])
+def test_no_task_gets_the_whole_hot_key(spark, facts, dimension, how, aggregated):
+    if aggregated:
+        dimension = facts.groupBy("key").count()
+    with settings(spark, SCALED_DOWN):
+        joined = lookup(lookup(facts, dimension, "key", how), dimension.select("key"), "key", "semi")
+        tasks = Counter(rows(joined.select("key", F.spark_partition_id())))
+    assert sum(size for (key, _), size in tasks.items() if key == 7) >= FACT_ROWS / 3
+    assert max(tasks.values()) < FACT_ROWS / 3 / 4
 
 
-def test_only_a_small_dimension_is_broadcast(spark, facts, dimension):
-    assert "BroadcastHashJoin" in executed_plan(lookup(facts, dimension, "key"))
-    assert not fits_broadcast(spark.range(10**9))
+def test_a_broadcast_is_asked_for_only_where_the_size_is_certain(facts, dimension):
+    assert "Broadcast" in executed_plan(lookup(facts, dimension, "key", dimension_rows=1000))
     assert not fits_broadcast(dimension, rows=10**9)
+    assert not fits_broadcast(dimension.withColumn("name", F.lit("of any length")), rows=1)
 
 
-def test_a_lookup_refuses_joins_that_salting_would_falsify(facts, dimension):
+def test_a_lookup_refuses_joins_that_cannot_be_split(facts, dimension):
     with pytest.raises(ValueError, match="full"):
         lookup(facts, dimension, "key", "full")
 
