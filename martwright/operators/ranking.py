@@ -6,11 +6,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import named
-from martwright.sources.scratch import ONE_PARTITION_ROWS, Stored, checkpoint
+from martwright.sources.scratch import Stored, checkpoint
 
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
@@ -123,14 +123,10 @@ def with_row_number(
 ) -> Stored:
     """Number all rows from 1.
 
-    A table that proves small gets a plain window. Any other is sorted into range partitions,
-    and a row's number is its place in its partition plus the sizes of the earlier ones.
+    The table is sorted into range partitions, and a row's number is its place in its partition
+    plus the sizes of the earlier ones. It is stored first, because choosing ranges reads it too.
     """
-    stored = checkpoint(table)
-    if stored.rows <= ONE_PARTITION_ROWS:
-        number = F.row_number().over(Window.orderBy(*order))
-        return Stored(stored.frame.withColumn(name, number.cast(kind)), stored.rows)
-    in_order = stored.frame.orderBy(*order)
+    in_order = checkpoint(table).frame.orderBy(*order)
     placed = checkpoint(in_order.withColumn("_id", F.monotonically_increasing_id()))
     partition = f"int(shiftright(_id, {PLACE_BITS}))"
     sizes = dict(placed.frame.groupBy(F.expr(partition)).count().collect())

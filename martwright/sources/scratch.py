@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.sources import filesystem
 from martwright.sources.frames import CountedRows
 
-# A result this small is read as one partition, which spares the following step its shuffles.
-ONE_PARTITION_ROWS = 50_000
-
 
 class Stored(NamedTuple):
     """An intermediate result and its exact size."""
@@ -52,7 +49,8 @@ def checkpoint(frame: DataFrame) -> Stored:
     """
     shared_folder(frame.sparkSession)
     counted = CountedRows(frame)
-    return _stored(counted.frame.checkpoint(), counted)
+    saved = counted.frame.checkpoint()
+    return Stored(saved, counted.total(saved))
 
 
 def materialize(frame: DataFrame) -> Stored:
@@ -61,9 +59,5 @@ def materialize(frame: DataFrame) -> Stored:
     folder = scratch_folder(spark, "table")
     counted = CountedRows(frame)
     counted.frame.write.mode("append").parquet(folder)
-    return _stored(spark.read.schema(frame.schema).parquet(folder), counted)
-
-
-def _stored(saved: DataFrame, counted: CountedRows) -> Stored:
-    rows = counted.total(saved)
-    return Stored(saved.coalesce(1) if rows <= ONE_PARTITION_ROWS else saved, rows)
+    saved = spark.read.schema(frame.schema).parquet(folder)
+    return Stored(saved, counted.total(saved))

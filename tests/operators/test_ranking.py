@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.operators import ranking
 from martwright.operators.quantiles import with_percent_rank
 from martwright.sources.frames import small_frame
-from martwright.sources.scratch import ONE_PARTITION_ROWS, Stored
+from martwright.sources.scratch import Stored
 from tests.support import executed_plan, rows
 
 LONGS = st.one_of(
@@ -66,7 +66,7 @@ def test_percent_ranks_keep_ties_together_and_null_last(spark, values):
 
 
 def test_a_large_table_is_numbered_without_a_window(spark):
-    size = 4 * ONE_PARTITION_ROWS
+    size = 200_000
     table = spark.range(size, numPartitions=5).selectExpr("id", "sha(string(id)) AS ballast")
     numbered = ranking.with_row_number(table, [F.desc("id")], "place").frame
     assert numbered.rdd.getNumPartitions() > 1

@@ -44,7 +44,7 @@ def shuffle_keys(plan):
 def test_nothing_runs_in_python_in_nested_loops_or_in_one_task(spark, awkward_dir, query):
     plan = executed_plan(query(spark, awkward_dir))
     assert not re.search(UNWANTED, plan)
-    assert "Exchange SinglePartition" not in plan
+    assert not re.search(r"Exchange SinglePartition|Coalesce 1\b", plan)
 
 
 def test_filters_and_column_choices_reach_the_scans(spark, awkward_dir):
