@@ -14,7 +14,8 @@ import numpy as np
 # Imagined documents behind every estimated probability.
 SMOOTHING = 0.05
 
-ITERATIONS = 50
+# The fit ends when no belief moves by more than this.
+TOLERANCE, MOST_ITERATIONS = 1e-6, 1000
 
 
 @dataclass(frozen=True)
@@ -49,20 +50,20 @@ def fit_label_model(
     """Expectation maximisation over rows that each stand for ``weights`` documents.
 
     A voter that fires says 1 or 0, as given in ``votes``, and otherwise abstains. ``labels`` fixes
-    the label of the rows where it is not NaN. The fit starts from the majority vote, learns the
-    accuracies with independent voters and then lets them depend on each other.
+    the label of the rows where it is not NaN. The fit starts from the majority vote, and chooses
+    the tree anew in every step.
     """
-    said = fired.astype(float)
-    belief = (said @ votes + 0.01) / (said.sum(axis=1) + 0.1)
-    for step in range(ITERATIONS):
-        belief = np.where(np.isnan(labels), belief, labels)
-        mass = np.stack([1 - belief, belief]) * weights
-        model = _maximise(said, mass, votes, dependent=step >= ITERATIONS // 2)
-        belief = model.posterior(fired)
+    said, free = fired.astype(float), np.isnan(labels)
+    belief = np.where(free, (said @ votes + 0.01) / (said.sum(axis=1) + 0.1), labels)
+    for _ in range(MOST_ITERATIONS):
+        model = _maximise(said, np.stack([1 - belief, belief]) * weights, votes)
+        before, belief = belief, np.where(free, model.posterior(fired), labels)
+        if np.abs(belief - before).max(initial=0) < TOLERANCE:
+            break
     return model
 
 
-def _maximise(said: np.ndarray, mass: np.ndarray, votes: np.ndarray, dependent: bool) -> LabelModel:
+def _maximise(said: np.ndarray, mass: np.ndarray, votes: np.ndarray) -> LabelModel:
     """The likeliest model, given how many documents of each row have each label."""
     voters = np.arange(len(votes))
     states = np.stack([1 - said, said])
@@ -71,7 +72,7 @@ def _maximise(said: np.ndarray, mass: np.ndarray, votes: np.ndarray, dependent:
     first, second = joint.sum(axis=2, keepdims=True), joint.sum(axis=1, keepdims=True)
     expected = first * second / joint.sum(axis=(1, 2), keepdims=True)
     information = (joint * np.log(joint / expected)).sum(axis=(0, 1, 2))
-    parents = _spanning_tree(information) if dependent else np.full(len(votes), -1)
+    parents = _spanning_tree(information)
 
     with_parent = (joint / first)[:, :, 1, parents, voters]
     fires = mass @ said + SMOOTHING
