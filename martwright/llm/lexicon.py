@@ -24,8 +24,11 @@ STEM_BYTES = range(4, 11)
 # Repeating a term in one document adds evidence only up to this count.
 ENOUGH_HITS = 3
 
-# What a hit in a clean document costs, and the least that a mined term must gain, both in hits.
-FALSE_HIT_COST, LEAST_GAIN = 1.0, 5
+# A document is explained by that many hits, and one more for every so many words.
+WORDS_PER_HIT = 200
+
+# A term is useful if it is this many times as frequent under label 1, with so many hits to spare.
+LEAST_LIFT, LEAST_GAIN = 3, 5
 
 CANDIDATES = 4096
 
@@ -57,30 +60,36 @@ def mine(examples: DataFrame, seeds: np.ndarray, most: int) -> np.ndarray:
     by how much more they occur under label 1. The best are then chosen one by one, each for the
     examples that it adds, so the many words of one much-copied document count as one.
     """
-    candidates = np.concatenate([seeds, np.setdiff1d(_candidates(examples), seeds)])
+    sizes = dict(examples.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
+    penalty = min(LEAST_LIFT * sizes.get(1, 0) / (sizes.get(0) or 1), 1.0)
+    promising = _candidates(examples, sum(sizes.values()), penalty)
+    candidates = np.concatenate([seeds, np.setdiff1d(promising, seeds)])
 
     def find(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        text, term, count = hits(plain_words(chunk["text"]), candidates)
-        yield chunk["doc_id"].take(text), chunk["label"].take(text), term, count
-
-    found = map_chunks(examples, find, "doc_id bigint, label int, term int, count int").toArrow()
-    ids, label, term, count = (column.to_numpy() for column in found.columns)
-    count, flagged = np.minimum(count, ENOUGH_HITS), label == 1
-    cost = FALSE_HIT_COST * np.bincount(term[~flagged], count[~flagged], len(candidates))
-    ids, text = np.unique(ids[flagged], return_inverse=True)
-    term, count = term[flagged], count[flagged]
-
-    wanted = np.maximum(ENOUGH_HITS - np.bincount(text, count * (term < len(seeds)), len(ids)), 0)
+        words = plain_words(chunk["text"])
+        text, term, count = hits(words, candidates)
+        needed = ENOUGH_HITS + words.per_text[text] // WORDS_PER_HIT
+        yield chunk["doc_id"].take(text), chunk["label"].take(text), needed, term, count
+
+    schema = "doc_id bigint, label int, needed int, term int, count int"
+    found = map_chunks(examples, find, schema).toArrow()
+    ids, label, needed, term, count = (column.to_numpy() for column in found.columns)
+    credit, flagged = np.minimum(count, ENOUGH_HITS), label == 1
+    cost = np.bincount(term[~flagged], penalty * credit[~flagged], len(candidates)).astype(float)
+    ids, first, text = np.unique(ids[flagged], return_index=True, return_inverse=True)
+    term, count, credit = term[flagged], count[flagged], credit[flagged]
+
+    wanted = needed[flagged][first] - np.bincount(text, count * (term < len(seeds)), len(ids))
     cost[: len(seeds)] = np.inf
     chosen: list[int] = []
     while len(chosen) < most:
-        gain = np.bincount(term, np.minimum(count, wanted[text]), len(candidates)) - cost
+        gain = np.bincount(term, np.clip(wanted[text], 0, credit), len(candidates)) - cost
         best = int(gain.argmax())
         if gain[best] < LEAST_GAIN:
             break
         chosen.append(best)
         cost[best] = np.inf
-        wanted = np.maximum(wanted - np.bincount(text, count * (term == best), len(ids)), 0)
+        wanted = wanted - np.bincount(text, count * (term == best), len(ids))
     return candidates[chosen]
 
 
@@ -93,8 +102,8 @@ def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield hash_spans(words.data, words.starts[word], np.full(len(word), length)), word
 
 
-def _candidates(examples: DataFrame) -> np.ndarray:
-    size = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def _candidates(examples: DataFrame, size: int, penalty: float) -> np.ndarray:
+    """The terms with the most hits under label 1, less a ``penalty`` for each of their others."""
     # Chunks of text have about one distinct term for every ten bytes.
     shards = parcels.shard_count(examples.sparkSession, size // 10)
 
@@ -112,7 +121,7 @@ def _candidates(examples: DataFrame) -> np.ndarray:
 
     def rank(shard: pa.Table) -> Iterator[Columns]:
         credits = parcels.combine(parcels.gather(shard, CREDIT), "flagged", "clean")
-        gain = credits["flagged"] - FALSE_HIT_COST * credits["clean"]
+        gain = credits["flagged"] - penalty * credits["clean"]
         yield credits["key"][gain >= LEAST_GAIN].view(np.int64), gain[gain >= LEAST_GAIN]
 
     credited = map_chunks(examples, credit, parcels.PARCEL, chunk_bytes=4 << 20)

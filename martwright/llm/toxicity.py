@@ -57,6 +57,7 @@ VOTERS = {
     **{name: vote for name, (vote, _) in PATTERNS.items()},
     "repeated_hits": 1,
     "dense_hits": 1,
+    "very_dense_hits": 1,
     "no_hits": 0,
 }
 
@@ -103,7 +104,8 @@ class Voters:
         ]
         total = counts.sum(axis=1)
         density = DENSE_WORDS * total / np.maximum(words.per_text, 1)
-        fired = np.column_stack([by_lexicon, *phrases, total > 1, density >= 1, total == 0])
+        amounts = total > 1, density >= 1, density >= 2, total == 0
+        fired = np.column_stack([by_lexicon, *phrases, *amounts])
         overall = np.log1p(total), np.log1p(density), total > 1, np.ones(len(total))
         features = np.column_stack([np.log1p(counts), *phrases, *overall]).astype(np.float32)
         return Evidence(fired @ (1 << np.arange(len(VOTERS))), features)
