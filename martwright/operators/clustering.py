@@ -1,109 +1,111 @@
 """Repeatable k-means for points with a few coordinates between 0 and 1.
 
-Spark ML's k-means rereads all points at every step, and its result depends on how they are
-partitioned. Here one aggregation condenses the points into the cells of a grid, whose size does
-not depend on their number; centres are fitted to the weighted cells, and an expression assigns
-every point to its nearest centre.
+The result of Spark ML's k-means depends on how the points are partitioned. Here random choices are
+hashes of the points and coordinates are summed as whole numbers, so the same points always give the
+same centres. Every step is one aggregation over all points, shared by several restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.sql_text import quoted
+from martwright.functions.sql_text import named, quoted
+from martwright.sources.scratch import checkpoint
 
-FIRST_GRID = 16
-FINEST_GRID = 2**52
-REFINEMENT = 4
-CELLS_PER_CLUSTER = 8
+UNITS = 2**53
+RESTARTS = 8
 
-# Positions within a cell are summed as whole numbers, so the order of addition cannot matter.
-CELL_UNITS = 2**16
+# A restart has converged when a step explains less than this much more of the points' spread.
+TOLERANCE = 1e-3
 
-RESTARTS = 10
-MOST_STEPS = 100
+Centres = Sequence[Sequence[float]]
 
 
 def fit_centres(points: DataFrame, columns: Sequence[str], k: int, seed: int) -> np.ndarray:
     """Up to ``k`` centres in ascending order; fewer only if there are fewer distinct points."""
-    grid = FIRST_GRID
-    cells, weights, divisible = _cells(points, columns, grid)
-    while divisible and len(cells) < CELLS_PER_CLUSTER * k and grid < FINEST_GRID:
-        grid *= REFINEMENT
-        cells, weights, divisible = _cells(points, columns, grid)
-    if len(cells) <= k:
-        return cells
-    generator = np.random.default_rng(seed)
-    fits = [_lloyd(cells, weights, _spread(cells, weights, k, generator)) for _ in range(RESTARTS)]
-    best = min(fits, key=lambda centres: weights @ _distances(cells, centres).min(axis=1))
-    return np.array(sorted(best.tolist()))
+    axes = [f"x{axis}" for axis in range(len(columns))]
+    weighted = checkpoint(points.select(*map(quoted, columns)).toDF(*axes).groupBy(*axes).count())
+    if weighted.rows <= k:
+        return np.array(sorted(weighted.frame.select(*axes).collect()))
+
+    moving = _starting_centres(weighted.frame, axes, k, seed)
+    judged: dict[int, tuple[float, Centres]] = {}
+    while moving:
+        stepped, moving = moving, {}
+        for restart, (sizes, means) in _lloyd_step(weighted.frame, axes, stepped).items():
+            if len(sizes) < k and restart in judged:
+                continue
+            explained = sizes @ np.square(means - np.average(means, 0, sizes)).sum(axis=1)
+            if restart not in judged or explained > judged[restart][0] * (1 + TOLERANCE):
+                moving[restart] = [*means.tolist(), *stepped[restart][len(sizes) :]]
+            judged[restart] = explained, sorted(map(list, stepped[restart]))
+    return np.array(max(judged.values())[1])
 
 
 def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
     """The index of the centre closest to a row's point."""
     if not len(centres):
         return F.lit(0)
-    distances = ", ".join(
-        " + ".join(f"pow({quoted(name)} - {at!r}D, 2)" for name, at in zip(columns, centre))
-        for centre in centres.tolist()
+    constants = [[f"{at!r}D" for at in centre] for centre in centres.tolist()]
+    return F.expr(_smallest_place(_distances([*map(quoted, columns)], constants)))
+
+
+def _starting_centres(
+    points: DataFrame, axes: Sequence[str], k: int, seed: int
+) -> dict[int, Centres]:
+    """Points drawn by k-means++ (Arthur and Vassilvitskii, 2007), as the winners of weighted races."""
+    chosen: dict[int, Centres] = dict.fromkeys(range(RESTARTS), [])
+    point = ", ".join(axes)
+    for number in range(k):
+        uniform = f"(pmod(xxhash64({seed}, restart, {number}, {point}), {2**52}) + 0.5D) / {2**52}"
+        pace = f"count * {'array_min(distances)' if number else 1} / -ln({uniform})"
+        races = _measured(points, axes, chosen).groupBy("restart")
+        for restart, winner in races.agg(*named(winner=f"max(struct({pace}, {point}))")).collect():
+            chosen[restart] = [*chosen[restart], winner[1:]]
+    return chosen
+
+
+def _lloyd_step(
+    points: DataFrame, axes: Sequence[str], centres: Mapping[int, Centres]
+) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each restart, the size and mean of every cluster that has points."""
+    sums = {axis: f"sum(CAST(bigint({axis} * {UNITS}) AS decimal(17)) * count)" for axis in axes}
+    clusters = (
+        _measured(points, axes, centres)
+        .groupBy("restart", *named(cluster=_smallest_place("distances")))
+        .agg(*named(size="sum(count)", **sums))
     )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
-
-
-def _cells(
-    points: DataFrame, columns: Sequence[str], grid: int
-) -> tuple[np.ndarray, np.ndarray, bool]:
-    """The occupied cells' centres of mass and sizes, and whether any holds unequal points."""
-    axes = [f"({quoted(name)} * {grid})" for name in columns]
-    offsets = ", ".join(f"sum(bigint({axis} % 1 * {CELL_UNITS}))" for axis in axes)
-    found = sorted(
-        points.groupBy(F.expr(f"array({', '.join(f'floor({axis})' for axis in axes)}) AS corner"))
-        .agg(
-            F.expr("count(*) AS size"),
-            F.expr(f"array({offsets}) AS offsets"),
-            F.expr(" OR ".join(f"min({axis}) < max({axis})" for axis in axes)).alias("mixed"),
-        )
-        .collect()
+    sizes, means = defaultdict(list), defaultdict(list)
+    for restart, _, size, *totals in sorted(clusters.collect()):
+        sizes[restart].append(size)
+        means[restart].append([int(total) / (size * UNITS) for total in totals])
+    return {restart: (np.array(sizes[restart]), np.array(means[restart])) for restart in sizes}
+
+
+def _measured(points: DataFrame, axes: Sequence[str], centres: Mapping[int, Centres]) -> DataFrame:
+    """Each point once for every ``restart``, with its squared ``distances`` from those centres."""
+    rows = ", ".join(
+        f"struct({restart}, array({', '.join(f'{at!r}D' for centre in some for at in centre)}))"
+        for restart, some in centres.items()
     )
-    centres = [
-        (np.array(cell.corner) + np.array(cell.offsets) / (cell.size * CELL_UNITS)) / grid
-        for cell in found
-    ]
-    sizes = np.array([cell.size for cell in found], dtype=float)
-    return np.array(centres), sizes, any(cell.mixed for cell in found)
-
-
-def _distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((cells[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _spread(
-    cells: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
-) -> np.ndarray:
-    """Starting centres by k-means++ (Arthur and Vassilvitskii, 2007)."""
-    chosen: list[int] = []
-    odds = weights
-    for _ in range(k):
-        chosen.append(generator.choice(len(cells), p=odds / odds.sum()))
-        odds = weights * _distances(cells, cells[chosen]).min(axis=1)
-    return cells[chosen]
-
-
-def _lloyd(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move centres to their members' mean until nothing changes or a cluster would be lost."""
-    members = _distances(cells, centres).argmin(axis=1)
-    for _ in range(MOST_STEPS):
-        moved = np.array(
-            [np.average(cells, 0, weights * (members == i)) for i in range(len(centres))]
-        )
-        regrouped = _distances(cells, moved).argmin(axis=1)
-        if len(set(regrouped)) < len(centres):
-            return centres
-        if np.array_equal(regrouped, members):
-            return moved
-        centres, members = moved, regrouped
-    return centres
+    places = np.arange(len(next(iter(centres.values()))) * len(axes)).reshape(-1, len(axes))
+    distances = _distances(axes, [[f"at[{place}]" for place in centre] for centre in places])
+    with_centres = points.selectExpr("*", f"inline(array({rows})) AS (restart, at)")
+    return with_centres.withColumn("distances", F.expr(distances))
+
+
+def _distances(point: Sequence[str], centres: Sequence[Sequence[str]]) -> str:
+    squares = (
+        " + ".join(f"({x} - {at}) * ({x} - {at})" for x, at in zip(point, centre))
+        for centre in centres
+    )
+    return f"array({', '.join(squares)})"
+
+
+def _smallest_place(values: str) -> str:
+    return f"int(array_position({values}, array_min({values}))) - 1"
