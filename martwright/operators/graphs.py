@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,18 +38,71 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def hop_distances(edges: DataFrame, start: DataFrame) -> DataFrame:
-    """``node`` and ``hops`` for all nodes that a path of any length joins to a ``start`` node."""
-    links = _both_ways(checkpoint(_simple(edges)).frame)
-    rings = [checkpoint(start.toDF("node").distinct())]
-    while rings[-1].rows:
-        reached = lookup(links, rings[-1].frame, "node", "semi", dimension_rows=rings[-1].rows)
-        # Without direction, a ring's neighbours lie in that ring, the one before or the next.
-        sightings = [reached.selectExpr("neighbour AS node", "false AS known")]
-        sightings += [ring.frame.selectExpr("node", "true AS known") for ring in rings[-2:]]
-        seen = reduce(DataFrame.union, sightings).groupBy("node").agg(*named(known="max(known)"))
-        rings.append(checkpoint(seen.where("NOT known").drop("known")))
-    numbered = (ring.frame.selectExpr("node", f"{hops} AS hops") for hops, ring in enumerate(rings))
-    return reduce(DataFrame.union, numbered)
+    """``node`` and ``hops`` for all nodes that a path of any length joins to a ``start`` node.
+
+    Chains of nodes with two neighbours are first replaced by single long links, so a chain costs
+    the logarithm of its length. The search then takes one step per junction on the longest path.
+    """
+    links = _both_ways(materialize(_simple(edges)).frame)
+    origins = checkpoint(start.toDF("node").distinct()).frame
+    walks = _walks_to_junctions(links, origins)
+    chains = walks.groupBy("node").agg(*named(a="min(end)", b="max(end)", length="sum(length)"))
+    both_ways = "stack(2, a, b, length, b, a, length) AS (node, neighbour, length)"
+    long_links = chains.drop("node").distinct().selectExpr(both_ways)
+    short_links = lookup(links, chains.select("node"), "node", "anti").selectExpr("*", "1L")
+    junctions = _shortest_paths(long_links.union(short_links), origins)
+    inner = lookup(walks, junctions.toDF("end", "hops"), "end").selectExpr("node", "hops + length")
+    return junctions.union(inner).groupBy("node").agg(*named(hops="int(min(hops))"))
+
+
+def _walks_to_junctions(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """For each ``node`` inside a chain and either direction: the chain's ``end`` and the ``length``.
+
+    A walk leaves its node with one neighbour ``behind`` it. Where it stops inside a chain, it goes
+    on along that node's own walk, which doubles its length in every pass.
+    """
+    sides = named(degree="count(*)", a="min(neighbour)", b="max(neighbour)")
+    inner = links.groupBy("node").agg(*sides).where("degree = 2").join(origins, "node", "anti")
+    first_steps = inner.selectExpr(
+        "node", "stack(2, a, b, b, a) AS (behind, end)", "node AS last", "1L AS length"
+    )
+    moving = materialize(first_steps)
+    arrived = moving.frame.limit(0)
+    while moving.rows:
+        onward = moving.frame.union(arrived).toDF("end", "last", "next_end", "next_last", "more")
+        met = materialize(moving.frame.join(onward, ["end", "last"], "left")).frame
+        arrived = arrived.union(met.where("more IS NULL").select(*first_steps.columns))
+        longer = met.where("more IS NOT NULL").selectExpr(
+            "node", "behind", "next_end AS end", "next_last AS last", "length + more AS length"
+        )
+        before, moving = moving.rows, Stored(longer, longer.count())
+        # If none has arrived, all that are left go round rings that nothing else is linked to.
+        if moving.rows == before:
+            break
+    return arrived.select("node", "end", "length")
+
+
+def _shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """``node`` and ``hops`` along links of any ``length``, by passing on each improvement.
+
+    Nothing can beat the shortest fresh distance. Nodes that near are settled, and their links are
+    dropped once they have been followed.
+    """
+    distances, nearest = origins.selectExpr("node", "0L AS hops", "true AS fresh"), 0
+    while nearest is not None:
+        known = lookup(links, distances, "node", "left")
+        unsettled = f"hops IS NULL OR hops > {nearest}"
+        current = materialize(known.where(f"fresh OR {unsettled}")).frame
+        offers = current.where("fresh").selectExpr("neighbour", "hops + length", "NULL")
+        distances = materialize(
+            distances.selectExpr("node", "hops", "hops AS so_far")
+            .union(offers)
+            .groupBy("node")
+            .agg(*named(hops="min(hops)", fresh="NOT min(hops) <=> min(so_far)"))
+        ).frame
+        links = current.where(unsettled).select(*links.columns)
+        nearest = distances.where("fresh").agg(F.min("hops")).first()[0]
+    return distances.drop("fresh")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -49,3 +49,32 @@ def test_distances_reach_exactly_the_connected_nodes(spark):
     found = graphs.hop_distances(small_frame(spark, edges, EDGES), spark.range(start, start + 1))
     expected = brute_force.distances(brute_force.neighbours(edges), start)
     assert rows(found) == sorted(expected.items())
+
+
+def distances_in_jobs(spark, edges, start):
+    """The distances from ``start``, checked against breadth-first search, and the jobs they took."""
+    scheduler = spark._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    found = graphs.hop_distances(small_frame(spark, edges, EDGES), spark.range(start, start + 1))
+    assert rows(found) == sorted(brute_force.distances(brute_force.neighbours(edges), start).items())
+    return scheduler.numTotalJobs() - before
+
+
+def test_a_long_chain_with_a_hub_and_rings_takes_far_fewer_jobs_than_hops(spark):
+    chain, hub = [(i, i + 1) for i in range(500)], [(500, leaf) for leaf in range(1000, 1300)]
+    detour = [(100, 600), (600, 601), (601, 130)]
+    rings = [(500, 700), (700, 701), (701, 500), (800, 801), (801, 802), (802, 800)]
+    assert distances_in_jobs(spark, chain + hub + detour + rings, start=3) < 130
+
+
+def test_the_links_of_settled_nodes_are_not_read_again(spark, monkeypatch):
+    read, join = [], graphs.lookup
+
+    def watching(links, other, *arguments):
+        if "fresh" in other.columns:
+            read.append(links.count())
+        return join(links, other, *arguments)
+
+    monkeypatch.setattr(graphs, "lookup", watching)
+    distances_in_jobs(spark, [(i, i + step) for i in range(12) for step in (1, 2, 3)], start=0)
+    assert len(read) >= 5 and read == sorted(set(read), reverse=True)
