@@ -41,9 +41,12 @@ def owner_list_encodings(properties: DataFrame) -> DataFrame:
     run_starts = f"transform(entries, (e, i) -> if({same_owner}, NULL, i))"
     run = "slice(entries, start + 1, coalesce(get(starts, n + 1), size(entries)) - start)"
     total = f"aggregate({run}, 0D, (total, e) -> total + e.share)"
+    # A share beyond the decimal type has no fraction to round, and JSON has no word for infinity.
+    written = """CASE WHEN abs(share) < 1e25 THEN string(round(CAST(share AS decimal(38, 12)), 2))
+        WHEN abs(share) < double('inf') THEN format_string('%.2f', share) ELSE 'null' END"""
     merged = f"""transform(starts, (start, n) -> struct(
         entries[start].owner_id AS owner_id,
-        round(CAST({total} AS decimal(38, 12)), 2) AS share))"""
+        transform(array({total}), share -> {written})[0] AS share))"""
     return (
         properties.withColumn("listed", owners_from_json("owner_info"))
         .selectExpr("property_id", f"explode(filter(array({usable}), l -> size(l) > 0)) AS entries")

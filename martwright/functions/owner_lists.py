@@ -25,7 +25,7 @@ def owner_ids_from_json(text: str) -> Column:
 
 
 def owners_to_json(owners: str) -> Column:
-    """A column of owners with two-place decimal shares as compact JSON, such as ``"share":0.5``."""
+    """A column of owners whose shares have two decimals as compact JSON, like ``"share":0.5``."""
     share = "regexp_replace(CAST(owner.share AS string), '0$', '')"
     entry = f"""concat('{{"owner_id":', owner.owner_id, ',"share":', {share}, '}}')"""
     return F.expr(f"'[' || array_join(transform({quoted(owners)}, owner -> {entry}), ',') || ']'")
@@ -44,10 +44,13 @@ def split_id_list(text: Column | str) -> Column:
 def _array_of_objects(text: str, fields: str) -> str:
     # At the top level from_json takes a lone object for an array and ignores what follows the
     # array. Inside an envelope both are errors, which the corrupt-record field then reports.
+    # Text could still add keys to that object, but keys are errors inside an array.
+    alone = f"json_array_length(concat('[', {quoted(text)}, ']')) = 1"
     envelope = f"""from_json(
         concat('{{"entries":', {quoted(text)}, ',"closed":true}}'),
         'entries array<struct<{fields}>>, closed boolean, corrupt string',
         map('columnNameOfCorruptRecord', 'corrupt',
             'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
     sound = "parsed.corrupt IS NULL AND parsed.closed AND forall(parsed.entries, e -> isnotnull(e))"
-    return f"transform(array({envelope}), parsed -> if({sound}, parsed.entries, NULL))[0]"
+    entries = f"if({sound} AND {alone}, parsed.entries, NULL)"
+    return f"transform(array({envelope}), parsed -> {entries})[0]"

@@ -20,6 +20,10 @@ LISTS = {
     '[{"owner_id": 7}, null]': (None, None),
     '[{"owner_id": 7}] and more': (None, None),
     '[{"owner_id": 7}]}': (None, None),
+    '[{"owner_id": 7}],"note":"x"': (None, None),
+    '[{"owner_id": 7}],"entries":[{"owner_id": 8}]': (None, None),
+    '[{"owner_id": 7}],"closed":true}': (None, None),
+    '[{"owner_id": 7}]]': (None, None),
     '[{"owner_id": 7, "share": ': (None, None),
     "": (None, None),
     None: (None, None),
