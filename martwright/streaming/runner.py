@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.session import settings
 from martwright.sources.tables import SCHEMAS, read_table
 from martwright.sources.warehouse import Namespace, Release, publishing
 
@@ -76,24 +76,9 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = changes.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-        with _state_settings(changes.sparkSession, self.state_partitions):
+        # A query copies the session's settings as it starts; those already made there stand.
+        state = {name: changes.sparkSession.conf.get(name, v) for name, v in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            state["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with settings(changes.sparkSession, state):
             return writer.start(checkpointLocation=f"{self.target}/_progress")
-
-
-@contextmanager
-def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a query copies them."""
-    wanted = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-    if partitions:
-        wanted["spark.sql.shuffle.partitions"] = str(partitions)
-    before = {name: spark.conf.get(name, None) for name in wanted}
-    for name, value in wanted.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

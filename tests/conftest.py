@@ -10,10 +10,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from martwright.session import build_session
+from martwright.session import build_session, settings
 from martwright.sources.jdbc import Database
 from tests import awkward_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

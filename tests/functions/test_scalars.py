@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions import dates, numbers, text
 from martwright.functions.sql_text import literal, named, quoted
+from martwright.session import settings
 from martwright.sources.frames import small_frame
-from tests.support import settings
 
 
 def evaluate(spark, column, schema, *records):

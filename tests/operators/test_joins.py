@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import asof_join, fits_broadcast, lookup, mark_known, resolve_links
+from martwright.session import settings
 from martwright.sources.frames import small_frame
-from tests.support import assert_same_rows, executed_plan, rows, settings
+from tests.support import assert_same_rows, executed_plan, rows
 
 FACT_ROWS = 30_000
 
@@ -53,7 +54,8 @@ def test_no_task_gets_the_whole_hot_key(spark, facts, dimension, how, aggregated
         dimension = facts.groupBy("key").count()
     with settings(spark, SCALED_DOWN):
         joined = lookup(lookup(facts, dimension, "key", how), dimension.select("key"), "key", "semi")
-        tasks = Counter(rows(joined.select("key", F.spark_partition_id())))
+        placed = joined.select("value", "key", F.spark_partition_id()).collect()
+    tasks = Counter(row[1:] for row in placed)
     assert sum(size for (key, _), size in tasks.items() if key == 7) >= FACT_ROWS / 3
     assert max(tasks.values()) < FACT_ROWS / 3 / 4
 

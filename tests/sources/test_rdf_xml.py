@@ -6,9 +6,10 @@ from xml.etree import ElementTree
 import pytest
 
 from martwright.operators.triples import TYPE, Predicate, Vocabulary
+from martwright.session import settings
 from martwright.sources.frames import small_frame
 from martwright.sources.rdf_xml import NAMESPACES, as_elements, read_rdf_xml, write_elements
-from tests.support import assert_same_rows, rows, settings
+from tests.support import assert_same_rows, rows
 
 VOCABULARY = Vocabulary(
     "urn:example:pets",
