@@ -2,15 +2,18 @@
 
 The logarithm of the price per square metre is a linear function of date, type and building, plus
 the median of what that leaves unexplained in the district. Registered prices include token sums
-and slips of several digits; medians and a trimmed fit keep those from bending the model.
+and slips of several digits; medians and Huber's loss keep those from bending the model.
 """
 
 from __future__ import annotations
 
 import logging
+import math
+import sys
 from datetime import date
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -18,14 +21,18 @@ from pyspark.sql import DataFrame
 from martwright.functions.addresses import lenient_district
 from martwright.functions.sql_text import linear_formula, literal, named
 from martwright.operators.joins import lookup
-from martwright.sources.scratch import checkpoint, materialize
+from martwright.operators.quantiles import exact_median, exact_quantiles
+from martwright.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 FIRST_TEST_DAY = date(2026, 1, 1)
 
-# Unit prices further than this from the median, in natural logarithms, are taken for errors.
-PLAUSIBLE_SPREAD = 3.0
+# Beyond this error, in natural logarithms, a deal's pull on the fit stops growing.
+HUBER_REACH = 0.7
+
+# The fit has converged when no coefficient moves by more than this.
+TOLERANCE, MOST_STEPS = 1e-3, 30
 
 # A district's correction is shrunk as if it had this many more deals at the market's level.
 PRIOR_DEALS = 0.5
@@ -40,11 +47,12 @@ PROPERTY_FEATURES = {
 
 
 class Valuation(NamedTuple):
-    """Valued deals, and the median relative errors of model and baseline on the test deals."""
+    """Valued deals, the median relative errors on the test deals, and whether the fit settled."""
 
     predictions: DataFrame
     model_error: float | None
     baseline_error: float | None
+    converged: bool
 
 
 def value_deals(
@@ -69,38 +77,53 @@ def value_deals(
     deals = stored.frame.selectExpr("*", "ln(price / area) AS label")
     training = deals.where("NOT is_test")
 
-    level = _median(training, "label").first().median or 0.0
-    trend = _fit(training.where(f"abs(label - {level}D) < {PLAUSIBLE_SPREAD}"), level)
-    shrunk = f"median * deals / (deals + {PRIOR_DEALS}D) AS correction"
-    unexplained = _median(training, f"label - {trend}", "district")
-    districts = checkpoint(unexplained.selectExpr("district", shrunk))
-
-    lowest, highest = level - PLAUSIBLE_SPREAD, level + PLAUSIBLE_SPREAD
-    estimate = f"least(greatest({trend} + coalesce(correction, 0), {lowest}D), {highest}D)"
-    valued = lookup(deals, districts.frame, "district", "left", dimension_rows=districts.rows)
-    valued = valued.selectExpr("*", f"area * exp({estimate}) AS predicted_price")
-
-    both = f"stack(2, 'model', predicted_price, 'baseline', area * exp({level}D))"
-    guesses = valued.where("is_test").selectExpr("price", f"{both} AS (method, guess)")
-    typical = _median(guesses, "least(abs(guess - price) / price, 100)", "method")
-    errors = {row.method: row.median for row in typical.collect()}
-    log.info("valuation: median relative errors on the test deals are %s", errors)
-    predictions = valued.selectExpr("transaction_id", "is_test", "price", "predicted_price")
-    return Valuation(predictions, errors.get("model"), errors.get("baseline"))
-
+    unit_price = exact_median(training, "price / area") or 1.0
+    trend, converged = _fit(training, math.log(unit_price))
+    if not converged:
+        log.warning("valuation: the fit did not converge in %d steps", MOST_STEPS)
+    estimate = f"area * exp({trend} + coalesce(correction, 0))"
+    representable = f"least(greatest({estimate}, {sys.float_info.min}D), {sys.float_info.max}D)"
+    corrected = lookup(deals, _district_corrections(training, trend), "district", "left")
+    valued = materialize(
+        corrected.selectExpr(
+            "transaction_id", "is_test", "price", f"{representable} AS predicted_price", "area"
+        )
+    ).frame
+
+    errors = [
+        exact_median(valued.where("is_test"), f"abs({guess} - price) / price")
+        for guess in ("predicted_price", f"area * {unit_price}D")
+    ]
+    log.info("valuation: on the test deals the model is off by %s, the baseline by %s", *errors)
+    return Valuation(valued.drop("area"), *errors, converged)
+
+
+def _district_corrections(training: DataFrame, trend: str) -> DataFrame:
+    """Each district's median of what the trend leaves unexplained, shrunk if it has few deals."""
+    residuals = training.selectExpr("district", f"try_cast((label - {trend}) * 1e9 AS long) nanos")
+    medians = exact_quantiles(residuals, ["district"], "nanos", {"median": 0.5})
+    return medians.join(residuals.groupBy("district").count(), "district").selectExpr(
+        "district", f"median / 1e9 * count / (count + {PRIOR_DEALS}D) AS correction"
+    )
 
-def _median(deals: DataFrame, value: str, *keys: str) -> DataFrame:
-    """Each group's ``deals`` and ``median`` to three decimals, which leaves few values to count."""
-    counts = deals.groupBy(*keys, *named(thousandths=f"rint(({value}) * 1000)")).count()
-    median = "percentile(thousandths, 0.5, count) / 1000"
-    return counts.groupBy(*keys).agg(*named(deals="sum(count)", median=median))
 
+def _fit(training: DataFrame, level: float) -> tuple[str, bool]:
+    """SQL for the market-wide unit price under Huber's loss, and whether the fit converged.
 
-def _fit(training: DataFrame, level: float) -> str:
-    """SQL for the fitted market-wide unit price; just ``level`` if there is nothing to fit."""
+    Each step is a least-squares fit of all deals, in which those far from the last fit weigh less.
+    """
+    trend, before = f"({level}D)", math.inf
     if training.isEmpty():
-        return f"({level}D)"
+        return trend, True
     features = ["years", *PROPERTY_FEATURES]
     examples = VectorAssembler(inputCols=features, outputCol="features").transform(training)
-    model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-    return linear_formula(model.intercept, dict(zip(features, model.coefficients)))
+    regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
+    for _ in range(MOST_STEPS):
+        weight = f"{HUBER_REACH}D / greatest(abs(label - {trend}), {HUBER_REACH}D) AS weight"
+        model = regression.fit(examples.selectExpr("label", "features", weight))
+        trend = linear_formula(model.intercept, dict(zip(features, model.coefficients)))
+        fitted = np.array([model.intercept, *model.coefficients])
+        if np.abs(fitted - before).max() < TOLERANCE:
+            return trend, True
+        before = fitted
+    return trend, False

@@ -8,12 +8,14 @@ bands and a band 64√V distinct values at most, so no window grows with the num
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from martwright.functions.sql_text import named, quoted
 from martwright.operators.joins import lookup
+from martwright.operators.ranking import keys_at_ranks
 from martwright.sources.scratch import Stored, checkpoint
 
 ROOTS_PER_BAND = 32
@@ -61,6 +63,22 @@ def exact_quantiles(
     )
 
 
+def exact_median(rows: DataFrame, value: str) -> float | None:
+    """The median of a SQL expression that is never negative; None without values.
+
+    A floating-point number is two whole numbers, exponent and mantissa, and sorts as they do.
+    """
+    values = rows.selectExpr(f"double({value}) AS x").dropna()
+    values = values.selectExpr(f"least(x, {2.0**1023}D) AS x")
+    size = values.count()
+    if not size:
+        return None
+    exponent = "if(x > 0, floor(log2(x)), -1074)"
+    order = [exponent, f"x / pow(2, {exponent}) * {2**54}"]
+    middle = keys_at_ranks(values, order, [(size - 1) // 2, size // 2])
+    return sum(math.ldexp(mantissa, power - 55) for power, mantissa in middle)
+
+
 def with_percent_rank(table: Stored, column: str, name: str) -> DataFrame:
     """Add SQL's ``percent_rank()`` over the whole table by a whole-number column, null last."""
     value = quoted(column)

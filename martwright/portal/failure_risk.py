@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import linear_formula, named
+from martwright.operators.ranking import with_row_number
 from martwright.portal.logs import (
     COUNTERS,
     ENROLMENT,
@@ -27,15 +28,15 @@ MIDTERM_WEEK = 14
 # Whole students are held out, so that nobody's other courses leak into the training set.
 IS_TEST_STUDENT = "student_id % 5 = 0"
 
-# Scores are compared on this many steps, which bounds the table that the ROC curve is read from.
-SCORE_STEPS = 10_000
+MOST_NEWTON_STEPS = 50
 
 
 class RiskScores(NamedTuple):
-    """Scored enrolments, and the area under the ROC curve on the held-out students."""
+    """Scored enrolments, their held-out area under the ROC curve, and whether the fit settled."""
 
     scores: DataFrame
     test_auc: float | None
+    converged: bool
 
 
 def score_failure_risk(logs: DataFrame, last_week: int = MIDTERM_WEEK) -> RiskScores:
@@ -52,33 +53,41 @@ def score_failure_risk(logs: DataFrame, last_week: int = MIDTERM_WEEK) -> RiskSc
         .agg(*named(is_test=IS_TEST_STUDENT, failed=outcome, **features))
         .where("failed IS NOT NULL AND active_share IS NOT NULL")
     ).frame
-    probability = _fit(enrolments.where("NOT is_test"), list(features))
+    probability, converged = _fit(enrolments.where("NOT is_test"), list(features))
+    if not converged:
+        log.warning("failure risk: the fit did not converge in %d steps", MOST_NEWTON_STEPS)
     scores = enrolments.selectExpr(
         *ENROLMENT, "is_test", "failed", f"{probability} AS fail_probability"
     )
     auc = area_under_roc(scores.where("is_test"))
     log.info("failure risk: area under the ROC curve on held-out students is %s", auc)
-    return RiskScores(scores, auc)
+    return RiskScores(scores, auc, converged)
 
 
 def area_under_roc(scores: DataFrame) -> float | None:
     """The chance that a failed enrolment outscores a passed one; None unless both occur."""
-    steps = scores.groupBy(F.expr(f"int(fail_probability * {SCORE_STEPS}) AS step")).agg(
-        *named(fails="double(count_if(failed))", passes="double(count_if(NOT failed))")
+    outcomes = scores.select("fail_probability", "failed")
+    ties = (
+        with_row_number(outcomes, ["fail_probability"], "place")
+        .frame.groupBy("fail_probability")
+        .agg(*named(rank="avg(place)", fails="double(count_if(failed))", size="count(*)"))
     )
-    outscored = steps.selectExpr("*", "sum(passes) OVER (ORDER BY step) - passes / 2 AS below")
-    area = "try_divide(sum(fails * below), sum(fails) * sum(passes))"
-    return outscored.selectExpr(area).first()[0]
+    outscored = "sum(fails * rank) - sum(fails) * (sum(fails) + 1) / 2"
+    return ties.selectExpr(f"try_divide({outscored}, sum(fails) * sum(size - fails))").first()[0]
 
 
-def _fit(training: DataFrame, features: list[str]) -> str:
-    """SQL for the fitted probability; a smoothed base rate if one outcome never occurs."""
+def _fit(training: DataFrame, features: list[str]) -> tuple[str, bool]:
+    """SQL for the probability, a smoothed base rate if one outcome never occurs, and convergence."""
     rows, fails = training.selectExpr("count(*)", "count_if(failed)").first()
     if fails in (0, rows):
-        return f"{(fails + 1) / (rows + 2)}D"
+        return f"{(fails + 1) / (rows + 2)}D", True
     examples = VectorAssembler(inputCols=features, outputCol="features").transform(training)
     # Newton steps converge in a handful of passes, where gradient methods need dozens.
-    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, maxIter=8, tol=1e-2)
-    model = regression.fit(examples.selectExpr("features", "double(failed) AS label"))
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=1e-3, maxIter=MOST_NEWTON_STEPS
+    )
+    # Targets just short of 0 and 1 have a finite optimum even if the outcomes can be separated.
+    label = f"(double(failed) * {rows} + 1) / {rows + 2} AS label"
+    model = regression.fit(examples.selectExpr("features", label))
     log_odds = linear_formula(model.intercept, dict(zip(features, model.coefficients)))
-    return f"1 / (1 + exp(-{log_odds}))"
+    return f"1 / (1 + exp(-{log_odds}))", model.summary.numIterations < MOST_NEWTON_STEPS

@@ -42,7 +42,7 @@ def test_the_model_beats_the_baseline_without_seeing_test_prices(spark, sample_d
         for guess in (test.predicted_price, test.area * unit_price)
     )
     assert model < 0.4 * baseline
-    assert valuation[1:] == pytest.approx((model, baseline), abs=2e-3)
+    assert valuation[1:] == (pytest.approx(model, 1e-12), pytest.approx(baseline, 1e-12), True)
 
     dearer = F.expr("if(deal_date >= '2026-01-01', 7, 1) * price")
     again = value_deals(transactions.withColumn("price", dearer), properties).predictions

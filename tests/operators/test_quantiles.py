@@ -1,13 +1,15 @@
 """Exact quantiles against NumPy."""
 
 import random
+import statistics
 
 import numpy as np
 import pytest
 
-from martwright.operators.quantiles import exact_quantiles
+from martwright.operators.quantiles import exact_median, exact_quantiles
+from martwright.session import settings
 from martwright.sources.frames import small_frame
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 FRACTIONS = {"least": 0.0, "q1": 0.25, "median": 0.5, "p90": 0.9, "most": 1.0}
 
@@ -32,3 +34,9 @@ def test_quantiles_are_interpolated_within_and_across_bands(spark, broadcast_lim
         for key, values in groups.items()
     ]
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("values", [[], [0.0], [0.1, 0.1 + 2**-56, 1e300, 0.0], [4.0, 4.0, 1e-300]])
+def test_the_median_of_floating_point_values_is_exact(spark, values):
+    table = small_frame(spark, [(value,) for value in [*values, None]], "x double")
+    assert exact_median(table, "x") == (statistics.median(values) if values else None)

@@ -28,7 +28,7 @@ def test_the_model_ranks_held_out_students_as_well_as_low_activity_does(spark, s
     outcomes = run_sql(sql.MIDTERM_OUTCOMES, sample_dir).df()
     test = risk.scores.where("is_test").toPandas().merge(outcomes)
     exact = pairwise_auc(test.fail_probability, test.failed)
-    assert risk.test_auc == pytest.approx(exact, abs=1e-3)
+    assert risk.converged and risk.test_auc == pytest.approx(exact, 1e-12)
     assert risk.test_auc > pairwise_auc(-test.mean_events, test.failed) - 0.02
 
 
