@@ -45,7 +45,7 @@ def generate(
 ) -> dict[str, DataFrame]:
     """The four related tables by name."""
     staff = employees(spark, size, seed, today)
-    history = salary_history(staff, seed, today)
+    history = salary_history(staff, seed, today, numbered=True)
     return {
         "departments": departments(spark, size.departments, seed),
         "positions": positions(spark, size.positions, seed),
@@ -98,7 +98,7 @@ def employees(spark: SparkSession, size: CompanySize, seed: int, today: date) ->
     )
 
 
-def salary_history(staff: DataFrame, seed: int, today: date) -> DataFrame:
+def salary_history(staff: DataFrame, seed: int, today: date, numbered: bool = False) -> DataFrame:
     """One to five salaries per employee, from the ``hire_date`` up to the current ``salary``."""
     draws = Draws(seed, "salary history", "employee_id")
     most = max(RAISE_COUNT_WEIGHTS)
@@ -110,7 +110,7 @@ def salary_history(staff: DataFrame, seed: int, today: date) -> DataFrame:
         array_append(sort_array(transform({raises}, n -> {amount})), bigint(salary)),
         (day, amount) -> struct(day AS change_date, amount AS new_salary))"""
     terms = staff.selectExpr("employee_id", "hire_date", "salary")
-    return child_records(terms, "employee_id", records, most + 1, "history_id")
+    return child_records(terms, "employee_id", records, most + 1, "history_id", numbered)
 
 
 def _unique_name(key: str, words: Sequence[str]) -> str:

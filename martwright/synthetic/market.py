@@ -65,7 +65,7 @@ def generate(spark: SparkSession, size: MarketSize, seed: int, today: date) -> d
     return {
         OWNERS: owners(spark, size.owners, seed),
         PROPERTIES: built,
-        PRICES: price_history(built, seed, today).drop("record_no"),
+        PRICES: price_history(built, seed, today, numbered=True).drop("record_no"),
         TRANSACTIONS: conform(sold, TRANSACTIONS),
     }
 
@@ -109,7 +109,7 @@ def properties(spark: SparkSession, size: MarketSize, seed: int) -> DataFrame:
     return conform(shared.withColumn("owner_info", owners_to_json("shares")), PROPERTIES)
 
 
-def price_history(listed: DataFrame, seed: int, today: date) -> DataFrame:
+def price_history(listed: DataFrame, seed: int, today: date, numbered: bool = False) -> DataFrame:
     """A first price for each ``property_id``, then up to three changes, each from the last."""
     draws = Draws(seed, "price history", "property_id")
     most = max(CHANGE_COUNT_WEIGHTS)
@@ -126,7 +126,7 @@ def price_history(listed: DataFrame, seed: int, today: date) -> DataFrame:
         {prices},
         (day, price) -> struct(day AS change_date, price AS new_price))"""
     ids = listed.select("property_id")
-    return child_records(ids, "property_id", records, most + 1, "price_history_id")
+    return child_records(ids, "property_id", records, most + 1, "price_history_id", numbered)
 
 
 def deals_over(

@@ -27,7 +27,8 @@ YEARS_OF_PRICES = 10
 def generate(spark: SparkSession, size: MarketSize, seed: int, today: date) -> dict[str, DataFrame]:
     """The four related tables by name."""
     registered = objects(spark, size, seed)
-    archive = price_archive(registered.selectExpr("object_id AS property_id"), seed, today)
+    listed = registered.selectExpr("object_id AS property_id")
+    archive = price_archive(listed, seed, today, numbered=True)
     return {
         "owners": owners(spark, size.owners, seed),
         "objects": registered,
@@ -96,7 +97,7 @@ def deals(spark: SparkSession, size: MarketSize, seed: int, today: date) -> Data
     )
 
 
-def price_archive(listed: DataFrame, seed: int, today: date) -> DataFrame:
+def price_archive(listed: DataFrame, seed: int, today: date, numbered: bool = False) -> DataFrame:
     """Two or three prices per ``property_id``, around a base that grows; dates are in no order."""
     draws = Draws(seed, "price archive", "property_id")
     growth = draws.each("n").integer("growth", 100_000, 1_000_000)
@@ -109,4 +110,4 @@ def price_archive(listed: DataFrame, seed: int, today: date) -> DataFrame:
         base AS base_price,
         base + {draws.each("n").integer("deviation", -500_000, 5_000_000)} AS new_price))"""
     ids = listed.select("property_id")
-    return child_records(ids, "property_id", records, MOST_RECORDS, "archive_id")
+    return child_records(ids, "property_id", records, MOST_RECORDS, "archive_id", numbered)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.sql_text import named
-from martwright.operators.ranking import LONG_MAX, with_row_number
+from martwright.operators.ranking import with_row_number
 
 # Bounds on the rows that one task generates, and so on the size of an exported file.
 FEWEST_TASK_ROWS, MOST_TASK_ROWS = 20_000, 1_000_000
@@ -24,15 +24,14 @@ def with_drawn(rows: DataFrame, **expressions: str) -> DataFrame:
 
 
 def child_records(
-    parents: DataFrame, key: str, records: str, most_records: int, id_name: str
+    parents: DataFrame, key: str, records: str, most_records: int, id_name: str, numbered: bool
 ) -> DataFrame:
     """One row per struct of the SQL array ``records``, with ``record_no`` and a unique id.
 
-    Each parent owns a block of ids, which its key selects without a shuffle. Only if some key is
-    too large for that are the parents numbered first.
+    The n-th parent in key order owns the n-th block of ids. Parents that are ``numbered`` from 1
+    without gaps, as generated ones are, need no sorting to know their place.
     """
-    limit = LONG_MAX // most_records - 1
-    if parents.where(f"{key} NOT BETWEEN {-limit} AND {limit}").isEmpty():
+    if numbered:
         blocks = parents.selectExpr("*", f"{key} AS _block")
     else:
         blocks = with_row_number(parents, [key], "_block").frame

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from martwright.sources.frames import small_frame
 from martwright.synthetic import hr, market, queries, registry, tables
 from tests.support import rows, run_sql
 
@@ -43,3 +44,14 @@ def test_a_data_set_is_as_large_as_the_given_table(spark, request, folder, query
     size = len(run_sql(f"FROM {measure}", data_dir).fetchall())
     assert [row[0] for row in generated] == list(range(1, size + 1))
     assert not any(None in row for row in generated)
+
+
+def test_record_ids_follow_the_order_of_keys_however_large_those_are(spark):
+    def ids(keys, numbered=False):
+        parents = small_frame(spark, [(key,) for key in keys], "key bigint")
+        two = "array(struct(0), struct(0))"
+        records = tables.child_records(parents, "key", two, 2, "id", numbered)
+        return [number for _, number in rows(records, "key", "id")]
+
+    assert ids([1, 2, 3], numbered=True) == ids([3, 1, 2]) == [*range(1, 7)]
+    assert ids([1, 2, 2**63 - 1]) == [*range(1, 7)]
