@@ -15,6 +15,7 @@ from datetime import UTC, date, datetime
 from martwright.defaults import SEED
 from martwright.estate import jobs as estate
 from martwright.estate import raw_layer
+from martwright.estate.tables import FileNames
 from martwright.plans import estate_daily, portal_daily
 from martwright.portal import jobs as portal
 from martwright.portal.performance_mart import VARIANTS
@@ -34,18 +35,22 @@ COMMANDS: dict[str, Callable[..., Mapping]] = {
     "performance-mart": portal.update_performance_mart,
     "semester-report": portal.write_semester_report,
     "send-grades": portal.send_grades,
+    "sync-grades": portal.sync_grades,
     "portal-daily": portal_daily.run,
     "estate-load": raw_layer.load,
     "estate-audit": estate.write_audits,
     "price-mart": estate.build_price_mart,
     "estate-charts": estate.write_chart_datasets,
+    "estate-report": estate.build_mart_and_charts,
     "lenient-boxplot": estate.write_lenient_boxplot,
     "estate-graph": estate.build_graph,
     "estate-export": estate.export_csv,
+    "estate-handover": estate.hand_over,
     "estate-daily": estate_daily.run,
     "skills-graph": skills.build_graph,
     "skills-infer": skills.infer,
     "skills-edit": skills.apply_edit_files,
+    "skills-audit": skills.write_audit,
     "skills-rdf": skills.export_rdf,
     "generate-company": synthetic.export_company,
     "generate-market": synthetic.export_market,
@@ -60,9 +65,15 @@ OPTIONS: dict[str, dict] = {
     "source": {"help": "location of the input tables"},
     "target": {"help": "location to publish to"},
     "mart": {"help": "location of the price mart"},
+    "cleaned": {"help": "location of a cleaned log, to read instead of the source's"},
+    "names": {
+        "type": FileNames.parse,
+        "help": """other tools' names: 'exchange', or JSON such as
+            {"files": {"estate_owners": "owners"}, "headers": {"deal_date": "date"}}""",
+    },
     "query": {"choices": list(QUERIES), "metavar": "QUERY", "help": "one of %(choices)s"},
     "table": {"help": "name of the table"},
-    "strict": {"action": "store_true", "help": "fail instead of setting bad rows aside"},
+    "strict": {"action": "store_true", "help": "fail instead of setting bad data aside"},
     "multiline": {
         "action": argparse.BooleanOptionalAction,
         "help": "allow line breaks in CSV fields; without, Spark can split large files",

@@ -38,23 +38,10 @@ def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, checks)
 
 
-def broken_references_of(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """``row_id``, ``column_name`` and ``missing_id`` wherever a column's parent lacks its value."""
-    checks = [
-        dangling_references(child, column, parent).selectExpr(
-            f"{child.columns[0]} AS row_id",
-            f"{literal(column)} AS column_name",
-            f"{column} AS missing_id",
-        )
-        for column, parent in parents.items()
-    ]
-    return reduce(DataFrame.union, checks)
-
-
 def broken_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every deal and price record that refers to a property or owner that does not exist."""
     checks = [
-        broken_references_of(
+        dangling_references(
             tables[name], {column: tables[parent] for column, parent in references.items()}
         ).selectExpr(f"{literal(name)} AS table_name", "*")
         for name, references in FOREIGN_KEYS.items()

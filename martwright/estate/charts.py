@@ -42,11 +42,16 @@ def deals_by_property_type(mart: DataFrame) -> DataFrame:
     return with_sort_order(counts, F.desc("total_deals"), "property_type")
 
 
-def trend_sums(transactions: DataFrame, properties: DataFrame) -> DataFrame:
-    """Per quarter and type, the counts and sums of dated deals in properties with an area."""
-    sized = properties.where("area > 0").selectExpr("property_id", "property_type", "area")
+def sized_deals(transactions: DataFrame, properties: DataFrame) -> DataFrame:
+    """The deals of known properties, with their type and area."""
+    sizes = properties.select("property_id", "property_type", "area")
+    return lookup(transactions, sizes, "property_id")
+
+
+def trend_sums(deals: DataFrame) -> DataFrame:
+    """Per quarter and type, the counts and sums of the ``sized_deals`` with a date and an area."""
     return (
-        lookup(transactions.where("deal_date IS NOT NULL"), sized, "property_id")
+        deals.where("deal_date IS NOT NULL AND area > 0")
         .groupBy(quarter_start("deal_date").alias("quarter_start"), "property_type")
         .agg(
             *named(
@@ -58,9 +63,9 @@ def trend_sums(transactions: DataFrame, properties: DataFrame) -> DataFrame:
     )
 
 
-def quarterly_price_trend(transactions: DataFrame, properties: DataFrame) -> DataFrame:
+def quarterly_price_trend(deals: DataFrame) -> DataFrame:
     """Mean price per square metre by quarter and property type, whatever the address."""
-    return trend_sums(transactions, properties).selectExpr(*TREND_KEY, MEAN_UNIT_PRICE)
+    return trend_sums(deals).selectExpr(*TREND_KEY, MEAN_UNIT_PRICE)
 
 
 def district_coverage(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from martwright.functions.addresses import OTHER_DISTRICT, strict_district
+from martwright.functions.addresses import CHART_PREFIXES, OTHER_DISTRICT, strict_district
 from martwright.functions.dates import quarter_number
 from martwright.functions.sql_text import literal
 from martwright.operators.joins import lookup
@@ -22,17 +22,33 @@ def located_deals(transactions: DataFrame, properties: DataFrame, district: Colu
 
 def deal_facts(transactions: DataFrame, properties: DataFrame) -> DataFrame:
     """One row per deal in a district, with its price per square metre and quarter."""
-    return (
-        located_deals(transactions, properties, strict_district("address"))
-        .selectExpr(
-            "transaction_id",
-            "property_id",
-            "district",
-            "property_type",
-            "price",
-            "try_divide(price, area) AS price_per_sqm",
-            "area",
-            "deal_date",
-        )
-        .withColumn("quarter_num", quarter_number("deal_date"))
-    )
+    return as_facts(located_deals(transactions, properties, strict_district("address")))
+
+
+def sales(transactions: DataFrame, properties: DataFrame) -> DataFrame:
+    """The deals of known properties, with all that the mart and every chart need of both.
+
+    ``district`` follows the mart's address rule and ``chart_district`` the box plot's; each is
+    null where its rule finds none.
+    """
+    rules = {
+        "district": strict_district("address"),
+        "chart_district": strict_district("address", CHART_PREFIXES),
+    }
+    described = properties.withColumns(rules).select("property_id", "property_type", "area", *rules)
+    deals = transactions.select("transaction_id", "property_id", "deal_date", "price")
+    return lookup(deals, described.replace(OTHER_DISTRICT, None, list(rules)), "property_id")
+
+
+def as_facts(deals: DataFrame) -> DataFrame:
+    """The columns of ``deal_facts``, from deals that already have their property's."""
+    return deals.selectExpr(
+        "transaction_id",
+        "property_id",
+        "district",
+        "property_type",
+        "price",
+        "try_divide(price, area) AS price_per_sqm",
+        "area",
+        "deal_date",
+    ).withColumn("quarter_num", quarter_number("deal_date"))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from martwright.functions.owner_lists import owner_ids_from_json
 from martwright.functions.text import entity_id, passport
-from martwright.operators.joins import resolve_links
-from martwright.operators.triples import Predicate, Vocabulary, describe, link
+from martwright.operators.joins import REFERENCE, lookup, stack_references
+from martwright.operators.triples import Predicate, Vocabulary, describe
 
 TABLE = "triples"
 
@@ -23,6 +25,13 @@ CONCERNS = Predicate("относится_к_объекту", DEAL, PROPERTY)
 SELLER = Predicate("продавец", DEAL, OWNER)
 BUYER = Predicate("покупатель", DEAL, OWNER)
 LISTS = Predicate("архив_привязан_к_объекту", PRICE, PROPERTY)
+LINKS = {
+    "owner_id": OWNS,
+    "sold_id": CONCERNS,
+    "seller_id": SELLER,
+    "buyer_id": BUYER,
+    "listed_id": LISTS,
+}
 
 # Literal attributes, and the value of each in its class's table.
 ATTRIBUTES = {
@@ -44,7 +53,7 @@ ATTRIBUTES = {
 VOCABULARY = Vocabulary(
     iri="urn:martwright:estate",
     classes=tuple(ID_PREFIXES),
-    links=(OWNS, CONCERNS, SELLER, BUYER, LISTS),
+    links=tuple(LINKS.values()),
     attributes=tuple(ATTRIBUTES),
 )
 
@@ -77,16 +86,27 @@ class EstateGraph:
 
     def links(self) -> DataFrame:
         """The triples that link two individuals, leaving out references to unknown ones."""
-        holdings = self.properties.selectExpr("explode_outer(owner_ids) AS owner_id", "property_id")
-        links = [_linked(resolve_links(holdings, owner_id=self.owners), OWNS, "property_id")]
-        for predicate, table, column, parent in (
-            (CONCERNS, self.deals, "property_id", self.properties),
-            (SELLER, self.deals, "seller_id", self.owners),
-            (BUYER, self.deals, "buyer_id", self.owners),
-            (LISTS, self.prices, "property_id", self.properties),
-        ):
-            links.append(_linked(resolve_links(table, **{column: parent}), predicate, column))
-        return reduce(DataFrame.union, links)
+        resolved = lookup(*self._references(), REFERENCE, "semi")
+        # An owner list is kept with the property, but its links start at the owners.
+        ends = resolved.selectExpr(
+            "column_name",
+            "if(column_name = 'owner_id', value, row_id) AS source",
+            "if(column_name = 'owner_id', row_id, value) AS target",
+        )
+        return ends.select(
+            _by_link(lambda link: _individual(link.domain, "source")).alias("subject"),
+            _by_link(lambda link: F.lit(link.name)).alias("predicate"),
+            _by_link(lambda link: _individual(link.range, "target")).alias("object"),
+            F.expr("string(NULL) AS datatype"),
+        )
+
+    def link_counts(self) -> DataFrame:
+        """The ``count`` of links for each ``predicate``; equal references are counted unjoined."""
+        references, keys = self._references()
+        counted = references.groupBy("column_name", *REFERENCE).count()
+        predicate = _by_link(lambda link: F.lit(link.name)).alias("predicate")
+        resolved = lookup(counted, keys, REFERENCE, "semi")
+        return resolved.groupBy(predicate).agg(F.sum("count").alias("count"))
 
     def triples(self) -> DataFrame:
         """All types, attributes and links."""
@@ -99,6 +119,18 @@ class EstateGraph:
         ]
         return reduce(DataFrame.union, parts)
 
+    def _references(self) -> tuple[DataFrame, DataFrame]:
+        """All references, from one pass over each table, and all keys that they may name."""
+        holdings = self.properties.selectExpr("property_id AS id", "explode_outer(owner_ids) owner_id")
+        sales = self.deals.selectExpr(
+            f"{self.deals.columns[0]} AS id", "property_id AS sold_id", "seller_id", "buyer_id"
+        )
+        listings = self.prices.selectExpr(f"{self.prices.columns[0]} AS id", "property_id listed_id")
+        unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+        parents = dict.fromkeys(("owner_id", "seller_id", "buyer_id"), self.owners)
+        parents |= dict.fromkeys(("sold_id", "listed_id"), self.properties)
+        return stack_references(reduce(unite, (holdings, sales, listings)), parents)
+
 
 def _individual(class_name: str, column: str) -> Column:
     return entity_id(ID_PREFIXES[class_name], column)
@@ -109,7 +141,7 @@ def _described(rows: DataFrame, class_name: str) -> DataFrame:
     return describe(rows, _individual(class_name, rows.columns[0]), class_name, own)
 
 
-def _linked(rows: DataFrame, predicate: Predicate, target: str) -> DataFrame:
-    """Links from the individual in the first column to the one in the column ``target``."""
-    subject = _individual(predicate.domain, rows.columns[0])
-    return link(rows, subject, predicate, _individual(predicate.range, target))
+def _by_link(value: Callable[[Predicate], Column]) -> Column:
+    """``value`` of the link that a reference's ``column_name`` stands for."""
+    cases = (F.when(F.col("column_name") == name, value(link)) for name, link in LINKS.items())
+    return F.coalesce(*cases)

@@ -32,18 +32,23 @@ def quarterly_changes(facts: DataFrame) -> DataFrame:
 
 
 def segment_summary(facts: DataFrame) -> DataFrame:
-    """The mart without its median: everything that adds up from quarterly sums."""
-    unit_price = F.expr("try_divide(sum(unit_price_sum), sum(unit_prices))")
-    area = F.expr("try_divide(sum(area_sum), sum(areas))")
-    latest_change = F.expr(f"max_by(price_change_quarter, {_QUARTER_WITH_CHANGE})")
+    """The mart without its median: everything that adds up from quarterly sums.
+
+    ``too_large`` counts a row's values that are null only because their type cannot hold them.
+    """
+    figures = {
+        "avg_price_per_sqm": (F.expr("try_divide(sum(unit_price_sum), sum(unit_prices))"), 0),
+        "avg_area": (F.expr("try_divide(sum(area_sum), sum(areas))"), 1),
+        "price_change_quarter": (F.expr(f"max_by(price_change_quarter, {_QUARTER_WITH_CHANGE})"), 2),
+    }
+    lost = (x.isNotNull() & round_half_up(x, scale).isNull() for x, scale in figures.values())
     return (
         _quarters(facts)
         .groupBy(*SEGMENT)
         .agg(
-            round_half_up(unit_price, 0).alias("avg_price_per_sqm"),
             F.expr("sum(deals) AS total_deals"),
-            round_half_up(area, 1).alias("avg_area"),
-            round_half_up(latest_change, 2).alias("price_change_quarter"),
+            *(round_half_up(*figure).alias(name) for name, figure in figures.items()),
+            sum(flag.cast("int") for flag in lost).alias("too_large"),
         )
     )
 
@@ -61,6 +66,7 @@ def price_mart(facts: DataFrame) -> DataFrame:
         "total_deals",
         "avg_area",
         "price_change_quarter",
+        "too_large",
     )
 
 

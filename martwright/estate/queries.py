@@ -20,11 +20,20 @@ from martwright.estate import (
     networks,
     ownership,
     price_mart,
+    raw_layer,
+)
+from martwright.estate.tables import (
+    EXCHANGE_NAMES,
+    OWNERS,
+    PRICES,
+    PROPERTIES,
+    TABLES,
+    TRANSACTIONS,
 )
-from martwright.estate.tables import OWNERS, PRICES, PROPERTIES, TABLES, TRANSACTIONS
 from martwright.estate.valuation import value_deals
 from martwright.functions.addresses import CHART_PREFIXES, lenient_district, strict_district
-from martwright.functions.sql_text import literal
+from martwright.functions.sql_text import literal, named
+from martwright.operators.joins import lookup
 from martwright.operators.triples import class_graph
 from martwright.sources.csv_files import read_csv, require_csv
 from martwright.sources.scratch import scratch_folder
@@ -54,13 +63,11 @@ def estate_price_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def estate_chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four published chart datasets, as one row per plotted value."""
     mart, target = scratch_folder(spark, "price-mart"), scratch_folder(spark, "charts")
-    jobs.build_price_mart(spark, data_dir, mart)
-    jobs.write_chart_datasets(spark, data_dir, mart, target)
+    jobs.build_mart_and_charts(spark, data_dir, mart, target)
     report = Namespace(spark, target)
     plotted = [
         report.read(chart).selectExpr(literal(chart), *values)
         for chart, values in PLOTTED_VALUES.items()
-        if chart in report
     ]
     return reduce(DataFrame.union, plotted).toDF("chart", "label", "series", "amount")
 
@@ -82,7 +89,7 @@ def estate_graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def estate_class_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph's classes and the number of links between each pair."""
     estate = graph.EstateGraph.of_raw_tables(*read_tables(spark, data_dir, *TABLES))
-    return class_graph(spark, graph.VOCABULARY, estate.links())
+    return class_graph(spark, graph.VOCABULARY, estate.link_counts())
 
 
 def estate_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +99,22 @@ def estate_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, require_csv(spark, target, PROPERTIES), SCHEMAS[PROPERTIES])
 
 
+def estate_file_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a partner has after loading the second of two exports: each deal, with related values."""
+    files, received = scratch_folder(spark, "handover"), scratch_folder(spark, "estate-raw")
+    for _ in range(2):
+        jobs.hand_over(spark, data_dir, files)
+    raw_layer.load(spark, files, received, names=EXCHANGE_NAMES)
+    owners, properties, prices, transactions = read_tables(spark, received, *TABLES)
+    records = prices.groupBy("property_id").agg(*named(price_records="count(*)"))
+    sold = properties.select("property_id", "floor_no", "owner_info")
+    sellers = owners.selectExpr("owner_id AS seller_id", "full_name AS seller_name")
+    detailed = lookup(transactions, sold.join(records, "property_id", "left"), "property_id", "left")
+    return lookup(detailed, sellers, "seller_id", "left").selectExpr(
+        "* EXCEPT (price_records)", "coalesce(price_records, 0) AS price_records"
+    )
+
+
 def address_district_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's district under the mart's and the chart's address rule."""
     return read_table(spark, data_dir, PROPERTIES).select(
@@ -134,7 +157,7 @@ def approx_district_price_quartiles(spark: SparkSession, data_dir: str) -> DataF
 
 def quarterly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market's unit price per quarter and property type."""
-    return charts.quarterly_price_trend(*_market(spark, data_dir))
+    return charts.quarterly_price_trend(charts.sized_deals(*_market(spark, data_dir)))
 
 
 def district_price_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:

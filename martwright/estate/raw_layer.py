@@ -13,10 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.estate.audits import broken_references_of
-from martwright.estate.tables import FOREIGN_KEYS, TABLES
+from martwright.estate.tables import FOREIGN_KEYS, OWN_NAMES, TABLES, FileNames
 from martwright.functions.sql_text import literal, quoted
-from martwright.operators.checks import IntegrityError, key_violations
+from martwright.operators.checks import IntegrityError, dangling_references, key_violations
 from martwright.operators.joins import lookup
 from martwright.parallel import for_each
 from martwright.sources.csv_files import find_csv, infer_csv, require_csv
@@ -32,7 +31,7 @@ QUARANTINE_SCHEMA = "table_name string, reason string, copies bigint, record str
 REPORT = "load_report"
 REPORT_SCHEMA = """
     table_name string, status string, rows_read bigint, repeated_key_rows bigint,
-    dangling_rows bigint, rows_loaded bigint"""
+    dangling_rows bigint, rows_loaded bigint, note string"""
 COLUMNS_SCHEMA = """
     table_name string, column_name string, column_no int, inferred_type string,
     null_count bigint, row_count bigint"""
@@ -47,15 +46,22 @@ class _Sifted(NamedTuple):
 
 
 def load(
-    spark: SparkSession, source: str, target: str, strict: bool = False, multiline: bool = True
+    spark: SparkSession,
+    source: str,
+    target: str,
+    strict: bool = False,
+    multiline: bool = True,
+    names: FileNames = OWN_NAMES,
 ) -> dict[str, int]:
     """Replace the four raw tables from CSV, along with a quarantine and a load report.
 
-    A missing file is reported and leaves its earlier table in place. If strict, a missing file or
-    any violation fails the load and nothing is published.
+    Files and headers may go by other ``names``. A missing file is reported and leaves its earlier
+    table in place, and the report notes what references to it were checked against. If strict, a
+    missing file or any violation fails the load and nothing is published.
     """
     locate = require_csv if strict else find_csv
-    paths = {name: path for name in TABLES if (path := locate(spark, source, name))}
+    paths = {name: path for name in TABLES if (path := locate(spark, source, names.file_of(name)))}
+    own_columns = {header: column for column, header in names.headers.items()}
     missing = [name for name in TABLES if name not in paths]
     if missing:
         log.warning("%s has no file for %s", source, ", ".join(missing))
@@ -63,17 +69,18 @@ def load(
     with publishing(spark, target) as release:
 
         def store(name: str) -> int:
-            return release.replace(name, infer_csv(spark, paths[name], multiline).frame)
+            content = infer_csv(spark, paths[name], multiline).frame
+            return release.replace(name, content.withColumnsRenamed(own_columns))
 
         rows_read = for_each(spark, paths, store)
         delivered = {name: release.read(name, if_absent=SCHEMAS[name]) for name in TABLES}
         outcomes = for_each(spark, paths, lambda name: _validate(release, name, delivered, strict))
 
-        report = [(name, "missing", None, None, None, None) for name in missing]
+        report = [(name, "missing", None, None, None, None, None) for name in missing]
         quarantine = empty_frame(spark, QUARANTINE_SCHEMA)
         for name, (keys, references) in outcomes.items():
             counts = keys.reject_count, references.reject_count, release.row_count(name)
-            report.append((name, "loaded", rows_read[name], *counts))
+            report.append((name, "loaded", rows_read[name], *counts, _note(release, name, missing)))
             quarantine = quarantine.union(keys.rejects).union(references.rejects)
         report_table = small_frame(spark, report, REPORT_SCHEMA)
         release.replace_all({QUARANTINE: quarantine, REPORT: report_table})
@@ -91,6 +98,18 @@ def describe_sources(spark: SparkSession, source: str) -> DataFrame:
     return small_frame(spark, columns, COLUMNS_SCHEMA)
 
 
+def _note(release: Release, name: str, missing: list[str]) -> str | None:
+    """What a table's references were checked against, where their parent's file is missing."""
+    notes = [
+        f"checked against the earlier {parent}"
+        if parent in release
+        else f"there is no {parent}, so every reference to it dangles"
+        for parent in missing
+        if parent in FOREIGN_KEYS.get(name, {}).values()
+    ]
+    return "; ".join(notes) or None
+
+
 def _validate(
     release: Release, name: str, delivered: Mapping[str, DataFrame], strict: bool
 ) -> tuple[_Sifted, _Sifted]:
@@ -134,7 +153,7 @@ def _without_dangling(table: DataFrame, name: str, parents: Mapping[str, DataFra
     if not parents:
         return _all_passed(table)
     reason = "'unknown ' || array_join(sort_array(collect_set(column_name)), ', ') AS _reason"
-    broken = broken_references_of(table, parents).groupBy(F.col("row_id").alias(table.columns[0]))
+    broken = dangling_references(table, parents).groupBy(F.col("row_id").alias(table.columns[0]))
     dangling = checkpoint(broken.agg(F.expr(reason)))
     sound, rejected = _split(table, dangling)
     record = "to_json(struct(* EXCEPT (_reason)))"

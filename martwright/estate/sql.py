@@ -393,3 +393,17 @@ SELECT seller_id, buyer_id FROM estate_transactions
 WHERE seller_id <> buyer_id AND seller_id IN (SELECT owner_id FROM estate_owners)
     AND buyer_id IN (SELECT owner_id FROM estate_owners)
 """
+
+DEALS_AFTER_HANDOVER = """
+SELECT deal.* REPLACE (nullif(notary, '') AS notary), floor_no,
+    nullif(owner_info, '') AS owner_info, nullif(seller.full_name, '') AS seller_name,
+    (SELECT count(DISTINCT price_history_id) FROM price_history listed
+        WHERE listed.property_id = deal.property_id) AS price_records
+FROM estate_transactions deal
+LEFT JOIN estate_properties sold ON deal.property_id = sold.property_id
+LEFT JOIN estate_owners seller ON seller_id = seller.owner_id
+LEFT JOIN estate_owners buyer ON buyer_id = buyer.owner_id
+WHERE deal.property_id IS NOT DISTINCT FROM sold.property_id
+    AND seller_id IS NOT DISTINCT FROM seller.owner_id
+    AND buyer_id IS NOT DISTINCT FROM buyer.owner_id
+"""

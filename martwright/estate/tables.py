@@ -1,5 +1,11 @@
 """The four raw real-estate tables and how they refer to each other."""
 
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 OWNERS = "estate_owners"
 PROPERTIES = "estate_properties"
 PRICES = "price_history"
@@ -15,3 +21,27 @@ FOREIGN_KEYS = {
     PRICES: {"property_id": PROPERTIES},
     TRANSACTIONS: {"property_id": PROPERTIES, "seller_id": OWNERS, "buyer_id": OWNERS},
 }
+
+
+@dataclass(frozen=True)
+class FileNames:
+    """What other tools call our tables, without ``.csv``, and our columns, where that differs."""
+
+    files: Mapping[str, str] = field(default_factory=dict)
+    headers: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def parse(cls, text: str) -> FileNames:
+        """``EXCHANGE_NAMES`` for the word "exchange"; otherwise JSON with the two mappings."""
+        return EXCHANGE_NAMES if text == "exchange" else cls(**json.loads(text))
+
+    def file_of(self, table: str) -> str:
+        """The name of a table's file."""
+        return self.files.get(table, table)
+
+
+OWN_NAMES = FileNames()
+EXCHANGE_NAMES = FileNames(
+    files={OWNERS: "owners", PROPERTIES: "properties", TRANSACTIONS: "transactions"},
+    headers={"deal_date": "date", "floor_no": "floor"},
+)

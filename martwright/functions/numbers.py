@@ -26,7 +26,7 @@ def round_half_up(value: Column, scale: int) -> Column:
 
     Rounding to six places first keeps the last bits of a floating-point sum, which vary with the
     order of addition, from deciding a half. A value too large for the type becomes null, so that
-    one absurd record cannot stop a whole mart.
+    one absurd record need not stop a whole mart; the jobs count and report such values.
     """
     return value.try_cast("decimal(38,6)").try_cast(f"decimal(18,{scale})")
 

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import literal, named, quoted
-from martwright.operators.joins import key_column, lookup
+from martwright.operators.joins import REFERENCE, lookup, stack_references
+
+log = logging.getLogger(__name__)
 
 EXAMPLES_SHOWN = 5
 
@@ -65,16 +70,34 @@ def key_violations(rows: DataFrame, key: Sequence[str], *measures: Column) -> Da
     return rows.groupBy(*key).agg(F.expr("count(*) AS row_count"), *measures).where(breaks_key(key))
 
 
-def dangling_references(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """The rows whose ``column`` is neither null nor in the first column of ``parent``.
+def dangling_references(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """``row_id``, ``column_name`` and ``missing_id`` wherever a column's parent lacks its value.
 
-    If either side is text, as one stray word in a CSV file makes it, both are compared as text.
+    Every table is keyed by its first column, and null refers to nothing. Where either side is text,
+    as one stray word in a CSV file makes it, both are compared as text.
     """
-    as_text = "string" in (dict(child.dtypes)[column], parent.dtypes[0][1])
-    value = f"string({quoted(column)}) AS _value" if as_text else f"{quoted(column)} AS _value"
-    filled = child.where(f"{quoted(column)} IS NOT NULL").selectExpr("*", value)
-    keys = key_column(parent, column).selectExpr(value)
-    return lookup(filled, keys, "_value", "anti").drop("_value")
+    by_type = defaultdict(dict)
+    for column, parent in parents.items():
+        types = dict(child.dtypes)[column], parent.dtypes[0][1]
+        by_type[next((t for t in ("string", "double") if t in types), "bigint")][column] = parent
+    missing = "value" if len(by_type) == 1 else "string(value)"
+    found = (
+        lookup(*stack_references(child, some, kind), REFERENCE, "anti").selectExpr(
+            "row_id", "column_name", f"{missing} AS missing_id"
+        )
+        for kind, some in by_type.items()
+    )
+    return reduce(DataFrame.union, found)
+
+
+def report_too_large(count: int, table: str, strict: bool) -> dict[str, int]:
+    """A job's report of the values that it stored as null because their type cannot hold them."""
+    if count:
+        problem = f"{count} values of {table} are too large for their columns"
+        if strict:
+            raise IntegrityError(problem)
+        log.warning("%s and are stored as null", problem)
+    return {"values_too_large": count}
 
 
 def require_empty(violations: DataFrame, problem: str) -> None:

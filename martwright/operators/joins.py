@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from martwright.functions.sql_text import quoted
+from martwright.functions.sql_text import literal, quoted
 
 FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
 
+# The columns on which the two results of ``stack_references`` are joined.
+REFERENCE = ("value", "parent")
+
 
 def fits_broadcast(frame: DataFrame, rows: int) -> bool:
     """Whether ``rows`` counted rows are certain to be within the session's broadcast limit.
@@ -59,6 +63,30 @@ def key_column(table: DataFrame, name: str) -> DataFrame:
     return table.selectExpr(f"{quoted(table.columns[0])} AS {quoted(name)}")
 
 
+def stack_references(
+    child: DataFrame, parents: Mapping[str, DataFrame], kind: str = "bigint"
+) -> tuple[DataFrame, DataFrame]:
+    """A table's non-null references and its parents' keys, so that one join can check them all.
+
+    ``parents`` maps each referring column to its keyed table. A reference has the child's key as
+    ``row_id``, its ``column_name`` and its ``value`` as type ``kind``. Each table is read once.
+    """
+    tables = list(dict.fromkeys(parents.values()))
+    rows = ", ".join(
+        f"{literal(column)}, CAST({quoted(column)} AS {kind}), {tables.index(parent)}"
+        for column, parent in parents.items()
+    )
+    references = child.selectExpr(
+        f"{quoted(child.columns[0])} AS row_id",
+        f"stack({len(parents)}, {rows}) AS (column_name, value, parent)",
+    )
+    keys = (
+        key_column(table, "value").selectExpr(f"CAST(value AS {kind}) AS value", f"{n} AS parent")
+        for n, table in enumerate(tables)
+    )
+    return references.where("value IS NOT NULL"), reduce(DataFrame.union, keys)
+
+
 def resolve_links(links: DataFrame, **ends: DataFrame) -> DataFrame:
     """The links whose ends all exist; each ``column=table`` names an end and its keyed table."""
     resolved = links

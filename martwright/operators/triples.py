@@ -72,8 +72,11 @@ def class_instances(
     )
 
 
-def class_graph(spark: SparkSession, vocabulary: Vocabulary, links: DataFrame) -> DataFrame:
-    """One edge per linked pair of classes: its last label, all labels and its number of links."""
+def class_graph(spark: SparkSession, vocabulary: Vocabulary, counts: DataFrame) -> DataFrame:
+    """One edge per linked pair of classes: its last label, all labels and its number of links.
+
+    ``counts`` has the ``count`` of links for each ``predicate`` that has any.
+    """
     declared = small_frame(
         spark,
         [(i, p.name, p.domain, p.range) for i, p in enumerate(vocabulary.links)],
@@ -81,7 +84,7 @@ def class_graph(spark: SparkSession, vocabulary: Vocabulary, links: DataFrame) -
     )
     labels = "sort_array(collect_list(struct(place, predicate))).predicate"
     return (
-        declared.join(links.groupBy("predicate").count(), "predicate", "left")
+        declared.join(counts, "predicate", "left")
         .groupBy("domain_class", "range_class")
         .agg(
             *named(

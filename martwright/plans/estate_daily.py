@@ -31,11 +31,7 @@ def run(
         return raw_layer.load(spark, source, raw, multiline=multiline)
 
     def write_charts() -> RowCounts:
-        counts = jobs.write_chart_datasets(spark, raw, mart, charts)
-        failed = [name for name, rows in counts.items() if rows is None]
-        if failed:
-            raise RuntimeError(f"chart datasets failed: {', '.join(failed)}")
-        return counts
+        return jobs.require_all_charts(jobs.write_chart_datasets(spark, raw, mart, charts))
 
     stages = {
         "load": load,

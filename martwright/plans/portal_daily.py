@@ -22,13 +22,18 @@ def run(
     stop_after: str | None = None,
     multiline: bool = True,
 ) -> dict[str, RowCounts]:
-    """Load, clean, update both marts and report; the same run id resumes a stopped run."""
+    """Load, clean, update both marts and report; the same run id resumes a stopped run.
+
+    Rows that cleaning rejects reach neither the marts nor the report.
+    """
     raw, clean, marts, report = (f"{target}/{name}" for name in (RAW, CLEAN, MARTS, REPORT))
     stages = {
         "load": lambda: jobs.load_csv(spark, source, raw, multiline),
         "clean": lambda: jobs.clean(spark, raw, clean),
-        "grades": lambda: jobs.update_grade_mart(spark, raw, marts, run_time),
-        "performance": lambda: jobs.update_performance_mart(spark, raw, marts, run_time),
-        "report": lambda: jobs.write_semester_report(spark, raw, report),
+        "grades": lambda: jobs.update_grade_mart(spark, raw, marts, run_time, cleaned=clean),
+        "performance": lambda: jobs.update_performance_mart(
+            spark, raw, marts, run_time, cleaned=clean
+        ),
+        "report": lambda: jobs.write_semester_report(spark, raw, report, cleaned=clean),
     }
     return run_stages(spark, stages, f"{target}/_runs/{run_id}", stop_after)

@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.checks import require_empty, require_key
 from martwright.parallel import for_each
 from martwright.portal import audits, grade_mart, performance_mart, reports
-from martwright.portal.logs import ENROLMENT, clean_logs, rejected_logs
+from martwright.portal.logs import CLEAN_LOGS, ENROLMENT, REJECTED_LOGS, publish_clean_logs
 from martwright.sources.csv_files import read_csv, require_csv
 from martwright.sources.jdbc import Database, append_once
+from martwright.sources.scratch import materialize
 from martwright.sources.tables import SCHEMAS, read_table, read_tables
-from martwright.sources.warehouse import publishing
+from martwright.sources.warehouse import Namespace, publishing
 
 RAW_TABLES = ("user_logs", "departments")
-CLEAN_LOGS = "clean_logs"
-REJECTED_LOGS = "rejected_logs"
 HEADLINES = "headlines"
 
 
@@ -37,11 +36,11 @@ def load_csv(
 
 def clean(spark: SparkSession, source: str, target: str, strict: bool = False) -> dict[str, int]:
     """Publish the cleaned log and a quarantine of rejected rows; if strict, allow no rejects."""
-    logs = read_table(spark, source, "user_logs")
-    if strict:
-        require_empty(rejected_logs(logs).select("s_all_avg"), "s_all_avg is not always a number")
     with publishing(spark, target) as release:
-        release.replace_all({CLEAN_LOGS: clean_logs(logs), REJECTED_LOGS: rejected_logs(logs)})
+        publish_clean_logs(release, read_table(spark, source, "user_logs"))
+        if strict:
+            rejected = release.read(REJECTED_LOGS).select("s_all_avg")
+            require_empty(rejected, "s_all_avg is not always a number")
     return release.written
 
 
@@ -58,18 +57,35 @@ def write_audits(spark: SparkSession, source: str, target: str) -> dict[str, int
 
 
 def update_grade_mart(
-    spark: SparkSession, source: str, target: str, run_time: datetime
+    spark: SparkSession, source: str, target: str, run_time: datetime, cleaned: str | None = None
 ) -> dict[str, int]:
     """Upsert the delivered log's final grades into the grade mart."""
-    return grade_mart.publish(read_table(spark, source, "user_logs"), target, run_time)
+    return grade_mart.publish(_logs(spark, source, cleaned), target, run_time)
 
 
 def update_performance_mart(
-    spark: SparkSession, source: str, target: str, run_time: datetime, variant: str = "quartile"
+    spark: SparkSession,
+    source: str,
+    target: str,
+    run_time: datetime,
+    variant: str = "quartile",
+    cleaned: str | None = None,
+    strict: bool = False,
 ) -> dict[str, int]:
-    """Merge the delivered log into the performance mart, by quartile or percent-rank rules."""
-    logs, departments = read_tables(spark, source, *RAW_TABLES)
-    return performance_mart.publish(logs, departments, target, run_time, variant)
+    """Merge the delivered log into the performance mart, by quartile or percent-rank rules.
+
+    A mean too large for its column is stored as null and counted or, if strict, fails the run.
+    """
+    logs, departments = _logs(spark, source, cleaned), read_table(spark, source, "departments")
+    return performance_mart.publish(logs, departments, target, run_time, variant, strict)
+
+
+def sync_grades(
+    spark: SparkSession, source: str, run_time: datetime, database: Database | None = None
+) -> dict[str, int]:
+    """Upsert final grades into a database table; the connection defaults to the environment's."""
+    logs = read_table(spark, source, "user_logs")
+    return grade_mart.synchronise(logs, database or Database.from_environment(), run_time)
 
 
 def send_grades(
@@ -81,21 +97,26 @@ def send_grades(
     return {grade_mart.TABLE: append_once(grades, database, grade_mart.TABLE, ENROLMENT)}
 
 
-def write_semester_report(spark: SparkSession, source: str, target: str) -> dict[str, int]:
-    """Publish the semester's six answer tables and one row of headlines."""
-    logs, departments = read_tables(spark, source, *RAW_TABLES)
+def write_semester_report(
+    spark: SparkSession, source: str, target: str, cleaned: str | None = None
+) -> dict[str, int]:
+    """Publish the semester's six answer tables and one row of headlines, from two log scans."""
+    logs, departments = _logs(spark, source, cleaned), read_table(spark, source, "departments")
+    summaries = {"attended": reports.attendance(logs), "weeks": reports.weekly_sums(logs)}
+    stored = for_each(spark, summaries, lambda name: materialize(summaries[name]).frame)
+    attended, weeks = stored.values()
     answers = {
-        "courses_per_department": lambda: reports.courses_per_department(logs, departments),
-        "shared_courses": lambda: reports.shared_courses(logs, departments),
-        "grade_distribution": lambda: reports.grade_distribution(logs),
-        "top_and_failing_students": lambda: reports.top_and_failing_students(logs, departments),
-        "weekly_average_events": lambda: reports.weekly_average_events(logs),
-        "activity_by_funding_week": lambda: reports.activity_by_funding_week(logs),
+        "courses_per_department": lambda: reports.courses_per_department(attended, departments),
+        "shared_courses": lambda: reports.shared_courses(attended, departments),
+        "grade_distribution": lambda: reports.grade_distribution(attended),
+        "top_and_failing_students": lambda: reports.top_and_failing_students(attended, departments),
+        "weekly_average_events": lambda: reports.weekly_average_events(weeks),
+        "activity_by_funding_week": lambda: reports.activity_by_funding_week(weeks),
     }
     with publishing(spark, target) as release:
         for_each(spark, answers, lambda name: release.replace(name, answers[name]()))
         headlines = reports.semester_headlines(
-            logs,
+            attended,
             course_counts=release.read("courses_per_department"),
             shared=release.read("shared_courses"),
             weekly=release.read("weekly_average_events"),
@@ -103,3 +124,10 @@ def write_semester_report(spark: SparkSession, source: str, target: str) -> dict
         )
         release.replace(HEADLINES, headlines)
     return release.written
+
+
+def _logs(spark: SparkSession, source: str, cleaned: str | None) -> DataFrame:
+    """The clean log at the location ``cleaned``, if one is given; otherwise the source's raw log."""
+    if cleaned is None:
+        return read_table(spark, source, "user_logs")
+    return Namespace(spark, cleaned).read(CLEAN_LOGS)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.numbers import decimal_comma_to_point, is_float
 from martwright.operators.joins import lookup
+from martwright.sources.warehouse import Release
+
+CLEAN_LOGS, REJECTED_LOGS = "clean_logs", "rejected_logs"
 
 # Weekly counts of all events, course views, quiz views, module views and submissions.
 COUNTERS = (
@@ -58,9 +61,17 @@ def mean_activity() -> Column:
 
 def clean_logs(logs: DataFrame) -> DataFrame:
     """The rows that are not rejected, with points in all five means and ``s_all_avg`` a float."""
-    pointed = {f"{name}_avg": decimal_comma_to_point(f"{name}_avg") for name in COUNTERS}
-    pointed["s_all_avg"] = pointed["s_all_avg"].cast("float")
-    return logs.where(~_is_rejected()).withColumns(pointed)
+    return logs.where(~_is_rejected()).withColumns(_cleaned_means())
+
+
+def publish_clean_logs(release: Release, logs: DataFrame) -> None:
+    """Replace the clean log and its quarantine, reading ``logs`` once."""
+    means = _cleaned_means()
+    originals = F.when(_is_rejected(), F.struct(*means))
+    both = logs.withColumn("originals", originals).withColumns(means)
+    rest = release.split(CLEAN_LOGS, both, F.isnull("originals"), both.drop("originals").schema)
+    restored = rest.withColumns({name: F.col("originals")[name] for name in means})
+    release.replace(REJECTED_LOGS, restored.drop("originals"))
 
 
 def rejected_logs(logs: DataFrame) -> DataFrame:
@@ -70,3 +81,8 @@ def rejected_logs(logs: DataFrame) -> DataFrame:
 
 def _is_rejected() -> Column:
     return F.isnotnull("s_all_avg") & ~is_float(decimal_comma_to_point("s_all_avg"))
+
+
+def _cleaned_means() -> dict[str, Column]:
+    pointed = {f"{name}_avg": decimal_comma_to_point(f"{name}_avg") for name in COUNTERS}
+    return pointed | {"s_all_avg": pointed["s_all_avg"].try_cast("float")}

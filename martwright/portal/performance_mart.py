@@ -26,7 +26,7 @@ from martwright.functions.dates import wall_clock
 from martwright.functions.numbers import exact_ratio
 from martwright.functions.sql_text import named, nulls_greatest
 from martwright.functions.text import decode
-from martwright.operators.checks import require_key
+from martwright.operators.checks import report_too_large, require_key
 from martwright.operators.joins import lookup
 from martwright.operators.merge import ALWAYS, merge, update_from, update_where
 from martwright.operators.ranking import ntile, percent_rank_band
@@ -41,6 +41,7 @@ from martwright.portal.logs import (
     MEDIUM,
     OTHER,
 )
+from martwright.sources.frames import CountedRows
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import publishing
 
@@ -79,6 +80,10 @@ TOTALS = {
 ALWAYS_REFRESHED = ("education_level", "education_base", "peak_activity_week", "consistency_score")
 HAS_NEW_GRADE = "source.final_grade IS NOT NULL"
 
+# A row with a total and with weeks, hence a consistency, lacks its mean only if that overflowed.
+MEANS_TOO_LARGE = """count_if(
+    avg_weekly_events IS NULL AND total_events IS NOT NULL AND consistency_score IS NOT NULL)"""
+
 
 def quartile_mart(
     stored: DataFrame, logs: DataFrame, departments: DataFrame, run_time: datetime
@@ -156,14 +161,20 @@ VARIANTS = {"quartile": quartile_mart, "percent-rank": percent_rank_mart}
 
 
 def publish(
-    logs: DataFrame, departments: DataFrame, target: str, run_time: datetime, variant: str
+    logs: DataFrame,
+    departments: DataFrame,
+    target: str,
+    run_time: datetime,
+    variant: str,
+    strict: bool = False,
 ) -> dict[str, int]:
     """Merge a log delivery into the mart at ``target`` under one of the ``VARIANTS``."""
     with publishing(logs.sparkSession, target) as release:
-        stored = release.read(TABLE, if_absent=SCHEMA)
-        release.replace(TABLE, VARIANTS[variant](stored, logs, departments, run_time))
+        mart = VARIANTS[variant](release.read(TABLE, if_absent=SCHEMA), logs, departments, run_time)
+        lost = CountedRows(mart, MEANS_TOO_LARGE)
+        release.replace(TABLE, lost.frame)
         require_key(release.read(TABLE), TABLE, ENROLMENT)
-    return release.written
+        return release.written | report_too_large(lost.total(mart), TABLE, strict)
 
 
 def _summarise(logs: DataFrame, missing_events: int, **aggregates: str) -> DataFrame:

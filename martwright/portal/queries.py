@@ -14,7 +14,7 @@ from martwright.operators.sampling import sample_rows
 from martwright.portal import audits, estimates, grade_mart, jobs, performance_mart, reports
 from martwright.portal.failure_risk import score_failure_risk
 from martwright.portal.study_patterns import study_patterns
-from martwright.sources.scratch import scratch_folder
+from martwright.sources.scratch import materialize, scratch_folder
 from martwright.sources.tables import read_table, read_tables
 from martwright.sources.warehouse import Namespace
 
@@ -49,8 +49,12 @@ def performance_mart_percent_rank(spark: SparkSession, data_dir: str) -> DataFra
 def mart_insert_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new catalog table that was given grades and event totals and defaulted the rest."""
     database, location = f"marts_{uuid.uuid4().hex}", scratch_folder(spark, "catalog")
-    table = grade_mart.insert_grade_totals(_logs(spark, data_dir), database, location, RUN_TIME)
-    return spark.table(table)
+    try:
+        table = grade_mart.insert_grade_totals(_logs(spark, data_dir), database, location, RUN_TIME)
+        return materialize(spark.table(table)).frame
+    finally:
+        # The files are scratch, so the catalog must not remember them.
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 
 def portal_semester_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +91,7 @@ def most_active_student(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_average_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean events per log row in each week."""
-    return reports.weekly_average_events(_logs(spark, data_dir))
+    return reports.weekly_average_events(reports.weekly_sums(_logs(spark, data_dir)))
 
 
 def activity_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +106,7 @@ def top_department_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_by_funding_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean weekly activity of state-funded and fee-paying students."""
-    return reports.activity_by_funding_week(_logs(spark, data_dir))
+    return reports.activity_by_funding_week(reports.weekly_sums(_logs(spark, data_dir)))
 
 
 def course_peak_week_by_funding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,21 +86,40 @@ def grade_distribution(logs: DataFrame) -> DataFrame:
     return with_sort_order(counts, F.asc_nulls_last("namer_level"))
 
 
-def most_active_student(logs: DataFrame) -> DataFrame:
-    """The student with the most log rows; a tie goes to the smallest id."""
+def attendance(logs: DataFrame) -> DataFrame:
+    """The number of ``log_rows`` per student, course, department and grade.
+
+    The reports that count distinct students or courses can read this in place of the log.
+    """
+    keys = ("userid", "courseid", "depart", "namer_level")
+    return logs.groupBy(*keys).agg(*named(log_rows="count(*)"))
+
+
+def weekly_sums(logs: DataFrame) -> DataFrame:
+    """Per funding code and week, the sum and the number of values of each reported counter."""
+    measures = {
+        f"{counter}_{measure}": f"{measure}({counter})"
+        for counter in ACTIVITY_MEANS.values()
+        for measure in ("sum", "count")
+    }
+    return logs.groupBy("name_osno", "num_week").agg(*named(**measures))
+
+
+def most_active_student(rows: DataFrame, log_rows: str = "1") -> DataFrame:
+    """The student with the most log rows, where a row stands for ``log_rows``; ties by id."""
     return (
-        logs.where("userid IS NOT NULL")
+        rows.where("userid IS NOT NULL")
         .groupBy("userid")
-        .agg(F.expr("count(*) AS total_logs"))
+        .agg(F.expr(f"sum({log_rows}) AS total_logs"))
         .orderBy(F.desc("total_logs"), "userid")
         .limit(1)
     )
 
 
-def weekly_average_events(logs: DataFrame) -> DataFrame:
-    """Mean events per log row in each week."""
-    weeks = logs.groupBy("num_week").agg(F.expr("avg(s_all) AS avg_events"))
-    return with_sort_order(weeks, F.asc_nulls_last("num_week"))
+def weekly_average_events(sums: DataFrame) -> DataFrame:
+    """Mean events per log row in each week, from ``weekly_sums``."""
+    mean = named(avg_events="try_divide(sum(s_all_sum), sum(s_all_count))")
+    return with_sort_order(sums.groupBy("num_week").agg(*mean), F.asc_nulls_last("num_week"))
 
 
 def activity_standings(logs: DataFrame) -> DataFrame:
@@ -129,12 +148,12 @@ def top_department_by_grade(logs: DataFrame, departments: DataFrame) -> DataFram
     )
 
 
-def activity_by_funding_week(logs: DataFrame) -> DataFrame:
-    """Mean activity per funding code and week, busiest first. Unknown codes label themselves."""
+def activity_by_funding_week(sums: DataFrame) -> DataFrame:
+    """The means of ``weekly_sums``, busiest first. Unknown funding codes label themselves."""
     label = decode("name_osno", FUNDING, F.col("name_osno")).alias("funding")
-    groups = logs.groupBy(F.expr("name_osno AS funding_code"), label, "num_week")
+    means = {name: f"try_divide({c}_sum, {c}_count)" for name, c in ACTIVITY_MEANS.items()}
     return with_sort_order(
-        groups.agg(*_activity_means()),
+        sums.select(F.expr("name_osno AS funding_code"), label, "num_week", *named(**means)),
         F.desc_nulls_first("avg_s_all"),
         F.asc_nulls_last("funding_code"),
         F.asc_nulls_last("num_week"),
@@ -162,13 +181,13 @@ def course_peak_week_by_funding(logs: DataFrame) -> DataFrame:
 
 
 def semester_headlines(
-    logs: DataFrame,
+    attended: DataFrame,
     course_counts: DataFrame,
     shared: DataFrame,
     weekly: DataFrame,
     graded: DataFrame,
 ) -> DataFrame:
-    """One row of headline answers, reusing four of the reports above; null without a winner."""
+    """One row of headline answers from ``attendance`` and four reports; null without a winner."""
 
     def winner(candidates: DataFrame, name: str, score: str) -> Column:
         ranked = candidates.dropna(subset=[name, score]).orderBy(F.desc(score), name)
@@ -179,15 +198,15 @@ def semester_headlines(
 
     excellent, failing = (graded.where(graded.grade == g) for g in (TOP_GRADE, FAILING_GRADE))
     answers = {
-        "department_count": logs.agg(F.count_distinct("depart")).scalar(),
+        "department_count": attended.agg(F.count_distinct("depart")).scalar(),
         "shared_course_count": shared.agg(F.count("*")).scalar(),
-        "busiest_student": most_active_student(logs).select("userid").scalar(),
+        "busiest_student": most_active_student(attended, "log_rows").select("userid").scalar(),
         "peak_week": winner(weekly, "num_week", "avg_events"),
         "most_courses_department": department_with_most(course_counts, "course_count"),
         "most_excellent_department": department_with_most(excellent, "student_count"),
         "most_failing_department": department_with_most(failing, "student_count"),
     }
-    return logs.sparkSession.range(1, numPartitions=1).withColumns(answers).drop("id")
+    return attended.sparkSession.range(1, numPartitions=1).withColumns(answers).drop("id")
 
 
 def _activity_means() -> list[Column]:

@@ -80,7 +80,7 @@ def employee_rows(employee_knowledge: DataFrame) -> DataFrame:
 
 
 def pool_knowledge(employee_knowledge: DataFrame, knowledge: DataFrame) -> DataFrame:
-    """``employee_id``, greatest ``full_name`` and ``knowledge_ids``, of a table or a stream.
+    """``employee_id``, greatest ``full_name`` and ``knowledge_ids``.
 
     Only catalogued ids are collected, so the catalogue bounds an employee's array however many
     rows they have. This is the only shuffle of employee data that inference needs.

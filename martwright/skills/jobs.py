@@ -16,6 +16,7 @@ from martwright.skills import graph, inference
 from martwright.skills.base import TABLES, SkillBase
 from martwright.skills.edits import Edits, merge_grants
 from martwright.sources.csv_files import read_csv, require_csv
+from martwright.sources.exports import export
 from martwright.sources.rdf_xml import as_elements, write_elements
 from martwright.sources.scratch import materialize
 from martwright.sources.tables import SCHEMAS, conform, read_table, read_tables
@@ -29,6 +30,7 @@ FACTS = "inferred_facts"
 FACT_CHANGES = "fact_changes"
 HOLDINGS = "employee_knowledge"
 RDF_EXPORT = "rdf"
+STALE_POSITIONS = "stale_positions"
 
 
 def build_graph(
@@ -56,13 +58,11 @@ def build_graph(
 
 
 def export_rdf(spark: SparkSession, source: str, target: str) -> dict[str, int]:
-    """Publish the graph, inferred facts included, as RDF/XML. An empty name counts as none."""
+    """Replace ``<target>/rdf`` by the graph and its inferred facts. An empty name is none."""
     base = SkillBase(*(table.replace("", None) for table in read_tables(spark, source, *TABLES)))
     triples = graph.triples(base, materialize(inference.conclusions(base)).frame)
     writer = partial(write_elements, vocabulary=graph.VOCABULARY)
-    with publishing(spark, target) as release:
-        release.export(RDF_EXPORT, as_elements(triples, graph.VOCABULARY), writer)
-    return release.written
+    return export(spark, target, {RDF_EXPORT: as_elements(triples, graph.VOCABULARY)}, writer)
 
 
 def infer(spark: SparkSession, source: str, target: str) -> dict[str, int]:
@@ -77,8 +77,8 @@ def apply_edits(
 ) -> dict[str, int]:
     """Merge edits into the stored link tables; then replace the facts and record what changed.
 
-    Without ``infer_again`` the stored facts stay as they are, and ``audit`` shows which of them
-    no longer hold.
+    Without ``infer_again`` the stored facts stay as they are, and the skills audit shows which of
+    them no longer hold.
     """
     with publishing(spark, target) as release:
         release.replace_all(edits.changed_tables(_base(release, source)))
@@ -119,6 +119,13 @@ def audit(spark: SparkSession, source: str, target: str) -> DataFrame:
     return inference.stale_positions(stored.read(FACTS), _base(stored, source).position_needs())
 
 
+def write_audit(spark: SparkSession, source: str, target: str) -> dict[str, int]:
+    """Publish, beside the stored facts, the eligibility among them that no longer holds."""
+    with publishing(spark, target) as release:
+        release.replace(STALE_POSITIONS, audit(spark, source, target))
+    return release.written
+
+
 def _replace_inferred(release: Release, base: SkillBase, with_triples: bool) -> None:
     concluded = inference.conclusions(base)
     if with_triples:

@@ -9,7 +9,6 @@ from martwright.skills.base import SkillBase, pool_knowledge, requirement_sets
 from martwright.sources.rdf_xml import read_rdf_xml
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import read_table, read_tables
-from martwright.sources.warehouse import Namespace
 
 # For each kind of target: its catalogue, its requirement links and the catalogue they point to.
 REQUIREMENTS = {
@@ -75,7 +74,7 @@ def competency_rdf_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skill graph's triples as read back from its RDF/XML export."""
     target = scratch_folder(spark, "rdf")
     jobs.export_rdf(spark, data_dir, target)
-    [folder] = Namespace(spark, target).folders(jobs.RDF_EXPORT)
+    folder = f"{target}/{jobs.RDF_EXPORT}"
     return read_rdf_xml(spark, folder, graph.VOCABULARY)
 
 

@@ -6,6 +6,7 @@ empty field stands for both null and empty text. None of this is Spark's default
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from martwright.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER
 from martwright.functions.sql_text import quoted
 from martwright.sources import filesystem
-from martwright.sources.warehouse import Namespace
+from martwright.sources.exports import export
 
 # From narrowest to widest: a column gets the widest type that any of its fields needs.
 INFERRED_TYPES = ("bigint", "double", "string")
@@ -44,11 +45,15 @@ def write_csv(frame: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
     )
 
 
+def export_csv(spark: SparkSession, location: str, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Replace the folder ``<table>.csv`` of every table, all or none. Returns their sizes."""
+    files = {f"{name}.csv": table for name, table in tables.items()}
+    return dict(zip(tables, export(spark, location, files, write_csv).values()))
+
+
 def find_csv(spark: SparkSession, location: str, table: str) -> str | None:
-    """The path of a table's published CSV export, else of ``<table>.csv``; None if absent."""
-    namespace = Namespace(spark, location)
-    exported = table in namespace and table not in namespace.tables
-    path = namespace.folders(table)[0] if exported else f"{namespace.location}/{table}.csv"
+    """The path of the file or folder ``<table>.csv``; None if absent."""
+    path = f"{location.rstrip('/')}/{table}.csv"
     return filesystem.escape_glob(path) if filesystem.exists(spark, path) else None
 
 

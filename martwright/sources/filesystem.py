@@ -35,11 +35,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, in name order, that a glob pattern matches."""
-    file_system, hadoop_path = locate(spark, pattern)
-    matches = file_system.globStatus(hadoop_path)
-    return matches[-1].getPath().toString() if matches else None
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a new path on its file system. Never overwrites."""
+    file_system, old = locate(spark, source)
+    _, new = locate(spark, destination)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} could not be moved to {destination}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -27,11 +27,14 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 
 class CountedRows:
-    """Counts rows on their way to storage, which saves a pass: write ``frame``, then ask."""
+    """Counts rows on their way to storage, which saves a pass: write ``frame``, then ask.
 
-    def __init__(self, rows: DataFrame) -> None:
-        self._observation = Observation()
-        self.frame = rows.observe(self._observation, F.expr("count(*) AS rows"))
+    ``measure`` is the SQL aggregate that does the counting.
+    """
+
+    def __init__(self, rows: DataFrame, measure: str = "count(*)") -> None:
+        self._observation, self._measure = Observation(), F.expr(f"{measure} AS rows")
+        self.frame = rows.observe(self._observation, self._measure)
 
     def total(self, written: DataFrame) -> int:
         """The number of rows written.
@@ -43,6 +46,6 @@ class CountedRows:
         deadline = time.monotonic() + REPORT_TIMEOUT_SECONDS
         while not report.isCompleted():
             if time.monotonic() > deadline:
-                return written.count()
+                return written.agg(self._measure).first().rows
             time.sleep(0.002)
         return self._observation.get["rows"]

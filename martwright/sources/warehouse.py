@@ -8,7 +8,8 @@ folders, checks what it wrote and finally adds one small manifest that names tho
     <location>/_releases/<release>.json
 
 Readers follow the newest manifest. One job at a time may write to a namespace. Nothing is ever
-deleted here; ``Namespace.superseded_folders`` tells a retention policy what can go.
+deleted here; ``Namespace.superseded_folders`` tells a retention policy what can go. Manifests are
+tiny and must stay.
 """
 
 from __future__ import annotations
@@ -16,27 +17,30 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martwright.parallel import for_each
+from martwright.session import settings
 from martwright.sources import filesystem
 from martwright.sources.frames import CountedRows, empty_frame
 
 log = logging.getLogger(__name__)
 
-Writer = Callable[[DataFrame, str], None]
+# An appended table is compacted when it has more folders than this.
+MOST_FOLDERS = 32
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """The row count of each of a table's folders, oldest first. An export has no schema."""
+    """The row count of each of a table's folders, oldest first."""
 
-    schema: dict | None
+    schema: dict
     folders: dict[str, int]
 
 
@@ -63,8 +67,8 @@ class Namespace:
 
     @property
     def tables(self) -> list[str]:
-        """The names of the Parquet tables, as opposed to exports."""
-        return sorted(name for name, files in self.manifest.tables.items() if files.schema)
+        """The names of the tables."""
+        return sorted(self.manifest.tables)
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold a table's files."""
@@ -81,8 +85,6 @@ class Namespace:
         if if_absent is not None and table not in self:
             return empty_frame(self.spark, if_absent)
         folders = map(filesystem.escape_glob, self.folders(table))
-        if table not in self.tables:
-            raise ValueError(f"{table} at {self.location} is an export, not a Parquet table")
         schema = StructType.fromJson(self.manifest.tables[table].schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
@@ -96,12 +98,22 @@ class Namespace:
             if f"{table}/{name}" not in in_use and name < f"{self.manifest.number + 1:010d}"
         ]
 
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.location}/_releases/{number:010d}.json"
+
     def _newest_manifest(self) -> Manifest:
-        manifests = f"{filesystem.escape_glob(self.location)}/_releases/*.json"
-        newest = filesystem.last_match(self.spark, manifests)
-        if newest is None:
+        """Releases are numbered without gaps, so a few probes find the last of any number."""
+
+        def absent(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._manifest_path(number))
+
+        beyond = 1
+        while not absent(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1
+        if not newest:
             return Manifest()
-        saved = json.loads(filesystem.read_text(self.spark, newest))
+        saved = json.loads(filesystem.read_text(self.spark, self._manifest_path(newest)))
         tables = {name: TableFiles(**files) for name, files in saved["tables"].items()}
         return Manifest(**{**saved, "tables": tables})
 
@@ -132,24 +144,52 @@ class Release(Namespace):
             raise ValueError(f"rows for {table} at {self.location} must have the type {stored}")
         return self._write(table, frame, kept=files.folders)
 
-    def export(self, name: str, frame: DataFrame, writer: Writer) -> int:
-        """Replace a folder of files for other tools, which ``writer`` fills. Returns the rows."""
-        return self._write(name, frame, kept={}, writer=writer)
-
-    def _write(
-        self, table: str, frame: DataFrame, kept: dict[str, int], writer: Writer | None = None
-    ) -> int:
-        folder = f"{table}/{self.manifest.number:010d}-{uuid.uuid4().hex[:12]}"
+    def split(self, table: str, frame: DataFrame, belongs: Column, schema: StructType) -> DataFrame:
+        """In one pass, replace a table by the rows of which ``belongs`` is true.
+
+        The table shows the columns in ``schema``. Returns the other rows, with all columns.
+        """
+        folder = self._new_folder(table)
+        marked = frame.withColumn("belongs", belongs.eqNullSafe(True))
+        counted = CountedRows(marked, "count_if(belongs)")
+        # With a file open for either kind of row, Spark need not sort the rows by kind.
+        with settings(frame.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+            counted.frame.write.partitionBy("belongs").parquet(f"{self.location}/{folder}")
+        inside, outside = f"{folder}/belongs=true", f"{folder}/belongs=false"
+        for part in (inside, outside):
+            file_system, path = filesystem.locate(self.spark, f"{self.location}/{part}")
+            file_system.mkdirs(path)
+        self.written[table] = counted.total(marked)
+        self.manifest.tables[table] = TableFiles(schema.jsonValue(), {inside: self.written[table]})
+        others = filesystem.escape_glob(f"{self.location}/{outside}")
+        return self.spark.read.schema(frame.schema).parquet(others)
+
+    def compact(self, table: str) -> None:
+        """Merge an appended table's newest folders once it has more than ``MOST_FOLDERS``.
+
+        A folder is left alone while it outweighs all later ones, so a row is rewritten only a
+        logarithmic number of times.
+        """
+        folders = list(self.manifest.tables[table].folders.items())
+        if len(folders) <= MOST_FOLDERS:
+            return
+        sizes, first = [size for _, size in folders], 0
+        while first < len(sizes) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        newest = map(filesystem.escape_glob, self.folders(table)[first:])
+        reader = self.spark.read.schema(StructType.fromJson(self.manifest.tables[table].schema))
+        self._write(table, reader.parquet(*newest), kept=dict(folders[:first]))
+
+    def _new_folder(self, table: str) -> str:
+        return f"{table}/{self.manifest.number:010d}-{uuid.uuid4().hex[:12]}"
+
+    def _write(self, table: str, frame: DataFrame, kept: dict[str, int]) -> int:
+        folder = self._new_folder(table)
         counted = CountedRows(frame)
-        if writer:
-            writer(counted.frame, f"{self.location}/{folder}")
-        else:
-            counted.frame.write.parquet(f"{self.location}/{folder}")
+        counted.frame.write.parquet(f"{self.location}/{folder}")
         rows = self.written[table] = counted.total(frame)
-        self.manifest.tables[table] = TableFiles(
-            schema=None if writer else frame.schema.jsonValue(),
-            folders=kept if kept and not rows else {**kept, folder: rows},
-        )
+        folders = kept if kept and not rows else {**kept, folder: rows}
+        self.manifest.tables[table] = TableFiles(frame.schema.jsonValue(), folders)
         return rows
 
 
@@ -158,6 +198,6 @@ def publishing(spark: SparkSession, location: str) -> Iterator[Release]:
     """Collect writes to a namespace, created if absent, and publish them if the block succeeds."""
     release = Release(spark, location)
     yield release
-    path = f"{release.location}/_releases/{release.manifest.number:010d}.json"
+    path = release._manifest_path(release.manifest.number)
     filesystem.create_text(spark, path, json.dumps(asdict(release.manifest)))
     log.info("published %s, rows written: %s", release.location, release.written)

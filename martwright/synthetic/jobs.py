@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from martwright.parallel import for_each
-from martwright.sources.csv_files import write_csv
-from martwright.sources.warehouse import publishing
+from martwright.sources.csv_files import export_csv
 from martwright.synthetic import hr, market, registry
 
 
@@ -24,7 +21,7 @@ def export_company(
 ) -> dict[str, int]:
     """Write a company's departments, positions, employees and salary history as CSV."""
     size = hr.CompanySize(employees, departments, positions)
-    return _export(spark, hr.generate(spark, size, seed, today), target)
+    return export_csv(spark, target, hr.generate(spark, size, seed, today))
 
 
 def export_market(
@@ -38,7 +35,7 @@ def export_market(
 ) -> dict[str, int]:
     """Write the four CSV sources of the daily real-estate run, which can read the target."""
     size = market.MarketSize(owners, properties, deals)
-    return _export(spark, market.generate(spark, size, seed, today), target)
+    return export_csv(spark, target, market.generate(spark, size, seed, today))
 
 
 def export_registry(
@@ -52,9 +49,4 @@ def export_registry(
 ) -> dict[str, int]:
     """Write a registry's owners, objects, deals and price archive as CSV."""
     size = market.MarketSize(owners, properties, deals)
-    return _export(spark, registry.generate(spark, size, seed, today), target)
-
-
-def _export(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> dict[str, int]:
-    with publishing(spark, target) as release:
-        return for_each(spark, tables, lambda name: release.export(name, tables[name], write_csv))
+    return export_csv(spark, target, registry.generate(spark, size, seed, today))

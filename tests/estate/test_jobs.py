@@ -2,10 +2,11 @@
 
 from datetime import date
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
-from martwright.estate import jobs, price_mart
+from martwright.estate import boxplots, jobs, price_mart
 from martwright.estate.tables import PROPERTIES, TRANSACTIONS
 from martwright.operators.checks import IntegrityError
 from martwright.sources.jdbc import append_rows
@@ -36,9 +37,11 @@ def test_the_mart_is_replaced_in_full_or_not_at_all(spark, tmp_path, target, mon
         ("Бор", "Дом", 3, 50.0, 1, 20, None),
     ]
     tuesday = market(tmp_path / "tuesday", SALES[3:])
-    assert jobs.build_price_mart(spark, tuesday, target) == {price_mart.TABLE: 1}
+    counts = jobs.build_price_mart(spark, tuesday, target)
+    assert counts == {price_mart.TABLE: 1, "values_too_large": 0}
 
-    monkeypatch.setattr(price_mart, "price_mart", lambda facts: facts.union(facts))
+    summary = price_mart.segment_summary
+    monkeypatch.setattr(price_mart, "price_mart", lambda f: summary(f).union(summary(f)))
     with pytest.raises(IntegrityError):
         jobs.build_price_mart(spark, tuesday, target)
     assert rows(Namespace(spark, target).read(price_mart.TABLE), "district") == [("Бор",)]
@@ -57,6 +60,23 @@ def test_failing_and_empty_charts_are_reported_and_stop_no_other(spark, tmp_path
     assert "district_price_boxplot is empty" in caplog.text
 
 
+def test_a_failed_chart_fails_the_report_after_the_others_are_published(
+    spark, tmp_path, target, monkeypatch
+):
+    monkeypatch.setattr(boxplots, "boxes", Mock(side_effect=ValueError("made to fail")))
+    with pytest.raises(RuntimeError, match="district_price_boxplot"):
+        jobs.build_mart_and_charts(spark, market(tmp_path, SALES), str(tmp_path / "mart"), target)
+    assert len(Namespace(spark, target).tables) == 3
+
+
+def test_a_change_too_large_for_its_column_is_counted_or_stops_a_strict_run(spark, tmp_path, target):
+    source = market(tmp_path, [(1, WINTER, 1), (1, AUTUMN, 10**15)])
+    with pytest.raises(IntegrityError, match="too large"):
+        jobs.build_price_mart(spark, source, target, strict=True)
+    assert Namespace(spark, target).tables == []
+    assert jobs.build_price_mart(spark, source, target)["values_too_large"] == 1
+
+
 def test_the_lenient_report_counts_its_districts(spark, tmp_path, target):
     counts = jobs.write_lenient_boxplot(spark, market(tmp_path, SALES), target)
     assert counts == {jobs.LENIENT_BOXPLOT: 2, "districts_found": 2}

@@ -5,8 +5,16 @@ import json
 import pytest
 
 from martwright.estate import raw_layer
-from martwright.estate.tables import OWNERS, PRICES, PROPERTIES, TRANSACTIONS
+from martwright.estate.tables import (
+    EXCHANGE_NAMES,
+    OWNERS,
+    PRICES,
+    PROPERTIES,
+    TRANSACTIONS,
+    FileNames,
+)
 from martwright.operators.checks import IntegrityError
+from martwright.sources.tables import column_types
 from martwright.sources.warehouse import Namespace
 from tests.support import rows, write_csv_files
 
@@ -26,7 +34,12 @@ FAULTY = {
 
 def report(spark, target):
     lines = rows(Namespace(spark, target).read(raw_layer.REPORT))
-    return {name: tuple(rest) for name, *rest in lines}
+    return {name: tuple(rest) for name, *rest, _ in lines}
+
+
+def note_on_deals(spark, target):
+    notes = rows(Namespace(spark, target).read(raw_layer.REPORT), "table_name", "note")
+    return dict(notes)[TRANSACTIONS]
 
 
 def test_faulty_rows_are_counted_and_quarantined_until_a_sound_delivery(spark, tmp_path, target):
@@ -64,6 +77,22 @@ def test_a_missing_file_is_reported_and_its_earlier_table_stays(spark, tmp_path,
     assert lines[OWNERS] == ("missing", None, None, None, None)
     assert lines[TRANSACTIONS] == ("loaded", 1, 0, 0, 1)
     assert Namespace(spark, target).row_count(OWNERS) == 2
+    assert f"earlier {OWNERS}" in note_on_deals(spark, target)
+
+    first_load = str(tmp_path / "first")
+    raw_layer.load(spark, only_deals, first_load)
+    assert f"no {OWNERS}" in note_on_deals(spark, first_load)
+
+
+def test_single_files_under_other_tools_names_load_under_our_own(spark, tmp_path, target):
+    for name, lines in SOUND.items():
+        header = ",".join(EXCHANGE_NAMES.headers.get(c, c) for c in column_types(name))
+        file = tmp_path / f"{EXCHANGE_NAMES.file_of(name)}.csv"
+        file.write_text("\n".join([header, *lines]), encoding="utf-8")
+    raw_layer.load(spark, str(tmp_path), target, strict=True, names=FileNames.parse("exchange"))
+    layer = Namespace(spark, target)
+    assert all(layer.read(name).columns == list(column_types(name)) for name in SOUND)
+    assert rows(layer.read(TRANSACTIONS), "deal_date") == [(None,), ("2024-01-01",)]
 
 
 @pytest.mark.parametrize(

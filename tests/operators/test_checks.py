@@ -18,7 +18,7 @@ def test_a_key_must_be_unique_and_without_nulls(spark):
 def test_a_null_reference_passes_and_a_dangling_one_does_not(spark):
     child = small_frame(spark, [(1, 1, "x"), (2, None, "x"), (3, 9, "x")], SCHEMA)
     parent = small_frame(spark, [(1,), (None,)], "id int")
-    assert rows(checks.dangling_references(child, "b", parent)) == [(3, 9, "x")]
+    assert rows(checks.dangling_references(child, {"b": parent})) == [(3, "b", 9)]
 
 
 def test_rules_report_each_break_and_let_null_pass(spark):

@@ -8,6 +8,7 @@ import pytest
 from martwright.operators.checks import IntegrityError
 from martwright.portal import grade_mart, performance_mart
 from martwright.sources.frames import empty_frame
+from martwright.sources.jdbc import read_query
 from martwright.sources.warehouse import Namespace
 from tests.support import rows, table
 
@@ -132,3 +133,26 @@ def test_defaults_fill_only_omitted_columns_and_creating_again_keeps_rows(spark,
         name = grade_mart.insert_grade_totals(logs, "defaults_example", target, SUMMER)
     shown = ["student_id", "total_events", "total_quiz_views", "activity_category", "last_update"]
     assert rows(spark.table(name), *shown) == [(1, None, 0, None, SUMMER), (2, 7, 0, None, SUMMER)]
+
+
+@pytest.mark.parametrize("variant", performance_mart.VARIANTS)
+def test_a_mean_too_large_is_counted_or_stops_a_strict_run(spark, departments, target, variant):
+    logs = log(spark, (1, 6, 2_000_000_000, "5", 1), (2, None, 3, "5", 1), (3, 6, None, "5", 1))
+    with pytest.raises(IntegrityError, match="too large"):
+        performance_mart.publish(logs, departments, target, SUMMER, variant, strict=True)
+    assert Namespace(spark, target).tables == []
+    counts = performance_mart.publish(logs, departments, target, SUMMER, variant)
+    assert counts == {performance_mart.TABLE: 3, "values_too_large": 1}
+
+
+def test_a_corrected_grade_reaches_the_database_and_nothing_is_deleted(spark, database):
+    grade_mart.synchronise(log(spark, (1, 6, 0, "3", 1), (2**62, 6, 0, "4", 1)), database, SPRING)
+    for _ in range(2):
+        later = log(spark, (1, 20, 0, "5", None), (3, 20, 0, "2", 2))
+        assert grade_mart.synchronise(later, database, SUMMER) == {grade_mart.DATABASE_TABLE: 2}
+    stored = read_query(spark, database, f"SELECT * FROM {grade_mart.DATABASE_TABLE}", "student_id")
+    assert rows(stored, "student_id", "department_id", "final_grade", "last_update") == [
+        (1, None, 5, SUMMER),
+        (3, 2, 2, SUMMER),
+        (2**62, 1, 4, SPRING),
+    ]

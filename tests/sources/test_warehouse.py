@@ -1,11 +1,12 @@
 """Publishing all or nothing."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from martwright.sources import filesystem, warehouse
 from martwright.sources.catalog import register_views
-from martwright.sources.csv_files import find_csv, read_csv, write_csv
 from martwright.sources.warehouse import Namespace, publishing
 from tests.support import rows
 
@@ -74,13 +75,36 @@ def test_a_location_may_hold_spaces_and_brackets(spark, tmp_path):
     assert Namespace(spark, location).row_count("a") == 2
 
 
-def test_a_new_export_replaces_the_last_and_is_no_table(spark, target):
-    for size in (3, 1):
+@pytest.mark.parametrize("limit", [0, 2, 9])
+def test_one_pass_splits_rows_into_a_table_and_the_rest(spark, target, limit):
+    numbers = spark.range(4).selectExpr("id", "-id AS extra")
+    with publishing(spark, target) as release:
+        rest = release.split("a", numbers, numbers.id < limit, numbers.select("id").schema)
+    assert rows(Namespace(spark, target).read("a")) == [(i,) for i in range(4) if i < limit]
+    assert rows(rest) == [(i, -i) for i in range(limit, 4)]
+    assert release.written == {"a": min(limit, 4)}
+
+
+def test_many_appends_leave_few_folders_and_spare_the_large_one(spark, target, monkeypatch):
+    monkeypatch.setattr(warehouse, "MOST_FOLDERS", 3)
+    publish(spark, target, a=100)
+    [large] = Namespace(spark, target).folders("a")
+    for number in range(100, 108):
         with publishing(spark, target) as release:
-            release.export("numbers", spark.range(size), write_csv)
-    assert rows(read_csv(spark, find_csv(spark, target, "numbers"), "id bigint")) == [(0,)]
-    with pytest.raises(ValueError, match="export"):
-        Namespace(spark, target).read("numbers")
+            release.append("a", spark.range(number, number + 1, numPartitions=1))
+            release.compact("a")
+        assert large in release.folders("a") and len(release.folders("a")) <= 3
+    assert rows(Namespace(spark, target).read("a")) == [(i,) for i in range(108)]
+
+
+def test_the_newest_of_many_releases_is_found_with_few_probes(spark, target, monkeypatch):
+    for number in range(1, 71):
+        assert publish(spark, target) == {}
+        assert Namespace(spark, target).manifest.number == number
+    probes = Mock(wraps=filesystem.exists)
+    monkeypatch.setattr(filesystem, "exists", probes)
+    Namespace(spark, target)
+    assert probes.call_count <= 14
 
 
 def test_published_tables_can_be_queried_in_sql(spark, target):

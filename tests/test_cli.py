@@ -74,6 +74,16 @@ def test_edits_come_from_csv_files(run, tmp_path, target):
     assert counts == {"position_competency": 8, "employee_knowledge": 22}
 
 
+def test_the_skills_audit_finds_eligibility_that_an_edit_took_away(run, tmp_path, target):
+    places = {"source": example.as_parquet(tmp_path), "target": target}
+    write_csv_files(tmp_path, position_competency=[f"{p},{c}" for p in "12345" for c in "12345678"])
+    run("skills-infer", **places)
+    assert run("skills-audit", **places) == {"stale_positions": 0}
+    requirements = tmp_path / "position_competency.csv"
+    run("skills-edit", "--no-infer-again", requirements=requirements, **places)
+    assert run("skills-audit", **places)["stale_positions"] > 0
+
+
 def test_a_ready_made_query_is_published_under_its_name(run, tmp_path, target):
     source = example.as_parquet(tmp_path)
     counts = run("publish", query="employee_profiles", source=source, target=target)
