@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.estate.charts import MEAN_UNIT_PRICE, TREND_KEY, trend_sums
+from martwright.estate.charts import MEAN_UNIT_PRICE, TREND_KEY, sized_deals, trend_sums
 from martwright.estate.listings import current_prices
 from martwright.estate.tables import PRICES, PROPERTIES, TRANSACTIONS
 from martwright.functions.sql_text import named
+from martwright.operators.joins import lookup
+from martwright.sources.scratch import checkpoint
 from martwright.sources.warehouse import Namespace, Release
 from martwright.streaming.keyed_table import KeyedTable
 from martwright.streaming.runner import Feed
@@ -26,12 +28,15 @@ def maintain_price_trend(spark: SparkSession, feed: Feed) -> StreamingQuery:
     """Keep the quarterly price trend current; ``read_price_trend`` returns it.
 
     The stored sums are small and are all the state there is. Joining inside the batch, rather
-    than in the stream, lets a much-traded property be spread over many tasks.
+    than in the stream, lets a much-traded property be spread over many tasks, and lets the
+    properties be narrowed to those of the batch before any is shuffled.
     """
     properties = feed.static_table(spark, PROPERTIES)
 
     def add(release: Release, deals: DataFrame) -> None:
-        sums = trend_sums(deals, properties)
+        traded = checkpoint(deals.select("property_id").distinct())
+        sold = lookup(properties, traded.frame, "property_id", "semi", dimension_rows=traded.rows)
+        sums = trend_sums(sized_deals(deals, sold))
         if PRICE_TREND in release:
             added = {name: f"sum({name})" for name in sums.columns if name not in TREND_KEY}
             so_far = release.read(PRICE_TREND).selectExpr(*sums.columns)

@@ -7,10 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.sources.warehouse import Namespace, Release
+from martwright.sources.warehouse import MOST_FOLDERS, Namespace, Release
 
-# Old versions are dropped once the table has this many folders, or has grown this many times.
-MOST_FOLDERS = 32
+# Old versions are dropped once the table has too many folders, or has grown this many times.
 MOST_GROWTH = 4
 
 

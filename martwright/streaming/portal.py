@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.functions.fingerprints import FINGERPRINT, fingerprint
 from martwright.functions.numbers import exact_ratio
 from martwright.functions.sql_text import named
+from martwright.operators.checks import report_too_large
 from martwright.portal import grade_mart
-from martwright.portal.jobs import CLEAN_LOGS, REJECTED_LOGS
 from martwright.portal.logs import (
+    CLEAN_LOGS,
     ENROLMENT,
+    REJECTED_LOGS,
     clean_logs,
     enrolment_rows,
     rejected_logs,
     with_department,
 )
+from martwright.portal.performance_mart import MEANS_TOO_LARGE
+from martwright.sources.frames import CountedRows
 from martwright.sources.scratch import checkpoint
 from martwright.sources.warehouse import Namespace, Release
 from martwright.streaming.keyed_table import KeyedTable
@@ -27,17 +33,31 @@ DEPARTMENT_ACTIVITY = KeyedTable("department_activity", ("department_id", "num_w
 
 
 def ingest_logs(spark: SparkSession, feed: Feed) -> StreamingQuery:
-    """Append each distinct row once to the clean log or, if rejected, to the quarantine."""
+    """Append each distinct row once to the clean log or, if rejected, to the quarantine.
 
-    def append(release: Release, first_seen: DataFrame) -> None:
-        first_seen.persist()
-        try:
-            release.append(CLEAN_LOGS, clean_logs(first_seen))
-            release.append(REJECTED_LOGS, rejected_logs(first_seen))
-        finally:
-            first_seen.unpersist()
+    The state is one 128-bit fingerprint per distinct row. A batch holds its rows and, beside them,
+    the fingerprints that it is the first to bring.
+    """
+    logs = feed.read(spark, "user_logs")
+    rows = logs.selectExpr(*fingerprint(logs.columns), "struct(*) AS content")
+    # On a stream, dropDuplicates would send all copies of a row to one task, whereas aggregations
+    # combine them first. The current time is the batch's, also when it is replayed.
+    novelties = (
+        rows.withColumn("batch", F.current_timestamp())
+        .groupBy(*FINGERPRINT)
+        .agg(*named(is_new="min(batch) = max(batch)"))
+    )
 
-    return feed.start(_first_sightings(feed.read(spark, "user_logs")), append)
+    def append(release: Release, batch: DataFrame) -> None:
+        paired = batch.groupBy(*FINGERPRINT).agg(
+            *named(content="any_value(content, true)", is_new="bool_or(is_new)")
+        )
+        first_seen = checkpoint(paired.where("is_new").select("content.*")).frame
+        for table, sift in ((CLEAN_LOGS, clean_logs), (REJECTED_LOGS, rejected_logs)):
+            release.append(table, sift(first_seen))
+            release.compact(table)
+
+    return feed.start(rows.unionByName(novelties, allowMissingColumns=True), append)
 
 
 def maintain_grade_mart(spark: SparkSession, feed: Feed) -> StreamingQuery:
@@ -70,7 +90,13 @@ def maintain_student_activity(spark: SparkSession, feed: Feed) -> StreamingQuery
         "consistency_score": exact_ratio("active_weeks", "week_count", "decimal(5,2)"),
         "peak_activity_week": running.peak.num_week,
     }
-    return feed.start(running.withColumns(derived).drop("peak"), STUDENT_ACTIVITY.upsert)
+
+    def upsert(release: Release, changed: DataFrame) -> None:
+        lost = CountedRows(changed, MEANS_TOO_LARGE)
+        STUDENT_ACTIVITY.upsert(release, lost.frame)
+        report_too_large(lost.total(changed), STUDENT_ACTIVITY.name, strict=False)
+
+    return feed.start(running.withColumns(derived).drop("peak"), upsert)
 
 
 def maintain_department_activity(spark: SparkSession, feed: Feed) -> StreamingQuery:
@@ -96,18 +122,3 @@ def maintain_department_activity(spark: SparkSession, feed: Feed) -> StreamingQu
         DEPARTMENT_ACTIVITY.upsert(release, known)
 
     return feed.start(weekly, upsert)
-
-
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first brings it.
-
-    On a stream, ``dropDuplicates`` shuffles every copy of a row to the same task, whereas an
-    aggregation combines them first. The current time is the batch's, also when it is replayed.
-    """
-    return (
-        rows.selectExpr("struct(*) AS content", "current_timestamp() AS batch")
-        .groupBy("content")
-        .agg(*named(is_new="min(batch) = max(batch)"))
-        .where("is_new")
-        .select("content.*")
-    )

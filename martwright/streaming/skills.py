@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.operators.joins import lookup
-from martwright.skills.base import TABLES, SkillBase
+from martwright.functions.sql_text import named
+from martwright.operators.joins import mark_known
+from martwright.skills.base import TABLES, SkillBase, employee_rows
 from martwright.skills.inference import eligible_positions
 from martwright.sources.scratch import checkpoint
 from martwright.sources.warehouse import Release
@@ -15,23 +17,42 @@ from martwright.streaming.runner import Feed
 ANNOUNCEMENTS = "eligibility"
 STREAMED = "employee_knowledge"
 
+# Copies of one record are spread over so many tasks, and so remembered at most so many times.
+SALTS = 64
+
 
 def announce_eligibility(spark: SparkSession, feed: Feed) -> StreamingQuery:
     """Append each employee and position once, in the batch that makes them eligible.
 
-    The state is each employee's knowledge so far. A batch reconsiders only the employees in it.
+    The state is each employee's knowledge, with the batches that brought it. For the employees in
+    a batch, eligibility is inferred with and without that batch, and the difference is announced,
+    so earlier announcements are never read again.
     """
     static = {name: feed.static_table(spark, name) for name in TABLES if name != STREAMED}
     base = SkillBase(**static, employee_knowledge=feed.read(spark, STREAMED))
     needs, positions = base.competency_needs(), base.position_needs()
 
+    links = mark_known(employee_rows(base.employee_knowledge), "knowledge_id", base.knowledge, "ok")
+    earlier = "filter(learned, fact -> fact.batch != current_timestamp())"
+    learners = (
+        links.selectExpr("employee_id", "if(ok, knowledge_id, NULL) AS id")
+        .withColumn("salt", F.spark_partition_id() % SALTS)
+        .dropDuplicates()
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("employee_id")
+        .agg(*named(learned="collect_set(struct(id, batch))"))
+        .selectExpr("employee_id", "learned.id AS now", f"{earlier}.id AS before")
+    )
+
+    def eligible(employees: DataFrame, ids: str) -> DataFrame:
+        held = f"array_distinct(array_compact({ids})) AS knowledge_ids"
+        return eligible_positions(employees.selectExpr("employee_id", held), needs, positions)
+
     def announce(release: Release, updated: DataFrame) -> None:
-        learners = checkpoint(updated)
-        eligible = eligible_positions(learners.frame, needs, positions)
-        if ANNOUNCEMENTS in release:
-            announced, ids = release.read(ANNOUNCEMENTS), learners.frame.select("employee_id")
-            earlier = lookup(announced, ids, "employee_id", "semi", dimension_rows=learners.rows)
-            eligible = eligible.join(earlier, ["employee_id", "position_id"], "anti")
-        release.append(ANNOUNCEMENTS, eligible)
-
-    return feed.start(base.employees().drop("full_name"), announce)
+        changed = checkpoint(updated).frame
+        already = eligible(changed.where("size(before) > 0"), "before")
+        news = eligible(changed, "now").join(already, ["employee_id", "position_id"], "anti")
+        release.append(ANNOUNCEMENTS, news)
+        release.compact(ANNOUNCEMENTS)
+
+    return feed.start(learners, announce)

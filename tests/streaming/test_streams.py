@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from martwright.estate import sql as estate_sql
 from martwright.portal import sql as portal_sql
 from martwright.skills import sql as skills_sql
-from martwright.sources import filesystem
+from martwright.sources import filesystem, warehouse
 from martwright.sources.warehouse import Namespace
 from martwright.streaming import estate, portal, skills, sql
 from martwright.streaming.jobs import run_stream
@@ -121,6 +121,24 @@ def test_eligibility_is_announced_by_the_batch_that_completes_it(spark, tmp_path
         assert counts == {skills.ANNOUNCEMENTS: announced}
 
 
+def test_many_batches_leave_few_folders_and_never_reread_announcements(
+    spark, tmp_path, target, monkeypatch
+):
+    inbox, source = tmp_path / "inbox", example.as_parquet(tmp_path / "source")
+    for number in range(6):
+        learned = [(number, 1), (number - 1, 9), (0, 1)]
+        records = [{"employee_id": i, "full_name": "x", "knowledge_id": item} for i, item in learned]
+        write_table(inbox, "employee_knowledge", records, f"part{number}")
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "MOST_FOLDERS", 2)
+        patch.delattr(Namespace, "read")
+        feed = Feed(str(inbox), target, source, files_per_batch=1, state_partitions=2)
+        skills.announce_eligibility(spark, feed).awaitTermination()
+    result = Namespace(spark, target)
+    assert len(result.folders(skills.ANNOUNCEMENTS)) <= 2
+    assert rows(result.read(skills.ANNOUNCEMENTS), "employee_id") == [(i,) for i in range(5)]
+
+
 def test_results_without_their_progress_are_never_added_to(spark, awkward_dir, tmp_path, target):
     inbox, restored = tmp_path / "inbox", tmp_path / "restored"
     write_table(inbox, "estate_transactions", [{"transaction_id": 1}])
