@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from martwright.session import settings
 from martwright.sources import filesystem
 from martwright.sources.frames import CountedRows
 from martwright.sources.scratch import scratch_folder
@@ -34,12 +35,8 @@ def store(frame: DataFrame) -> Table:
     spark = frame.sparkSession
     folder = scratch_folder(spark, "corpus")
     counted = CountedRows(frame)
-    before = spark.conf.get(DROP_SHUFFLE_FILES)
-    spark.conf.set(DROP_SHUFFLE_FILES, "true")
-    try:
+    with settings(spark, {DROP_SHUFFLE_FILES: "true"}):
         counted.frame.write.options(**PARQUET_OPTIONS).mode("append").parquet(folder)
-    finally:
-        spark.conf.set(DROP_SHUFFLE_FILES, before)
     saved = spark.read.schema(frame.schema).parquet(folder)
     return Table(saved, counted.total(saved), folder)
 
