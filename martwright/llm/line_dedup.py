@@ -69,7 +69,7 @@ def deduplicate_lines(
     verdicts = _per_document(staying, "staying").join(going, "doc_id", "left")
     kept = verdicts.selectExpr("doc_id", "array_except(staying, nvl(going, array())) AS lines")
     schema = "doc_id bigint, text string, n_lines int, removed_lines array<int>"
-    return map_chunks(lookup(corpus, kept, "doc_id", "left"), _rewrite, schema)
+    return map_chunks(_with_lines(corpus, kept, "left"), _rewrite, schema)
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ class _LineJoin:
         postings = self._postings(firsts.frame, self._shards(firsts.frame))
         proposals = store(parcels.within_shards(postings, POSTING, propose, PROPOSAL).distinct())
 
-        wanted = lookup(corpus, _per_document(_mentioned(proposals.frame), "lines"), "doc_id")
+        wanted = _with_lines(corpus, _per_document(_mentioned(proposals.frame), "lines"), "inner")
         fetched = map_chunks(wanted, self.sketch_chosen, f"{SKETCH}, tokens array<bigint>")
         sets = store(fetched.dropDuplicates(LINE))
         matches = []
@@ -97,10 +97,12 @@ class _LineJoin:
             if not pending.rows:
                 discard(sets, proposals)
                 return reduce(DataFrame.union, matches)
-            sketches = sets.frame.select(*SKETCH_COLUMNS)
-            probes, index = (store(sketches.join(x, LINE, "semi")) for x in (pending.frame, left))
-            shards, quota = self._shards(index.frame), quota * QUOTA_GROWTH
-            sides = (self._postings(side.frame, shards) for side in (probes, index))
+            earlier, sets = sets, store(sets.frame.join(left.select(*LINE), LINE, "semi"))
+            discard(earlier, proposals)
+            index = sets.frame.select(*SKETCH_COLUMNS)
+            probes = store(index.join(pending.frame, LINE, "semi")).frame
+            shards, quota = self._shards(index), quota * QUOTA_GROWTH
+            sides = (self._postings(side, shards) for side in (probes, index))
             propose = partial(self.propose, quota=quota)
             proposals = store(parcels.probe_shards(*sides, POSTING, propose, PROPOSAL).distinct())
 
@@ -222,6 +224,11 @@ def _per_document(lines: DataFrame, name: str) -> DataFrame:
     return lines.groupBy("doc_id").agg(F.collect_set("line").alias(name))
 
 
+def _with_lines(corpus: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """Join by hashing, which spares sorting the texts. Lists of any length are not broadcast."""
+    return lookup(corpus, lists.hint("shuffle_hash"), "doc_id", how)
+
+
 def _rewrite(chunk: pa.RecordBatch) -> Iterator[Columns]:
     """Keep the listed ``lines`` and those without words."""
     lines, per_text = _split(chunk)
