@@ -9,7 +9,7 @@ from martwright.functions.sql_text import named
 from martwright.operators.joins import lookup
 from martwright.operators.quantiles import exact_quantiles
 from martwright.operators.ranking import keep_largest_groups
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import checkpoint, materialize
 
 DISTRICTS_SHOWN = 10
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -63,4 +63,4 @@ def _with_fences(prices: DataFrame, districts: int) -> DataFrame:
         f"q1 - {FENCE_REACH} * (q3 - q1) AS low_fence",
         f"q3 + {FENCE_REACH} * (q3 - q1) AS high_fence",
     )
-    return lookup(shown, fenced, "district", "left", dimension_rows=districts)
+    return lookup(shown, checkpoint(fenced), "district", "left")

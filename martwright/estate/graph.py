@@ -121,15 +121,18 @@ class EstateGraph:
 
     def _references(self) -> tuple[DataFrame, DataFrame]:
         """All references, from one pass over each table, and all keys that they may name."""
-        holdings = self.properties.selectExpr("property_id AS id", "explode_outer(owner_ids) owner_id")
-        sales = self.deals.selectExpr(
-            f"{self.deals.columns[0]} AS id", "property_id AS sold_id", "seller_id", "buyer_id"
+        holdings = self.properties.select("property_id", F.explode_outer("owner_ids"))
+        sales = self.deals.select(self.deals.columns[0], "property_id", "seller_id", "buyer_id")
+        listings = self.prices.select(self.prices.columns[0], "property_id")
+        children = (
+            holdings.toDF("id", "owner_id"),
+            sales.toDF("id", "sold_id", "seller_id", "buyer_id"),
+            listings.toDF("id", "listed_id"),
         )
-        listings = self.prices.selectExpr(f"{self.prices.columns[0]} AS id", "property_id listed_id")
         unite = partial(DataFrame.unionByName, allowMissingColumns=True)
         parents = dict.fromkeys(("owner_id", "seller_id", "buyer_id"), self.owners)
         parents |= dict.fromkeys(("sold_id", "listed_id"), self.properties)
-        return stack_references(reduce(unite, (holdings, sales, listings)), parents)
+        return stack_references(reduce(unite, children), parents)
 
 
 def _individual(class_name: str, column: str) -> Column:

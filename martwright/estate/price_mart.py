@@ -36,10 +36,11 @@ def segment_summary(facts: DataFrame) -> DataFrame:
 
     ``too_large`` counts a row's values that are null only because their type cannot hold them.
     """
+    latest_change = f"max_by(price_change_quarter, {_QUARTER_WITH_CHANGE})"
     figures = {
         "avg_price_per_sqm": (F.expr("try_divide(sum(unit_price_sum), sum(unit_prices))"), 0),
         "avg_area": (F.expr("try_divide(sum(area_sum), sum(areas))"), 1),
-        "price_change_quarter": (F.expr(f"max_by(price_change_quarter, {_QUARTER_WITH_CHANGE})"), 2),
+        "price_change_quarter": (F.expr(latest_change), 2),
     }
     lost = (x.isNotNull() & round_half_up(x, scale).isNull() for x, scale in figures.values())
     return (

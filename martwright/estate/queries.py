@@ -100,7 +100,7 @@ def estate_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estate_file_handover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a partner has after loading the second of two exports: each deal, with related values."""
+    """Each deal with related values, as loaded from the second of two exports."""
     files, received = scratch_folder(spark, "handover"), scratch_folder(spark, "estate-raw")
     for _ in range(2):
         jobs.hand_over(spark, data_dir, files)
@@ -108,8 +108,9 @@ def estate_file_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     owners, properties, prices, transactions = read_tables(spark, received, *TABLES)
     records = prices.groupBy("property_id").agg(*named(price_records="count(*)"))
     sold = properties.select("property_id", "floor_no", "owner_info")
+    sold = sold.join(records, "property_id", "left")
     sellers = owners.selectExpr("owner_id AS seller_id", "full_name AS seller_name")
-    detailed = lookup(transactions, sold.join(records, "property_id", "left"), "property_id", "left")
+    detailed = lookup(transactions, sold, "property_id", "left")
     return lookup(detailed, sellers, "seller_id", "left").selectExpr(
         "* EXCEPT (price_records)", "coalesce(price_records, 0) AS price_records"
     )

@@ -164,10 +164,7 @@ def _without_dangling(table: DataFrame, name: str, parents: Mapping[str, DataFra
 def _split(table: DataFrame, listed: Stored) -> list[DataFrame]:
     """The rows whose key is not ``listed``, and those whose key is, with the list's columns."""
     key = table.columns[0]
-    return [
-        lookup(table, listed.frame, key, how, dimension_rows=listed.rows, nulls_match=True)
-        for how in ("anti", "inner")
-    ]
+    return [lookup(table, listed, key, how, nulls_match=True) for how in ("anti", "inner")]
 
 
 def _all_passed(table: DataFrame) -> _Sifted:

@@ -22,7 +22,7 @@ from martwright.functions.addresses import lenient_district
 from martwright.functions.sql_text import linear_formula, literal, named
 from martwright.operators.joins import lookup
 from martwright.operators.quantiles import exact_median, exact_quantiles
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +83,8 @@ def value_deals(
         log.warning("valuation: the fit did not converge in %d steps", MOST_STEPS)
     estimate = f"area * exp({trend} + coalesce(correction, 0))"
     representable = f"least(greatest({estimate}, {sys.float_info.min}D), {sys.float_info.max}D)"
-    corrected = lookup(deals, _district_corrections(training, trend), "district", "left")
+    corrections = checkpoint(_district_corrections(training, trend))
+    corrected = lookup(deals, corrections, "district", "left")
     valued = materialize(
         corrected.selectExpr(
             "transaction_id", "is_test", "price", f"{representable} AS predicted_price", "area"

@@ -58,7 +58,7 @@ def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
 def _starting_centres(
     points: DataFrame, axes: Sequence[str], k: int, seed: int
 ) -> dict[int, Centres]:
-    """Points drawn by k-means++ (Arthur and Vassilvitskii, 2007), as the winners of weighted races."""
+    """Points drawn by k-means++ (Arthur and Vassilvitskii, 2007), each winning a weighted race."""
     chosen: dict[int, Centres] = dict.fromkeys(range(RESTARTS), [])
     point = ", ".join(axes)
     for number in range(k):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import named
 from martwright.operators.joins import lookup
-from martwright.sources.scratch import Stored, checkpoint, materialize
+from martwright.sources.scratch import Stored, checkpoint, discard, materialize
 
 # How many pointers a node follows beyond its own when it looks for a leader.
 WALK_STEPS = 2
@@ -56,7 +56,7 @@ def hop_distances(edges: DataFrame, start: DataFrame) -> DataFrame:
 
 
 def _walks_to_junctions(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """For each ``node`` inside a chain and either direction: the chain's ``end`` and the ``length``.
+    """For each ``node`` inside a chain and either direction: the ``end`` and the ``length`` to it.
 
     A walk leaves its node with one neighbour ``behind`` it. Where it stops inside a chain, it goes
     on along that node's own walk, which doubles its length in every pass.
@@ -89,19 +89,22 @@ def _shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     dropped once they have been followed.
     """
     distances, nearest = origins.selectExpr("node", "0L AS hops", "true AS fresh"), 0
+    last_step: tuple[Stored, ...] = ()
     while nearest is not None:
         known = lookup(links, distances, "node", "left")
         unsettled = f"hops IS NULL OR hops > {nearest}"
-        current = materialize(known.where(f"fresh OR {unsettled}")).frame
-        offers = current.where("fresh").selectExpr("neighbour", "hops + length", "NULL")
-        distances = materialize(
+        current = materialize(known.where(f"fresh OR {unsettled}"))
+        offers = current.frame.where("fresh").selectExpr("neighbour", "hops + length", "NULL")
+        improved = materialize(
             distances.selectExpr("node", "hops", "hops AS so_far")
             .union(offers)
             .groupBy("node")
             .agg(*named(hops="min(hops)", fresh="NOT min(hops) <=> min(so_far)"))
-        ).frame
-        links = current.where(unsettled).select(*links.columns)
+        )
+        discard(*last_step)
+        links, distances = current.frame.where(unsettled).select(*links.columns), improved.frame
         nearest = distances.where("fresh").agg(F.min("hops")).first()[0]
+        last_step = current, improved
     return distances.drop("fresh")
 
 

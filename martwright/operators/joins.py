@@ -8,30 +8,32 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from martwright.functions.sql_text import literal, quoted
-
-FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
+from martwright.sources.frames import FIXED_WIDTH
+from martwright.sources.scratch import Stored
 
 # The columns on which the two results of ``stack_references`` are joined.
 REFERENCE = ("value", "parent")
 
 
-def fits_broadcast(frame: DataFrame, rows: int) -> bool:
-    """Whether ``rows`` counted rows are certain to be within the session's broadcast limit.
+def fits_broadcast(table: DataFrame | Stored, rows: int | None = None) -> bool:
+    """Whether a table is certain to be within the session's broadcast limit.
 
-    A count says nothing about the size of text or lists, so such tables never pass.
+    That takes a stored table's measured size, or a bound on the ``rows`` of a fixed width.
     """
-    if not all(isinstance(field.dataType, FIXED_WIDTH) for field in frame.schema):
+    if isinstance(table, Stored):
+        frame, size = table.frame, table.size
+    elif rows is not None and all(isinstance(f.dataType, FIXED_WIDTH) for f in table.schema):
+        frame, size = table, rows * table._jdf.schema().defaultSize()
+    else:
         return False
-    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows * frame._jdf.schema().defaultSize() <= limit
+    return size is not None and size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(
     facts: DataFrame,
-    dimension: DataFrame,
+    dimension: DataFrame | Stored,
     on: str | Sequence[str],
     how: str = "inner",
     *,
@@ -41,7 +43,7 @@ def lookup(
     """Join many ``facts`` to the few ``dimension`` rows of their key: inner, left, semi or anti.
 
     Each side is read once, and the facts' columns keep their order. A broadcast is asked for only
-    if ``dimension_rows`` proves it safe; otherwise Spark chooses, and in a shuffled join adaptive
+    if ``fits_broadcast`` proves it safe; otherwise Spark chooses, and in a shuffled join adaptive
     execution cuts the partition of a hot key into pieces.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -50,8 +52,9 @@ def lookup(
     twins = {key: f"_same_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
     conditions = [f"{quoted(key)} {equals} {quoted(twin)}" for key, twin in twins.items()]
-    renamed = dimension.withColumnsRenamed(twins)
-    if dimension_rows is not None and fits_broadcast(dimension, dimension_rows):
+    frame = dimension.frame if isinstance(dimension, Stored) else dimension
+    renamed = frame.withColumnsRenamed(twins)
+    if fits_broadcast(dimension, dimension_rows):
         renamed = F.broadcast(renamed)
     else:
         conditions.append(_own_shuffle(facts, renamed, keys[0], twins[keys[0]]))

@@ -49,9 +49,7 @@ def exact_quantiles(
         .where(holds_position)
         .drop("count")
     )
-    nearby = lookup(
-        banded, wanted.frame, [*keys, "_band"], dimension_rows=wanted.rows, nulls_match=True
-    )
+    nearby = lookup(banded, wanted, [*keys, "_band"], nulls_match=True)
     in_band = f"sum(count) OVER (PARTITION BY {group}, _band ORDER BY _value)"
     return (
         nearby.groupBy(*keys, "_band", "_before", "_total", "_value")

@@ -129,8 +129,9 @@ def with_row_number(
     in_order = checkpoint(table).frame.orderBy(*order)
     placed = checkpoint(in_order.withColumn("_id", F.monotonically_increasing_id()))
     partition = f"int(shiftright(_id, {PLACE_BITS}))"
-    sizes = dict(placed.frame.groupBy(F.expr(partition)).count().collect())
-    starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
+    earlier = range(placed.frame._jdf.queryExecution().toRdd().getNumPartitions() - 1)
+    sizes = dict(placed.frame.groupBy(F.expr(partition)).count().collect()) if earlier else {}
+    starts = accumulate((sizes.get(i, 0) for i in earlier), initial=1)
     first = f"array({', '.join(f'{start}L' for start in starts)})[{partition}]"
     number = F.expr(f"{first} + (_id & {2**PLACE_BITS - 1})")
     return Stored(placed.frame.withColumn(name, number.cast(kind)).drop("_id"), placed.rows)

@@ -8,7 +8,6 @@ from typing import NamedTuple
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import linear_formula, named
 from martwright.operators.ranking import with_row_number
@@ -77,7 +76,7 @@ def area_under_roc(scores: DataFrame) -> float | None:
 
 
 def _fit(training: DataFrame, features: list[str]) -> tuple[str, bool]:
-    """SQL for the probability, a smoothed base rate if one outcome never occurs, and convergence."""
+    """SQL for the probability, a base rate if one outcome never occurs, and whether it settled."""
     rows, fails = training.selectExpr("count(*)", "count_if(failed)").first()
     if fails in (0, rows):
         return f"{(fails + 1) / (rows + 2)}D", True

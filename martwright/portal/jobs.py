@@ -13,7 +13,7 @@ from martwright.portal.logs import CLEAN_LOGS, ENROLMENT, REJECTED_LOGS, publish
 from martwright.sources.csv_files import read_csv, require_csv
 from martwright.sources.jdbc import Database, append_once
 from martwright.sources.scratch import materialize
-from martwright.sources.tables import SCHEMAS, read_table, read_tables
+from martwright.sources.tables import SCHEMAS, read_table
 from martwright.sources.warehouse import Namespace, publishing
 
 RAW_TABLES = ("user_logs", "departments")
@@ -127,7 +127,7 @@ def write_semester_report(
 
 
 def _logs(spark: SparkSession, source: str, cleaned: str | None) -> DataFrame:
-    """The clean log at the location ``cleaned``, if one is given; otherwise the source's raw log."""
+    """The clean log at the location ``cleaned``, if given; otherwise the source's raw log."""
     if cleaned is None:
         return read_table(spark, source, "user_logs")
     return Namespace(spark, cleaned).read(CLEAN_LOGS)

@@ -44,7 +44,9 @@ def greedy_plan(
     Employees with the same gap behave alike, and a gap longer than the plan never closes. So the
     choices are made on the distinct short gaps and their counts, not on the employees.
     """
-    staff = checkpoint(employees.select("knowledge_ids"))
+    # Every employee is compared with every competency, far more work than their size suggests.
+    tasks = int(employees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    staff = checkpoint(employees.repartition(tasks, "employee_id").select("knowledge_ids"))
     short_gaps = (
         missing_items(staff.frame, "knowledge_ids", needs)
         .where(f"size(missing) <= {trainings}")

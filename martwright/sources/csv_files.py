@@ -45,7 +45,9 @@ def write_csv(frame: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
     )
 
 
-def export_csv(spark: SparkSession, location: str, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+def export_csv(
+    spark: SparkSession, location: str, tables: Mapping[str, DataFrame]
+) -> dict[str, int]:
     """Replace the folder ``<table>.csv`` of every table, all or none. Returns their sizes."""
     files = {f"{name}.csv": table for name, table in tables.items()}
     return dict(zip(tables, export(spark, location, files, write_csv).values()))

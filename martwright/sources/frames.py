@@ -4,15 +4,27 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterable, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DatetimeType,
+    NumericType,
+    StringType,
+    StructType,
+)
+
+from martwright.functions.sql_text import quoted
 
 REPORT_TIMEOUT_SECONDS = 30
 
+FIXED_WIDTH = (NumericType, BooleanType, DatetimeType)
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few report rows as a DataFrame of known size that needs no Python on the executors."""
@@ -26,6 +38,17 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet().limit(0)
 
 
+def row_bytes(schema: StructType) -> str:
+    """SQL for a row's size in memory, to within a small factor; null if it has nested columns."""
+    parts = [f"{8 * len(schema)}L"]
+    for field in schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            parts.append(f"nvl(octet_length({quoted(field.name)}), 0)")
+        elif not isinstance(field.dataType, FIXED_WIDTH):
+            return "bigint(NULL)"
+    return " + ".join(parts)
+
+
 class CountedRows:
     """Counts rows on their way to storage, which saves a pass: write ``frame``, then ask.
 
@@ -36,8 +59,8 @@ class CountedRows:
         self._observation, self._measure = Observation(), F.expr(f"{measure} AS rows")
         self.frame = rows.observe(self._observation, self._measure)
 
-    def total(self, written: DataFrame) -> int:
-        """The number of rows written.
+    def total(self, written: DataFrame) -> Any:
+        """The measure of the rows written.
 
         Spark reports it through an event queue that drops events when it overflows. Rather than
         wait for ever, ``written`` is then counted after all.

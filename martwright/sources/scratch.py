@@ -9,14 +9,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources import filesystem
-from martwright.sources.frames import CountedRows
+from martwright.sources.frames import CountedRows, row_bytes
 
 
 class Stored(NamedTuple):
-    """An intermediate result and its exact size."""
+    """An intermediate result, its number of rows and, unless they are nested, their bytes.
+
+    ``folder`` is the scratch folder that ``materialize`` made for it.
+    """
 
     frame: DataFrame
     rows: int
+    size: int | None = None
+    folder: str | None = None
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,16 +55,28 @@ def checkpoint(frame: DataFrame) -> Stored:
     own results must ``materialize`` once per turn, or planning drowns in ever longer numbers.
     """
     shared_folder(frame.sparkSession)
-    counted = CountedRows(frame)
+    counted = _measured(frame)
     saved = counted.frame.checkpoint()
-    return Stored(saved, counted.total(saved))
+    return Stored(saved, *counted.total(saved))
 
 
-def materialize(frame: DataFrame) -> Stored:
+def materialize(frame: DataFrame, **options: str) -> Stored:
     """Compute ``frame`` now as Parquet, which has a true size and can be read by column."""
     spark = frame.sparkSession
     folder = scratch_folder(spark, "table")
-    counted = CountedRows(frame)
-    counted.frame.write.mode("append").parquet(folder)
+    counted = _measured(frame)
+    counted.frame.write.options(**options).mode("append").parquet(folder)
     saved = spark.read.schema(frame.schema).parquet(folder)
-    return Stored(saved, counted.total(saved))
+    return Stored(saved, *counted.total(saved), folder)
+
+
+def discard(*tables: Stored) -> None:
+    """Free the space of materialized results that nothing will read again."""
+    for table in tables:
+        file_system, own_folder = filesystem.locate(table.frame.sparkSession, table.folder)
+        file_system.delete(own_folder, True)
+
+
+def _measured(frame: DataFrame) -> CountedRows:
+    size = f"if(count(*) = 0, 0, sum({row_bytes(frame.schema)}))"
+    return CountedRows(frame, f"array(count(*), {size})")

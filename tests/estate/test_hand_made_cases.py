@@ -19,7 +19,8 @@ def people(spark, count):
 
 
 def houses(spark, *lists):
-    return numbered(spark, PROPERTIES, "property_id", ["owner_info", "area"], zip(lists, [40.0] * 9))
+    records = [(owners, 40.0) for owners in lists]
+    return numbered(spark, PROPERTIES, "property_id", ["owner_info", "area"], records)
 
 
 def test_every_fault_of_an_owner_list_is_named(spark):

@@ -69,7 +69,7 @@ def test_a_failed_chart_fails_the_report_after_the_others_are_published(
     assert len(Namespace(spark, target).tables) == 3
 
 
-def test_a_change_too_large_for_its_column_is_counted_or_stops_a_strict_run(spark, tmp_path, target):
+def test_a_change_too_large_is_counted_or_stops_a_strict_run(spark, tmp_path, target):
     source = market(tmp_path, [(1, WINTER, 1), (1, AUTUMN, 10**15)])
     with pytest.raises(IntegrityError, match="too large"):
         jobs.build_price_mart(spark, source, target, strict=True)

@@ -43,23 +43,20 @@ def test_a_graph_without_edges_has_no_components(spark):
     assert rows(graphs.connected_components(small_frame(spark, [(1, 1)], EDGES))) == []
 
 
-def test_distances_reach_exactly_the_connected_nodes(spark):
-    edges = tangle()
-    start = edges[0][0]
-    found = graphs.hop_distances(small_frame(spark, edges, EDGES), spark.range(start, start + 1))
-    expected = brute_force.distances(brute_force.neighbours(edges), start)
-    assert rows(found) == sorted(expected.items())
-
-
 def distances_in_jobs(spark, edges, start):
-    """The distances from ``start``, checked against breadth-first search, and the jobs they took."""
+    """Check the distances from ``start`` by breadth-first search, and count the jobs they took."""
     scheduler = spark._jsc.sc().dagScheduler()
     before = scheduler.numTotalJobs()
     found = graphs.hop_distances(small_frame(spark, edges, EDGES), spark.range(start, start + 1))
-    assert rows(found) == sorted(brute_force.distances(brute_force.neighbours(edges), start).items())
+    expected = brute_force.distances(brute_force.neighbours(edges), start)
+    assert rows(found) == sorted(expected.items())
     return scheduler.numTotalJobs() - before
 
 
+def test_distances_reach_exactly_the_connected_nodes(spark):
+    distances_in_jobs(spark, tangle(), start=tangle()[0][0])
+
+
 def test_a_long_chain_with_a_hub_and_rings_takes_far_fewer_jobs_than_hops(spark):
     chain, hub = [(i, i + 1) for i in range(500)], [(500, leaf) for leaf in range(1000, 1300)]
     detour = [(100, 600), (600, 601), (601, 130)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import asof_join, fits_broadcast, lookup, mark_known, resolve_links
 from martwright.session import settings
 from martwright.sources.frames import small_frame
+from martwright.sources.scratch import checkpoint
 from tests.support import assert_same_rows, executed_plan, rows
 
 FACT_ROWS = 30_000
@@ -53,7 +54,8 @@ def test_no_task_gets_the_whole_hot_key(spark, facts, dimension, how, aggregated
     if aggregated:
         dimension = facts.groupBy("key").count()
     with settings(spark, SCALED_DOWN):
-        joined = lookup(lookup(facts, dimension, "key", how), dimension.select("key"), "key", "semi")
+        joined = lookup(facts, dimension, "key", how)
+        joined = lookup(joined, dimension.select("key"), "key", "semi")
         placed = joined.select("value", "key", F.spark_partition_id()).collect()
     tasks = Counter(row[1:] for row in placed)
     assert sum(size for (key, _), size in tasks.items() if key == 7) >= FACT_ROWS / 3
@@ -64,6 +66,10 @@ def test_a_broadcast_is_asked_for_only_where_the_size_is_certain(facts, dimensio
     assert "Broadcast" in executed_plan(lookup(facts, dimension, "key", dimension_rows=1000))
     assert not fits_broadcast(dimension, rows=10**9)
     assert not fits_broadcast(dimension.withColumn("name", F.lit("of any length")), rows=1)
+    for length, fits in ((10, True), (20_000, False)):
+        named = dimension.selectExpr("key", f"repeat('x', {length}) AS name")
+        assert fits_broadcast(checkpoint(named)) == fits
+    assert not fits_broadcast(checkpoint(dimension.selectExpr("array(key) AS keys")))
 
 
 def test_a_lookup_refuses_joins_that_cannot_be_split(facts, dimension):

@@ -127,7 +127,7 @@ def test_many_batches_leave_few_folders_and_never_reread_announcements(
     inbox, source = tmp_path / "inbox", example.as_parquet(tmp_path / "source")
     for number in range(6):
         learned = [(number, 1), (number - 1, 9), (0, 1)]
-        records = [{"employee_id": i, "full_name": "x", "knowledge_id": item} for i, item in learned]
+        records = [{"employee_id": i, "full_name": "x", "knowledge_id": k} for i, k in learned]
         write_table(inbox, "employee_knowledge", records, f"part{number}")
     with monkeypatch.context() as patch:
         patch.setattr(warehouse, "MOST_FOLDERS", 2)
