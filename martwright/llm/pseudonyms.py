@@ -34,15 +34,16 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 # Where the values stand in a text. Of two that start at one place, the first valid one counts.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
-    "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
+    "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Z0-9])",
     "secret": r"""(?i)(?:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?"""
     r"(?P<value>[\w+/-]{8,})",
     "iban": r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "card": r"(?<![\w+])(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))\b",
-    "phone": r"(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}\b|\+1\d{10}\b",
+    "card": r"(?<![\w+])(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))(?!\d)",
+    "phone": r"(?:(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]|\+1\d{6})"
+    r"\d{4}(?!\d)",
     "foreign_phone": r"(?<![\w+])\+[2-9](?:[ .()-]{0,2}\d){7,14}\b",
     "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?!-?\w)",
-    "ipv4": r"(?<!\w)(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
+    "ipv4": r"(?<!\w)(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<!\w)(?<!\d[./-])(?:\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?!\d)",
 }
 COMPILED = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.items()}
@@ -108,7 +109,8 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
 
     def replace(chunk: pa.RecordBatch) -> Iterator[Columns]:
         suspect = pc.match_substring_regex(chunk["text"], CLUE)
-        results = [pseudonymize_text(text.as_py(), cipher) for text in chunk["text"].filter(suspect)]
+        originals = chunk["text"].filter(suspect).to_pylist()
+        results = [pseudonymize_text(text, cipher) for text in originals]
         changed = pa.array([text for text, _ in results], chunk["text"].type)
         found = (findings for _, findings in results)
         findings = [next(found) if flag else [] for flag in suspect.to_pylist()]
