@@ -5,6 +5,7 @@ odd input:
 
 * Other columns are ignored, whatever their names. Join a result back on ``doc_id`` to get them.
 * A null text is an empty text. A row without an id cannot be referred to and is left out.
+* Bytes that are not UTF-8 are read as the replacement character.
 * Rows that share an id are taken for copies of one row.
 * Texts are always read whole. A task's memory grows with the longest one and with nothing else.
 * An empty table gives an empty result with the usual columns.

@@ -12,8 +12,9 @@ def read_corpus(spark: SparkSession, source: str, table: str = "documents") -> D
 
 
 def texts(documents: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, neither of them null."""
-    plain = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
+    """Just ``doc_id`` and ``text``, neither of them null, with U+FFFD for broken UTF-8."""
+    text = "make_valid_utf8(coalesce(string(text), ''))"
+    plain = documents.selectExpr("bigint(doc_id) AS doc_id", f"{text} AS text")
     return plain.where("doc_id IS NOT NULL")
 
 

@@ -107,7 +107,8 @@ class _TestSet:
         items = items.sort_by([(name, "ascending") for name in ("bytes", "item_id", "question")])
         question, answer = (items[name].combine_chunks() for name in ("question", "answer"))
         words = plain_words(pc.binary_join_element_wise(question, answer.fill_null(""), " "))
-        self.ids, self.words, self.bounds = items["item_id"].to_numpy(), words.hashes(), words.bounds
+        self.ids = items["item_id"].to_numpy()
+        self.words, self.bounds = words.hashes(), words.bounds
         answered = answer.is_valid().to_numpy(zero_copy_only=False)
         two_thirds = words.per_text - words.per_text // 3
         self.asked = np.where(answered, plain_words(question).per_text, two_thirds)

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import literal, named
 from martwright.llm.corpus import texts
-from martwright.llm.storage import discard, store
+from martwright.llm.storage import store
 from martwright.operators.joins import lookup
 from martwright.sources import filesystem
+from martwright.sources.scratch import discard
 
 
 def digests(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the SHA-256 ``digest`` of the text with A-Z, and nothing else, in lower case."""
+    """``doc_id`` and the SHA-256 ``digest`` of the text with just A-Z in lower case."""
     folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     return texts(documents).select("doc_id", F.unhex(F.sha2(folded, 256)).alias("digest"))
 

@@ -63,7 +63,8 @@ def resample(weighted: DataFrame, share: float, seed: int = 0) -> DataFrame:
     if not 0 <= share <= 1:
         raise ValueError(f"the share to select must lie between 0 and 1, not {share}")
     uniform = f"(shiftrightunsigned(xxhash64({seed}, doc_id), 12) + 0.5D) / {2**52}"
-    keyed = materialize(weighted.withColumn("sample_key", F.expr(f"log_weight - ln(-ln({uniform}))")))
+    noisy = F.expr(f"log_weight - ln(-ln({uniform}))")
+    keyed = materialize(weighted.withColumn("sample_key", noisy))
     size = round(share * keyed.rows)
     if not size:
         return keyed.frame.withColumn("selected", F.lit(False))

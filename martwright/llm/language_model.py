@@ -17,6 +17,7 @@ divides the disk space that a shuffle needs and changes no result.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -25,16 +26,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm import arrays
 from martwright.llm.automaton import Automaton, Level
 from martwright.llm.corpus import texts
 from martwright.llm.parcels import PARCEL, combine, gather, scatter, shard_count
-from martwright.llm.storage import Table, discard, store
+from martwright.llm.storage import PARQUET_OPTIONS, store
 from martwright.llm.tasks import Columns, map_chunks, map_groups
 from martwright.llm.words import spaced_words
+from martwright.sources import filesystem
+from martwright.sources.scratch import Stored, discard
 
 END = np.uint64(0x5851F42D4C957F2D)
 NO_CONTEXT = np.uint64(0)
@@ -65,12 +68,25 @@ class Smoothing(NamedTuple):
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``shards`` has one parcel of n-grams per shard, and can be saved like any table."""
+    """``shards`` has one parcel of n-grams per shard. It lasts for the application unless saved."""
 
     shards: DataFrame
     shard_count: int
     smoothing: Smoothing
 
+    def save(self, location: str) -> None:
+        """Write the model to a new folder."""
+        self.shards.write.options(**PARQUET_OPTIONS).parquet(f"{location}/shards")
+        settings = json.dumps({"shard_count": self.shard_count, **self.smoothing._asdict()})
+        filesystem.create_text(self.shards.sparkSession, f"{location}/model.json", settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> NgramModel:
+        """A model that was saved."""
+        settings = json.loads(filesystem.read_text(spark, f"{location}/model.json"))
+        shards = spark.read.schema(PARCEL).parquet(f"{location}/shards")
+        return cls(shards, settings.pop("shard_count"), Smoothing(**settings))
+
 
 def train(
     documents: DataFrame,
@@ -93,7 +109,7 @@ def train(
     # Only about one n-gram for every four tokens recurs, and so is kept.
     model_shards = shard_count(spark, tokens // 4)
 
-    def count_wave(wave: int) -> Table:
+    def count_wave(wave: int) -> Stored:
         send = partial(_sightings, order=order, wave=wave, waves=waves, shards=counting_shards)
         sightings = map_chunks(blocks.frame.select("words", "codes"), send, PARCEL, chunk_bytes=1)
         add_up = partial(_totals, discount=discount, shards=model_shards)
@@ -132,7 +148,7 @@ def score(model: NgramModel, documents: DataFrame, waves: int = 5) -> DataFrame:
     return scores
 
 
-def _blocks(documents: DataFrame) -> Table:
+def _blocks(documents: DataFrame) -> Stored:
     """The token streams of the texts, each with the hashes of its own sorted vocabulary."""
 
     def encode(chunk: pa.RecordBatch) -> Iterator[Columns]:

@@ -44,7 +44,7 @@ def scan(
     text, every line, and every run of lines made mostly of the templates' words.
 
     ``matches`` has, in reading order, each passage that reaches ``threshold``, with its lines,
-    counted from 0, and its closest template. Ties go to the longer passage and then to the first id.
+    counted from 0, and its closest template. Ties go to the longer passage, then to the first id.
     A document without any, such as an empty one, has a null licence and a ``dice`` of 0. Repeated
     rows become one.
     """

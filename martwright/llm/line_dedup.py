@@ -29,10 +29,11 @@ from martwright.functions.sql_text import named
 from martwright.llm import arrays, parcels, set_join
 from martwright.llm.corpus import texts
 from martwright.llm.set_join import POSTING
-from martwright.llm.storage import Table, discard, store
+from martwright.llm.storage import store
 from martwright.llm.tasks import Columns, map_chunks
 from martwright.llm.words import plain_words
 from martwright.operators.joins import lookup
+from martwright.sources.scratch import Stored, discard
 
 LINE = ["doc_id", "line"]
 SKETCH = "doc_id bigint, line int, size int, bits_a bigint, bits_b bigint, prefix binary"
@@ -58,7 +59,8 @@ def deduplicate_lines(
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     corpus = texts(documents)
-    join = _LineJoin(Fraction(threshold).limit_denominator(10_000), _commonness(corpus, counter_bits))
+    ratio = Fraction(threshold).limit_denominator(10_000)
+    join = _LineJoin(ratio, _commonness(corpus, counter_bits))
     sketches = map_chunks(corpus, join.sketch_all, f"{SKETCH}, checksum bigint")
     earliest = F.min(F.struct("doc_id", "line", "size", "prefix")).alias("first")
     equal_sets = sketches.groupBy("checksum", "bits_a", "bits_b").agg(earliest)
@@ -79,7 +81,7 @@ class _LineJoin:
     threshold: Fraction
     commonness: Broadcast
 
-    def near_copies(self, firsts: Table, corpus: DataFrame) -> DataFrame:
+    def near_copies(self, firsts: Stored, corpus: DataFrame) -> DataFrame:
         """The lines among ``firsts`` that are similar to an earlier one."""
         quota = FIRST_QUOTA
         propose = partial(self.propose_within, quota=quota)

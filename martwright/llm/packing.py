@@ -96,12 +96,13 @@ def bucket(pieces: DataFrame, batch_tokens: int = 1 << 19, seed: int = 0) -> Dat
 
     bucket_sizes = keys.groupBy("length").count().collect()
     longer = " + ".join(["0L", *(f"if(length < {n}, {count}L, 0)" for n, count in bucket_sizes)])
+    per_batch = f"greatest({batch_tokens} DIV length, 1)"
     placed = lookup(stored.frame, places, "_piece", dimension_rows=stored.rows)
     return placed.withColumns(
         {
             "sequence_id": F.expr("_place - 1"),
             "offset": F.expr("0L"),
-            "batch": F.expr(f"(_place - 1 - ({longer})) DIV greatest({batch_tokens} DIV length, 1)"),
+            "batch": F.expr(f"(_place - 1 - ({longer})) DIV {per_batch}"),
         }
     ).drop("_piece", "_place")
 

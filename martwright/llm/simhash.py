@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from martwright.llm import arrays, parcels
 from martwright.llm.corpus import texts
 from martwright.llm.pigeonhole import BITS, SECTION_BITS, Layout, Planner, bit_matrix
-from martwright.llm.storage import Table, store
+from martwright.llm.storage import store
 from martwright.llm.tasks import Columns, map_chunks, runs
 from martwright.operators.graphs import connected_components
 from martwright.operators.joins import lookup
+from martwright.sources.scratch import Stored
 
 HASH_SEED = 42
 
@@ -85,7 +86,7 @@ def near_duplicates(
     return components(fingerprints(documents, shingle_words), max_distance, partitions)
 
 
-def _plan(distinct: Table, distance: int, partitions: int) -> Planner:
+def _plan(distinct: Stored, distance: int, partitions: int) -> Planner:
     """Choose the partitions and count their values, both over all distinct fingerprints."""
 
     def add_pairs(chunk: pa.RecordBatch, counters: np.ndarray) -> None:
@@ -109,8 +110,8 @@ def _links(distinct: DataFrame, planner: Planner) -> DataFrame:
     shards = parcels.shard_count(distinct.sparkSession, planner.expected_probes())
 
     def entries(chunk: pa.RecordBatch, slots: np.ndarray, rows: np.ndarray | slice) -> Columns:
-        found = arrays.records(ENTRY, slots, _unsigned(chunk)[rows], chunk["doc_id"].to_numpy()[rows])
-        return parcels.scatter(found, shards)
+        prints, ids = _unsigned(chunk)[rows], chunk["doc_id"].to_numpy()[rows]
+        return parcels.scatter(arrays.records(ENTRY, slots, prints, ids), shards)
 
     def index(chunk: pa.RecordBatch) -> Iterator[Columns]:
         for partition in range(partitions):

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
 from martwright.session import settings
-from martwright.sources import filesystem
-from martwright.sources.frames import CountedRows
-from martwright.sources.scratch import scratch_folder
+from martwright.sources.scratch import Stored, materialize
 
 DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -22,27 +18,7 @@ PARQUET_OPTIONS = {
 }
 
 
-class Table(NamedTuple):
-    """Rows in a scratch folder that ``store`` made, and their number."""
-
-    frame: DataFrame
-    rows: int
-    folder: str
-
-
-def store(frame: DataFrame) -> Table:
+def store(frame: DataFrame) -> Stored:
     """Compute ``frame`` into the shared folder, and let Spark drop the shuffle files behind it."""
-    spark = frame.sparkSession
-    folder = scratch_folder(spark, "corpus")
-    counted = CountedRows(frame)
-    with settings(spark, {DROP_SHUFFLE_FILES: "true"}):
-        counted.frame.write.options(**PARQUET_OPTIONS).mode("append").parquet(folder)
-    saved = spark.read.schema(frame.schema).parquet(folder)
-    return Table(saved, counted.total(saved), folder)
-
-
-def discard(*tables: Table) -> None:
-    """Free the space of stored tables that nothing will read again."""
-    for table in tables:
-        file_system, own_folder = filesystem.locate(table.frame.sparkSession, table.folder)
-        file_system.delete(own_folder, True)
+    with settings(frame.sparkSession, {DROP_SHUFFLE_FILES: "true"}):
+        return materialize(frame, **PARQUET_OPTIONS)

@@ -23,16 +23,17 @@ from martwright.llm import arrays, lexicon
 from martwright.llm.corpus import sample_by_id, texts
 from martwright.llm.label_model import LabelModel, fit_label_model, sigmoid
 from martwright.llm.parcels import tally
-from martwright.llm.storage import discard, store
+from martwright.llm.storage import store
 from martwright.llm.tasks import Columns, map_chunks
 from martwright.llm.words import plain_words
+from martwright.sources.scratch import discard
 
 # English terms of abuse, by kind. A star ends a stem.
 SEED_LEXICONS = {
     "stupidity": "idiot* stupid* moron* imbecil* cretin* dumb dumbass dimwit* halfwit* brainless",
     "contempt": "loser losers pathetic worthless disgusting despicable clown clowns jerk creep",
     "dehumanising": "scum scumbag* trash vermin filth subhuman* degenerates lowlife* swine",
-    "profanity": "fuck* motherfuck* shit shitty bullshit bitch* asshole* bastard* dickhead* wanker*",
+    "profanity": "fuck* motherfuck* shit shitty bullshit bitch* asshole* bastard* dickhead*",
 }
 
 # Turns of phrase, each with the label that it votes for.

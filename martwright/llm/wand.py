@@ -100,6 +100,7 @@ class Bm25Index:
 
             skip = (pivot + aligned)[group] - item
             moving = np.flatnonzero((skip > 0) & (pivot < self.items)[group])
-            cursor[moving] = np.searchsorted(self.postings, self.postings[cursor[moving]] + skip[moving])
+            goal = self.postings[cursor[moving]] + skip[moving]
+            cursor[moving] = np.searchsorted(self.postings, goal)
             going = (pivot < self.items)[group] & (cursor < self.segment_bounds[segment + 1])
             visit, segment, cursor = visit[going], segment[going], cursor[going]

@@ -7,10 +7,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from martwright.llm import arrays, parcels
-from martwright.llm.storage import DROP_SHUFFLE_FILES, discard, store
+from martwright.llm.storage import DROP_SHUFFLE_FILES, store
 from martwright.llm.tasks import chunks, map_chunks
 from martwright.llm.words import plain_words, spaced_words
 from martwright.sources import filesystem
+from martwright.sources.scratch import discard
 from tests.llm.support import ODD_TEXTS
 from tests.support import rows
 

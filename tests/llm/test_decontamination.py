@@ -41,7 +41,8 @@ def test_wand_retrieves_exactly_the_items_above_the_threshold(block_items, thres
     items = [draw(25) for _ in range(150)]
     words = np.array([word for item in items for word in item], np.uint64)
     index = Bm25Index(words, np.array([*map(len, items)]), block_items)
-    asked = [sorted(set(query) & set(words.tolist())) for query in items + [draw(90) for _ in items]]
+    passages = items + [draw(90) for _ in items]
+    asked = [sorted(set(passage) & set(words.tolist())) for passage in passages]
     terms = np.searchsorted(index.terms, np.array([w for query in asked for w in query], np.uint64))
 
     found = sorted(index.search(terms, arrays.bounds_of([*map(len, asked)]), threshold))
@@ -50,7 +51,8 @@ def test_wand_retrieves_exactly_the_items_above_the_threshold(block_items, thres
         for i, shares in enumerate(bm25_shares(items))
         for q, query in enumerate(asked)
     ]
-    assert found == [(q, i, pytest.approx(s)) for q, i, s in sorted(scores) if s >= threshold - 1e-7]
+    least = threshold - 1e-7
+    assert found == [(q, i, pytest.approx(s)) for q, i, s in sorted(scores) if s >= least]
 
 
 @pytest.mark.parametrize("index_bytes", [1 << 20, 2000])
@@ -70,7 +72,8 @@ def test_leaks_are_found_anywhere_and_shared_words_are_not_enough(spark, monkeyp
         (101, inside(edited(generator, questions[2], 2), 9)),
         (102, f"{LONG_TEXT} {items[3][1]} {items[20][1]}"),
     ]
-    clean = [(200, inside(sorted(questions[4]), 5)), (201, inside(questions[5][:8], 5)), *odd_rows()]
+    clean = [(200, inside(sorted(questions[4]), 5)), (201, inside(questions[5][:8], 5))]
+    clean += odd_rows()
     documents = corpus(spark, [*planted, planted[0], *clean])
     leaks = decontamination.find_leaks(documents, small_frame(spark, items, ITEMS))
     found = {row.doc_id: row for row in decontamination.contamination(documents, leaks).collect()}

@@ -78,5 +78,6 @@ def test_nothing_to_compare(spark, documents):
 def test_no_two_lines_of_the_cleaned_sample_corpus_are_equal(spark, sample_dir):
     cleaned = queries.deduplicated_lines(spark, sample_dir).collect()
     assert len(cleaned) == read_corpus(spark, sample_dir).count()
-    sets = [frozenset(plain(line)) for row in cleaned for line in row.text.split("\n") if plain(line)]
+    lines = (plain(line) for row in cleaned for line in row.text.split("\n"))
+    sets = [frozenset(words) for words in lines if words]
     assert len(sets) == len(set(sets)) > 0.6 * sum(row.n_lines for row in cleaned)

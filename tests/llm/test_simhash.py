@@ -28,7 +28,8 @@ def by_all_pairs(prints, distance):
         groups.setdefault(first, first)
         while waiting:
             bits = prints[waiting.pop()]
-            close = [i for i in prints.keys() - groups if (prints[i] ^ bits).bit_count() <= distance]
+            free = prints.keys() - groups
+            close = [i for i in free if (prints[i] ^ bits).bit_count() <= distance]
             groups |= dict.fromkeys(close, first)
             waiting += close
     return sorted(groups.items())
@@ -68,7 +69,8 @@ def test_groups_of_chains_and_a_dense_family(spark, monkeypatch, distance, parti
     for _ in range(60):
         values.append(generator.getrandbits(64))
         for _ in range(9):
-            values.append(flipped(values[-1], generator.choice([0, distance, distance, distance + 1])))
+            step = generator.choice([0, distance, distance, distance + 1])
+            values.append(flipped(values[-1], step))
     prints = dict(zip(generator.sample(range(-500, 5000), len(values)), values))
     signed = [(i, bits - (bits >> 63 << 64)) for i, bits in prints.items()]
     table = small_frame(spark, signed + signed[:9], "doc_id bigint, fingerprint bigint")

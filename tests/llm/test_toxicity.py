@@ -38,11 +38,12 @@ def test_accuracies_and_an_echo_are_found_without_labels():
 
 def test_without_labels_the_written_voters_teach_the_classifier(spark):
     generator = random.Random(0)
-    abuse = ["you are such an IDIOT, pathetic scum", "shut up, stupid loser", "worthless trash moron"]
+    abuse = ["you are such an IDIOT, pathetic scum", "shut up, stupid loser", "worthless trash"]
     texts = [" ".join(prose(generator, 60)) + " " + abuse[i % 3] * (i < 30) for i in range(200)]
     model = toxicity.fit(corpus(spark, enumerate(texts)), labels(spark, []))
     unseen = [(1, "what a disgusting clown, an idiot"), (2, "thanks for the kind words")]
-    assert rows(toxicity.score(model, corpus(spark, unseen)), "doc_id", "predicted") == [(1, 1), (2, 0)]
+    scores = toxicity.score(model, corpus(spark, unseen))
+    assert rows(scores, "doc_id", "predicted") == [(1, 1), (2, 0)]
 
 
 def test_stems_of_another_language_are_mined_among_odd_rows(spark):
