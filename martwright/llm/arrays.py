@@ -39,28 +39,36 @@ def chain(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
 
 
 def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """A stable ``argsort``, several times faster for values that differ in their high bits.
+    """A stable ``argsort``; see ``sort_hashes``."""
+    return sort_hashes(hashes)[0]
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable ``argsort`` and the sorted values; quick if those differ in their high bits.
 
     Positions ride in the low bits through a plain sort, and the few misplaced ones are mended.
     """
     low = np.uint64((1 << len(hashes).bit_length()) - 1)
-    tagged = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
     tagged.sort()
-    order = (tagged & low).view(np.int64)
+    tagged &= low
+    order = tagged.view(np.int64)
     nearly = hashes[order]
     if (nearly[1:] < nearly[:-1]).any():
-        return order[np.argsort(nearly, kind="stable")]
-    return order
+        mended = np.argsort(nearly, kind="stable")
+        return order[mended], nearly[mended]
+    return order, nearly
 
 
 def distinct(hashes: np.ndarray) -> Distinct:
     """Number the different hashes in ascending order."""
-    order = hash_order(hashes)
-    in_order = hashes[order]
+    order, in_order = sort_hashes(hashes)
     new = changes(in_order)
     codes = np.empty(len(hashes), np.int32)
     codes[order] = np.cumsum(new, dtype=np.int32) - 1
-    return Distinct(in_order[new], order[new], codes)
+    starts = np.flatnonzero(new)
+    return Distinct(in_order[starts], order[starts], codes)
 
 
 def changes(values: np.ndarray) -> np.ndarray:

@@ -68,7 +68,8 @@ class Automaton:
 
         keys, self.weight, self.target = map(np.concatenate, zip(*self._arc_parts))
         self._arc_parts.clear()
-        self.arcs = pd.Index(keys)
+        # The root's arcs come first, in the order of their labels, and need no search.
+        self.inner_arcs = pd.Index(keys[self.labels :])
 
     def read(self, tokens: np.ndarray) -> np.ndarray:
         """The log10 probability of each token, in one pass from left to right.
@@ -83,14 +84,20 @@ class Automaton:
         weights = np.zeros(labels.shape)
         state = np.full(len(firsts), ROOT)
         for label, weight in zip(labels, weights):
-            lanes = np.arange(len(firsts))
+            arc = label.astype(np.int64)
+            lanes = np.flatnonzero(state != ROOT)
+            at = state[lanes]
             while len(lanes):
-                arc = self.arcs.get_indexer(state[lanes] * self.labels + label[lanes])
-                moved, lanes, arc = lanes[arc >= 0], lanes[arc < 0], arc[arc >= 0]
-                weight[moved] += self.weight[arc]
-                state[moved] = self.target[arc]
-                weight[lanes] += self.failure_weight[state[lanes]]
-                state[lanes] = self.failure_target[state[lanes]]
+                found = self.inner_arcs.get_indexer(at * self.labels + arc[lanes])
+                taken, failed = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
+                arc[lanes[taken]] = self.labels + found[taken]
+                lanes, at = lanes[failed], at[failed]
+                weight[lanes] += self.failure_weight[at]
+                at = self.failure_target[at]
+                inner = np.flatnonzero(at != ROOT)
+                lanes, at = lanes[inner], at[inner]
+            weight += self.weight[arc]
+            state = self.target[arc]
         return weights[self.memory :].T.ravel()[: len(tokens)]
 
     def _add(

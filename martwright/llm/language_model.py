@@ -165,38 +165,56 @@ def _stream(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return arrays.unpack(block["words"], np.uint64)[0], arrays.unpack(block["codes"], np.int32)[0]
 
 
-def _longer_ngrams(tokens: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each length from 2: the key and context of the n-gram that ends at each token.
-
-    The third array is false where the n-gram would reach back beyond the start of its text.
-    """
-    keys, inside = tokens, np.ones(len(tokens), bool)
+def _within_texts(words: np.ndarray, codes: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For each length from 2: whether the n-gram that ends at each token stays within its text."""
+    inside, continued = np.ones(len(codes), bool), codes != int(np.searchsorted(words, END))
     for _ in range(1, order):
-        contexts = np.roll(keys, 1)
-        keys = arrays.chain(contexts, tokens)
-        yield keys, contexts, inside
-        inside = np.roll(inside & (tokens != END), 1)
+        yield inside
+        inside = np.roll(inside & continued, 1)
+
+
+def _longer_ngrams(
+    words: np.ndarray, codes: np.ndarray, order: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 2: the keys of a block's n-grams, and at which tokens they end."""
+    keys = tokens = words.take(codes)
+    for inside in _within_texts(words, codes, order):
+        keys = arrays.chain(np.roll(keys, 1), tokens)
+        yield keys[inside], inside
 
 
 def _sightings(
     block: pa.RecordBatch, order: int, wave: int, waves: int, shards: int
 ) -> Iterator[Columns]:
-    """A block's own counts of the n-grams that belong to a wave."""
+    """A block's own counts of the n-grams that belong to a wave.
+
+    One byte of each of its tokens decides an n-gram's wave, so only the wave's own are hashed.
+    """
     words, codes = _stream(block)
-    singles = arrays.records(SIGHTING, words, NO_CONTEXT, np.bincount(codes))
-    yield scatter(singles[words % waves == wave], shards)
-    for keys, contexts, inside in _longer_ngrams(words[codes], order):
-        places = np.flatnonzero(inside & (keys % waves == wave))
-        seen = arrays.distinct(keys[places])
-        context, count = contexts[places[seen.first]], np.bincount(seen.codes)
-        yield scatter(arrays.records(SIGHTING, seen.values, context, count), shards)
+    marks = words.astype(np.uint8)
+    first, last = 256 * wave // waves, 256 * (wave + 1) // waves - 1
+
+    def in_wave(marks: np.ndarray) -> np.ndarray:
+        return (marks >= first) & (marks <= last)
+
+    own = np.flatnonzero(in_wave(marks))
+    yield scatter(arrays.records(SIGHTING, words[own], NO_CONTEXT, np.bincount(codes)[own]), shards)
+    token_marks = marks = marks.take(codes)
+    for earlier, inside in enumerate(_within_texts(words, codes, order), start=1):
+        marks = np.roll(marks, 1) * np.uint8(37) + token_marks
+        ends = np.flatnonzero(inside & in_wave(marks))
+        *before, final = (words.take(codes[ends - back]) for back in range(earlier, -1, -1))
+        contexts = reduce(arrays.chain, before)
+        found = arrays.records(SIGHTING, arrays.chain(contexts, final), contexts, 1)
+        yield scatter(combine(found, "count"), shards)
 
 
 def _totals(sightings: pa.Table, discount: int, shards: int) -> Iterator[Columns]:
     """The counts of a shard's n-grams, and what they claim of their contexts' counts."""
     counted = combine(gather(sightings, SIGHTING), "count")
     is_word = counted["context"] == NO_CONTEXT
-    words, longer = counted[is_word], counted[~is_word & (counted["count"] > discount)]
+    words = counted.compress(is_word)
+    longer = counted.compress(~is_word & (counted["count"] > discount))
     claims = arrays.records(TOTAL, longer["context"], 0, longer["count"] - discount)
     others = np.concatenate([arrays.records(TOTAL, longer["key"], longer["count"], 0), claims])
     for totals, of_words in (
@@ -219,9 +237,9 @@ def _weigh(totals: pa.Table, shards: int) -> Iterator[Columns]:
 def _requests(block: pa.RecordBatch, order: int, shards: int) -> Iterator[Columns]:
     """The sorted keys of a block's different n-grams, one length after the other."""
     words, codes = _stream(block)
-    longer = (np.sort(keys[inside]) for keys, _, inside in _longer_ngrams(words[codes], order))
+    longer = (np.sort(keys) for keys, _ in _longer_ngrams(words, codes, order))
     for length, keys in enumerate([words, *longer], start=1):
-        parcels = scatter(keys[arrays.changes(keys)].view([("key", "u8")]), shards)
+        parcels = scatter(keys.compress(arrays.changes(keys)).view([("key", "u8")]), shards)
         size = len(parcels[0])
         yield np.full(size, block["block"][0].as_py()), np.full(size, length), *parcels
 
@@ -250,9 +268,9 @@ def _traverse(rows: pa.Table, smoothing: Smoothing) -> Iterator[Columns]:
 
     def longer_levels() -> Iterator[Level]:
         shorter = codes
-        ngrams = _longer_ngrams(words[codes], smoothing.order)
-        for length, (keys, _, inside) in enumerate(ngrams, start=2):
-            seen = arrays.distinct(keys[inside])
+        ngrams = _longer_ngrams(words, codes, smoothing.order)
+        for length, (keys, inside) in enumerate(ngrams, start=2):
+            seen = arrays.distinct(keys)
             ends = np.flatnonzero(inside)[seen.first]
             yield Level(codes[ends], shorter[ends - 1], shorter[ends], *answered(length))
             shorter = np.zeros_like(codes)

@@ -51,11 +51,12 @@ def gather(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
 
 def combine(records: np.ndarray, *summed: str) -> np.ndarray:
     """One record per key, in key order, with the sums of some fields and the first of the rest."""
-    in_order = records.take(arrays.hash_order(records["key"]))
-    starts = np.flatnonzero(arrays.changes(in_order["key"]))
-    combined = in_order.take(starts)
+    order, keys = arrays.sort_hashes(np.ascontiguousarray(records["key"]))
+    starts = np.flatnonzero(arrays.changes(keys))
+    combined = records.take(order[starts])
     for field in summed:
-        combined[field] = np.add.reduceat(in_order[field], starts)
+        running = arrays.bounds_of(records[field][order])
+        combined[field] = np.diff(running[starts], append=running[-1])
     return combined
 
 
