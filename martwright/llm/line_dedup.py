@@ -89,8 +89,8 @@ class _LineJoin:
         proposals = store(parcels.within_shards(postings, POSTING, propose, PROPOSAL).distinct())
 
         wanted = _with_lines(corpus, _per_document(_mentioned(proposals.frame), "lines"), "inner")
-        fetched = map_chunks(wanted, self.sketch_chosen, f"{SKETCH}, tokens array<bigint>")
-        sets = store(fetched.dropDuplicates(LINE))
+        once = wanted.dropDuplicates(["doc_id"])
+        sets = store(map_chunks(once, self.sketch_chosen, f"{SKETCH}, tokens array<bigint>"))
         matches = []
         while True:
             matches.append(store(self._verified(proposals.frame, sets.frame)).frame)
@@ -228,7 +228,7 @@ def _per_document(lines: DataFrame, name: str) -> DataFrame:
 
 def _with_lines(corpus: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     """Join by hashing, which spares sorting the texts. Lists of any length are not broadcast."""
-    return lookup(corpus, lists.hint("shuffle_hash"), "doc_id", how)
+    return corpus.join(lists.hint("shuffle_hash"), "doc_id", how)
 
 
 def _rewrite(chunk: pa.RecordBatch) -> Iterator[Columns]:

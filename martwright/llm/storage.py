@@ -8,6 +8,8 @@ from martwright.session import settings
 from martwright.sources.scratch import Stored, materialize
 
 DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ESTIMATED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 # A row may hold megabytes of packed numbers, so sizes are checked from the first row on.
 PARQUET_OPTIONS = {
@@ -19,6 +21,13 @@ PARQUET_OPTIONS = {
 
 
 def store(frame: DataFrame) -> Stored:
-    """Compute ``frame`` into the shared folder, and let Spark drop the shuffle files behind it."""
-    with settings(frame.sparkSession, {DROP_SHUFFLE_FILES: "true"}):
+    """Compute ``frame`` into the shared folder, and let Spark drop the shuffle files behind it.
+
+    Stored tables are compressed too well for their file size to justify a broadcast, so Spark may
+    choose one only for what it has measured while running.
+    """
+    spark = frame.sparkSession
+    limit = spark.conf.get(MEASURED_BROADCAST, spark.conf.get(ESTIMATED_BROADCAST))
+    changes = {DROP_SHUFFLE_FILES: "true", ESTIMATED_BROADCAST: "-1", MEASURED_BROADCAST: limit}
+    with settings(spark, changes):
         return materialize(frame, **PARQUET_OPTIONS)
