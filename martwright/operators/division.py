@@ -46,9 +46,10 @@ def missing_items(subjects: DataFrame, held: str, targets: DataFrame) -> DataFra
     """One row for every subject and every target, with the sorted array ``missing``.
 
     The result is the full grid by definition, so narrow ``targets`` first where only some
-    matter. Targets travel to the subjects packed into pages of bounded size.
+    matter. Targets travel to the subjects packed into arrays: one if Spark would broadcast them,
+    otherwise pages of bounded size.
     """
-    pages = targets.count() // TARGETS_PER_PAGE + 1
+    pages = 1 if _looks_small(targets) else targets.count() // TARGETS_PER_PAGE + 1
     packed = targets.groupBy(F.expr(f"pmod(hash({_description(targets)}), {pages}) AS _page")).agg(
         F.expr("collect_list(struct(*)) AS _targets")
     )
@@ -74,5 +75,10 @@ def _candidates(subjects: DataFrame, held: str, targets: DataFrame, how: str) ->
     return paired.withColumn("_met", met).drop("required")
 
 
+def _looks_small(table: DataFrame) -> bool:
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _description(targets: DataFrame) -> str:
     return ", ".join(quoted(column) for column in targets.columns if column != "required")
