@@ -37,20 +37,21 @@ class DigestIndex:
     def __init__(self, spark: SparkSession, table: str, buckets: int) -> None:
         self.spark, self.table, self.buckets = spark, table, buckets
 
-    def unseen(self, delivery: DataFrame) -> DataFrame:
-        """The entries that some ``digests`` would add: the largest id of each digest not here."""
-        distinct = delivery.groupBy("digest").agg(*named(keep_id="max(doc_id)"))
+    def unseen(self, distinct: DataFrame) -> DataFrame:
+        """Those of some rows with different digests that the index does not have."""
         return self._merge_join(distinct, "left_anti")
 
     def add(self, delivery: DataFrame) -> int:
-        """Append the unseen digests and return their number.
+        """Append the unseen among some ``digests``, each with its largest id. Returns their number.
 
         Adding a delivery again adds nothing, or just what a failed attempt left out.
         """
-        new = store(self.unseen(delivery))
+        # Unless the groups are stored, Spark joins first, and one task gets all copies of a text.
+        distinct = store(delivery.groupBy("digest").agg(*named(keep_id="max(doc_id)")))
+        new = store(self.unseen(distinct.frame))
         if new.rows:
             new.frame.repartition(self.buckets, "digest").write.insertInto(self.table)
-        discard(new)
+        discard(distinct, new)
         return new.rows
 
     def resolve(self, distinct: DataFrame) -> DataFrame:
