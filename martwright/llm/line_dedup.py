@@ -39,7 +39,8 @@ LINE = ["doc_id", "line"]
 SKETCH = "doc_id bigint, line int, size int, bits_a bigint, bits_b bigint, prefix binary"
 SKETCH_COLUMNS = [column.split()[0] for column in SKETCH.split(",")]
 
-# A line with a candidate; or, without one, a line for the next pass, which probes if ``pending``.
+# A line with a candidate; or, without one, a line that a later pass may need, as a probe if
+# it is ``pending``.
 PROPOSAL = "doc_id bigint, line int, other_doc_id bigint, other_line int, pending boolean"
 
 FIRST_QUOTA, QUOTA_GROWTH = 2, 16
@@ -54,7 +55,8 @@ def deduplicate_lines(
     document that loses all lines has an empty text. Copies of a row get the same result.
 
     Rarity is read from ``2**counter_bits`` hashed counters over all words. The result does not
-    depend on them, but more counters mean fewer candidates in a larger vocabulary.
+    depend on them, but more counters mean fewer candidates in a larger vocabulary. The documents
+    are read four times, so store them first if they are costly to compute.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -94,17 +96,16 @@ class _LineJoin:
         matches = []
         while True:
             matches.append(store(self._verified(proposals.frame, sets.frame)).frame)
-            left = proposals.frame.where("other_line IS NULL")
-            pending = store(left.where("pending").select(*LINE).join(matches[-1], LINE, "anti"))
+            unfinished = proposals.frame.where("pending").select(*LINE)
+            pending = store(unfinished.join(matches[-1], LINE, "anti"))
+            discard(proposals)
             if not pending.rows:
-                discard(sets, proposals)
+                discard(sets)
                 return reduce(DataFrame.union, matches)
-            earlier, sets = sets, store(sets.frame.join(left.select(*LINE), LINE, "semi"))
-            discard(earlier, proposals)
-            index = sets.frame.select(*SKETCH_COLUMNS)
-            probes = store(index.join(pending.frame, LINE, "semi")).frame
-            shards, quota = self._shards(index), quota * QUOTA_GROWTH
-            sides = (self._postings(side, shards) for side in (probes, index))
+            probes = store(lookup(sets.frame, pending, LINE, "semi"))
+            sets = _narrowed(sets, probes.frame)
+            shards, quota = self._shards(sets.frame), quota * QUOTA_GROWTH
+            sides = (self._postings(side.frame.drop("tokens"), shards) for side in (probes, sets))
             propose = partial(self.propose, quota=quota)
             proposals = store(parcels.probe_shards(*sides, POSTING, propose, PROPOSAL).distinct())
 
@@ -222,6 +223,16 @@ def _mentioned(proposals: DataFrame) -> DataFrame:
     return proposals.selectExpr(both).dropna()
 
 
+def _narrowed(sets: Stored, probes: DataFrame) -> Stored:
+    """In place of ``sets``, those of them that share a prefix word with a probe."""
+    prefix_word = "explode(slice(tokens, 1, length(prefix) DIV 8)) AS word"
+    asked = store(probes.selectExpr(prefix_word).distinct())
+    sharing = lookup(sets.frame.selectExpr(*LINE, prefix_word), asked, "word", "semi")
+    narrowed = store(lookup(sets.frame, store(sharing.select(*LINE).distinct()), LINE, "semi"))
+    discard(sets)
+    return narrowed
+
+
 def _per_document(lines: DataFrame, name: str) -> DataFrame:
     return lines.groupBy("doc_id").agg(F.collect_set("line").alias(name))
 
