@@ -64,23 +64,30 @@ class Finding(NamedTuple):
 
 
 class Feistel:
-    """Keyed permutations of ``range(size)``, a different one for each size and tweak."""
+    """Keyed permutations of ``range(size)``, one for each size and tweak, or their inverses."""
 
-    def __init__(self, key: bytes) -> None:
+    def __init__(self, key: bytes, inverse: bool = False) -> None:
         if not key:
             raise ValueError("pseudonyms need a key")
-        self._key = hashlib.sha256(key).digest()
+        self._key, self._inverse = hashlib.sha256(key).digest(), inverse
 
     def permute(self, value: int, size: int, tweak: str) -> int:
         """The image of ``value``. One that falls outside the range is permuted again."""
         side = math.isqrt(size - 1) + 1
         width = side.bit_length() // 8 + 1
         prefix = b"|".join([self._key, tweak.encode(), f"{size:x}".encode(), b""])
+
+        def noise(step: int, half: int) -> int:
+            hashed = hashlib.shake_256(prefix + bytes([step]) + half.to_bytes(width))
+            return int.from_bytes(hashed.digest(width + 8))
+
         while True:
             left, right = divmod(value, side)
             for step in range(ROUNDS):
-                noise = hashlib.shake_256(prefix + bytes([step]) + right.to_bytes(width))
-                left, right = right, (left + int.from_bytes(noise.digest(width + 8))) % side
+                if self._inverse:
+                    left, right = (right - noise(ROUNDS - 1 - step, left)) % side, left
+                else:
+                    left, right = right, (left + noise(step, right)) % side
             value = left * side + right
             if value < size:
                 return value
@@ -103,10 +110,17 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
 
     What only looks like personal data, such as a card number with a wrong check digit or 31
     February, stays. So do empty texts. Names and street addresses have no format and are not
-    found. Whoever has the key can test guesses, so keep it as secret as the data.
+    found. Whoever has the key can ``restore`` the values, so keep it as secret as the data.
     """
-    cipher = Feistel(key)
+    return _permuted(documents, Feistel(key))
+
+
+def restore(documents: DataFrame, key: bytes) -> DataFrame:
+    """Undo ``pseudonymize``, given the same key. Only dates differ: they gain leading zeros."""
+    return _permuted(documents, Feistel(key, inverse=True))
 
+
+def _permuted(documents: DataFrame, cipher: Feistel) -> DataFrame:
     def replace(chunk: pa.RecordBatch) -> Iterator[Columns]:
         suspect = pc.match_substring_regex(chunk["text"], CLUE)
         originals = chunk["text"].filter(suspect).to_pylist()
@@ -213,9 +227,15 @@ def _card(value: str, cipher: Feistel) -> str:
 
 
 def _phone(value: str, cipher: Feistel) -> str:
-    """A North American number: neither area code nor exchange starts with 0 or 1."""
-    digits, leading, any_digit = _digits(value), string.digits[2:], string.digits
-    domains = [leading, any_digit, any_digit, leading, *[any_digit] * 6]
+    """A North American number: neither area code nor exchange starts with 0 or 1.
+
+    With a country code or brackets it is a phone number even if it breaks that rule, perhaps by a
+    typing error. Its pseudonym then breaks the rule in the same place.
+    """
+    digits, domains = _digits(value), [string.digits] * 10
+    for place in (0, 3):
+        mistyped = value[0] in "+(" and digits[place - 10] in "01"
+        domains[place] = "01" if mistyped else string.digits[2:]
     image = cipher.permute_fields(digits[-10:], domains, "phone")
     return _with_digits(value, digits[:-10] + "".join(image))
 
