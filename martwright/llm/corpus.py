@@ -11,11 +11,20 @@ def read_corpus(spark: SparkSession, source: str, table: str = "documents") -> D
     return spark.read.parquet(f"{source.rstrip('/')}/{table}.parquet")
 
 
+def readable_text() -> Column:
+    """The column ``text``, never null, with U+FFFD for broken UTF-8."""
+    return F.expr("make_valid_utf8(coalesce(string(text), ''))")
+
+
+def identified(documents: DataFrame) -> DataFrame:
+    """The rows that have a ``doc_id``."""
+    return documents.where("doc_id IS NOT NULL")
+
+
 def texts(documents: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, neither of them null, with U+FFFD for broken UTF-8."""
-    text = "make_valid_utf8(coalesce(string(text), ''))"
-    plain = documents.selectExpr("bigint(doc_id) AS doc_id", f"{text} AS text")
-    return plain.where("doc_id IS NOT NULL")
+    """Just ``doc_id`` and the readable ``text``, neither of them null."""
+    doc_id = F.expr("bigint(doc_id) AS doc_id")
+    return identified(documents.select(doc_id, readable_text().alias("text")))
 
 
 def held_out(one_in: int) -> Column:

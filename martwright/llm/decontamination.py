@@ -14,13 +14,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import named
 from martwright.llm import arrays
-from martwright.llm.corpus import texts
-from martwright.llm.tasks import Columns, map_chunks
+from martwright.llm.corpus import identified, readable_text, texts
+from martwright.llm.tasks import Columns, chunk_column, map_chunks
 from martwright.llm.wand import Bm25Index
 from martwright.llm.words import plain_words
 from martwright.sources.frames import empty_frame
@@ -65,6 +65,28 @@ def find_leaks(
     return reduce(DataFrame.union, found)
 
 
+def keep_clean(
+    documents: DataFrame,
+    items: DataFrame,
+    min_score: float = 0.5,
+    min_overlap: float = 0.5,
+    run_words: int = 4,
+) -> DataFrame:
+    """The rows in which ``find_leaks`` finds nothing, with all their columns and no shuffle."""
+    spark = documents.sparkSession
+
+    def free_of(some: pa.Table) -> Column:
+        test = spark.sparkContext.broadcast(_TestSet(some, min_score, min_overlap, run_words))
+        return chunk_column(
+            spark, lambda chunk: test.value.is_clean(chunk), "boolean", text=readable_text()
+        )
+
+    kept = identified(documents)
+    for some in _bounded_parts(items):
+        kept = kept.where(free_of(some))
+    return kept
+
+
 def contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """One row per document: whether it is ``contaminated``, by which ``item_ids`` and how badly."""
     rows = texts(documents).select("doc_id").unionByName(leaks, allowMissingColumns=True)
@@ -139,6 +161,13 @@ class _TestSet:
         if found:
             yield [np.array(column) for column in zip(*found)]
 
+    def is_clean(self, chunk: pa.RecordBatch) -> np.ndarray:
+        """For each ``text``, whether no item has leaked into it."""
+        clean = np.ones(len(chunk), bool)
+        for rows, *_ in self.leaks(chunk.append_column("doc_id", pa.array(range(len(chunk))))):
+            clean[rows] = False
+        return clean
+
     def _queries(
         self, hashes: np.ndarray, start: np.ndarray, sizes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -22,15 +22,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.sql_text import named
+from martwright.functions.sql_text import named, quoted
 from martwright.llm import arrays, parcels, set_join
-from martwright.llm.corpus import texts
+from martwright.llm.corpus import identified, readable_text, texts
 from martwright.llm.set_join import POSTING
 from martwright.llm.storage import store
-from martwright.llm.tasks import Columns, map_chunks
+from martwright.llm.tasks import Columns, chunk_column, map_chunks
 from martwright.llm.words import plain_words
 from martwright.operators.joins import lookup
 from martwright.sources.scratch import Stored, discard
@@ -58,9 +58,40 @@ def deduplicate_lines(
     depend on them, but more counters mean fewer candidates in a larger vocabulary. The documents
     are read four times, so store them first if they are costly to compute.
     """
+    corpus = texts(documents)
+    kept = _kept_lines(corpus, threshold, counter_bits)
+    schema = "doc_id bigint, text string, n_lines int, removed_lines array<int>"
+    return map_chunks(_with_lines(corpus, kept, "left"), _rewrite, schema)
+
+
+def shorten(
+    documents: DataFrame,
+    threshold: float = 0.8,
+    counter_bits: int = 22,
+    length_column: str | None = None,
+) -> DataFrame:
+    """The rows with all their columns, and with the ``text`` that ``deduplicate_lines`` leaves.
+
+    A row that loses lines gets its new number of characters in ``length_column``, if there is one.
+    Any other row is untouched, so a null text stays null.
+    """
+    kept = _kept_lines(texts(documents), threshold, counter_bits)
+    joined = _with_lines(identified(documents).alias("old"), kept.alias("kept"), "left")
+    inputs = {"text": readable_text(), "lines": F.col("kept.lines")}
+    text = chunk_column(documents.sparkSession, _changed_texts, "string", **inputs)
+    changes = {"text": text, length_column: F.char_length(text)}
+
+    def current(name: str) -> Column:
+        old = F.col(f"old.{quoted(name)}")
+        return F.coalesce(changes[name], old).alias(name) if name in changes else old
+
+    return joined.select(*map(current, documents.columns))
+
+
+def _kept_lines(corpus: DataFrame, threshold: float, counter_bits: int) -> DataFrame:
+    """Per ``doc_id``, the numbers of the ``lines`` with words that repeat no earlier one."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    corpus = texts(documents)
     ratio = Fraction(threshold).limit_denominator(10_000)
     join = _LineJoin(ratio, _commonness(corpus, counter_bits))
     sketches = map_chunks(corpus, join.sketch_all, f"{SKETCH}, checksum bigint")
@@ -71,9 +102,7 @@ def deduplicate_lines(
     staying = firsts.frame.select(*LINE).repartition("doc_id")
     going = _per_document(join.near_copies(firsts, corpus), "going")
     verdicts = _per_document(staying, "staying").join(going, "doc_id", "left")
-    kept = verdicts.selectExpr("doc_id", "array_except(staying, nvl(going, array())) AS lines")
-    schema = "doc_id bigint, text string, n_lines int, removed_lines array<int>"
-    return map_chunks(_with_lines(corpus, kept, "left"), _rewrite, schema)
+    return verdicts.selectExpr("doc_id", "array_except(staying, nvl(going, array())) AS lines")
 
 
 @dataclass(frozen=True)
@@ -243,7 +272,17 @@ def _with_lines(corpus: DataFrame, lists: DataFrame, how: str) -> DataFrame:
 
 
 def _rewrite(chunk: pa.RecordBatch) -> Iterator[Columns]:
-    """Keep the listed ``lines`` and those without words."""
+    yield chunk["doc_id"], *_remaining(chunk)
+
+
+def _changed_texts(chunk: pa.RecordBatch) -> pa.Array:
+    """The remaining texts, with null for those that lose nothing."""
+    text, _, removed = _remaining(chunk)
+    return pc.if_else(pc.greater(removed.value_lengths(), 0), text, None)
+
+
+def _remaining(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """Keep the listed ``lines`` and those without words: new texts, line counts, removed lines."""
     lines, per_text = _split(chunk)
     stays = np.zeros(len(lines), bool)
     stays[_listed(chunk, per_text)] = True
@@ -252,4 +291,4 @@ def _rewrite(chunk: pa.RecordBatch) -> Iterator[Columns]:
     after = arrays.bounds_of(stays)[before]
     text = pc.binary_join(arrays.as_lists(lines.filter(stays), after), "\n")
     removed = arrays.ranges(0, per_text)[~stays].astype(np.int32)
-    yield chunk["doc_id"], text, per_text, arrays.as_lists(removed, before - after)
+    return text, per_text, arrays.as_lists(removed, before - after)

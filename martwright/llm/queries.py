@@ -1,6 +1,6 @@
 """Each operator with its production settings, as a function of a session and a corpus folder.
 
-The functions that also take ``documents`` hold the settings that the corpus pipeline shares.
+The last three public functions hold the settings that the corpus pipeline shares.
 """
 
 from __future__ import annotations
@@ -84,7 +84,8 @@ def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's toxicity, from a model that has not seen the held-out labels."""
-    scores = judge_toxicity(spark, read_corpus(spark, source), source)
+    documents = read_corpus(spark, source)
+    scores = toxicity.score(toxicity_model(spark, documents, source), documents)
     return scores.select("doc_id", held_out(LABEL_FOLDS).alias("held_out"), "score", "predicted")
 
 
@@ -110,7 +111,8 @@ def pseudonymized_texts(spark: SparkSession, source: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """For every document, the benchmark items that it contains."""
     documents = read_corpus(spark, source)
-    return decontamination.contamination(documents, benchmark_leaks(spark, documents, source))
+    leaks = decontamination.find_leaks(documents, benchmark_items(spark, source))
+    return decontamination.contamination(documents, leaks)
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -126,17 +128,17 @@ def token_pieces(documents: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def judge_toxicity(spark: SparkSession, documents: DataFrame, source: str) -> DataFrame:
-    """Train the toxicity model on ``documents`` and the source's labels, and score them."""
-    model = toxicity.fit(documents, _training_labels(spark, source, "toxic"))
-    return toxicity.score(model, documents)
+def toxicity_model(
+    spark: SparkSession, documents: DataFrame, source: str
+) -> toxicity.ToxicityModel:
+    """The toxicity model, trained on ``documents`` and the source's labels."""
+    return toxicity.fit(documents, _training_labels(spark, source, "toxic"))
 
 
-def benchmark_leaks(spark: SparkSession, documents: DataFrame, source: str) -> DataFrame:
-    """The passages of ``documents`` that repeat an item of the source's benchmark."""
+def benchmark_items(spark: SparkSession, source: str) -> DataFrame:
+    """The source's test items, as texts to be continued."""
     items = read_corpus(spark, source, "benchmark")
-    continuations = items.selectExpr("item_id", "text AS question", "NULL AS answer")
-    return decontamination.find_leaks(documents, continuations)
+    return items.selectExpr("item_id", "text AS question", "NULL AS answer")
 
 
 def _training_labels(spark: SparkSession, source: str, column: str) -> DataFrame:

@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from martwright.sources import filesystem
 from martwright.sources.scratch import scratch_folder
@@ -57,6 +58,26 @@ def map_chunks(
     return map_partitions(frame, each, schema)
 
 
+def chunk_column(
+    spark: SparkSession,
+    work: Callable[[pa.RecordBatch], np.ndarray | pa.Array],
+    kind: str,
+    **inputs: Column,
+) -> Column:
+    """The one value per row that ``work`` makes of each chunk of ``inputs``.
+
+    A row's other columns stay in the JVM, so the value needs no join to meet them again.
+    """
+    _supply_package(spark)
+    names, result = list(inputs), to_arrow_type(DataType.fromDDL(kind))
+
+    def run(*columns: pa.Array) -> pa.Array:
+        values = map(work, chunks([pa.RecordBatch.from_arrays(list(columns), names)]))
+        return pa.chunked_array([pa.array(v, result) for v in values], result).combine_chunks()
+
+    return F.arrow_udf(run, kind)(*inputs.values())
+
+
 def map_groups(
     frame: DataFrame,
     keys: Sequence[str],

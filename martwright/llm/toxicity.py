@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm import arrays, lexicon
-from martwright.llm.corpus import sample_by_id, texts
+from martwright.llm.corpus import identified, readable_text, sample_by_id, texts
 from martwright.llm.label_model import LabelModel, fit_label_model, sigmoid
 from martwright.llm.parcels import tally
 from martwright.llm.storage import store
-from martwright.llm.tasks import Columns, map_chunks
+from martwright.llm.tasks import Columns, chunk_column, map_chunks
 from martwright.llm.words import plain_words
 from martwright.sources.scratch import discard
 
@@ -62,6 +62,9 @@ VOTERS = {
     "no_hits": 0,
 }
 
+# A text is toxic from this score on.
+THRESHOLD = 0.5
+
 RIDGE = 0.1
 NEWTON_STEPS = 50
 
@@ -120,6 +123,11 @@ class ToxicityModel:
     label_model: LabelModel
     weights: np.ndarray
 
+    def scores(self, strings: pa.Array) -> np.ndarray:
+        """The chance that each text is toxic."""
+        log_odds = self.voters.examine(strings).features @ self.weights
+        return sigmoid(log_odds.round(9))
+
 
 def fit(
     documents: DataFrame, labels: DataFrame, most_rows: int = 30_000, most_mined: int = 64
@@ -154,11 +162,20 @@ def score(model: ToxicityModel, documents: DataFrame) -> DataFrame:
     """
 
     def judge(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        log_odds = model.voters.examine(chunk["text"]).features @ model.weights
-        yield chunk["doc_id"], sigmoid(log_odds.round(9))
+        yield chunk["doc_id"], model.scores(chunk["text"])
 
     scored = map_chunks(texts(documents), judge, "doc_id bigint, score double")
-    return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
+    return scored.withColumn("predicted", F.expr(f"int(score >= {THRESHOLD})"))
+
+
+def keep_harmless(model: ToxicityModel, documents: DataFrame) -> DataFrame:
+    """The rows that ``score`` does not predict toxic, with all their columns and no shuffle."""
+
+    def passes(chunk: pa.RecordBatch) -> np.ndarray:
+        return model.scores(chunk["text"]) < THRESHOLD
+
+    harmless = chunk_column(documents.sparkSession, passes, "boolean", text=readable_text())
+    return identified(documents).where(harmless)
 
 
 def _collect_evidence(sample: DataFrame, voters: Voters) -> tuple[np.ndarray, Evidence]:

@@ -85,6 +85,9 @@ def test_leaks_are_found_anywhere_and_shared_words_are_not_enough(spark, monkeyp
     assert (found[100].score, found[100].question_overlap, found[100].answer_overlap) == (1, 1, 1)
     assert found[101].question_overlap < 1 and found[101].answer_overlap == 0
 
+    kept = decontamination.keep_clean(documents, small_frame(spark, items, ITEMS))
+    assert rows(kept) == rows(corpus(spark, clean).where("doc_id IS NOT NULL"))
+
 
 @pytest.mark.parametrize("items", [[], [(1, "", None)], [(1, "a b c", None)]])
 def test_empty_tables(spark, items):

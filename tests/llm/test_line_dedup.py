@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.llm import line_dedup, parcels, queries
 from martwright.llm.corpus import read_corpus
@@ -61,6 +62,19 @@ def test_no_filter_loses_a_match(spark, threshold, counter_bits):
     assert rows(found) == by_all_pairs(documents, threshold)
 
 
+def test_shortening_changes_only_the_text_and_length_of_rows_that_lose_lines(spark):
+    made = families(1)
+    documents = [*made, *made[:5], *odd_rows()]
+    extras = {"chars": F.lit(-1), "kept": F.struct("lines"), "old": F.lit(0), "a.b": F.lit(0)}
+    table = corpus(spark, documents).withColumns(extras)
+    found = line_dedup.shorten(table, counter_bits=16, length_column="chars")
+    assert found.dtypes == table.dtypes
+    assert rows(found, "doc_id", "text", "chars", "lines") == [
+        (i, text, len(text), "clash") if removed else (i, dict(documents)[i], -1, "clash")
+        for i, text, _, removed in by_all_pairs(documents, 0.8)
+    ]
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_family_that_overfills_its_shards_is_split_without_loss(spark, monkeypatch):
     monkeypatch.setattr(parcels, "SHARD_RECORDS", 12)
