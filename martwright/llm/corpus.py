@@ -33,7 +33,18 @@ def held_out(one_in: int) -> Column:
 
 
 def sample_by_id(table: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows of a narrow table, the same ones however it is partitioned."""
+    """The ``most`` rows of a narrow table whose ids hash lowest, however it is partitioned.
+
+    A plain top-k would send that many rows of every partition to one task. Counting the hashes by
+    their order of magnitude first leaves it at most about twice ``most`` rows in all.
+    """
+    magnitude = F.expr(f"ceil(log2(xxhash64(doc_id) + {2**63}D + 1))")
+    reached = 0
+    for bound, count in sorted(table.groupBy(magnitude).count().collect()):
+        reached += count
+        if reached >= most:
+            table = table.where(magnitude <= bound)
+            break
     return table.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
 

@@ -24,6 +24,8 @@ from martwright.operators.joins import lookup
 from martwright.sources import filesystem
 from martwright.sources.scratch import discard
 
+LAYOUT_FILE = "layout.json"
+
 
 def digests(documents: DataFrame) -> DataFrame:
     """``doc_id`` and the SHA-256 ``digest`` of the text with just A-Z in lower case."""
@@ -69,10 +71,10 @@ def open_index(
 ) -> Iterator[DigestIndex]:
     """The index at ``location``, attached to the catalog for the length of a block.
 
-    A new one gets ``buckets``, by default one per shuffle partition, and keeps them for life. Only
-    one job at a time may add to an index.
+    A new one gets ``buckets``, by default one per shuffle partition; only ``compact`` changes their
+    number. Only one job at a time may add to an index.
     """
-    layout = f"{location}/layout.json"
+    layout = f"{location}/{LAYOUT_FILE}"
     if not filesystem.exists(spark, layout):
         chosen = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         filesystem.create_text(spark, layout, json.dumps({"buckets": chosen}))
@@ -92,6 +94,23 @@ def open_index(
         spark.sql(f"DROP TABLE {table}")
 
 
+def compact(
+    spark: SparkSession, location: str, new_location: str, buckets: int | None = None
+) -> int:
+    """Copy an index to a new location, with one sorted file per bucket. Returns the entries added.
+
+    Every delivery adds a file to each bucket, and a growing corpus outgrows the first choice of
+    ``buckets``. The old index stays as it is, and calling again completes an interrupted copy.
+    """
+    if not filesystem.exists(spark, f"{location}/{LAYOUT_FILE}"):
+        raise FileNotFoundError(f"there is no digest index at {location}")
+    with (
+        open_index(spark, location) as old,
+        open_index(spark, new_location, buckets or old.buckets) as new,
+    ):
+        return new.add(spark.table(old.table).withColumnRenamed("keep_id", "doc_id"))
+
+
 def deduplicate(documents: DataFrame, location: str, instalments: int = 1) -> DataFrame:
     """Add documents to the index at ``location`` and say, for each, which document stays.
 

@@ -152,6 +152,23 @@ def allocate(costs: np.ndarray) -> np.ndarray:
     return np.stack([left, *reversed(units)])
 
 
+def cheapest_partition_count(rows: int, distance: int) -> int:
+    """How many partitions make a search among ``rows`` evenly spread fingerprints cheapest.
+
+    Fewer and wider ones take more probes, but each probe meets fewer strangers. There are at most
+    as many as leave each a radius of about 1, so that a query can still avoid a crowded one.
+    """
+
+    def cost(parts: int) -> float:
+        widths = np.array([len(bits) for bits in np.array_split(range(BITS), parts)])
+        probes = [[0, *(comb(width, far) for far in range(distance + 1))] for width in widths]
+        each = PROBE_COST + rows / 2.0**widths
+        costs = np.cumsum(probes, axis=1, dtype=float) * each[:, None]
+        return costs[np.arange(parts), allocate(costs[:, None, :])[:, 0]].sum()
+
+    return min(range(1, min(max(distance // 2 + 1, 2), BITS) + 1), key=cost)
+
+
 @cache
 def _flips(bits: tuple[int, ...], radius: int) -> np.ndarray:
     chosen = (some for count in range(radius + 1) for some in combinations(bits, count))

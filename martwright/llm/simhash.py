@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from martwright.llm import arrays, parcels
 from martwright.llm.corpus import texts
-from martwright.llm.pigeonhole import BITS, SECTION_BITS, Layout, Planner, bit_matrix
+from martwright.llm.pigeonhole import (
+    BITS,
+    SECTION_BITS,
+    Layout,
+    Planner,
+    bit_matrix,
+    cheapest_partition_count,
+)
 from martwright.llm.storage import store
 from martwright.llm.tasks import Columns, map_chunks, runs
 from martwright.operators.graphs import connected_components
@@ -60,17 +67,20 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     return map_chunks(texts(documents), compute, "doc_id bigint, fingerprint bigint")
 
 
-def components(prints: DataFrame, max_distance: int = 4, partitions: int = 3) -> DataFrame:
+def components(
+    prints: DataFrame, max_distance: int = 4, partitions: int | None = None
+) -> DataFrame:
     """Add ``component_id``: the smallest id that a chain of close fingerprints leads to.
 
     Fingerprints are close if they differ in at most ``max_distance`` bits. Repeated rows become
-    one. The number of ``partitions`` changes only the cost, which is least when the values of one
-    partition outnumber the documents: 3 suits tens of millions of them, 2 billions.
+    one. The number of ``partitions`` changes only the cost. By default it follows the number of
+    distinct fingerprints: at a distance of 4, three for up to about 100 million and two beyond.
     """
-    if not 1 <= partitions <= BITS or max_distance < 0:
+    if max_distance < 0 or not (partitions is None or 1 <= partitions <= BITS):
         raise ValueError("need 1 to 64 partitions and a distance of at least 0")
     members = store(prints.select("doc_id", "fingerprint").distinct()).frame
     distinct = store(members.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
+    partitions = partitions or cheapest_partition_count(distinct.rows, max_distance)
     links = store(_links(distinct.frame, _plan(distinct, max_distance, partitions)))
     groups = connected_components(links.frame).selectExpr("node AS doc_id", "component")
     classes = distinct.frame.join(groups, "doc_id", "left").selectExpr(
@@ -80,7 +90,10 @@ def components(prints: DataFrame, max_distance: int = 4, partitions: int = 3) ->
 
 
 def near_duplicates(
-    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, partitions: int = 3
+    documents: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``. All texts without words are one group."""
     return components(fingerprints(documents, shingle_words), max_distance, partitions)

@@ -7,7 +7,7 @@ import pytest
 
 from martwright.llm import queries, sql
 from martwright.llm.corpus import read_corpus
-from martwright.llm.digest_index import deduplicate, digests, open_index
+from martwright.llm.digest_index import compact, deduplicate, digests, open_index
 from tests.llm.support import corpus, odd_rows
 from tests.support import assert_same_rows, executed_plan, rows
 
@@ -52,5 +52,18 @@ def test_new_digests_are_merged_with_an_index_that_is_not_shuffled(spark, target
     assert "FileScan" in index_side and "Exchange" not in index_side
 
 
+def test_a_compacted_index_has_one_file_per_bucket_and_remembers_all_loads(spark, target, tmp_path):
+    with open_index(spark, target, buckets=2) as index:
+        for ids in (range(30), range(30, 60)):
+            index.add(digests(corpus(spark, [(i, f"text {i}") for i in ids])))
+    compacted = tmp_path / "compacted"
+    assert [compact(spark, target, str(compacted), buckets=3) for _ in range(2)] == [60, 0]
+    assert len(list(compacted.glob("entries/*.parquet"))) == 3
+    found = deduplicate(corpus(spark, [(100, "TEXT 7"), (101, "text 47")]), str(compacted))
+    assert rows(found, "doc_id", "keep_id") == [(100, 7), (101, 47)]
+    with pytest.raises(FileNotFoundError):
+        compact(spark, str(tmp_path / "missing"), str(compacted))
+
+
 def test_an_empty_table_has_no_duplicates(spark, target):
     assert rows(deduplicate(corpus(spark, []), target)) == []

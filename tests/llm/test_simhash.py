@@ -57,7 +57,15 @@ def test_correlated_bits_share_a_partition_and_queries_avoid_their_common_values
     assert (radii[0] == -1).all() and ((radii + 1).sum(axis=0) == 5).all()
 
 
-@pytest.mark.parametrize("distance, partitions, shard", [(4, 3, 300_000), (4, 5, 40), (6, 8, 500)])
+def test_partitions_widen_as_the_corpus_grows():
+    sizes = [0, 10**4, 10**7, 10**9, 10**11]
+    assert [pigeonhole.cheapest_partition_count(size, 4) for size in sizes] == [3, 3, 3, 2, 2]
+    assert pigeonhole.cheapest_partition_count(10**6, 0) == 1
+
+
+@pytest.mark.parametrize(
+    "distance, partitions, shard", [(4, 2, 300_000), (4, 3, 300_000), (4, 5, 40), (6, 8, 500)]
+)
 def test_groups_of_chains_and_a_dense_family(spark, monkeypatch, distance, partitions, shard):
     monkeypatch.setattr(parcels, "SHARD_RECORDS", shard)
     generator = random.Random(partitions)
