@@ -30,7 +30,7 @@ from martwright.llm import arrays, parcels, set_join
 from martwright.llm.corpus import identified, readable_text, texts
 from martwright.llm.set_join import POSTING
 from martwright.llm.storage import store
-from martwright.llm.tasks import Columns, chunk_column, map_chunks
+from martwright.llm.tasks import Columns, chunk_column, chunks, map_chunks, map_partitions
 from martwright.llm.words import plain_words
 from martwright.operators.joins import lookup
 from martwright.sources.scratch import Stored, discard
@@ -116,12 +116,12 @@ class _LineJoin:
         """The lines among ``firsts`` that are similar to an earlier one."""
         quota = FIRST_QUOTA
         propose = partial(self.propose_within, quota=quota)
-        postings = self._postings(firsts.frame, self._shards(firsts.frame))
-        proposals = store(parcels.within_shards(postings, POSTING, propose, PROPOSAL).distinct())
+        shards = self._shards(firsts.frame)
+        posted = self._postings(firsts.frame, shards), self._loads(firsts.frame, shards)
+        proposals = store(parcels.within_shards(*posted, POSTING, propose, PROPOSAL).distinct())
 
         wanted = _with_lines(corpus, _per_document(_mentioned(proposals.frame), "lines"), "inner")
-        once = wanted.dropDuplicates(["doc_id"])
-        sets = store(map_chunks(once, self.sketch_chosen, f"{SKETCH}, tokens array<bigint>"))
+        sets = store(map_partitions(wanted, self.sketch_chosen, f"{SKETCH}, tokens array<bigint>"))
         matches = []
         while True:
             matches.append(store(self._verified(proposals.frame, sets.frame)).frame)
@@ -144,12 +144,13 @@ class _LineJoin:
         sketch, tokens, bounds = self._sketch(chunk, lines, per_text, np.arange(len(lines)))
         yield *sketch, np.add.reduceat(tokens, bounds[:-1]).view(np.int64)
 
-    def sketch_chosen(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
-        """The sketches and whole sets of the listed ``lines``."""
-        lines, per_text = _split(chunk)
-        chosen = _listed(chunk, per_text)
-        sketch, tokens, bounds = self._sketch(chunk, lines.take(chosen), per_text, chosen)
-        yield *sketch, arrays.as_lists(tokens.view(np.int64), bounds)
+    def sketch_chosen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """The sketches and whole sets of the listed ``lines``, once for all copies of a row."""
+        for chunk in _first_copies(chunks(batches)):
+            lines, per_text = _split(chunk)
+            chosen = _listed(chunk, per_text)
+            sketch, tokens, bounds = self._sketch(chunk, lines.take(chosen), per_text, chosen)
+            yield *sketch, arrays.as_lists(tokens.view(np.int64), bounds)
 
     def propose_within(self, postings: np.ndarray, whole: bool, quota: int) -> Iterator[Columns]:
         """The proposals among some postings. In a slice of a shard, no line has seen everything."""
@@ -205,6 +206,13 @@ class _LineJoin:
 
         return map_chunks(sketches, post, parcels.PARCEL, chunk_bytes=4 << 20)
 
+    @staticmethod
+    def _loads(sketches: DataFrame, shards: int) -> DataFrame:
+        def weigh(chunk: pa.RecordBatch) -> Iterator[Columns]:
+            yield parcels.weigh(arrays.unpack(chunk["prefix"], np.uint64)[0], shards)
+
+        return map_chunks(sketches.select("prefix"), weigh, parcels.LOAD, chunk_bytes=4 << 20)
+
     def _verified(self, proposals: DataFrame, sets: DataFrame) -> DataFrame:
         others = sets.select(*named(other_doc_id="doc_id", other_line="line", others="tokens"))
         pairs = proposals.where("other_line IS NOT NULL")
@@ -229,6 +237,16 @@ def _counter(hashes: np.ndarray, counters: int) -> np.ndarray:
     return (hashes & (counters - 1)).view(np.int64)
 
 
+def _first_copies(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of each ``doc_id`` in a partition. ``dropDuplicates`` would sort the whole texts."""
+    seen: set[int] = set()
+    for chunk in partition:
+        new = {i: row for row, i in enumerate(chunk["doc_id"].to_numpy().tolist()) if i not in seen}
+        seen.update(new)
+        if new:
+            yield chunk if len(new) == len(chunk) else chunk.take(list(new.values()))
+
+
 def _split(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
     """All lines of a chunk's texts, and how many each text has."""
     lines = pc.split_pattern(chunk["text"], "\n")

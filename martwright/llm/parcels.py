@@ -20,7 +20,8 @@ from martwright.llm.tasks import Columns, chunks, map_groups, map_partitions
 from martwright.operators.joins import lookup
 from martwright.sources.scratch import checkpoint
 
-PARCEL = "shard int, records int, payload binary"
+LOAD = "shard int, records int"
+PARCEL = f"{LOAD}, payload binary"
 
 # The planned size of a shard. One that a hot key has made twice as large is cut into slices.
 SHARD_RECORDS = 300_000
@@ -35,7 +36,7 @@ def shard_count(spark: SparkSession, records: int = 0) -> int:
 
 def scatter(records: np.ndarray, shards: int) -> Columns:
     """The ``PARCEL`` rows for some records. Records in key order stay in that order."""
-    shard = ((records["key"] >> 32) * np.uint64(shards)) >> 32
+    shard = _shard_of(records["key"], shards)
     if (shard[1:] < shard[:-1]).any():
         order = arrays.hash_order(shard << 32)
         records, shard = records.take(order), shard[order]
@@ -44,6 +45,12 @@ def scatter(records: np.ndarray, shards: int) -> Columns:
     return [shard[starts].astype(np.int32), np.diff(bounds), arrays.pack(records, bounds)]
 
 
+def weigh(keys: np.ndarray, shards: int) -> Columns:
+    """The ``LOAD`` rows for records with these keys: their parcels without the payload."""
+    counts = np.bincount(_shard_of(keys, shards).view(np.int64))
+    return [np.flatnonzero(counts), counts[counts > 0]]
+
+
 def gather(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
     """All records in some parcels."""
     return arrays.unpack(parcels["payload"], dtype)[0]
@@ -96,12 +103,16 @@ def tally(
 
 def within_shards(
     parcels: DataFrame,
+    loads: DataFrame,
     dtype: np.dtype,
     work: Callable[[np.ndarray, bool], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
-    """Call ``work(records, is_whole_shard)`` for every shard, or every slice of a hot one."""
-    sized = _with_slice_counts(parcels, slices="records")
+    """Call ``work(records, is_whole_shard)`` for every shard, or every slice of a hot one.
+
+    ``loads`` tells which are hot; see ``weigh``.
+    """
+    sized = _with_slice_counts(parcels, loads, slices="records")
     sliced = sized.withColumn("slice", F.expr("pmod(xxhash64(payload), slices)"))
 
     def run(cell: pa.Table) -> Iterable[Columns]:
@@ -122,7 +133,8 @@ def probe_shards(
     Either side of a hot shard is cut into slices, and each pair of slices meets in its own call.
     """
     both = probes.withColumn("asks", F.lit(True)).union(index.withColumn("asks", F.lit(False)))
-    sized = _with_slice_counts(both, across="if(asks, records, 0)", down="if(asks, 0, records)")
+    sides = {"across": "if(asks, records, 0)", "down": "if(asks, 0, records)"}
+    sized = _with_slice_counts(both, both, **sides)
     cells = sized.selectExpr(
         "shard",
         "asks",
@@ -144,17 +156,20 @@ def probe_shards(
     return map_groups(cells, ["shard", "probe_slice", "index_slice"], run, schema)
 
 
-def _with_slice_counts(parcels: DataFrame, **loads: str) -> DataFrame:
-    """Add, for each ``name=records``, how many slices the parcel's shard needs for them.
+def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys >> 32) * np.uint64(shards)) >> 32
+
+
+def _with_slice_counts(parcels: DataFrame, loads: DataFrame, **sides: str) -> DataFrame:
+    """Add, for each ``name=records`` in ``loads``, how many slices the parcel's shard needs.
 
-    This reads the parcels twice. They should be made from a stored table, which also makes a
-    repeated task send the very same ones.
+    The parcels should be made from a stored table, so that a repeated task sends the same ones.
     """
     needed = {
-        name: f"greatest(ceil(sum({load}) / {2 * SHARD_RECORDS}), 1)"
-        for name, load in loads.items()
+        name: f"greatest(ceil(sum({records}) / {2 * SHARD_RECORDS}), 1)"
+        for name, records in sides.items()
     }
-    sizes = parcels.groupBy("shard").agg(*named(**needed))
-    hot = checkpoint(sizes.where(" OR ".join(f"{name} > 1" for name in loads)))
+    sizes = loads.groupBy("shard").agg(*named(**needed))
+    hot = checkpoint(sizes.where(" OR ".join(f"{name} > 1" for name in sides)))
     sized = lookup(parcels, hot.frame, "shard", "left", dimension_rows=hot.rows)
-    return sized.fillna(1, list(loads))
+    return sized.fillna(1, list(sides))

@@ -90,7 +90,8 @@ def test_a_hot_shard_is_sliced_and_says_so(hot_parcels):
     def measure(records, whole):
         yield [len(records)], [whole]
 
-    cells = rows(parcels.within_shards(hot_parcels, NUMBERED, measure, "size int, whole boolean"))
+    loads, schema = hot_parcels.drop("payload"), "size int, whole boolean"
+    cells = rows(parcels.within_shards(hot_parcels, loads, NUMBERED, measure, schema))
     assert sum(size for size, _ in cells) == 900
     assert max(cells)[0] < 120
     assert sum(size for size, whole in cells if not whole) >= 300
@@ -103,3 +104,10 @@ def test_a_discarded_table_frees_its_own_folder_and_settings_are_restored(spark)
     assert not filesystem.exists(spark, dropped.folder)
     assert kept.rows == kept.frame.count() == 5
     assert spark.conf.get(DROP_SHUFFLE_FILES) == before
+
+
+@pytest.mark.parametrize("size", [0, 3, 1000])
+def test_weighing_keys_foretells_their_parcels(size):
+    keys = arrays.mix(np.arange(size, dtype=np.uint64))
+    *sent, _ = parcels.scatter(arrays.records(parcels.COUNTER, keys, 1), 7)
+    assert [list(column) for column in parcels.weigh(keys, 7)] == [list(column) for column in sent]
