@@ -33,10 +33,11 @@ from martwright.estate.tables import (
 from martwright.estate.valuation import value_deals
 from martwright.functions.addresses import CHART_PREFIXES, lenient_district, strict_district
 from martwright.functions.sql_text import literal, named
+from martwright.operators.checks import report_too_large
 from martwright.operators.joins import lookup
 from martwright.operators.triples import class_graph
 from martwright.sources.csv_files import read_csv, require_csv
-from martwright.sources.scratch import scratch_folder
+from martwright.sources.scratch import checkpoint, scratch_folder
 from martwright.sources.tables import SCHEMAS, read_table, read_tables
 from martwright.sources.warehouse import Namespace
 
@@ -142,8 +143,14 @@ def quarterly_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_priced_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 dearest pairs of district and property type."""
-    return charts.top_priced_districts(price_mart.segment_summary(deal_facts(spark, data_dir)))
+    """The 15 dearest pairs of district and property type.
+
+    A pair whose unit price is too large for the mart cannot be ranked, and causes a warning.
+    """
+    summary = checkpoint(price_mart.segment_summary(deal_facts(spark, data_dir))).frame
+    unranked = summary.where("avg_price_per_sqm IS NULL AND too_large > 0").count()
+    report_too_large(unranked, price_mart.TABLE, strict=False)
+    return charts.top_priced_districts(summary)
 
 
 def deals_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:

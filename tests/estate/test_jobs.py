@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from martwright.estate import boxplots, jobs, price_mart
+from martwright.estate import boxplots, jobs, price_mart, queries
 from martwright.estate.tables import PROPERTIES, TRANSACTIONS
 from martwright.operators.checks import IntegrityError
 from martwright.sources.jdbc import append_rows
@@ -77,6 +77,14 @@ def test_a_change_too_large_is_counted_or_stops_a_strict_run(spark, tmp_path, ta
     assert jobs.build_price_mart(spark, source, target)["values_too_large"] == 1
 
 
+def test_the_ranking_warns_of_a_district_whose_price_is_too_large(spark, tmp_path, caplog):
+    source = market(tmp_path, [(1, WINTER, 2**62), (3, WINTER, 50)])
+    tiny = [dict(property_id=i, address=at, area=0.1, property_type="Дом") for i, at, _ in HOUSES]
+    write_table(tmp_path, PROPERTIES, tiny)
+    assert rows(queries.top_priced_districts(spark, source), "district") == [("Бор",)]
+    assert "too large" in caplog.text
+
+
 def test_the_lenient_report_counts_its_districts(spark, tmp_path, target):
     counts = jobs.write_lenient_boxplot(spark, market(tmp_path, SALES), target)
     assert counts == {jobs.LENIENT_BOXPLOT: 2, "districts_found": 2}
