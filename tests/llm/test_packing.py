@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from martwright.llm import packing, queries
+from martwright.llm import packing, presets, queries
 from martwright.llm.corpus import read_corpus
 from tests.llm.support import corpus, odd_rows, usable
 from tests.support import rows
@@ -43,7 +43,7 @@ def test_odd_texts_survive_the_round_trip(spark, tokenizer_dir, name, by_word):
 
 def test_an_encoder_that_forgets_its_words_gives_the_same_ids(tokenizer_dir, monkeypatch):
     monkeypatch.setattr(packing, "REMEMBERED_IDS", 6)
-    with open(os.path.join(tokenizer_dir, queries.TOKENIZER), encoding="utf-8") as file:
+    with open(os.path.join(tokenizer_dir, presets.TOKENIZER), encoding="utf-8") as file:
         encoder = packing._Encoder(file.read())
     for text in ("a cat", "a dog, a cat", "unpronounceable zzzyx cat", "", "the cat again"):
         found = encoder.by_word(pa.array([text]))
@@ -52,8 +52,8 @@ def test_an_encoder_that_forgets_its_words_gives_the_same_ids(tokenizer_dir, mon
 
 def test_the_sample_corpus_packs_without_padding(spark, sample_dir, tokenizer_dir):
     documents = read_corpus(spark, sample_dir)
-    pieces = queries.token_pieces(documents).collect()
-    file = os.path.join(tokenizer_dir, queries.TOKENIZER)
+    pieces = presets.token_pieces(documents).collect()
+    file = os.path.join(tokenizer_dir, presets.TOKENIZER)
     assert_round_trip(pieces, rows(documents, "doc_id", "text"), file, 4096)
 
     packed = queries.packed_sequences(spark, sample_dir).orderBy("sequence_id").collect()
@@ -65,7 +65,7 @@ def test_the_sample_corpus_packs_without_padding(spark, sample_dir, tokenizer_di
 
 def test_batches_are_full_and_repeated_rows_are_packed_again(spark, tokenizer_dir, target):
     documents = corpus(spark, [(i % 9, "a b c d") for i in range(10)])
-    packing.write_buckets(packing.bucket(queries.token_pieces(documents), batch_tokens=12), target)
+    packing.write_buckets(packing.bucket(presets.token_pieces(documents), batch_tokens=12), target)
     saved = spark.read.parquet(target)
     sizes = {(4, 0): 3, (4, 1): 3, (4, 2): 3, (4, 3): 1, (1, 0): 10}
     assert Counter(rows(saved, "length", "batch")) == sizes
@@ -73,7 +73,7 @@ def test_batches_are_full_and_repeated_rows_are_packed_again(spark, tokenizer_di
 
 
 def test_an_empty_table_has_no_sequences(spark, tokenizer_dir):
-    assert rows(packing.bucket(queries.token_pieces(corpus(spark, [])))) == []
+    assert rows(packing.bucket(presets.token_pieces(corpus(spark, [])))) == []
 
 
 def test_the_longest_piece_must_be_a_power_of_two(spark):
