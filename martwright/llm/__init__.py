@@ -1,7 +1,7 @@
 """Preparing a text corpus for training language models: scoring, filtering and packing.
 
-Every operator takes documents with a whole-number ``doc_id`` and a ``text``, and they agree on
-odd input:
+The operators on embeddings are introduced in ``vectors``. All others take documents with a
+whole-number ``doc_id`` and a ``text``, and they agree on odd input:
 
 * Other columns are ignored, whatever their names. Join a result back on ``doc_id`` to get them.
 * A null text is an empty text. A row without an id cannot be referred to and is left out.

@@ -21,6 +21,7 @@ QUERIES = (
     queries.pseudonymized_texts,
     queries.benchmark_contamination,
     queries.packed_sequences,
+    queries.nearest_neighbours,
 )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def read_corpus(spark: SparkSession, source: str, table: str = "documents") -> DataFrame:
-    """``documents``, ``labels`` or ``benchmark``, from ``<table>.parquet`` in a folder."""
+    """``documents``, ``labels``, ``benchmark`` or ``embeddings``, from ``<table>.parquet``."""
     return spark.read.parquet(f"{source.rstrip('/')}/{table}.parquet")
 
 

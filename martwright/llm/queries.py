@@ -1,12 +1,8 @@
-"""Each operator with its production settings, as a function of a session and a corpus folder.
-
-The last three public functions hold the settings that the corpus pipeline shares.
-"""
+"""Each operator with its production settings, as a function of a session and a corpus folder."""
 
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,22 +14,26 @@ from martwright.llm import (
     language_model,
     licenses,
     line_dedup,
+    neighbours,
     packing,
     pseudonyms,
     simhash,
     toxicity,
 )
-from martwright.llm.corpus import held_out, labelled_ids, read_corpus, sample_by_id
+from martwright.llm.corpus import held_out, read_corpus, sample_by_id
+from martwright.llm.presets import (
+    LABEL_FOLDS,
+    QUERY_EVERY,
+    TEXT_FOLDS,
+    benchmark_items,
+    token_pieces,
+    toxicity_model,
+    training_labels,
+)
 from martwright.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
-# The tokenizer, in the folder that the environment variable TOKENIZER_DIR names.
-TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
-
-# One id in so many is held out from the language model, and from the models that learn labels.
-TEXT_FOLDS, LABEL_FOLDS = 10, 5
-
 # The quality model's target is a sample of at most this many well-labelled documents.
 MOST_TARGET_DOCUMENTS = 1_000_000
 
@@ -68,7 +68,7 @@ def quality_sample(spark: SparkSession, source: str) -> DataFrame:
     As large a share is drawn as is good among the labels learned from, and all if there are none.
     """
     documents = read_corpus(spark, source)
-    labels = _training_labels(spark, source, "quality")
+    labels = training_labels(spark, source, "quality")
     good = sample_by_id(labels.where("label = 1").select("doc_id"), MOST_TARGET_DOCUMENTS)
     log_ratios = importance.fit(documents.join(F.broadcast(good), "doc_id", "semi"), documents)
     share = labels.agg(F.expr("coalesce(avg(label), 1)")).first()[0]
@@ -121,25 +121,7 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 
-def token_pieces(documents: DataFrame) -> DataFrame:
-    """The documents' power-of-two pieces, with their ``ids`` and ``ids_crc32``."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = packing.decompose(documents, tokenizer, END_ID, SEQUENCE_TOKENS, word_by_word=True)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
-
-
-def toxicity_model(
-    spark: SparkSession, documents: DataFrame, source: str
-) -> toxicity.ToxicityModel:
-    """The toxicity model, trained on ``documents`` and the source's labels."""
-    return toxicity.fit(documents, _training_labels(spark, source, "toxic"))
-
-
-def benchmark_items(spark: SparkSession, source: str) -> DataFrame:
-    """The source's test items, as texts to be continued."""
-    items = read_corpus(spark, source, "benchmark")
-    return items.selectExpr("item_id", "text AS question", "NULL AS answer")
-
-
-def _training_labels(spark: SparkSession, source: str, column: str) -> DataFrame:
-    return labelled_ids(read_corpus(spark, source, "labels").where(~held_out(LABEL_FOLDS)), column)
+def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """For every twentieth embedding, the 20 of all others with the largest inner product."""
+    embeddings = read_corpus(spark, source, "embeddings")
+    return neighbours.nearest(embeddings.where(f"vec_id % {QUERY_EVERY} = 0"), embeddings)

@@ -94,6 +94,25 @@ def map_groups(
     return frame.groupBy(*keys).applyInArrow(run, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    work: Callable[[pa.Table, pa.Table], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Like ``map_groups``, for the rows that two tables have under each key."""
+    _supply_package(left.sparkSession)
+    types = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_batch(found, types) for found in work(ours, theirs)], types)
+
+    # Naming its columns anew lets Spark tell the sides apart when both come from one table.
+    other = right.toDF(*right.columns)
+    return left.groupBy(key).cogroup(other.groupBy(key)).applyInArrow(run, schema)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows, each of about ``size`` bytes plus at most one longer row."""
     for batch in batches:
