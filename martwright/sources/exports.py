@@ -1,20 +1,30 @@
-"""Files for other tools, at fixed paths that always hold one whole export.
+"""Files for other tools, at fixed paths that hold one whole export.
 
-An export is written out of sight and moved into place only when all of it is there::
+An export is written out of sight. When all of it is there, the swap is recorded and then made::
 
-    <location>/<name>/part-*
-    <location>/_exports/<time>-<random>/previous/<name>/
+    <location>/<name>
+    <location>/_exports/pending.json
+    <location>/_exports/<time>-<random>/new/<name>
+    <location>/_exports/<time>-<random>/previous/<name>
 
-What it replaces is kept in the second folder. Nothing is ever deleted here; how long earlier
-exports stay is up to a retention policy. One job at a time may export to a location.
+A swap takes two renames per name, and a run can stop between any two. One that is interrupted
+undoes its renames. One that is killed leaves the record, from which the next export or load puts
+things right. Which paths exist tells how far a swap came, so undoing can itself stop and resume.
+
+Nothing is ever deleted here; how long earlier exports stay is up to a retention policy. One job at
+a time may export to a location.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from threading import Lock
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,31 +36,122 @@ log = logging.getLogger(__name__)
 
 Writer = Callable[[DataFrame, str], None]
 
+PENDING = "_exports/pending.json"
+FINISHED, UNDONE = "finished", "undone"
+
+# Another application's swap is taken for abandoned once it has not moved on for this long.
+PATIENCE_SECONDS = 2.0
+
+_swapping = Lock()
+
+
+@dataclass(frozen=True)
+class Swap:
+    """The exchange of some ``names`` at a location for the versions that a ``run`` has written."""
+
+    spark: SparkSession
+    location: str
+    run: str
+    names: list[str]
+
+    @classmethod
+    def pending(cls, spark: SparkSession, location: str) -> Swap | None:
+        """The swap that was begun at a location and neither finished nor undone."""
+        home = location.rstrip("/")
+        if not filesystem.exists(spark, f"{home}/{PENDING}"):
+            return None
+        return cls(spark, home, **json.loads(filesystem.read_text(spark, f"{home}/{PENDING}")))
+
+    def begin(self) -> None:
+        """Record the intent. This fails while another swap is pending."""
+        intent = json.dumps({"run": self.run, "names": self.names})
+        filesystem.create_text(self.spark, f"{self.location}/{PENDING}", intent)
+
+    def remaining_moves(self) -> list[tuple[str, str]]:
+        """The renames that would finish the swap from where it stands."""
+        moves = []
+        for new, current, previous in map(self.paths, self.names):
+            if filesystem.exists(self.spark, new):
+                if filesystem.exists(self.spark, current):
+                    moves.append((current, previous))
+                moves.append((new, current))
+        return moves
+
+    def finish(self) -> None:
+        """Put all new versions in place."""
+        for move in self.remaining_moves():
+            filesystem.move(self.spark, *move)
+        filesystem.move(self.spark, f"{self.location}/{PENDING}", self._record(FINISHED))
+
+    def undo(self) -> None:
+        """Put back what was there before, unless the swap is already on record as finished."""
+        if filesystem.exists(self.spark, self._record(FINISHED)):
+            return
+        for new, current, previous in map(self.paths, reversed(self.names)):
+            if not filesystem.exists(self.spark, new):
+                filesystem.move(self.spark, current, new)
+            if filesystem.exists(self.spark, previous):
+                filesystem.move(self.spark, previous, current)
+        if self == Swap.pending(self.spark, self.location):
+            filesystem.move(self.spark, f"{self.location}/{PENDING}", self._record(UNDONE))
+
+    def paths(self, name: str) -> tuple[str, str, str]:
+        """Where a name's new version waits, its fixed path, and where the replaced one goes."""
+        own = f"{self.location}/_exports/{self.run}"
+        return f"{own}/new/{name}", f"{self.location}/{name}", f"{own}/previous/{name}"
+
+    def _record(self, outcome: str) -> str:
+        return f"{self.location}/_exports/{self.run}/{outcome}.json"
+
 
 def export(
     spark: SparkSession, location: str, frames: Mapping[str, DataFrame], writer: Writer
 ) -> dict[str, int]:
     """Replace ``<location>/<name>`` for every frame, all of them or none. Returns their sizes."""
-    home = location.rstrip("/")
-    run = f"{home}/_exports/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-
-    def stage(name: str) -> int:
-        counted = CountedRows(frames[name])
-        writer(counted.frame, f"{run}/new/{name}")
-        return counted.total(frames[name])
-
-    sizes = for_each(spark, frames, stage)
-    moves = []
-    for name in frames:
-        if filesystem.exists(spark, f"{home}/{name}"):
-            moves.append((f"{home}/{name}", f"{run}/previous/{name}"))
-        moves.append((f"{run}/new/{name}", f"{home}/{name}"))
-    for done, move in enumerate(moves):
+    recover(spark, location)
+    swap, sizes = stage(spark, location, frames, writer)
+    with _swapping:
         try:
-            filesystem.move(spark, *move)
-        except Exception:
-            for source, destination in reversed(moves[:done]):
-                filesystem.move(spark, destination, source)
+            swap.begin()
+            swap.finish()
+        except BaseException:
+            swap.undo()
             raise
-    log.info("exported to %s: %s", home, sizes)
+    log.info("exported to %s: %s", swap.location, sizes)
     return sizes
+
+
+def stage(
+    spark: SparkSession, location: str, frames: Mapping[str, DataFrame], writer: Writer
+) -> tuple[Swap, dict[str, int]]:
+    """Write frames out of sight. Returns the swap that would publish them, and their sizes."""
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    swap = Swap(spark, location.rstrip("/"), run, list(frames))
+
+    def write(name: str) -> int:
+        counted, (new, _, _) = CountedRows(frames[name]), swap.paths(name)
+        writer(counted.frame, new)
+        if not filesystem.exists(spark, new):
+            raise FileNotFoundError(f"nothing was written for {name}")
+        return counted.total(frames[name])
+
+    return swap, for_each(spark, frames, write)
+
+
+def recover(spark: SparkSession, location: str) -> str | None:
+    """Settle the swap of a killed run, if there is one. Returns ``FINISHED``, ``UNDONE`` or None.
+
+    A swap that had made all its renames is finished, and any other is undone.
+    """
+    with _swapping:
+        seen = None
+        while swap := Swap.pending(spark, location):
+            moves = swap.remaining_moves()
+            if seen == (swap, moves):
+                settle, outcome = (swap.undo, UNDONE) if moves else (swap.finish, FINISHED)
+                settle()
+                log.warning("the stopped export %s to %s was %s", swap.run, location, outcome)
+                return outcome
+            seen = swap, moves
+            sleep(PATIENCE_SECONDS)
+    return None

@@ -6,6 +6,7 @@ files under ``section=individuals``. Every file is a complete document.
 
 from __future__ import annotations
 
+import posixpath
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import literal, named, quoted
 from martwright.operators.triples import TYPE, Vocabulary
-from martwright.sources import filesystem
+from martwright.sources import exports, filesystem
 
 # The W3C namespaces of RDF, RDF Schema, OWL and XML Schema.
 NAMESPACES = {
@@ -60,6 +61,7 @@ def write_elements(elements: DataFrame, folder: str, vocabulary: Vocabulary) ->
 
 def read_rdf_xml(spark: SparkSession, path: str, vocabulary: Vocabulary) -> DataFrame:
     """The triples that the individuals in a file or folder have in the given vocabulary."""
+    exports.recover(spark, posixpath.dirname(path.rstrip("/")) or ".")
     links = _links(vocabulary)
     fields = [f"{quoted(name)} array<struct<`_rdf:resource`: string>>" for name in links]
     fields += [f"{quoted(attribute.name)} array<string>" for attribute in vocabulary.attributes]
