@@ -21,6 +21,18 @@ def is_float(text: Column) -> Column:
     return text.rlike(rf"^ *+{DECIMAL_NUMBER} *\z") & finite
 
 
+def plain_decimal(value: Column) -> Column:
+    """A double in the fewest digits that restore it, with a point and without an exponent."""
+    usual = value.cast("string")
+    # Java's own text may have an exponent or, if it is long, more digits than are needed.
+    attempts = F.array(*(F.format_string(f"%.{places}e", F.abs(value)) for places in range(17)))
+    exact = F.filter(attempts, lambda text: text.cast("double") == F.abs(value))
+    spelled = F.get(F.transform(F.slice(exact, 1, 1), _without_exponent), 0)
+    sign = F.when(value < 0, "-").otherwise("")
+    is_doubtful = (F.length(usual) > 16) | usual.contains("E")
+    return F.when(is_doubtful, F.concat(sign, spelled)).otherwise(usual)
+
+
 def round_half_up(value: Column, scale: int) -> Column:
     """``value`` as ``decimal(18, scale)``, halves away from zero.
 
@@ -43,3 +55,11 @@ def exact_ratio(numerator: str, denominator: str, decimal_type: str) -> Column:
 def percent_change(value: Column, base: Column) -> Column:
     """How far ``value`` lies above ``base`` in percent; null if either is null or ``base`` is 0."""
     return F.try_divide(value.cast("double") - base, base) * 100
+
+
+def _without_exponent(scientific: Column) -> Column:
+    digits = F.replace(F.substring_index(scientific, "e", 1), F.lit("."))
+    point = F.substring_index(scientific, "e", -1).cast("int") + 1
+    leading, trailing = (F.repeat(F.lit("0"), n) for n in (1 - point, point + 1 - F.length(digits)))
+    padded = F.concat(leading, digits, trailing)
+    return F.overlay(padded, F.lit("."), F.greatest(point, F.lit(1)) + 1, 0)

@@ -6,21 +6,31 @@ empty field stands for both null and empty text. None of this is Spark's default
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from martwright.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER
+from martwright.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER, plain_decimal
 from martwright.functions.sql_text import quoted
-from martwright.sources import filesystem
-from martwright.sources.exports import export
+from martwright.sources import exports, filesystem
+from martwright.sources.csv_records import files_with_wrapped_records, read_records
+from martwright.sources.text_files import write_single_file
+
+log = logging.getLogger(__name__)
+
+# Unless told otherwise, the parser takes NUL for a second escape character and drops it.
+DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
 
 # From narrowest to widest: a column gets the widest type that any of its fields needs.
 INFERRED_TYPES = ("bigint", "double", "string")
 
-# A file with line breaks inside fields cannot be split, so none should be large.
+# Files that one task can read need no search for the line breaks inside their fields.
 ROWS_PER_FILE = 500_000
 
 
@@ -45,16 +55,40 @@ def write_csv(frame: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
     )
 
 
+def write_single_csv(frame: DataFrame, path: str) -> None:
+    """Write one new UTF-8 file with a header and the rows in their order.
+
+    Only fields with a comma, quote or line break are quoted, and numbers have no exponent.
+    """
+    values = (
+        plain_decimal(F.col(quoted(name))) if kind == "double" else F.col(quoted(name))
+        for name, kind in frame.dtypes
+    )
+    header = frame.sparkSession.range(1).select(_record(map(F.lit, frame.columns))).first()[0]
+    write_single_file(frame.select(_record(values)), path, header)
+
+
 def export_csv(
-    spark: SparkSession, location: str, tables: Mapping[str, DataFrame]
+    spark: SparkSession, location: str, tables: Mapping[str, DataFrame], single_files: bool = False
 ) -> dict[str, int]:
-    """Replace the folder ``<table>.csv`` of every table, all or none. Returns their sizes."""
-    files = {f"{name}.csv": table for name, table in tables.items()}
-    return dict(zip(tables, export(spark, location, files, write_csv).values()))
+    """Replace ``<table>.csv`` for every table, all or none. Returns their sizes.
+
+    Each is a folder of parts or, with ``single_files``, one file in the order of its first column.
+    """
+    files = {
+        f"{name}.csv": _in_key_order(table) if single_files else table
+        for name, table in tables.items()
+    }
+    writer = write_single_csv if single_files else write_csv
+    return dict(zip(tables, exports.export(spark, location, files, writer).values()))
 
 
 def find_csv(spark: SparkSession, location: str, table: str) -> str | None:
-    """The path of the file or folder ``<table>.csv``; None if absent."""
+    """The path of the file or folder ``<table>.csv``; None if absent.
+
+    If an export to the location was killed midway, it is settled first.
+    """
+    exports.recover(spark, location)
     path = f"{location.rstrip('/')}/{table}.csv"
     return filesystem.escape_glob(path) if filesystem.exists(spark, path) else None
 
@@ -70,10 +104,11 @@ def require_csv(spark: SparkSession, location: str, table: str) -> str:
 def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True) -> DataFrame:
     """Load a file or folder by position into ``schema``; a malformed record fails the job.
 
-    Fields with line breaks need ``multiline``, under which each file is read by one task.
-    Deliver large sources as many files, or turn it off to let Spark split them.
+    A file larger than ``spark.sql.files.maxPartitionBytes`` is shared by many tasks. It is first
+    scanned for line breaks inside fields, and read by way of ``csv_records`` if it has any. Turn
+    ``multiline`` off to save that scan where no field can have one.
     """
-    return _reader(spark, multiline).schema(schema).csv(path)
+    return _load(spark, path, StructType.fromDDL(schema), multiline, by_name=False)
 
 
 def infer_csv(spark: SparkSession, path: str, multiline: bool = True) -> InferredCsv:
@@ -83,7 +118,7 @@ def infer_csv(spark: SparkSession, path: str, multiline: bool = True) -> Inferre
     and columns without values. Spark's own inference would also read ``1d`` or ``NaN`` as a
     number and pick a width that changes with the data.
     """
-    text = _reader(spark, multiline).option("enforceSchema", False).csv(path)
+    text = _load(spark, path, _reader(spark, multiline).csv(path).schema, multiline, by_name=True)
     columns = [quoted(name) for name in text.columns]
     found = text.agg(
         F.expr("count(*) AS rows"),
@@ -96,11 +131,79 @@ def infer_csv(spark: SparkSession, path: str, multiline: bool = True) -> Inferre
     return InferredCsv(typed, found.rows, null_counts)
 
 
+def _load(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool, by_name: bool
+) -> DataFrame:
+    """Read each file in the cheapest way that is safe. ``by_name`` checks every file's header."""
+
+    def read(paths: list[str], whole_files: bool) -> DataFrame:
+        return _reader(spark, whole_files).schema(schema).csv(paths, enforceSchema=not by_name)
+
+    small, large = _by_size(spark, path) if multiline else (set(), set())
+    if not large:
+        return read([path], multiline)
+    wrapped = files_with_wrapped_records(spark, _exactly(large))
+    parts = []
+    if flat := large - set(wrapped):
+        parts.append(read(_exactly(flat), whole_files=False))
+    if wrapped:
+        records, unruly = read_records(spark, _exactly(wrapped))
+        parts.append(_parse(records, schema, by_name))
+        for name in unruly:
+            log.warning("%s has stray quotes or carriage returns, so one task reads it", name)
+        small.update(unruly)
+    if small:
+        parts.append(read(_exactly(small), whole_files=True))
+    return reduce(DataFrame.union, parts)
+
+
+def _by_size(spark: SparkSession, path: str) -> tuple[set[str], set[str]]:
+    """The files that fit one task, and the others. Only the listing is read."""
+    is_large = F.col("length") > spark._jconf.filesMaxPartitionBytes()
+    listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path", is_large)
+    small, large = set(), set()
+    for address, too_large in listing.collect():
+        (large if too_large else small).add(unquote(address))
+    return small, large
+
+
+def _parse(records: DataFrame, schema: StructType, by_name: bool) -> DataFrame:
+    """The fields of all records but the headers, as the reader of whole files would give them."""
+    # In a file with Windows line ends, that reader also shortens those inside fields.
+    text = F.expr(r"""if(endswith(record, '\r'),
+        replace(left(record, length(record) - 1), '\r\n', '\n'), record)""")
+    # from_csv takes U+FFFF for the end of its input, unless that stands in quotes.
+    all_quoted = F.regexp_replace(text, '"((?:[^"]++|"")*+)"|([^",]++)', '"$1$2"')
+    text = F.when(text.contains("\uffff"), all_quoted).otherwise(text)
+    fields = F.from_csv(text, schema.toDDL(), DIALECT)
+    is_data = F.col("record_no") > 0
+    if by_name:
+        names = F.array(*(F.lower(fields[name]) for name in schema.names))
+        agree = names.eqNullSafe(F.array(*(F.lower(F.lit(name)) for name in schema.names)))
+        problem = F.concat(F.lit("the header differs in "), "file")
+        is_data = F.when(is_data, True).otherwise(F.assert_true(agree, problem).isNotNull())
+    return records.where(is_data).select(fields.alias("fields")).select("fields.*")
+
+
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    # Unless told otherwise, the parser takes NUL for a second escape character and drops it.
-    return spark.read.options(
-        header=True, escape='"', charToEscapeQuoteEscaping='"', multiLine=multiline, mode="FAILFAST"
-    )
+    return spark.read.options(header=True, multiLine=multiline, **DIALECT)
+
+
+def _exactly(files: Iterable[str]) -> list[str]:
+    return sorted(map(filesystem.escape_glob, files))
+
+
+def _in_key_order(table: DataFrame) -> DataFrame:
+    """Rows of equal key keep their order, which also lets several tasks share a very common key."""
+    return table.orderBy(quoted(table.columns[0]), F.monotonically_increasing_id())
+
+
+def _record(values: Iterable[Column]) -> Column:
+    def field(text: Column) -> Column:
+        enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(text.rlike(r'[,"\r\n]'), enclosed), text, F.lit(""))
+
+    return F.concat_ws(",", *(field(value.cast("string")) for value in values))
 
 
 def _type_index(column: str) -> str:

@@ -74,6 +74,13 @@ def database() -> Database:
     return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=3)
 
 
+@pytest.fixture
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Treat every file of more than two kilobytes as too large for one task."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        yield
+
+
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Treat every table as too large to broadcast."""

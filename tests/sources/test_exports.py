@@ -1,7 +1,10 @@
 """Exports as a tool sees them that knows nothing but their paths."""
 
 from collections import Counter
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 from xml.etree import ElementTree
 
 import duckdb
@@ -9,15 +12,41 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from martwright.skills import jobs
-from martwright.sources import filesystem
-from martwright.sources.csv_files import export_csv
+from martwright.sources import exports, filesystem
+from martwright.sources.csv_files import export_csv, find_csv, write_csv
 from martwright.sources.rdf_xml import NAMESPACES
 from tests.skills import example
 
 
 def sizes(target):
     counts = (f"SELECT count(*) FROM read_csv('{target}/{name}.csv/**/*.csv')" for name in "ab")
-    return [duckdb.sql(count).fetchall()[0][0] for count in counts]
+    return [duckdb.sql(statement).fetchall()[0][0] for statement in counts]
+
+
+def export_rows(spark, target, size):
+    return export_csv(spark, target, dict.fromkeys("ab", spark.range(size, numPartitions=1)))
+
+
+@contextmanager
+def stopped(at, for_good, after_renaming=False):
+    """Interrupt the rename with a given number. A killed run can make no later one either."""
+    move, numbers = filesystem.move, count()
+
+    def stopping(*arguments):
+        number = next(numbers)
+        stops = number == at or (for_good and number > at)
+        if not stops or after_renaming:
+            move(*arguments)
+        if stops:
+            raise KeyboardInterrupt
+
+    with patch.object(filesystem, "move", stopping), pytest.raises(KeyboardInterrupt):
+        yield
+
+
+@pytest.fixture(autouse=True)
+def no_patience(monkeypatch):
+    monkeypatch.setattr(exports, "PATIENCE_SECONDS", 0)
 
 
 def test_a_new_export_takes_the_place_of_the_last(spark, target):
@@ -46,6 +75,62 @@ def test_an_export_that_fails_in_writing_or_in_moving_leaves_the_last(spark, tar
     assert sizes(target) == [3, 4]
 
 
+@pytest.mark.parametrize("after_renaming", [False, True])
+def test_an_interrupt_at_any_rename_leaves_one_whole_export(spark, target, after_renaming):
+    export_rows(spark, target, 3)
+    for rename in range(5):
+        with stopped(rename, for_good=False, after_renaming=after_renaming):
+            export_rows(spark, target, 9)
+        on_record = after_renaming and rename == 4
+        assert sizes(target) == [9 if on_record else 3] * 2
+        assert exports.recover(spark, target) is None
+
+
+def test_the_next_load_repairs_an_export_killed_at_any_rename(spark, target):
+    export_rows(spark, target, 3)
+    for rename in range(5):
+        with stopped(rename, for_good=True):
+            export_rows(spark, target, 9)
+        assert find_csv(spark, target, "b") is not None
+        assert sizes(target) == [9 if rename == 4 else 3] * 2
+        assert exports.Swap.pending(spark, target) is None
+
+
+def test_a_repair_that_is_killed_after_each_rename_still_gets_done(spark, target):
+    export_rows(spark, target, 3)
+    with stopped(3, for_good=True):
+        export_rows(spark, target, 9)
+    for _ in range(3):
+        with stopped(1, for_good=True):
+            exports.recover(spark, target)
+    assert (exports.recover(spark, target), sizes(target)) == (exports.UNDONE, [3, 3])
+
+
+def test_a_killed_first_export_leaves_nothing_and_the_next_one_succeeds(spark, target):
+    with stopped(1, for_good=True):
+        export_rows(spark, target, 3)
+    assert find_csv(spark, target, "a") is None
+    with stopped(1, for_good=True):
+        export_rows(spark, target, 3)
+    assert list(export_rows(spark, target, 9).values()) == sizes(target) == [9, 9]
+
+
+def test_a_swap_that_is_still_moving_is_left_to_its_own_run(spark, target, monkeypatch):
+    export_rows(spark, target, 3)
+    frames = dict.fromkeys(["a.csv", "b.csv"], spark.range(9))
+    swap, _ = exports.stage(spark, target, frames, write_csv)
+    swap.begin()
+
+    def one_more_step(_):
+        if moves := swap.remaining_moves():
+            filesystem.move(spark, *moves[0])
+        else:
+            swap.finish()
+
+    monkeypatch.setattr(exports, "sleep", one_more_step)
+    assert (exports.recover(spark, target), sizes(target)) == (None, [9, 9])
+
+
 def test_after_two_rdf_exports_every_subject_is_in_one_file(spark, tmp_path, target):
     source = example.as_parquet(tmp_path / "source")
     for _ in range(2):
