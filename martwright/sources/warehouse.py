@@ -18,11 +18,12 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.parallel import for_each
@@ -35,13 +36,21 @@ log = logging.getLogger(__name__)
 # An appended table is compacted when it has more folders than this.
 MOST_FOLDERS = 32
 
+# With a file open for each of its few partitions, a task need not sort its rows by partition.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 @dataclass(frozen=True)
 class TableFiles:
-    """The row count of each of a table's folders, oldest first."""
+    """The row count of each of a table's folders, oldest first.
+
+    ``layout`` says how the rows are dealt among the files, and ``release`` is the last that wrote.
+    """
 
     schema: dict
     folders: dict[str, int]
+    layout: dict = field(default_factory=dict)
+    release: int = 0
 
 
 @dataclass
@@ -80,24 +89,53 @@ class Namespace:
         """A table's size, as counted while it was written."""
         return sum(self.manifest.tables[table].folders.values())
 
+    def layout(self, table: str) -> dict:
+        """How a table's rows are dealt among its files; empty for a plain or absent table."""
+        return self.manifest.tables[table].layout if table in self else {}
+
+    def written_in(self, table: str) -> int:
+        """The number of the last release that wrote a table; 0 if none is known."""
+        return self.manifest.tables[table].release if table in self else 0
+
     def read(self, table: str, if_absent: str | None = None) -> DataFrame:
         """A Parquet table's rows. With a schema in ``if_absent``, a missing table is empty."""
         if if_absent is not None and table not in self:
             return empty_frame(self.spark, if_absent)
-        folders = map(filesystem.escape_glob, self.folders(table))
-        schema = StructType.fromJson(self.manifest.tables[table].schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        folders, column = self.folders(table), self.layout(table).get("partitioned_by")
+        if column is None:
+            return self.read_folders(table, self.manifest.tables[table].folders)
+        schema = self._schema(table).add(f"{column}_hex", "string")
+        files = self.spark.read.schema(schema).parquet(*map(filesystem.escape_glob, folders))
+        # As an expression of the folder's name, the column lets any filter on it skip folders.
+        value = F.unhex(F.substr(f"{column}_hex", F.lit(2))).cast("string")
+        return files.withColumn(column, value).drop(f"{column}_hex")
+
+    def read_folders(self, table: str, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of a table's folders, named as in the manifest."""
+        paths = (filesystem.escape_glob(f"{self.location}/{folder}") for folder in folders)
+        return self.spark.read.schema(self._schema(table)).parquet(*paths)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier releases and earlier failed runs that no current table uses."""
         in_use = {folder for files in self.manifest.tables.values() for folder in files.folders}
+        partly_used = {folder.rpartition("/")[0] for folder in in_use}
+
+        def inside(folder: str) -> list[str]:
+            names = filesystem.list_names(self.spark, f"{self.location}/{folder}")
+            return [f"{folder}/{name}" for name in names]
+
         return [
-            f"{self.location}/{table}/{name}"
+            f"{self.location}/{part}"
             for table in self.manifest.tables
-            for name in filesystem.list_names(self.spark, f"{self.location}/{table}")
-            if f"{table}/{name}" not in in_use and name < f"{self.manifest.number + 1:010d}"
+            for folder in inside(table)
+            if folder < f"{table}/{self.manifest.number + 1:010d}"
+            for part in (inside(folder) if folder in partly_used else [folder])
+            if part not in in_use
         ]
 
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self.manifest.tables[table].schema)
+
     def _manifest_path(self, number: int) -> str:
         return f"{self.location}/_releases/{number:010d}.json"
 
@@ -130,6 +168,24 @@ class Release(Namespace):
         """Make ``frame`` the table's whole content, creating it if absent. Returns its size."""
         return self._write(table, frame, kept={})
 
+    def replace_partitioned(self, table: str, frame: DataFrame, column: str) -> int:
+        """Like ``replace``, with a folder for each of the few values of a text column.
+
+        Folders are named by the value's bytes in hex, as not every file system takes every letter.
+        """
+        folder, name = self.new_folder(table), f"{column}_hex"
+        counted = CountedRows(frame)
+        named = counted.frame.withColumn(name, F.concat(F.lit("x"), F.hex(column)))
+        with settings(frame.sparkSession, UNSORTED_WRITES):
+            named.write.partitionBy(name).parquet(f"{self.location}/{folder}")
+        folders = {folder: counted.total(frame)}
+        return self.register(table, frame.schema, folders, {"partitioned_by": column})
+
+    def alias(self, name: str, table: str) -> int:
+        """Make ``name`` a table of the files that ``table`` has now. Returns its size."""
+        files = self.manifest.tables[table]
+        return self.register(name, self._schema(table), files.folders, files.layout)
+
     def replace_all(self, frames: Mapping[str, DataFrame]) -> dict[str, int]:
         """Replace several tables at the same time. Returns their sizes."""
         return for_each(self.spark, frames, lambda table: self.replace(table, frames[table]))
@@ -139,7 +195,9 @@ class Release(Namespace):
         if table not in self:
             return self.replace(table, frame)
         files = self.manifest.tables[table]
-        stored = StructType.fromJson(files.schema).simpleString()
+        if files.layout:
+            raise ValueError(f"rows cannot be appended to the partitions or buckets of {table}")
+        stored = self._schema(table).simpleString()
         if frame.schema.simpleString() != stored:
             raise ValueError(f"rows for {table} at {self.location} must have the type {stored}")
         return self._write(table, frame, kept=files.folders)
@@ -149,18 +207,16 @@ class Release(Namespace):
 
         The table shows the columns in ``schema``. Returns the other rows, with all columns.
         """
-        folder = self._new_folder(table)
+        folder = self.new_folder(table)
         marked = frame.withColumn("belongs", belongs.eqNullSafe(True))
         counted = CountedRows(marked, "count_if(belongs)")
-        # With a file open for either kind of row, Spark need not sort the rows by kind.
-        with settings(frame.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        with settings(frame.sparkSession, UNSORTED_WRITES):
             counted.frame.write.partitionBy("belongs").parquet(f"{self.location}/{folder}")
         inside, outside = f"{folder}/belongs=true", f"{folder}/belongs=false"
         for part in (inside, outside):
             file_system, path = filesystem.locate(self.spark, f"{self.location}/{part}")
             file_system.mkdirs(path)
-        self.written[table] = counted.total(marked)
-        self.manifest.tables[table] = TableFiles(schema.jsonValue(), {inside: self.written[table]})
+        self.register(table, schema, {inside: counted.total(marked)})
         others = filesystem.escape_glob(f"{self.location}/{outside}")
         return self.spark.read.schema(frame.schema).parquet(others)
 
@@ -176,20 +232,28 @@ class Release(Namespace):
         sizes, first = [size for _, size in folders], 0
         while first < len(sizes) - 2 and sizes[first] > sum(sizes[first + 1 :]):
             first += 1
-        newest = map(filesystem.escape_glob, self.folders(table)[first:])
-        reader = self.spark.read.schema(StructType.fromJson(self.manifest.tables[table].schema))
-        self._write(table, reader.parquet(*newest), kept=dict(folders[:first]))
+        newest = self.read_folders(table, dict(folders[first:]))
+        self._write(table, newest, kept=dict(folders[:first]))
 
-    def _new_folder(self, table: str) -> str:
+    def new_folder(self, table: str) -> str:
+        """An unused folder for files of a table, named as in the manifest."""
         return f"{table}/{self.manifest.number:010d}-{uuid.uuid4().hex[:12]}"
 
+    def register(
+        self, table: str, schema: StructType, folders: dict[str, int], layout: dict | None = None
+    ) -> int:
+        """Make some folders, given with their row counts, a table's content. Returns its size."""
+        files = TableFiles(schema.jsonValue(), folders, layout or {}, self.manifest.number)
+        self.manifest.tables[table], self.written[table] = files, sum(folders.values())
+        return self.written[table]
+
     def _write(self, table: str, frame: DataFrame, kept: dict[str, int]) -> int:
-        folder = self._new_folder(table)
+        folder = self.new_folder(table)
         counted = CountedRows(frame)
         counted.frame.write.parquet(f"{self.location}/{folder}")
-        rows = self.written[table] = counted.total(frame)
-        folders = kept if kept and not rows else {**kept, folder: rows}
-        self.manifest.tables[table] = TableFiles(frame.schema.jsonValue(), folders)
+        rows = counted.total(frame)
+        self.register(table, frame.schema, kept if kept and not rows else {**kept, folder: rows})
+        self.written[table] = rows
         return rows
 
 

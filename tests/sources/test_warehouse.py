@@ -7,8 +7,9 @@ import pytest
 
 from martwright.sources import filesystem, warehouse
 from martwright.sources.catalog import register_views
+from martwright.sources.frames import small_frame
 from martwright.sources.warehouse import Namespace, publishing
-from tests.support import rows
+from tests.support import partitions_read, rows
 
 
 def publish(spark, location, **sizes):
@@ -111,3 +112,24 @@ def test_published_tables_can_be_queried_in_sql(spark, target):
     publish(spark, target, published_numbers=4)
     assert register_views(Namespace(spark, target)) == ["published_numbers"]
     assert spark.sql("SELECT sum(id) FROM published_numbers").first()[0] == 6
+
+
+def test_any_text_can_name_a_partition_and_filters_skip_the_others(spark, target):
+    values = [None, "", "007", "a/b=c%", "относится_к_объекту"]
+    records = [(value, number) for value in values for number in range(2)]
+    with publishing(spark, target) as release:
+        written = small_frame(spark, records, "kind string, number int")
+        assert release.replace_partitioned("a", written, "kind") == 10
+        assert release.replace_partitioned("none", written.limit(0), "kind") == 0
+    stored = Namespace(spark, target)
+    assert (rows(stored.read("a")), rows(stored.read("none"))) == (records, [])
+    assert all(str(path).isascii() for path in Path(target).rglob("*"))
+    assert partitions_read(stored.read("a").where("kind LIKE 'о%' OR kind = '007'")) == 2
+
+
+def test_the_folder_of_a_split_table_is_not_offered_for_removal(spark, target):
+    numbers = spark.range(4)
+    with publishing(spark, target) as release:
+        release.split("a", numbers, numbers.id < 2, numbers.schema)
+    [spare] = Namespace(spark, target).superseded_folders()
+    assert spare.endswith("/belongs=false")

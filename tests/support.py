@@ -84,6 +84,12 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def partitions_read(frame: DataFrame) -> int:
+    """How many partition folders the one file scan behind ``frame`` opens."""
+    scan = frame._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    return scan.selectedPartitions().partitionCount()
+
+
 def _sort_key(row: tuple) -> list[tuple]:
     return [(value is not None, value) for value in row]
 
