@@ -88,6 +88,17 @@ def sync_grades(
     return grade_mart.synchronise(logs, database or Database.from_environment(), run_time)
 
 
+def write_grade_script(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    run_time: datetime,
+    table: str = f"marts.{grade_mart.DATABASE_TABLE}",
+) -> dict[str, int]:
+    """Write final grades as SQL files of batched upserts, for PostgreSQL 9.5 or later."""
+    return grade_mart.export_script(read_table(spark, source, "user_logs"), target, table, run_time)
+
+
 def send_grades(
     spark: SparkSession, source: str, database: Database | None = None
 ) -> dict[str, int]:

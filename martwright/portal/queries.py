@@ -15,6 +15,7 @@ from martwright.portal import audits, estimates, grade_mart, jobs, performance_m
 from martwright.portal.failure_risk import score_failure_risk
 from martwright.portal.study_patterns import study_patterns
 from martwright.sources.scratch import materialize, scratch_folder
+from martwright.sources.sql_scripts import read_upserts
 from martwright.sources.tables import read_table, read_tables
 from martwright.sources.warehouse import Namespace
 
@@ -36,6 +37,17 @@ def student_grade_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return Namespace(spark, target).read(grade_mart.TABLE)
 
 
+def grade_mart_upsert_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tuple of the grade mart's upsert script, as read back from its files."""
+    target = scratch_folder(spark, "grade-script")
+    jobs.write_grade_script(spark, data_dir, target, RUN_TIME)
+    return read_upserts(spark, target, grade_mart.SCRIPT).selectExpr(
+        "bigint(split_part(substr(row_values, 2), ',', 1)) AS student_id",
+        "bigint(split_part(row_values, ',', 2)) AS course_id",
+        "*",
+    )
+
+
 def performance_mart_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The performance mart after a first run under the quartile rules."""
     return _first_performance_mart(spark, data_dir, "quartile")

@@ -143,6 +143,14 @@ HAVING max(namer_level) IN ('2', '3', '4', '5')
 
 GRADE_MART = f"SELECT *, TIMESTAMP '2026-07-01 02:00:00' AS last_update FROM ({FINAL_GRADES})"
 
+GRADE_MART_TUPLES = f"""
+SELECT student_id, course_id,
+    '(' || concat_ws(',', student_id, course_id, coalesce(department_id::VARCHAR, 'NULL'),
+        coalesce(semester::VARCHAR, 'NULL'), coalesce(course_year::VARCHAR, 'NULL'), final_grade,
+        chr(39) || last_update || chr(39)) || ')' AS row_values
+FROM ({GRADE_MART})
+"""
+
 GRADE_TOTALS_WITH_DEFAULTS = f"""
 SELECT student_id, course_id, max(namer_level)::INT AS final_grade,
     sum(s_all)::BIGINT AS total_events, 0::BIGINT AS total_course_views,
