@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from martwright.estate.deals import located_deals
+from martwright.estate.market import Deals
 from martwright.functions.sql_text import named
 from martwright.operators.joins import lookup
 from martwright.operators.quantiles import exact_quantiles
@@ -18,7 +19,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_REACH = 1.5
 
 
-def district_prices(transactions: DataFrame, properties: DataFrame, district: Column) -> DataFrame:
+def district_prices(transactions: Deals, properties: DataFrame, district: Column) -> DataFrame:
     """Each deal's district and price, stored because the plots read them several times."""
     deals = located_deals(transactions, properties, district)
     return materialize(deals.selectExpr("transaction_id", "district", "price")).frame

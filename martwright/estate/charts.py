@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.estate.deals import located_deals
+from martwright.estate.market import Deals, with_property
 from martwright.functions.addresses import lenient_district
 from martwright.functions.dates import quarter_start
 from martwright.functions.sql_text import named
-from martwright.operators.joins import lookup
 from martwright.operators.ranking import with_sort_order
 from martwright.sources.scratch import checkpoint
 
@@ -42,10 +42,10 @@ def deals_by_property_type(mart: DataFrame) -> DataFrame:
     return with_sort_order(counts, F.desc("total_deals"), "property_type")
 
 
-def sized_deals(transactions: DataFrame, properties: DataFrame) -> DataFrame:
+def sized_deals(transactions: Deals, properties: DataFrame) -> DataFrame:
     """The deals of known properties, with their type and area."""
     sizes = properties.select("property_id", "property_type", "area")
-    return lookup(transactions, sizes, "property_id")
+    return with_property(transactions, sizes)
 
 
 def trend_sums(deals: DataFrame) -> DataFrame:

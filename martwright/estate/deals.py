@@ -4,28 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+from martwright.estate.market import Deals, with_property
 from martwright.functions.addresses import CHART_PREFIXES, OTHER_DISTRICT, strict_district
 from martwright.functions.dates import quarter_number
 from martwright.functions.sql_text import literal
-from martwright.operators.joins import lookup
 
 
-def located_deals(transactions: DataFrame, properties: DataFrame, district: Column) -> DataFrame:
+def located_deals(transactions: Deals, properties: DataFrame, district: Column) -> DataFrame:
     """The deals of known properties for which the address rule ``district`` finds one.
 
     The rule runs once per property, ahead of the join, so no address is copied to its deals.
     """
     located = properties.select("property_id", district.alias("district"), "property_type", "area")
     found = located.where(f"district != {literal(OTHER_DISTRICT)}")
-    return lookup(transactions, found, "property_id")
+    return with_property(transactions, found)
 
 
-def deal_facts(transactions: DataFrame, properties: DataFrame) -> DataFrame:
+def deal_facts(transactions: Deals, properties: DataFrame) -> DataFrame:
     """One row per deal in a district, with its price per square metre and quarter."""
     return as_facts(located_deals(transactions, properties, strict_district("address")))
 
 
-def sales(transactions: DataFrame, properties: DataFrame) -> DataFrame:
+def sales(transactions: Deals, properties: DataFrame) -> DataFrame:
     """The deals of known properties, with all that the mart and every chart need of both.
 
     ``district`` follows the mart's address rule and ``chart_district`` the box plot's; each is
@@ -36,8 +36,8 @@ def sales(transactions: DataFrame, properties: DataFrame) -> DataFrame:
         "chart_district": strict_district("address", CHART_PREFIXES),
     }
     described = properties.withColumns(rules).select("property_id", "property_type", "area", *rules)
-    deals = transactions.select("transaction_id", "property_id", "deal_date", "price")
-    return lookup(deals, described.replace(OTHER_DISTRICT, None, list(rules)), "property_id")
+    joined = with_property(transactions, described.replace(OTHER_DISTRICT, None, list(rules)))
+    return joined.select("transaction_id", "deal_date", "price", *described.columns)
 
 
 def as_facts(deals: DataFrame) -> DataFrame:

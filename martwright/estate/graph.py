@@ -50,6 +50,9 @@ ATTRIBUTES = {
     Predicate("новая_цена", PRICE, "int"): "new_price",
 }
 
+# The attributes by which people know an individual.
+NAMES = tuple(label for label, value in ATTRIBUTES.items() if value in ("full_name", "address"))
+
 VOCABULARY = Vocabulary(
     iri="urn:martwright:estate",
     classes=tuple(ID_PREFIXES),

@@ -17,6 +17,7 @@ from martwright.estate import (
     graph,
     jobs,
     listings,
+    market,
     networks,
     ownership,
     price_mart,
@@ -35,8 +36,9 @@ from martwright.functions.addresses import CHART_PREFIXES, lenient_district, str
 from martwright.functions.sql_text import literal, named
 from martwright.operators.checks import report_too_large
 from martwright.operators.joins import lookup
-from martwright.operators.triples import class_graph
+from martwright.operators.triples import class_graph, class_instances
 from martwright.sources.csv_files import read_csv, require_csv
+from martwright.sources.csv_records import read_records
 from martwright.sources.scratch import checkpoint, scratch_folder
 from martwright.sources.tables import SCHEMAS, read_table, read_tables
 from martwright.sources.warehouse import Namespace
@@ -93,6 +95,12 @@ def estate_class_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_graph(spark, graph.VOCABULARY, estate.link_counts())
 
 
+def estate_class_instances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published graph's owners and properties, from its partitions of types and names alone."""
+    triples = estate_graph_build(spark, data_dir)
+    return class_instances(triples, [graph.OWNER, graph.PROPERTY], graph.NAMES)
+
+
 def estate_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties as read back from their CSV export."""
     target = scratch_folder(spark, "export")
@@ -117,6 +125,16 @@ def estate_file_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def estate_single_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the four tables' single CSV files, with its place in its file."""
+    files = scratch_folder(spark, "single-files")
+    jobs.hand_over(spark, data_dir, files, single_files=True)
+    paths = [require_csv(spark, files, EXCHANGE_NAMES.file_of(name)) for name in TABLES]
+    return read_records(spark, paths).frame.selectExpr(
+        "substring_index(file, '/', -1) AS file_name", "record_no", "record AS record_text"
+    )
+
+
 def address_district_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's district under the mart's and the chart's address rule."""
     return read_table(spark, data_dir, PROPERTIES).select(
@@ -134,7 +152,14 @@ def address_district_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deal_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal with its district, property type, unit price and quarter."""
-    return deals.deal_facts(*_market(spark, data_dir))
+    return deals.deal_facts(*market.read_market(spark, data_dir))
+
+
+def deal_facts_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deal facts, joined without a shuffle after both tables were bucketed by property."""
+    target = scratch_folder(spark, "market")
+    market.bucket_by_property(spark, data_dir, target)
+    return deal_facts(spark, target)
 
 
 def quarterly_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +190,7 @@ def approx_district_price_quartiles(spark: SparkSession, data_dir: str) -> DataF
 
 def quarterly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market's unit price per quarter and property type."""
-    return charts.quarterly_price_trend(charts.sized_deals(*_market(spark, data_dir)))
+    return charts.quarterly_price_trend(charts.sized_deals(*market.read_market(spark, data_dir)))
 
 
 def district_price_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,12 +205,12 @@ def district_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The districts that the tolerant address rule finds."""
-    return charts.district_coverage(*_market(spark, data_dir))
+    return charts.district_coverage(*_deals_and_properties(spark, data_dir))
 
 
 def predict_deal_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal's price as a model of earlier deals would have put it."""
-    return value_deals(*_market(spark, data_dir)).predictions
+    return value_deals(*_deals_and_properties(spark, data_dir)).predictions
 
 
 def price_history_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,10 +270,10 @@ def audit_ownership_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_deal_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals whose seller has no title or is also the buyer."""
-    return audits.deal_party_problems(*_market(spark, data_dir))
+    return audits.deal_party_problems(*_deals_and_properties(spark, data_dir))
 
 
-def _market(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _deals_and_properties(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, TRANSACTIONS, PROPERTIES)
 
 
@@ -258,4 +283,4 @@ def _all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def _chart_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     district = strict_district("address", CHART_PREFIXES)
-    return boxplots.district_prices(*_market(spark, data_dir), district)
+    return boxplots.district_prices(*market.read_market(spark, data_dir), district)

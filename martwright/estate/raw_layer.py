@@ -2,10 +2,15 @@
 
 A table is first stored as it comes and audited on its key columns alone. It is rewritten only if
 something is wrong, so whole rows of a sound delivery are never shuffled.
+
+The table as it came stays available as ``delivered_<table>``, and its file's checksum is recorded.
+A file that comes again unchanged is not parsed. Its table is audited again only if one that it
+refers to has changed, and then from the delivered rows, as a former reject may now be sound.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -22,6 +27,7 @@ from martwright.sources.csv_files import find_csv, infer_csv, require_csv
 from martwright.sources.frames import empty_frame, small_frame
 from martwright.sources.scratch import Stored, checkpoint
 from martwright.sources.tables import SCHEMAS
+from martwright.sources.text_files import checksum
 from martwright.sources.warehouse import Release, publishing
 
 log = logging.getLogger(__name__)
@@ -32,6 +38,8 @@ REPORT = "load_report"
 REPORT_SCHEMA = """
     table_name string, status string, rows_read bigint, repeated_key_rows bigint,
     dangling_rows bigint, rows_loaded bigint, note string"""
+SOURCES = "source_files"
+SOURCES_SCHEMA = "table_name string, checksum string, read_as string, parsed boolean"
 COLUMNS_SCHEMA = """
     table_name string, column_name string, column_no int, inferred_type string,
     null_count bigint, row_count bigint"""
@@ -45,6 +53,14 @@ class _Sifted(NamedTuple):
     reject_count: int
 
 
+class _Outcome(NamedTuple):
+    """How many rows of a table broke its key and its references, and their quarantine records."""
+
+    repeated: int
+    dangling: int
+    rejects: DataFrame
+
+
 def load(
     spark: SparkSession,
     source: str,
@@ -66,25 +82,36 @@ def load(
     if missing:
         log.warning("%s has no file for %s", source, ", ".join(missing))
 
+    read_as = json.dumps({"headers": own_columns, "multiline": multiline}, sort_keys=True)
     with publishing(spark, target) as release:
+        known = {row[:3] for row in release.read(SOURCES, if_absent=SOURCES_SCHEMA).collect()}
 
-        def store(name: str) -> int:
-            content = infer_csv(spark, paths[name], multiline).frame
-            return release.replace(name, content.withColumnsRenamed(own_columns))
+        def receive(name: str) -> tuple[str, str, str, bool]:
+            version = name, checksum(spark, paths[name]), read_as
+            if is_new := version not in known:
+                content = infer_csv(spark, paths[name], multiline).frame
+                release.replace(name, content.withColumnsRenamed(own_columns))
+                release.alias(_delivered(name), name)
+            return *version, is_new
 
-        rows_read = for_each(spark, paths, store)
-        delivered = {name: release.read(name, if_absent=SCHEMAS[name]) for name in TABLES}
-        outcomes = for_each(spark, paths, lambda name: _validate(release, name, delivered, strict))
+        sources = for_each(spark, paths, receive).values()
+        parsed = {name for name, *_, is_new in sources if is_new}
+        log.info("files parsed: %s; unchanged: %s", sorted(parsed), sorted(paths.keys() - parsed))
+        outcomes = _audit(release, list(paths), parsed, strict)
 
         report = [(name, "missing", None, None, None, None, None) for name in missing]
         quarantine = empty_frame(spark, QUARANTINE_SCHEMA)
-        for name, (keys, references) in outcomes.items():
-            counts = keys.reject_count, references.reject_count, release.row_count(name)
-            report.append((name, "loaded", rows_read[name], *counts, _note(release, name, missing)))
-            quarantine = quarantine.union(keys.rejects).union(references.rejects)
-        report_table = small_frame(spark, report, REPORT_SCHEMA)
-        release.replace_all({QUARANTINE: quarantine, REPORT: report_table})
-    return release.written
+        for name, (*rejected, rejects) in outcomes.items():
+            counts = release.row_count(_delivered(name)), *rejected, release.row_count(name)
+            report.append((name, "loaded", *counts, _note(release, name, missing)))
+            quarantine = quarantine.union(rejects)
+        records = {
+            QUARANTINE: quarantine,
+            REPORT: small_frame(spark, report, REPORT_SCHEMA),
+            SOURCES: small_frame(spark, sources, SOURCES_SCHEMA),
+        }
+        release.replace_all(records)
+    return {name: release.row_count(name) for name in (*paths, QUARANTINE, REPORT)}
 
 
 def describe_sources(spark: SparkSession, source: str) -> DataFrame:
@@ -110,18 +137,48 @@ def _note(release: Release, name: str, missing: list[str]) -> str | None:
     return "; ".join(notes) or None
 
 
-def _validate(
-    release: Release, name: str, delivered: Mapping[str, DataFrame], strict: bool
-) -> tuple[_Sifted, _Sifted]:
-    """Check a table's key and then its references, and store it again without the rejects."""
-    keys = _one_row_per_key(delivered[name], name)
-    parents = {column: delivered[parent] for column, parent in FOREIGN_KEYS.get(name, {}).items()}
+def _delivered(name: str) -> str:
+    return f"delivered_{name}"
+
+
+def _audit(
+    release: Release, received: list[str], parsed: set[str], strict: bool
+) -> dict[str, _Outcome]:
+    """Validate the tables that are new or refer to a new one. The others' last outcome stands."""
+    affected = [name for name in received if parsed & {name, *FOREIGN_KEYS.get(name, {}).values()}]
+    for name in affected:
+        release.alias(name, _delivered(name))
+    tables = {name: release.read(name, if_absent=SCHEMAS[name]) for name in TABLES}
+
+    def judge(name: str) -> _Outcome:
+        if name in affected:
+            outcome, passed = _validate(name, tables)
+        else:
+            outcome, passed = _last_outcome(release, name), None
+        if rejected := outcome.repeated + outcome.dangling:
+            if strict:
+                raise IntegrityError(f"{rejected} rows of {name} break its key or a reference")
+            if passed is not None:
+                release.replace(name, passed)
+        return outcome
+
+    return for_each(release.spark, received, judge)
+
+
+def _validate(name: str, tables: Mapping[str, DataFrame]) -> tuple[_Outcome, DataFrame]:
+    """Check a table's key and then its references. Also returns the rows that pass both."""
+    keys = _one_row_per_key(tables[name], name)
+    parents = {column: tables[parent] for column, parent in FOREIGN_KEYS.get(name, {}).items()}
     references = _without_dangling(keys.passed, name, parents)
-    if rejected := keys.reject_count + references.reject_count:
-        if strict:
-            raise IntegrityError(f"{rejected} rows of {name} break its key or a reference")
-        release.replace(name, references.passed)
-    return keys, references
+    rejects = keys.rejects.union(references.rejects)
+    return _Outcome(keys.reject_count, references.reject_count, rejects), references.passed
+
+
+def _last_outcome(release: Release, name: str) -> _Outcome:
+    report, rejects = (
+        release.read(record).where(F.col("table_name") == name) for record in (REPORT, QUARANTINE)
+    )
+    return _Outcome(*report.select("repeated_key_rows", "dangling_rows").first(), rejects)
 
 
 def _one_row_per_key(table: DataFrame, name: str) -> _Sifted:

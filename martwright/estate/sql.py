@@ -407,3 +407,30 @@ WHERE deal.property_id IS NOT DISTINCT FROM sold.property_id
     AND seller_id IS NOT DISTINCT FROM seller.owner_id
     AND buyer_id IS NOT DISTINCT FROM buyer.owner_id
 """
+
+NAMED_INDIVIDUALS = """
+SELECT 'Владелец' AS class_name, 'Владелец_' || owner_id AS individual, full_name AS display_name
+FROM estate_owners
+UNION ALL SELECT 'ОбъектНедвижимости', 'Объект_' || property_id, address FROM estate_properties
+"""
+
+
+def _csv_records(file: str, table: str) -> str:
+    return rf"""
+    SELECT '{file}.csv' AS file_name, 0::BIGINT AS record_no, string_agg(
+        CASE name WHEN 'deal_date' THEN 'date' WHEN 'floor_no' THEN 'floor' ELSE name END,
+        ',' ORDER BY cid) AS record_text
+    FROM pragma_table_info('{table}')
+    UNION ALL
+    SELECT '{file}.csv', row_number() OVER (ORDER BY key), array_to_string([
+        if(regexp_matches(f, '[,"\r\n]'), '"' || replace(f, '"', '""') || '"', coalesce(f, ''))
+        FOR f IN fields], ',')
+    FROM (SELECT #1 AS key, list_value(UNPACK(COLUMNS(*)::VARCHAR)) AS fields FROM {table})"""
+
+
+SINGLE_FILE_RECORDS = f"""
+{_csv_records("owners", "estate_owners")}
+UNION ALL {_csv_records("properties", "estate_properties")}
+UNION ALL {_csv_records("price_history", "price_history")}
+UNION ALL {_csv_records("transactions", "estate_transactions")}
+"""

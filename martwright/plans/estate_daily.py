@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from martwright.estate import jobs, raw_layer
+from martwright.estate import jobs, market, raw_layer
 from martwright.estate.tables import TABLES
 from martwright.plans.stages import RowCounts, run_stages
 from martwright.sources.csv_files import require_csv
@@ -20,15 +20,23 @@ def run(
     run_id: str,
     stop_after: str | None = None,
     multiline: bool = True,
+    bucketed: bool = False,
 ) -> dict[str, RowCounts]:
-    """Run the stages load, mart and charts; the same run id resumes, a new one starts afresh."""
+    """Run the stages load, mart and charts; the same run id resumes, a new one starts afresh.
+
+    If bucketed, the load also leaves deals and properties in the same buckets, so that neither the
+    later stages nor other reports shuffle them.
+    """
     raw, mart, charts = (f"{target}/{namespace}" for namespace in (RAW, MART, CHARTS))
 
     def load() -> RowCounts:
         # A mart of today's deals and yesterday's properties would look right and be wrong.
         for table in TABLES:
             require_csv(spark, source, table)
-        return raw_layer.load(spark, source, raw, multiline=multiline)
+        counts = raw_layer.load(spark, source, raw, multiline=multiline)
+        if bucketed:
+            market.bucket_by_property(spark, raw, raw)
+        return counts
 
     def write_charts() -> RowCounts:
         return jobs.require_all_charts(jobs.write_chart_datasets(spark, raw, mart, charts))

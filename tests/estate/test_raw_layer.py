@@ -1,6 +1,7 @@
 """Reloading the raw layer from small CSV files with faults that are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -111,3 +112,57 @@ def test_sources_are_described_column_by_column(spark, tmp_path):
         (TRANSACTIONS, "notary", 7, "string", 2, 2),
         (TRANSACTIONS, "price", 6, "bigint", 1, 2),
     ]
+
+
+def state(spark, target):
+    layer = Namespace(spark, target)
+    names = *SOUND, raw_layer.QUARANTINE, raw_layer.REPORT
+    return {name: rows(layer.read(name)) for name in names}
+
+
+@pytest.fixture
+def parsed(monkeypatch):
+    """The names of the files that have been parsed."""
+    names, infer_csv = [], raw_layer.infer_csv
+
+    def watching(spark, path, multiline):
+        names.append(Path(path).stem)
+        return infer_csv(spark, path, multiline)
+
+    monkeypatch.setattr(raw_layer, "infer_csv", watching)
+    return names
+
+
+def test_unchanged_files_are_not_parsed_again_and_give_the_same_report(
+    spark, tmp_path, target, parsed
+):
+    counts = raw_layer.load(spark, write_csv_files(tmp_path / "monday", **FAULTY), target)
+    before, folders = state(spark, target), Namespace(spark, target).folders(TRANSACTIONS)
+    parsed.clear()
+    again = write_csv_files(tmp_path / "tuesday", **FAULTY)
+    assert raw_layer.load(spark, again, target) == counts
+    assert (parsed, state(spark, target)) == ([], before)
+    assert Namespace(spark, target).folders(TRANSACTIONS) == folders
+    with pytest.raises(IntegrityError):
+        raw_layer.load(spark, again, target, strict=True)
+
+
+def test_a_changed_parent_revives_and_rejects_rows_of_unchanged_files(
+    spark, tmp_path, target, parsed
+):
+    raw_layer.load(spark, write_csv_files(tmp_path / "monday", **FAULTY), target)
+    parsed.clear()
+    renumbered = {**FAULTY, PROPERTIES: ["9" + FAULTY[PROPERTIES][0][1:]]}
+    tuesday = write_csv_files(tmp_path / "tuesday", **renumbered)
+    raw_layer.load(spark, tuesday, target)
+    assert parsed == [PROPERTIES]
+    assert rows(Namespace(spark, target).read(PRICES), "price_history_id") == [(2,)]
+    raw_layer.load(spark, tuesday, str(tmp_path / "fresh"))
+    assert state(spark, target) == state(spark, str(tmp_path / "fresh"))
+
+
+def test_the_same_file_is_parsed_again_under_other_header_names(spark, tmp_path, target):
+    source = write_csv_files(tmp_path, **{OWNERS: SOUND[OWNERS]})
+    raw_layer.load(spark, source, target)
+    raw_layer.load(spark, source, target, names=FileNames(headers={"mobile": "phone"}))
+    assert "mobile" in Namespace(spark, target).read(OWNERS).columns

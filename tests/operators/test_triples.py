@@ -1,8 +1,9 @@
 """Looking up individuals in a triple table."""
 
+from martwright.estate import graph, queries
 from martwright.operators.triples import TYPE, Predicate, class_instances
 from martwright.sources.frames import small_frame
-from tests.support import rows
+from tests.support import partitions_read, rows
 
 
 def test_individuals_appear_once_per_wanted_class_with_or_without_a_name(spark):
@@ -12,3 +13,9 @@ def test_individuals_appear_once_per_wanted_class_with_or_without_a_name(spark):
     triples = small_frame(spark, statements, "subject string, predicate string, object string")
     found = class_instances(triples, ["Cat", "Pet"], [Predicate("name", None, "string")])
     assert rows(found) == [("Cat", "a", "Tom"), ("Cat", "b", None), ("Pet", "a", "Tom")]
+
+
+def test_a_published_graph_is_searched_in_its_type_and_name_partitions_only(spark, awkward_dir):
+    triples = queries.estate_graph_build(spark, awkward_dir)
+    assert partitions_read(triples) == 18
+    assert partitions_read(class_instances(triples, [graph.OWNER], graph.NAMES)) == 3
