@@ -14,7 +14,7 @@ from datetime import UTC, date, datetime
 
 from martwright.defaults import SEED
 from martwright.estate import jobs as estate
-from martwright.estate import raw_layer
+from martwright.estate import market, raw_layer
 from martwright.estate.tables import FileNames
 from martwright.plans import estate_daily, portal_daily
 from martwright.portal import jobs as portal
@@ -36,8 +36,10 @@ COMMANDS: dict[str, Callable[..., Mapping]] = {
     "semester-report": portal.write_semester_report,
     "send-grades": portal.send_grades,
     "sync-grades": portal.sync_grades,
+    "grade-script": portal.write_grade_script,
     "portal-daily": portal_daily.run,
     "estate-load": raw_layer.load,
+    "estate-bucket": market.bucket_by_property,
     "estate-audit": estate.write_audits,
     "price-mart": estate.build_price_mart,
     "estate-charts": estate.write_chart_datasets,
@@ -51,6 +53,7 @@ COMMANDS: dict[str, Callable[..., Mapping]] = {
     "skills-infer": skills.infer,
     "skills-edit": skills.apply_edit_files,
     "skills-audit": skills.write_audit,
+    "skills-report": skills.write_staffing_report,
     "skills-rdf": skills.export_rdf,
     "generate-company": synthetic.export_company,
     "generate-market": synthetic.export_market,
@@ -76,8 +79,11 @@ OPTIONS: dict[str, dict] = {
     "strict": {"action": "store_true", "help": "fail instead of setting bad data aside"},
     "multiline": {
         "action": argparse.BooleanOptionalAction,
-        "help": "allow line breaks in CSV fields; without, Spark can split large files",
+        "help": "allow line breaks in CSV fields; without, large files are not searched for them",
     },
+    "single_files": {"action": "store_true", "help": "one sorted file per table, not a folder"},
+    "buckets": {"type": int, "help": "number of buckets; by default it follows the tables' size"},
+    "bucketed": {"action": "store_true", "help": "keep deals and properties in the same buckets"},
     "variant": {"choices": list(VARIANTS), "help": "which rules fill the mart"},
     "run_time": {"type": datetime.fromisoformat, "help": "time stamp of the run; default now, UTC"},
     "run_id": {"help": "name of the run, such as its date; the same name resumes it"},
@@ -85,6 +91,7 @@ OPTIONS: dict[str, dict] = {
     "requirements": {"help": "CSV of position_id, competency_id to add"},
     "grants": {"help": "CSV of employee_id, full_name, knowledge_id to add"},
     "infer_again": {"action": argparse.BooleanOptionalAction, "help": "replace the inferred facts"},
+    "incremental": {"action": "store_true", "help": "infer again only for the employees touched"},
     "employees": {"type": int, "help": "number of employees"},
     "departments": {"type": int, "help": "number of departments"},
     "positions": {"type": int, "help": "number of positions"},

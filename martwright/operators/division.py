@@ -1,11 +1,15 @@
 """Relational division: which targets' requirements does each subject meet, and what is missing?
 
 A subject is a row with an array of the items it holds. ``targets`` has one row per target, with
-its distinct items in the sorted array ``required`` and any other columns that describe it.
+its distinct items in the array ``required`` and any other columns that describe it. Items are whole
+numbers. Only the holders of a target's last item are tested for it, so ``rarest_last`` makes the
+search cheaper; the order never changes who meets what.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,31 @@ from martwright.operators.joins import lookup
 
 TARGETS_PER_PAGE = 1_000
 
+# So many of the most common items are ranked. Any other is rare enough to anchor a target.
+RANKED_ITEMS = 4_096
+
+
+def common_items(holdings: DataFrame, item: str) -> list[int]:
+    """The values of a column from the most frequent down, as far as they are worth ranking."""
+    counts = holdings.dropna(subset=[item]).groupBy(item).count()
+    return [row[0] for row in counts.orderBy(F.desc("count"), item).take(RANKED_ITEMS)]
+
+
+def common_targets(targets: DataFrame, key: str, common: Sequence[int]) -> list[int]:
+    """Like ``common_items``, for targets that are items in turn, without finding who meets them.
+
+    No more subjects meet a target than hold its rarest item, so that item's rank stands in.
+    """
+    rank = f"nvl(array_position({_listed(common)}, try_element_at(required, -1)), -1)"
+    ranked = rarest_last(targets, common).selectExpr(quoted(key), f"nullif({rank}, 0) AS n")
+    return [row[0] for row in ranked.dropna().orderBy("n", key).take(RANKED_ITEMS)]
+
+
+def rarest_last(targets: DataFrame, common: Sequence[int]) -> DataFrame:
+    """The targets with their required items in the order of ``common``, and unranked ones last."""
+    ranked = f"array_intersect({_listed(common)}, required)"
+    return targets.withColumn("required", F.expr(f"array_union({ranked}, required)"))
+
 
 def met_targets(subjects: DataFrame, held: str, targets: DataFrame) -> DataFrame:
     """One row per subject and target whose required items are all in the column ``held``."""
@@ -43,7 +72,7 @@ def with_met_targets(
 
 
 def missing_items(subjects: DataFrame, held: str, targets: DataFrame) -> DataFrame:
-    """One row for every subject and every target, with the sorted array ``missing``.
+    """One row for every subject and every target, with the ``missing`` items in their order.
 
     The result is the full grid by definition, so narrow ``targets`` first where only some
     matter. Targets travel to the subjects packed into arrays: one if Spark would broadcast them,
@@ -75,6 +104,10 @@ def _candidates(subjects: DataFrame, held: str, targets: DataFrame, how: str) ->
     return paired.withColumn("_met", met).drop("required")
 
 
+def _listed(items: Sequence[int]) -> str:
+    return f"CAST(array({', '.join(f'{item}L' for item in items)}) AS array<bigint>)"
+
+
 def _looks_small(table: DataFrame) -> bool:
     estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

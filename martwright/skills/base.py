@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import literal, named
+from martwright.operators.division import common_items, common_targets, rarest_last
 from martwright.operators.joins import mark_known, resolve_links
 from martwright.sources.tables import read_tables
 
@@ -40,6 +41,16 @@ class SkillBase:
         """Each position with the competency ids that are ``required`` for it."""
         return requirement_sets(self.job_positions, self.position_competency, self.competencies)
 
+    def anchored_needs(self) -> tuple[DataFrame, DataFrame]:
+        """The needs of competencies and of positions, each ending in what the fewest staff have.
+
+        This counts one column of the holdings, and spares inference most of its candidates.
+        """
+        knowledge = common_items(self.employee_knowledge, "knowledge_id")
+        needs = self.competency_needs()
+        competencies = common_targets(needs, "competency_id", knowledge)
+        return rarest_last(needs, knowledge), rarest_last(self.position_needs(), competencies)
+
     def broken_requirements(self) -> DataFrame:
         """The requirement links with an unresolved end; ignoring one makes a target too easy."""
         needs = self._broken("competency_knowledge", self.competencies, self.knowledge, "fatal")

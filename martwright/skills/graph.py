@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.text import entity_id
-from martwright.operators.triples import Predicate, Vocabulary, describe, link
+from martwright.operators.joins import lookup
+from martwright.operators.triples import TYPE, Predicate, Vocabulary, describe, link
 from martwright.skills.base import SkillBase
 
 # Classes (knowledge, competency, employee, position), and how their individuals' ids begin.
@@ -77,6 +78,14 @@ def triples(base: SkillBase, concluded: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, parts).withColumn("inferred", inferred)
 
 
+def of_other_employees(graph: DataFrame, employees: DataFrame) -> DataFrame:
+    """The triples of a graph that are about an employee, but about none of ``employees``."""
+    personal = [p.name for p in (*VOCABULARY.links, *VOCABULARY.attributes) if p.domain == EMPLOYEE]
+    is_member = (F.col("predicate") == TYPE) & (F.col("object") == EMPLOYEE)
+    staff = graph.where(is_member | F.col("predicate").isin(personal))
+    return lookup(staff, employees.select(_employee().alias("subject")), "subject", "anti")
+
+
 def _knowledge() -> Column:
     return entity_id(ID_PREFIXES[KNOWLEDGE], "knowledge_id")
 

@@ -21,6 +21,12 @@ COMPETENCY, POSITION = "competency", "position"
 FACT_KEY = ("employee_id", "fact_type", "target_id")
 FACT_SCHEMA = "employee_id bigint, fact_type string, target_id bigint"
 
+# For each kind of target: its catalogue, its requirement links and the catalogue they point to.
+REQUIREMENTS = {
+    COMPETENCY: ("competencies", "competency_knowledge", "knowledge"),
+    POSITION: ("job_positions", "position_competency", "competencies"),
+}
+
 
 def held_competencies(employees: DataFrame, needs: DataFrame) -> DataFrame:
     """Rule 1: one row per employee and competency that they have."""
@@ -28,16 +34,22 @@ def held_competencies(employees: DataFrame, needs: DataFrame) -> DataFrame:
     return met.selectExpr("employee_id", "competency_id", "competency_name")
 
 
+def with_competencies(employees: DataFrame, needs: DataFrame) -> DataFrame:
+    """Rule 1 for all employees, as their arrays ``competencies`` and ``competency_ids``."""
+    competent = with_met_targets(employees, "employee_id", "knowledge_ids", needs, "competencies")
+    return competent.withColumn("competency_ids", F.col("competencies.competency_id"))
+
+
 def eligible_positions(employees: DataFrame, needs: DataFrame, positions: DataFrame) -> DataFrame:
     """Rule 2: one row per employee and position, of ``SkillBase.position_needs``, open to them."""
-    met = met_targets(_with_competencies(employees, needs), "competency_ids", positions)
+    met = met_targets(with_competencies(employees, needs), "competency_ids", positions)
     return met.selectExpr("employee_id", "position_id", "position_name")
 
 
 def conclusions(base: SkillBase) -> DataFrame:
     """Each employee with the arrays ``knowledge_ids``, ``competencies`` and ``positions``."""
-    competent = _with_competencies(base.employees(), base.competency_needs())
-    positions = base.position_needs()
+    needs, positions = base.anchored_needs()
+    competent = with_competencies(base.employees(), needs)
     return with_met_targets(competent, "employee_id", "competency_ids", positions, "positions")
 
 
@@ -84,10 +96,9 @@ def knowledge_gaps(employees: DataFrame, needs: DataFrame) -> DataFrame:
     )
 
 
-def competency_gaps(base: SkillBase) -> DataFrame:
-    """For every employee and position: whether it is open, and the competencies missing."""
-    competent = _with_competencies(base.employees(), base.competency_needs())
-    return missing_items(competent, "competency_ids", base.position_needs()).selectExpr(
+def competency_gaps(competent: DataFrame, positions: DataFrame) -> DataFrame:
+    """For every employee ``with_competencies`` and position: whether it is open, or why not."""
+    return missing_items(competent, "competency_ids", positions).selectExpr(
         "employee_id",
         "position_id",
         "size(missing) = 0 AS is_eligible",
@@ -95,13 +106,12 @@ def competency_gaps(base: SkillBase) -> DataFrame:
     )
 
 
-def profiles(base: SkillBase) -> DataFrame:
-    """Each employee's knowledge, competencies and positions as sorted lists of names."""
+def profiles(concluded: DataFrame, knowledge: DataFrame) -> DataFrame:
+    """The knowledge, competencies and positions in ``conclusions`` as sorted lists of names."""
     # A piece of knowledge is a target that requires only itself, which gets it its name.
-    itself = base.knowledge.selectExpr("knowledge_name", "array(knowledge_id) AS required")
-    return with_met_targets(
-        conclusions(base), "employee_id", "knowledge_ids", itself, "knowledge"
-    ).selectExpr(
+    itself = knowledge.selectExpr("knowledge_name", "array(knowledge_id) AS required")
+    knowing = with_met_targets(concluded, "employee_id", "knowledge_ids", itself, "knowledge")
+    return knowing.selectExpr(
         "employee_id",
         "full_name",
         "sort_array(array_compact(knowledge.knowledge_name)) AS knowledge_names",
@@ -110,10 +120,16 @@ def profiles(base: SkillBase) -> DataFrame:
     )
 
 
-def requirement_listing(
-    kind: str, targets: DataFrame, links: DataFrame, items: DataFrame
-) -> DataFrame:
-    """Each of the ``targets`` with the number and the sorted names of the ``items`` it requires."""
+def requirement_listing(base: SkillBase) -> DataFrame:
+    """Each competency and position with the number and the sorted names of what it requires."""
+    competencies, positions = (
+        _listing(kind, *(getattr(base, name) for name in tables))
+        for kind, tables in REQUIREMENTS.items()
+    )
+    return competencies.union(positions)
+
+
+def _listing(kind: str, targets: DataFrame, links: DataFrame, items: DataFrame) -> DataFrame:
     (target_id, target_name), (item_id, item_name) = targets.columns, items.columns
     required = lookup(links.distinct(), items, item_id)
     return (
@@ -126,8 +142,3 @@ def requirement_listing(
             )
         )
     )
-
-
-def _with_competencies(employees: DataFrame, needs: DataFrame) -> DataFrame:
-    competent = with_met_targets(employees, "employee_id", "knowledge_ids", needs, "competencies")
-    return competent.withColumn("competency_ids", F.col("competencies.competency_id"))

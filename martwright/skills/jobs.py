@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.checks import require_empty
-from martwright.skills import graph, inference
+from martwright.skills import graph, inference, rederivation, staffing
 from martwright.skills.base import TABLES, SkillBase
 from martwright.skills.edits import Edits, merge_grants
 from martwright.sources.csv_files import read_csv, require_csv
@@ -26,11 +26,12 @@ log = logging.getLogger(__name__)
 
 TRIPLES = "triples"
 BROKEN_LINKS = "broken_links"
-FACTS = "inferred_facts"
+FACTS = rederivation.FACTS.name
 FACT_CHANGES = "fact_changes"
-HOLDINGS = "employee_knowledge"
+HOLDINGS = rederivation.HOLDINGS.name
 RDF_EXPORT = "rdf"
 STALE_POSITIONS = "stale_positions"
+STAFFING_SUMMARY = "staffing_summary"
 
 
 def build_graph(
@@ -89,6 +90,27 @@ def apply_edits(
     return release.written
 
 
+def rederive(spark: SparkSession, source: str, target: str, edits: Edits) -> dict[str, int]:
+    """Like ``apply_edits``, inferring again for only the employees whom the edits can touch.
+
+    The stored tables end up the same, except that the changes list only those employees. That takes
+    a source which has not changed since the facts were inferred. If there are no facts yet, or
+    earlier edits have not been followed by inference, everything is inferred again.
+    """
+    if not rederivation.facts_are_current(Namespace(spark, target)):
+        log.info("%s has no current facts, so all are inferred", target)
+        return apply_edits(spark, source, target, edits)
+    with publishing(spark, target) as release:
+        touched = rederivation.store_edits(release, _base(release, source), edits)
+        base = _base(release, source)
+        concluded = rederivation.conclusions(release, base, touched)
+        release.replace(FACT_CHANGES, rederivation.replace_facts(release, touched, concluded))
+        if TRIPLES in release:
+            unchanged = graph.of_other_employees(release.read(TRIPLES), touched.frame)
+            _replace_triples(release, unchanged.union(graph.triples(base, concluded)))
+    return release.written | {"employees_touched": touched.rows}
+
+
 def apply_edit_files(
     spark: SparkSession,
     source: str,
@@ -96,12 +118,15 @@ def apply_edit_files(
     requirements: str | None = None,
     grants: str | None = None,
     infer_again: bool = True,
+    incremental: bool = False,
 ) -> dict[str, int]:
     """Add the requirements and grants listed in CSV files, then infer again."""
     edits = Edits(
         read_csv(spark, requirements, SCHEMAS["position_competency"]) if requirements else None,
         read_csv(spark, grants, SCHEMAS[HOLDINGS]) if grants else None,
     )
+    if infer_again and incremental:
+        return rederive(spark, source, target, edits)
     return apply_edits(spark, source, target, edits, infer_again)
 
 
@@ -126,11 +151,43 @@ def write_audit(spark: SparkSession, source: str, target: str) -> dict[str, int]
     return release.written
 
 
+def write_staffing_report(spark: SparkSession, source: str, target: str) -> dict[str, int]:
+    """Publish requirements, profiles, both gap tables and a summary of how staff cover the needs.
+
+    All tables come from one inference, and the summary from the gap tables as they were written.
+    """
+    base = SkillBase.read(spark, source)
+    concluded, positions = materialize(inference.conclusions(base)).frame, base.position_needs()
+    unsupported = inference.stale_positions(inference.as_facts(concluded), positions)
+    require_empty(unsupported, "positions were inferred without their competencies")
+    tables = {
+        "requirement_listing": inference.requirement_listing(base),
+        "employee_profiles": inference.profiles(concluded, base.knowledge),
+        "knowledge_gaps": inference.knowledge_gaps(concluded, base.competency_needs()),
+        "competency_gaps": inference.competency_gaps(concluded, positions),
+    }
+    with publishing(spark, target) as release:
+        release.replace_all(tables)
+        of_competencies, of_positions = (
+            staffing.coverage(kind, catalogue, release.read(gaps))
+            for kind, catalogue, gaps in (
+                (inference.COMPETENCY, base.competencies, "knowledge_gaps"),
+                (inference.POSITION, base.job_positions, "competency_gaps"),
+            )
+        )
+        release.replace(STAFFING_SUMMARY, of_competencies.union(of_positions))
+    return release.written
+
+
+def _replace_triples(release: Release, triples: DataFrame) -> None:
+    release.replace_partitioned(TRIPLES, triples, "predicate")
+
+
 def _replace_inferred(release: Release, base: SkillBase, with_triples: bool) -> None:
     concluded = inference.conclusions(base)
     if with_triples:
         concluded = materialize(concluded).frame
-        release.replace(TRIPLES, graph.triples(base, concluded))
+        _replace_triples(release, graph.triples(base, concluded))
     release.replace(FACTS, inference.as_facts(concluded))
 
 

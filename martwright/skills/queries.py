@@ -4,39 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.operators.division import common_items, rarest_last
 from martwright.skills import graph, inference, jobs, training
 from martwright.skills.base import SkillBase, pool_knowledge, requirement_sets
+from martwright.skills.inference import REQUIREMENTS
 from martwright.sources.rdf_xml import read_rdf_xml
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.tables import read_table, read_tables
-
-# For each kind of target: its catalogue, its requirement links and the catalogue they point to.
-REQUIREMENTS = {
-    inference.COMPETENCY: ("competencies", "competency_knowledge", "knowledge"),
-    inference.POSITION: ("job_positions", "position_competency", "competencies"),
-}
+from martwright.sources.warehouse import Namespace
 
 
 def requirement_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each competency and each position requires, by name."""
-    competencies, positions = (
-        inference.requirement_listing(kind, *read_tables(spark, data_dir, *tables))
-        for kind, tables in REQUIREMENTS.items()
-    )
-    return competencies.union(positions)
+    return inference.requirement_listing(SkillBase.read(spark, data_dir))
 
 
 def infer_competencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The competencies that each employee has."""
-    return inference.held_competencies(*_employees_and_needs(spark, data_dir))
+    return inference.held_competencies(*_employees_and_anchored_needs(spark, data_dir))
 
 
 def infer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that each employee may hold."""
     base = SkillBase.read(spark, data_dir)
-    return inference.eligible_positions(
-        base.employees(), base.competency_needs(), base.position_needs()
-    )
+    return inference.eligible_positions(base.employees(), *base.anchored_needs())
 
 
 def knowledge_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +37,22 @@ def knowledge_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competency_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The competencies that each employee lacks for each position."""
-    return inference.competency_gaps(SkillBase.read(spark, data_dir))
+    competent = inference.with_competencies(*_employees_and_anchored_needs(spark, data_dir))
+    positions = requirement_sets(*read_tables(spark, data_dir, *REQUIREMENTS[inference.POSITION]))
+    return inference.competency_gaps(competent, positions)
 
 
 def employee_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's knowledge, competencies and positions by name."""
-    return inference.profiles(SkillBase.read(spark, data_dir))
+    base = SkillBase.read(spark, data_dir)
+    return inference.profiles(inference.conclusions(base), base.knowledge)
+
+
+def competency_staffing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published report's summary of how well the staff cover each competency and position."""
+    target = scratch_folder(spark, "staffing-report")
+    jobs.write_staffing_report(spark, data_dir, target)
+    return Namespace(spark, target).read(jobs.STAFFING_SUMMARY)
 
 
 def nearest_position_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +84,9 @@ def _employees_and_needs(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
         pool_knowledge(*read_tables(spark, data_dir, "employee_knowledge", "knowledge")),
         requirement_sets(*read_tables(spark, data_dir, *REQUIREMENTS[inference.COMPETENCY])),
     )
+
+
+def _employees_and_anchored_needs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    employees, needs = _employees_and_needs(spark, data_dir)
+    common = common_items(read_table(spark, data_dir, "employee_knowledge"), "knowledge_id")
+    return employees, rarest_last(needs, common)

@@ -75,6 +75,25 @@ FROM (
 GROUP BY target_type, target_id, target_name
 """
 
+STAFFING_SUMMARY = f"""{RULES},
+targets (target_type, target_id, target_name) AS (
+    SELECT 'competency', * FROM competencies UNION ALL SELECT 'position', * FROM job_positions),
+lacks (target_type, target_id, employee_id, item) AS (
+    SELECT 'competency', competency_id, employee_id, knowledge_id FROM lacks_knowledge
+    UNION ALL SELECT 'position', position_id, employee_id, competency_id FROM lacks_competency),
+short AS (
+    SELECT target_type, target_id, count(*) AS people, count(*) FILTER (items = 1) AS by_one
+    FROM (SELECT * EXCLUDE (item), count(*) AS items FROM lacks GROUP BY ALL) GROUP BY ALL),
+most_lacked AS (
+    SELECT DISTINCT ON (target_type, target_id) * EXCLUDE (employee_id), count(*) AS lackers
+    FROM lacks GROUP BY ALL ORDER BY lackers DESC, item)
+SELECT targets.*, (SELECT count(*) FROM employees) - coalesce(people, 0) AS qualified_count,
+    coalesce(by_one, 0) AS one_short_count, item AS top_missing_id,
+    coalesce(lackers, 0) AS top_missing_count
+FROM targets LEFT JOIN short USING (target_type, target_id)
+LEFT JOIN most_lacked USING (target_type, target_id)
+"""
+
 NEAREST_POSITIONS = f"""{RULES}
 SELECT DISTINCT ON (employee_id) employee_id, position_id,
     count(DISTINCT knowledge_id)::INT AS missing_count,

@@ -5,13 +5,13 @@ from collections import defaultdict
 import pytest
 
 from martwright.operators.checks import IntegrityError
-from martwright.skills import jobs, queries
+from martwright.skills import jobs, queries, sql
 from martwright.skills.edits import Edits, grant_everything
 from martwright.sources.frames import small_frame
 from martwright.sources.tables import SCHEMAS, read_table
 from martwright.sources.warehouse import Namespace
 from tests.skills import example
-from tests.support import rows
+from tests.support import assert_matches_sql, rows
 
 
 @pytest.fixture
@@ -102,3 +102,18 @@ def test_the_graph_is_built_around_bad_links_unless_strict(spark, tmp_path, targ
 def test_editing_a_built_graph_also_updates_its_triples(spark, tmp_path, target):
     assert jobs.build_graph(spark, example.as_csv(tmp_path), target)[jobs.TRIPLES] == 125
     assert jobs.apply_edits(spark, target, target, requiring(spark, (4, 4)))[jobs.TRIPLES] == 123
+
+
+def test_the_staffing_report_is_replaced_by_the_tables_of_its_queries(
+    spark, source, awkward_dir, target
+):
+    assert jobs.write_staffing_report(spark, source, target)[jobs.STAFFING_SUMMARY] == 8 + 5
+    jobs.write_staffing_report(spark, awkward_dir, target)
+    stated = {
+        "requirement_listing": sql.REQUIREMENT_LISTING,
+        "employee_profiles": sql.PROFILES,
+        "knowledge_gaps": sql.KNOWLEDGE_GAPS,
+        "competency_gaps": sql.COMPETENCY_GAPS,
+    }
+    for name, statement in stated.items():
+        assert_matches_sql(Namespace(spark, target).read(name), statement, awkward_dir)
