@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import named
-from martwright.operators.joins import lookup
+from martwright.operators.joins import fits_broadcast, lookup
+from martwright.session import settings
+from martwright.sources.frames import CountedRows
 from martwright.sources.scratch import Stored, checkpoint, discard, materialize
 
 # How many pointers a node follows beyond its own when it looks for a leader.
 WALK_STEPS = 2
 
+OFFERS_PER_TASK = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, its ``component`` (the smallest node in it) and ``size``, for all linked nodes.
@@ -44,8 +48,8 @@ def hop_distances(edges: DataFrame, start: DataFrame) -> DataFrame:
     the logarithm of its length. The search then takes one step per junction on the longest path.
     """
     links = _both_ways(materialize(_simple(edges)).frame)
-    origins = checkpoint(start.toDF("node").distinct()).frame
-    walks = _walks_to_junctions(links, origins)
+    origins = checkpoint(start.toDF("node").distinct())
+    walks = _walks_to_junctions(links, origins.frame)
     chains = walks.groupBy("node").agg(*named(a="min(end)", b="max(end)", length="sum(length)"))
     both_ways = "stack(2, a, b, length, b, a, length) AS (node, neighbour, length)"
     long_links = chains.drop("node").distinct().selectExpr(both_ways)
@@ -82,30 +86,62 @@ def _walks_to_junctions(links: DataFrame, origins: DataFrame) -> DataFrame:
     return arrived.select("node", "end", "length")
 
 
-def _shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
+def _shortest_paths(links: DataFrame, origins: Stored) -> DataFrame:
     """``node`` and ``hops`` along links of any ``length``, by passing on each improvement.
 
-    Nothing can beat the shortest fresh distance. Nodes that near are settled, and their links are
-    dropped once they have been followed.
+    The links are stored once, and a step joins just the fresh distances to them. Nothing can beat
+    the shortest of those, so nodes that near are settled. Their links are dropped whenever as many
+    have been followed as half of all that are stored. A node leaves the working table once no link
+    is long enough to lead back to it, so that table holds only the last few layers.
     """
-    distances, nearest = origins.selectExpr("node", "0L AS hops", "true AS fresh"), 0
-    last_step: tuple[Stored, ...] = ()
-    while nearest is not None:
-        known = lookup(links, distances, "node", "left")
-        unsettled = f"hops IS NULL OR hops > {nearest}"
-        current = materialize(known.where(f"fresh OR {unsettled}"))
-        offers = current.frame.where("fresh").selectExpr("neighbour", "hops + length", "NULL")
-        improved = materialize(
-            distances.selectExpr("node", "hops", "hops AS so_far")
-            .union(offers)
-            .groupBy("node")
-            .agg(*named(hops="min(hops)", fresh="NOT min(hops) <=> min(so_far)"))
-        )
-        discard(*last_step)
-        links, distances = current.frame.where(unsettled).select(*links.columns), improved.frame
-        nearest = distances.where("fresh").agg(F.min("hops")).first()[0]
-        last_step = current, improved
-    return distances.drop("fresh")
+    stored = materialize(links)
+    longest = stored.frame.agg(F.max("length")).first()[0] or 0
+    working = origins.frame.selectExpr("node", "0L AS hops", "true AS fresh")
+    fresh, nearest, followed, steps = origins.rows, 0, 0, []
+
+    def reached() -> DataFrame:
+        return links.sparkSession.read.schema("node bigint, hops bigint").parquet(*steps)
+
+    while fresh:
+        recent = working.where(f"hops >= {nearest - longest}")
+        step, (fresh, next_nearest, offers) = _pass_on(stored, recent, fresh)
+        steps.append(step.folder)
+        followed += offers
+        if fresh and 2 * followed >= stored.rows:
+            settled = reached().where(f"hops <= {nearest}").select("node")
+            earlier, stored = stored, materialize(lookup(stored.frame, settled, "node", "anti"))
+            discard(earlier)
+            followed = 0
+        working, nearest = step.frame, next_nearest
+    return reached().groupBy("node").agg(*named(hops="min(hops)"))
+
+
+def _pass_on(links: Stored, distances: DataFrame, fresh: int) -> tuple[Stored, list[int]]:
+    """The distances once the ``fresh`` ones have been offered to their neighbours.
+
+    Also returns how many are fresh then, the least of those, and the number of offers.
+    """
+    frontier = distances.where("fresh").select("node", "hops")
+    offers = lookup(links.frame, frontier, "node", dimension_rows=fresh)
+    measures = named(
+        hops="min(hops)", fresh="NOT min(hops) <=> min(so_far)", offers="count_if(so_far IS NULL)"
+    )
+    improved = (
+        distances.selectExpr("bigint(node) AS node", "hops", "hops AS so_far")
+        .union(offers.selectExpr("neighbour", "hops + length", "NULL"))
+        .groupBy("node")
+        .agg(*measures)
+    )
+    progress = "array(count_if(fresh), min(if(fresh, hops, NULL)), sum(offers))"
+    counted = CountedRows(improved, progress)
+    # A broadcast leaves adaptive execution no skew to mend, and its stages cost a job each.
+    static = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(links.rows // OFFERS_PER_TASK + 1),
+    }
+    with settings(frontier.sparkSession, static if fits_broadcast(frontier, fresh) else {}):
+        step = materialize(counted.frame)
+    return step, counted.total(step.frame)
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -64,14 +64,28 @@ def test_a_long_chain_with_a_hub_and_rings_takes_far_fewer_jobs_than_hops(spark)
     assert distances_in_jobs(spark, chain + hub + detour + rings, start=3) < 130
 
 
-def test_the_links_of_settled_nodes_are_not_read_again(spark, monkeypatch):
-    read, join = [], graphs.lookup
+def ladder(rungs):
+    rails = [(node, node + 2) for node in range(2 * rungs - 2)]
+    return rails + [(2 * rung, 2 * rung + 1) for rung in range(rungs)]
 
-    def watching(links, other, *arguments):
-        if "fresh" in other.columns:
-            read.append(links.count())
-        return join(links, other, *arguments)
 
-    monkeypatch.setattr(graphs, "lookup", watching)
-    distances_in_jobs(spark, [(i, i + step) for i in range(12) for step in (1, 2, 3)], start=0)
-    assert len(read) >= 5 and read == sorted(set(read), reverse=True)
+def test_a_ladder_takes_few_jobs_per_hop_on_ever_fewer_links(spark, monkeypatch):
+    short, links_read, rows_written = distances_in_jobs(spark, ladder(6), start=0), [], []
+    pass_on = graphs._pass_on
+
+    def watching(links, *arguments):
+        step, progress = pass_on(links, *arguments)
+        links_read.append(links.rows)
+        rows_written.append(step.rows)
+        return step, progress
+
+    monkeypatch.setattr(graphs, "_pass_on", watching)
+    assert distances_in_jobs(spark, ladder(26), start=0) - short <= 2.5 * 20
+    assert links_read == sorted(links_read, reverse=True) and 3 <= len(set(links_read)) <= 7
+    assert max(rows_written) < 52 / 4
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_long_link_is_overtaken_by_short_ones_without_broadcasts(spark):
+    detour = [(0, 100), *((i, i + 1) for i in range(100, 106)), (106, 6)]
+    distances_in_jobs(spark, ladder(6) + detour, start=0)
