@@ -12,9 +12,10 @@ import hashlib
 import math
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,12 +32,37 @@ ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 # Dates are permuted among these days; others are not taken for anybody's.
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
+# The Latin letters beyond ASCII, accents, and the Greek and Cyrillic alphabets.
+MORE_LETTERS = range(0xC0, 0x530)
+LETTER = f"A-Za-z{chr(MORE_LETTERS[0])}-{chr(MORE_LETTERS[-1])}"
+
+# The countries whose IBANs have each length.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+}
+
 # Where the values stand in a text. Of two that start at one place, the first valid one counts.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
+    "email": rf"(?<![{LETTER}\d_.%+-])[{LETTER}\d_.%+-]{{1,64}}@"
+    rf"(?:[{LETTER}\d-]{{1,63}}\.){{1,8}}[{LETTER}]{{2,24}}(?!\w)",
     "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Z0-9])",
     "secret": r"""(?i)(?:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?"""
-    r"(?P<value>[\w+/-]{8,})",
+    r"""(?P<value>(?:(?!&\w+=)[^\s"'<>,;]){8,})""",
     "iban": r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\w+])(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))(?!\d)",
     "phone": r"(?:(?<![\w+])(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]|\+1\d{6})"
@@ -51,8 +77,9 @@ COMPILED = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.it
 # Every value lies in a line that has one of these characters.
 CLUE = "[0-9@=:]"
 
-# The order of a date's fields, by its separator.
+# The order of a date's fields, by its separator, and where the first number can be no month.
 DATE_FORMATS = {"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%m/%d/%Y"}
+DAY_FIRST = "%d/%m/%Y"
 
 
 class Finding(NamedTuple):
@@ -109,8 +136,9 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` with pseudonyms, and their ``findings``.
 
     What only looks like personal data, such as a card number with a wrong check digit or 31
-    February, stays. So do empty texts. Names and street addresses have no format and are not
-    found. Whoever has the key can ``restore`` the values, so keep it as secret as the data.
+    February, stays. So do empty texts, and a repeated row stays repeated. Names and street
+    addresses have no format and are not found. Whoever has the key can ``restore`` the values, so
+    keep it as secret as the data.
     """
     return _permuted(documents, Feistel(key))
 
@@ -157,18 +185,60 @@ def _matches(text: str) -> Iterator[tuple[str, int, int]]:
     for line in text.split("\n"):
         if re.search(CLUE, line):
             spans = [
-                (kind, *match.span("value" if "value" in pattern.groupindex else 0))
-                for kind, pattern in COMPILED.items()
-                for match in pattern.finditer(text, start, start + len(line))
+                (kind, *span) for kind in COMPILED for span in _spans(kind, text, start, len(line))
             ]
             yield from sorted(spans, key=lambda span: span[1])
         start += len(line) + 1
 
 
+def _spans(kind: str, text: str, start: int, length: int) -> Iterator[tuple[int, int]]:
+    """Every reading of one kind in a line, the likeliest first where several start together.
+
+    A pattern may swallow a neighbouring word or number, so matches that overlap count too, and so
+    do their shorter forms.
+    """
+    pattern, stop = COMPILED[kind], start + length
+    while match := pattern.search(text, start, stop):
+        first, end = match.span(pattern.groupindex.get("value", 0))
+        lengths = SHORTER_FORMS[kind](text[first:end]) if kind in SHORTER_FORMS else [end - first]
+        yield from ((first, first + length) for length in lengths)
+        start = end if kind == "secret" else first + 1
+
+
+def _iban_lengths(value: str) -> list[int]:
+    """An account may end with any group, but most likely where its country's accounts do."""
+    sizes = {group.end(): group.end() - n for n, group in enumerate(re.finditer(r"\S+", value))}
+    ends = [end for end in reversed(sizes) if sizes[end] >= min(IBAN_LENGTHS)]
+    return sorted(ends, key=lambda end: value[:2] not in IBAN_LENGTHS.get(sizes[end], ""))
+
+
+def _secret_lengths(value: str) -> list[int]:
+    """Punctuation is part of a secret that has a digit or an inner capital, and else ends it."""
+    plain = re.match(r"[\w+/-]*", value, re.ASCII).end()
+    return [len(value)] if re.search("[0-9]|.[A-Z]", value) else [plain] * (plain >= 8)
+
+
+@cache
+def _alphabet(character: str) -> str:
+    """The characters that one may become: those of its kind and case, and of its neighbourhood."""
+
+    def kind(c: str) -> tuple:
+        return ord(c) >> 6, unicodedata.category(c), _has_other_case(c)
+
+    if ord(character) in MORE_LETTERS and character.isalpha():
+        return "".join(c for c in map(chr, MORE_LETTERS) if kind(c) == kind(character))
+    return next((known for known in ALPHABETS if character in known), character)
+
+
+def _has_other_case(letter: str) -> bool:
+    other = letter.swapcase()
+    return other != letter == other.swapcase() and bool(re.fullmatch(f"[{LETTER}]", other))
+
+
 def _characters(value: str, cipher: Feistel, tweak: str, keep: int = 0) -> str:
     """Permute digits among digits and letters within their case, after the first ``keep``."""
     tail = value[keep:]
-    domains = [next((known for known in ALPHABETS if c in known), c) for c in tail]
+    domains = [*map(_alphabet, tail)]
     # Permuting takes time in the square of the length, so a very long value goes part by part.
     parts = (slice(start, start + 256) for start in range(0, len(tail), 256))
     images = (cipher.permute_fields(tail[part], domains[part], tweak) for part in parts)
@@ -196,8 +266,10 @@ def _iban_check(country: str, account: str) -> str:
 def _email(value: str, cipher: Feistel) -> str:
     """All but the top-level domain changes. Addresses that differ only in case are one."""
     address, _, ending = value.rpartition(".")
-    image = _characters(address.lower(), cipher, "email")
-    cased = (new.upper() if old.isupper() else new for old, new in zip(address, image))
+    capitals = [letter.isupper() and _has_other_case(letter) for letter in address]
+    folded = (old.lower() if capital else old for old, capital in zip(address, capitals))
+    image = _characters("".join(folded), cipher, "email")
+    cased = (new.upper() if capital else new for new, capital in zip(image, capitals))
     return f"{''.join(cased)}.{ending}"
 
 
@@ -218,12 +290,21 @@ def _iban(value: str, cipher: Feistel) -> str:
 
 
 def _card(value: str, cipher: Feistel) -> str:
-    """The first digit, which names the network, stays, and the check digit fits the new number."""
+    """The first digit, which names the network, stays, and the check digit fits the new number.
+
+    In 16 digits, each group of four keeps its part of the check sum. Otherwise three of them might
+    form a valid number with a neighbouring group, and ``restore`` would take that for the card.
+    """
     digits = _digits(value)
     if digits[-1] != _luhn_digit(digits[:-1]):
         raise ValueError("wrong check digit")
-    image = _characters(digits[:-1], cipher, f"card {digits[0]}", keep=1)
-    return _with_digits(value, image + _luhn_digit(image))
+    groups = re.findall("(...)(.)", digits) if len(digits) == 16 else [(digits[:-1], digits[-1])]
+    bodies = "".join(body for body, _ in groups)
+    supply, image = iter(_characters(bodies, cipher, f"card {digits[0]}", keep=1)), ""
+    for body, last in groups:
+        new = "".join(next(supply) for _ in body)
+        image += f"{new}{(int(last) - int(_luhn_digit(body)) + int(_luhn_digit(new))) % 10}"
+    return _with_digits(value, image)
 
 
 def _phone(value: str, cipher: Feistel) -> str:
@@ -258,13 +339,21 @@ def _ipv4(value: str, cipher: Feistel) -> str:
 
 
 def _date(value: str, cipher: Feistel) -> str:
-    """A day gets the same other day in every notation, written with leading zeros."""
-    layout = DATE_FORMATS[value.strip(string.digits)[0]]
-    fields = dict(zip(re.findall("[Ymd]", layout), map(int, re.findall(r"\d+", value))))
+    """A day gets the same other day in every notation, written with leading zeros.
+
+    Days after the twelfth stay among themselves, so a notation that was unmistakable still is.
+    """
+    numbers, separator = [*map(int, re.findall(r"\d+", value))], value.strip(string.digits)[0]
+    layout = DAY_FIRST if separator == "/" and numbers[0] > 12 else DATE_FORMATS[separator]
+    fields = dict(zip(re.findall("[Ymd]", layout), numbers))
     day = date(fields["Y"], fields["m"], fields["d"]).toordinal()
-    [image] = cipher.permute_fields([day], [range(FIRST_DAY, LAST_DAY + 1)], "date")
-    return date.fromordinal(image).strftime(layout)
+    while True:
+        [day] = cipher.permute_fields([day], [range(FIRST_DAY, LAST_DAY + 1)], "date")
+        if (date.fromordinal(day).day > 12) == (fields["d"] > 12):
+            return date.fromordinal(day).strftime(layout)
+
 
+SHORTER_FORMS = {"iban": _iban_lengths, "secret": _secret_lengths}
 
 # Each returns a value's pseudonym, and raises ValueError for a value that is not valid.
 REPLACEMENTS: dict[str, Callable[[str, Feistel], str]] = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +32,11 @@ from martwright.llm.presets import (
 )
 from martwright.sources.scratch import scratch_folder
 
-log = logging.getLogger(__name__)
-
 # The quality model's target is a sample of at most this many well-labelled documents.
 MOST_TARGET_DOCUMENTS = 1_000_000
 
 PSEUDONYM_KEY_SETTING = "spark.martwright.pseudonym.secret"
+PSEUDONYM_KEY_VARIABLE = "MARTWRIGHT_PSEUDONYM_KEY"
 
 
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
@@ -100,11 +99,10 @@ def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def pseudonymized_texts(spark: SparkSession, source: str) -> DataFrame:
-    """Every document with pseudonyms, under the key in ``PSEUDONYM_KEY_SETTING``."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    """Every document with pseudonyms, under the key in the session or else the environment."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None) or os.environ.get(PSEUDONYM_KEY_VARIABLE)
     if not key:
-        log.warning("%s is not set: anyone can reverse these pseudonyms", PSEUDONYM_KEY_SETTING)
-        key = "public key for trial runs"
+        raise ValueError(f"put a secret key in {PSEUDONYM_KEY_SETTING} or {PSEUDONYM_KEY_VARIABLE}")
     return pseudonyms.pseudonymize(read_corpus(spark, source), key.encode())
 
 
