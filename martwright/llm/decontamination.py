@@ -1,90 +1,111 @@
 """Finding the training documents that contain items of a test set.
 
-The items are indexed, and every passage of every document is a BM25 query against them. What it
-retrieves shares many of an item's rare words; it is a leak if it also has them in order, which is
-measured for the item's question and its answer. Case and punctuation never matter.
+Every item is indexed twice, whole and by its question, and every passage of every document is a
+BM25 query against that index. What it retrieves shares many of an item's rare words; it is a leak
+if it also has them in order, which ``Rule`` judges for the question and for the answer. Case and
+punctuation never matter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cached_property, reduce
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import named
 from martwright.llm import arrays
 from martwright.llm.corpus import identified, readable_text, texts
-from martwright.llm.tasks import Columns, chunk_column, map_chunks
-from martwright.llm.wand import Bm25Index
-from martwright.llm.words import plain_words
+from martwright.llm.storage import store
+from martwright.llm.tasks import Columns, chunk_column, map_chunks, runs
+from martwright.llm.wand import Bm25Index, Collection
+from martwright.llm.words import Words, plain_words
+from martwright.operators.joins import lookup
 from martwright.sources.frames import empty_frame
 
 LEAKS = """doc_id bigint, item_id bigint, first_word bigint, score double,
     overlap double, question_overlap double, answer_overlap double"""
 
-# One index, which is broadcast, is planned for this much item text and never takes four times as
-# much. A larger test set gets several, and the corpus is read once for each.
+# The words of the items that are broadcast together take about this much room, at eight bytes
+# each. A larger test set meets the corpus in several such parts, one after another.
 INDEX_BYTES = 8 << 20
+CELLS_PER_INDEX = 64
 
-# Items get indexes of their own from this length on, and again at every eightfold of it, so that
-# a few long ones do not lengthen the passages for all others.
-SHORT_ITEM_BYTES = 2048
+# An item's passages begin every so many words, or a power of the growth times as many.
+SHORTEST_STRIDE, STRIDE_GROWTH = 64, 4
 
-SHORTEST_STRIDE = 32
 
+@dataclass(frozen=True)
+class Rule:
+    """When a passage has leaked an item.
 
-def find_leaks(
-    documents: DataFrame,
-    items: DataFrame,
-    min_score: float = 0.5,
-    min_overlap: float = 0.5,
-    run_words: int = 4,
-) -> DataFrame:
-    """One row for each passage and item that leaked into it.
+    It retrieves the item if it reaches ``min_score``, as a share of the best possible BM25 score,
+    for the whole item or for the question. An overlap is the share of some words that the passage
+    has in runs of ``run_words``, or of all words of a shorter part. The item has leaked if
+
+    * its overlap reaches ``min_overlap``, and that of question and answer each ``min_part``, or
+    * its question has at least ``telling_words``, and an overlap of ``min_question``.
+
+    So an answer without its question is no leak, and neither is a short question alone. A part
+    without words is not asked for.
+    """
+
+    min_score: float = 0.5
+    min_overlap: float = 0.5
+    min_part: float = 0.25
+    min_question: float = 0.6
+    telling_words: int = 8
+    run_words: int = 4
+
+    def verify(self, passage: list[int], *parts: list[int]) -> tuple[float, ...] | None:
+        """The overlaps of an item, its question and its answer; None unless it has leaked."""
+        sizes = [len(part) for part in parts]
+        covered = [_covered(part, passage, min(self.run_words, len(part))) for part in parts]
+        overlap, shares = sum(covered) / sum(sizes), np.divide(covered, np.maximum(sizes, 1))
+        together = overlap >= self.min_overlap and min(shares[np.nonzero(sizes)]) >= self.min_part
+        asked = sizes[0] >= self.telling_words and shares[0] >= self.min_question
+        return (overlap, *shares) if together or asked else None
+
+
+def find_leaks(documents: DataFrame, items: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """One row for each passage and item that leaked into it; a repeated row repeats its leaks.
 
     ``items`` has a whole-number ``item_id``, a ``question`` and an ``answer``. Where the answer is
     null, the item is taken for a text to be continued, and its last third is the answer. Items
-    without words or id match nothing, and neither do empty documents.
+    without words or id match nothing, and neither do empty documents. Repeated items count once.
 
-    Passages are twice as long as the longest item and overlap by half, so any copy of an item lies
-    wholly in one. All items whose ``score``, as a share of the best possible, reaches ``min_score``
-    are retrieved. ``overlap`` is the share of an item's words that the passage has in runs of
-    ``run_words``, or of all words of a shorter part; it must reach ``min_overlap``.
+    An item is sought in passages that are at least twice its length and overlap by half, so any
+    copy of it lies wholly in one. BM25's statistics are those of all items, so the result is the
+    same however many indexes they need.
     """
-    spark, corpus = documents.sparkSession, texts(documents)
-    found = [empty_frame(spark, LEAKS)]
-    for some in _bounded_parts(items):
-        shared = spark.sparkContext.broadcast(_TestSet(some, min_score, min_overlap, run_words))
-        found.append(map_chunks(corpus, lambda chunk, test=shared: test.value.leaks(chunk), LEAKS))
-    return reduce(DataFrame.union, found)
-
-
-def keep_clean(
-    documents: DataFrame,
-    items: DataFrame,
-    min_score: float = 0.5,
-    min_overlap: float = 0.5,
-    run_words: int = 4,
-) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with all their columns and no shuffle."""
-    spark = documents.sparkSession
+    return _leaks(documents, _parts(items, rule))
+
+
+def keep_clean(documents: DataFrame, items: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """The rows, repeated ones too, in which ``find_leaks`` finds nothing, with all their columns.
 
-    def free_of(some: pa.Table) -> Column:
-        test = spark.sparkContext.broadcast(_TestSet(some, min_score, min_overlap, run_words))
-        return chunk_column(
-            spark, lambda chunk: test.value.is_clean(chunk), "boolean", text=readable_text()
-        )
+    While the items fit one index, rows are judged where they are read and nothing is shuffled.
+    """
+    spark, parts = documents.sparkSession, _parts(items, rule)
+    if len(parts) != 1:
+        leaked = store(_leaks(documents, parts).select("doc_id").distinct())
+        return lookup(identified(documents), leaked, "doc_id", "anti")
+    shared = spark.sparkContext.broadcast(parts[0]())
+
+    def is_clean(chunk: pa.RecordBatch) -> np.ndarray:
+        clean = np.ones(len(chunk), bool)
+        clean[[row for row, *_ in _search(shared, chunk)]] = False
+        return clean
 
-    kept = identified(documents)
-    for some in _bounded_parts(items):
-        kept = kept.where(free_of(some))
-    return kept
+    clean = chunk_column(spark, is_clean, "boolean", text=readable_text())
+    return identified(documents).where(clean)
 
 
 def contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -97,76 +118,120 @@ def contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     )
 
 
-def _bounded_parts(items: DataFrame) -> Iterator[pa.Table]:
-    """The distinct items, in parts of similar item length whose size has been checked."""
-    size = "octet_length(question) + nvl(octet_length(answer), 0) + 8"
-    sized = (
-        items.selectExpr(
-            "bigint(item_id) AS item_id",
-            "coalesce(string(question), '') AS question",
-            "string(answer) AS answer",
-        )
-        .where("item_id IS NOT NULL")
-        .distinct()
-        .withColumn("bytes", F.expr(size))
-        .withColumn("tier", F.expr(f"ceil(log(8, greatest(bytes / {SHORT_ITEM_BYTES}, 1)))"))
+def _leaks(documents: DataFrame, parts: list[Callable[[], list[_Tier]]]) -> DataFrame:
+    """All parts' leaks. Those of all but the last are stored, so one index is alive at a time."""
+
+    def find(shared: Broadcast, chunk: pa.RecordBatch) -> Iterator[Columns]:
+        if found := _search(shared, chunk):
+            rows, *rest = map(np.array, zip(*found))
+            yield chunk["doc_id"].take(rows), *rest
+
+    spark = documents.sparkSession
+    results = [empty_frame(spark, LEAKS)]
+    for part in parts:
+        shared = spark.sparkContext.broadcast(part())
+        results.append(map_chunks(texts(documents), partial(find, shared), LEAKS))
+        if part is not parts[-1]:
+            results[-1] = store(results[-1]).frame
+            shared.destroy()
+    return reduce(DataFrame.union, results)
+
+
+def _search(tiers: Broadcast, chunk: pa.RecordBatch) -> list[tuple]:
+    """A chunk's leaks, with row numbers for ids. Its words are found once for all tiers."""
+    words = plain_words(chunk["text"])
+    hashes = words.hashes()
+    return [leak for tier in tiers.value for leak in tier.leaks(words, hashes)]
+
+
+def _parts(items: DataFrame, rule: Rule) -> list[Callable[[], list[_Tier]]]:
+    """For each part of the items, whose size has been measured, a way to fetch and index it."""
+    given = items.selectExpr(
+        "bigint(item_id) AS item_id",
+        "make_valid_utf8(coalesce(string(question), '')) AS question",
+        "make_valid_utf8(string(answer)) AS answer",
     )
-    for tier, total in sorted(sized.groupBy("tier").sum("bytes").collect()):
-        part = F.expr(f"pmod(xxhash64(item_id, question, answer), {-(-total // INDEX_BYTES)})")
-        dealt = sized.where(f"tier = {tier}").withColumn("part", part)
-        for number, held in sorted(dealt.groupBy("part").sum("bytes").collect()):
-            if held > 4 * INDEX_BYTES:
-                raise ValueError(f"{held} bytes of items do not fit one index; split the longest")
-            yield dealt.where(f"part = {number}").toArrow()
-
-
-class _TestSet:
-    """Some items with their index."""
-
-    def __init__(self, items: pa.Table, min_score: float, min_overlap: float, run_words: int):
-        self.min_score, self.min_overlap, self.run_words = min_score, min_overlap, run_words
-        # Items of similar length have similar weights, which keeps the block maxima tight.
-        items = items.sort_by([(name, "ascending") for name in ("bytes", "item_id", "question")])
-        question, answer = (items[name].combine_chunks() for name in ("question", "answer"))
-        words = plain_words(pc.binary_join_element_wise(question, answer.fill_null(""), " "))
-        self.ids = items["item_id"].to_numpy()
-        self.words, self.bounds = words.hashes(), words.bounds
-        answered = answer.is_valid().to_numpy(zero_copy_only=False)
-        two_thirds = words.per_text - words.per_text // 3
-        self.asked = np.where(answered, plain_words(question).per_text, two_thirds)
-        self.stride = max(words.per_text.max(), SHORTEST_STRIDE)
-        self.index = Bm25Index(self.words, words.per_text)
+    schema = "item_id bigint, asked int, words array<bigint>"
+    worded = map_chunks(given.where("item_id IS NOT NULL").distinct(), _item_words, schema)
+    known = store(worded.where("size(words) > 0"))
+    if not known.rows:
+        return []
+    total = known.frame.selectExpr("sum(size(words))").first()[0]
+    cells = -(-8 * total * CELLS_PER_INDEX // INDEX_BYTES)
+    dealt = known.frame.withColumn("cell", F.expr(f"pmod(xxhash64(item_id, words), {cells})"))
+    terms = dealt.selectExpr("cell", "explode(array_distinct(words)) AS term")
+
+    def fetch(wanted: str) -> list[_Tier]:
+        counted = terms.groupBy("term").agg(*named(spread="count(*)", wanted=f"any({wanted})"))
+        found = counted.where("wanted").toArrow()
+        order, hashes = arrays.sort_hashes(found["term"].to_numpy().view(np.uint64))
+        spread = found["spread"].to_numpy()[order]
+        collection = Collection(known.rows, total / known.rows, hashes, spread)
+        return list(_tiers(dealt.where(wanted).toArrow(), collection, rule))
+
+    sizes = np.array(sorted(dealt.groupBy("cell").agg(F.expr("8 * sum(size(words))")).collect()))
+    return [
+        partial(fetch, f"cell BETWEEN {sizes[first, 0]} AND {sizes[end - 1, 0]}")
+        for first, end in runs(sizes[:, 1], INDEX_BYTES)
+    ]
+
+
+def _item_words(chunk: pa.RecordBatch) -> Iterator[Columns]:
+    """Each item's id, how many words its question has, and the hashes of all its words."""
+    question, answer = chunk["question"], chunk["answer"]
+    words = plain_words(pc.binary_join_element_wise(question, answer.fill_null(""), " "))
+    answered = answer.is_valid().to_numpy(zero_copy_only=False)
+    asked = np.where(answered, plain_words(question).per_text, words.per_text - words.per_text // 3)
+    yield chunk["item_id"], asked, arrays.as_lists(words.hashes().view(np.int64), words.bounds)
+
+
+def _tiers(items: pa.Table, collection: Collection, rule: Rule) -> Iterator[_Tier]:
+    """The items by the stride that they need, so that long ones lengthen no other's passages."""
+    stride = SHORTEST_STRIDE
+    while len(items):
+        fits = pc.list_value_length(items["words"]).to_numpy() <= stride
+        if fits.any():
+            yield _Tier(items.filter(fits), stride, collection, rule)
+        items, stride = items.filter(~fits), stride * STRIDE_GROWTH
+
+
+class _Tier:
+    """Some items of at most ``stride`` words, with their index."""
+
+    def __init__(self, items: pa.Table, stride: int, collection: Collection, rule: Rule) -> None:
+        self.stride, self.rule = stride, rule
+        self.ids, self.asked = items["item_id"].to_numpy(), items["asked"].to_numpy()
+        self.words = pc.list_flatten(items["words"]).to_numpy().view(np.uint64)
+        self.bounds = arrays.bounds_of(pc.list_value_length(items["words"]).to_numpy())
+        sizes = np.concatenate([np.diff(self.bounds), self.asked])
+        # Entries of similar length have similar weights, which keeps the block maxima tight.
+        entries = np.argsort(sizes, kind="stable")
+        self.item_of = entries % len(items)
+        indexed = self.words[arrays.ranges(self.bounds[self.item_of], sizes[entries])]
+        self.index = Bm25Index(indexed, sizes[entries], collection=collection)
 
     @cached_property
     def vocabulary(self) -> pd.Index:
         return pd.Index(self.index.terms)
 
-    def leaks(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
-        """Query all passages of some documents, and verify what they retrieve."""
-        words = plain_words(chunk["text"])
-        hashes, doc_ids = words.hashes(), chunk["doc_id"].to_numpy()
+    def leaks(self, words: Words, hashes: np.ndarray) -> Iterator[tuple]:
+        """Query all passages of some texts, and verify what they retrieve."""
         passages = np.maximum(-(-words.per_text // self.stride) - 1, 1)
         text, offset = arrays.owners(passages), arrays.ranges(0, passages) * self.stride
         start = words.bounds[text] + offset
         sizes = np.minimum(words.per_text[text] - offset, 2 * self.stride)
 
-        found = []
+        retrieved: dict[tuple[int, int], float] = {}
         queries = self._queries(hashes, start, sizes)
-        for passage, item, score in self.index.search(*queries, self.min_score):
+        for passage, entry, score in self.index.search(*queries, self.rule.min_score):
+            pair = passage, self.item_of[entry]
+            retrieved[pair] = max(score, retrieved.get(pair, 0))
+        for (passage, item), score in retrieved.items():
             content = hashes[start[passage] : start[passage] + sizes[passage]].tolist()
-            overlaps = self._overlaps(content, item)
-            if overlaps[0] >= self.min_overlap:
-                place = doc_ids[text[passage]], self.ids[item], offset[passage]
-                found.append((*place, round(score, 9), *overlaps))
-        if found:
-            yield [np.array(column) for column in zip(*found)]
-
-    def is_clean(self, chunk: pa.RecordBatch) -> np.ndarray:
-        """For each ``text``, whether no item has leaked into it."""
-        clean = np.ones(len(chunk), bool)
-        for rows, *_ in self.leaks(chunk.append_column("doc_id", pa.array(range(len(chunk))))):
-            clean[rows] = False
-        return clean
+            own = self.words[self.bounds[item] : self.bounds[item + 1]].tolist()
+            asked = self.asked[item]
+            if overlaps := self.rule.verify(content, own[:asked], own[asked:]):
+                yield text[passage], self.ids[item], offset[passage], round(score, 9), *overlaps
 
     def _queries(
         self, hashes: np.ndarray, start: np.ndarray, sizes: np.ndarray
@@ -180,14 +245,6 @@ class _TestSet:
         pairs = pairs[arrays.changes(pairs)]
         return pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(sizes) + 1) << 32)
 
-    def _overlaps(self, passage: list[int], item: int) -> tuple[float, float, float]:
-        """The shares of the item, its question and its answer that the passage has in order."""
-        words = self.words[self.bounds[item] : self.bounds[item + 1]].tolist()
-        parts = words[: self.asked[item]], words[self.asked[item] :]
-        covered = [_covered(part, passage, min(self.run_words, len(part))) for part in parts]
-        shares = (count / max(len(part), 1) for count, part in zip(covered, parts))
-        return sum(covered) / len(words), *shares
-
 
 def _covered(words: list[int], passage: list[int], run: int) -> int:
     """How many ``words`` are part of a ``run`` of consecutive ones that the passage has too."""

@@ -11,6 +11,7 @@ Many queries run side by side, one array operation per step for all of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -26,23 +27,40 @@ SLACK = 1e-7
 CURSORS_AT_ONCE = 1 << 16
 
 
+class Collection(NamedTuple):
+    """The number of ``items``, their ``mean_size``, and how many have each of some sorted terms."""
+
+    items: int
+    mean_size: float
+    terms: np.ndarray
+    spread: np.ndarray
+
+
 class Bm25Index:
     """Posting lists over items given as lists of word hashes.
 
     An item's weights are divided by the score it would give its own text. A query therefore scores
-    1 if it has all of the item's words, and one threshold suits long and short items.
+    1 if it has all of the item's words, and one threshold suits long and short items. Where the
+    items are part of a larger ``collection``, its statistics make each weigh as it would there.
     """
 
-    def __init__(self, words: np.ndarray, sizes: np.ndarray, block_items: int = 4) -> None:
+    def __init__(
+        self,
+        words: np.ndarray,
+        sizes: np.ndarray,
+        block_items: int = 4,
+        collection: Collection | None = None,
+    ) -> None:
         self.items, self.blocks = len(sizes), -(-len(sizes) // block_items)
         self.terms, _, term = arrays.distinct(words)
         pairs = term.astype(np.int64) * self.items + arrays.owners(sizes)
         self.postings, repeats = np.unique(pairs, return_counts=True)
         term, self.item = np.divmod(self.postings, self.items)
 
-        spread = np.bincount(term)
-        rarity = np.log1p((self.items - spread + 0.5) / (spread + 0.5))
-        damping = K1 * (1 - B + B * sizes[self.item] / sizes.mean())
+        whole = collection or Collection(self.items, sizes.mean(), self.terms, np.bincount(term))
+        spread = whole.spread[np.searchsorted(whole.terms, self.terms)]
+        rarity = np.log1p((whole.items - spread + 0.5) / (spread + 0.5))
+        damping = K1 * (1 - B + B * sizes[self.item] / whole.mean_size)
         weight = rarity[term] * repeats * (K1 + 1) / (repeats + damping)
         self.weight = weight / np.bincount(self.item, weight)[self.item]
 

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from martwright.llm.corpus import read_corpus
 from martwright.llm.wand import Bm25Index
 from martwright.sources.frames import small_frame
 from tests.llm.support import LONG_TEXT, corpus, edited, odd_rows, plain, prose, usable
-from tests.support import rows
+from tests.support import executed_plan, rows
 
 ITEMS = "item_id bigint, question string, answer string"
 
@@ -89,6 +90,73 @@ def test_leaks_are_found_anywhere_and_shared_words_are_not_enough(spark, monkeyp
     assert rows(kept) == rows(corpus(spark, clean).where("doc_id IS NOT NULL"))
 
 
+def test_question_and_answer_are_judged_separately(spark):
+    question, answer = ([f"{letter}{i}" for i in range(n)] for letter, n in (("q", 14), ("a", 40)))
+    items = [(1, " ".join(question), " ".join(answer)), (2, "what is it", "a small made up bird")]
+    passages = {
+        "question and start of answer": (question + answer[:10], [1]),
+        "question alone": (question, [1]),
+        "answer alone": (answer, []),
+        "answer and end of question": (question[9:] + answer, [1]),
+        "short question alone": (["what is it"], []),
+        "short question answered": (["What is it? A small made-up bird."], [2]),
+    }
+    documents = corpus(spark, enumerate(" ".join(words) for words, _ in passages.values()))
+    leaks = decontamination.find_leaks(documents, small_frame(spark, items, ITEMS))
+    found = rows(decontamination.contamination(documents, leaks), "doc_id", "item_ids")
+    assert found == list(enumerate(ids for _, ids in passages.values()))
+
+
+def every_passage_against_every_item(documents, items):
+    spread = Counter(word for question, answer in items for word in {*question, *answer})
+    mean = sum(len(question + answer) for question, answer in items) / len(items)
+
+    def score(words, passage):
+        weights = {
+            word: math.log(1 + (len(items) - spread[word] + 0.5) / (spread[word] + 0.5))
+            * (count / (count + 1.2 * (0.25 + 0.75 * len(words) / mean)))
+            for word, count in Counter(words).items()
+        }
+        return sum(weights[word] for word in weights.keys() & passage) / sum(weights.values())
+
+    def covered(part, passage):
+        run, text = min(4, len(part)), f" {' '.join(passage)} "
+        starts = range(len(part) - run + 1)
+        found = [i for i in starts if f" {' '.join(part[i : i + run])} " in text]
+        return len({place for i in found for place in range(i, i + run)})
+
+    for (doc_id, words), (item_id, (question, answer)) in product(documents, enumerate(items)):
+        stride = 64 if len(question + answer) <= 64 else 256
+        for first in range(0, max(len(words) - stride, 1), stride):
+            passage = words[first : first + 2 * stride]
+            best = max(score(question, passage), score(question + answer, passage))
+            counts = covered(question, passage), covered(answer, passage)
+            both = sum(counts) / len(question + answer)
+            asked, answered = counts[0] / len(question), counts[1] / len(answer)
+            together = both >= 0.5 and min(asked, answered) >= 0.25
+            if best >= 0.5 - 1e-7 and (together or (asked >= 0.6 and len(question) >= 8)):
+                yield doc_id, item_id, first, pytest.approx(best), both, asked, answered
+
+
+@pytest.mark.parametrize("index_bytes", [1 << 20, 4000])
+def test_rows_and_scores_do_not_depend_on_how_the_items_are_split(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
+    generator = random.Random(1)
+    items = [[prose(generator, generator.randint(2, 50), 500) for _ in "qa"] for _ in range(25)]
+
+    def document():
+        leaked = edited(generator, sum(generator.choice(items), []), generator.randrange(12))
+        start, end = generator.randrange(len(leaked) // 2), generator.randint(20, 100)
+        return prose(generator, generator.randrange(300)) + leaked[start:end] + prose(generator, 9)
+
+    documents = [(doc_id, document()) for doc_id in range(120)]
+    table = corpus(spark, [(doc_id, " ".join(words)) for doc_id, words in documents])
+    tests = small_frame(spark, [(i, *map(" ".join, item)) for i, item in enumerate(items)], ITEMS)
+    found = decontamination.find_leaks(table, tests)
+    assert rows(found) == list(every_passage_against_every_item(documents, items)) != []
+    assert executed_plan(found).count("MapInArrow") == 1
+
+
 @pytest.mark.parametrize("items", [[], [(1, "", None)], [(1, "a b c", None)]])
 def test_empty_tables(spark, items):
     tests = small_frame(spark, items, ITEMS)
