@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
+
+RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The usual ways of naming a licence in a one-line notice.
 NOTICES = (
     "Licensed under {}",
     "Released under {}",
+    "Distributed under {}",
     "Distributed under the terms of {}",
     "This work is licensed under {}",
     "This project is licensed under {}",
+    "This software is released under {}",
 )
 
 NAMES = {
@@ -26,11 +31,19 @@ NAMES = {
     "Unlicense": ["the Unlicense"],
 }
 
-# Titles and versions of the GNU licences.
+# Titles of the GNU licences, and the dates of their versions.
 GNU = {
-    "AGPL": ("GNU Affero General Public License", ["3"]),
-    "GPL": ("GNU General Public License", ["2", "3"]),
-    "LGPL": ("GNU Lesser General Public License", ["2.1", "3"]),
+    "AGPL": ("GNU Affero General Public License", {"3": "19 November 2007"}),
+    "GPL": ("GNU General Public License", {"2": "June 1991", "3": "29 June 2007"}),
+    "LGPL": ("GNU Lesser General Public License", {"2.1": "February 1999", "3": "29 June 2007"}),
+}
+
+# The headings with which the full texts of other long licences begin.
+HEADINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
 }
 
 # The elements of the Creative Commons licences, and their combinations.
@@ -78,6 +91,21 @@ TEXTS = {
         specific language governing permissions and limitations under the License.""",
     "BSD-2-Clause": BSD.format(third_clause=""),
     "BSD-3-Clause": BSD.format(third_clause=BSD_THIRD_CLAUSE),
+    "BSL-1.0": """Permission is hereby granted, free of charge, to any person or organization
+        obtaining a copy of the software and accompanying documentation covered by this license (the
+        "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and
+        to prepare derivative works of the Software, and to permit third-parties to whom the
+        Software is furnished to do so, all subject to the following: The copyright notices in the
+        Software and this entire statement, including the above license grant, this restriction and
+        the following disclaimer, must be included in all copies of the Software, in whole or in
+        part, and all derivative works of the Software, unless such copies or derivative works are
+        solely in the form of machine-executable object code generated by a source language
+        processor. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+        IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+        PARTICULAR PURPOSE, TITLE AND NON-INFRINGEMENT. IN NO EVENT SHALL THE COPYRIGHT HOLDERS OR
+        ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE FOR ANY DAMAGES OR OTHER LIABILITY, WHETHER IN
+        CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE
+        USE OR OTHER DEALINGS IN THE SOFTWARE.""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
         or without fee is hereby granted, provided that the above copyright notice and this
         permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR
@@ -86,7 +114,7 @@ TEXTS = {
         INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE,
         DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION,
         ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    RESERVED: "All rights reserved.",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
         without restriction, including without limitation the rights to use, copy, modify, merge,
@@ -102,32 +130,45 @@ TEXTS = {
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
         v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
         https://mozilla.org/MPL/2.0/.""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
 
 def standard_templates() -> list[tuple[str, str]]:
-    """Pairs of identifier and wording: full texts, file headers, notices and SPDX tags."""
-    templates = list(TEXTS.items())
-    for license_id, title, version in _gnu_versions():
+    """Pairs of identifier and wording: texts, file headers, headings, notices and SPDX tags."""
+    templates = [*TEXTS.items(), *HEADINGS.items()]
+    for license_id, title, version, day in _gnu_versions():
         templates.append((license_id, GNU_HEADER.format(title=title, version=version)))
+        templates.append((license_id, f"{title} Version {version}, {day}"))
+    templates += _creative_commons()
     for license_id, names in _names():
         templates.append((license_id, f"SPDX-License-Identifier: {license_id}"))
         templates += [(license_id, notice.format(name)) for name in names for notice in NOTICES]
     return templates
 
 
-def _gnu_versions() -> Iterator[tuple[str, str, str]]:
+def templates_in(folder: str) -> list[tuple[str, str]]:
+    """The whole texts in a folder of files named by their identifiers, such as SPDX publishes."""
+    files = sorted(path for path in Path(folder).iterdir() if path.is_file())
+    return [(path.name.removesuffix(".txt"), path.read_text("utf-8")) for path in files]
+
+
+def _gnu_versions() -> Iterator[tuple[str, str, str, str]]:
     for family, (title, versions) in GNU.items():
-        for version in versions:
-            yield f"{family}-{float(version)}", title, version
+        for version, day in versions.items():
+            yield f"{family}-{float(version)}", title, version, day
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    for code in CC_LICENSES:
+        spelled = "-".join(CC_ELEMENTS[element] for element in code.split("-"))
+        yield f"CC-{code}-3.0", f"{spelled.replace('Derivatives', 'Derivs')} 3.0 Unported"
+        yield f"CC-{code}-4.0", f"{spelled} 4.0 International"
 
 
 def _names() -> Iterator[tuple[str, list[str]]]:
     yield from NAMES.items()
-    for license_id, title, version in _gnu_versions():
+    for license_id, title, version, _ in _gnu_versions():
         yield license_id, [f"the {title}, version {version}", f"the {title} v{float(version)}"]
-    for code in CC_LICENSES:
-        spelled = "-".join(CC_ELEMENTS[element] for element in code.split("-"))
-        for version, scope in (("3.0", "Unported"), ("4.0", "International")):
-            full = f"a Creative Commons {spelled} {version} {scope} License"
-            yield f"CC-{code}-{version}", [f"CC {code} {version}", full]
+    for license_id, title in _creative_commons():
+        yield license_id, [license_id, f"a Creative Commons {title} License"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.sql_text import literal, named
 from martwright.llm.corpus import texts
-from martwright.llm.license_templates import standard_templates
+from martwright.llm.license_templates import RESERVED, standard_templates
 from martwright.sources.frames import small_frame
 
 # Templates are broadcast, and their words collected, only up to this many characters in all.
@@ -24,12 +24,22 @@ TEMPLATE_CHARACTERS = 4_000_000
 
 # Whose copyright it is differs from file to file, so such statements are not compared.
 COPYRIGHT = r"copyright (?:\(c\) |© )?[0-9]{4}[^\n.]*"
-SEPARATORS = r"[^\p{L}\p{N}]+"
+SEPARATOR = r"[^\p{L}\p{N}]"
+
+# A sentence ends after its stop, or before a line without words.
+SENTENCE_END = r"(?<=[.!?])(?=\s)|(?=\n[^\p{L}\p{N}\n]*+\n)"
+
+# A tag is a sentence of its own, or one for each licence that it offers.
+SPDX_TAG = "spdx-license-identifier:"
+SPDX_CHOICE = rf" (?:or|and) (?<={SPDX_TAG}[^\n]{{1,200}})"
 
 # A passage goes on across this many lines that are blank or unlike any licence.
 GAP_LINES = 2
 
-PASSAGE = ["doc_id", "first_line", "last_line"]
+# The ways of cutting a text, and the runs that are made of its lines.
+WHOLE, LINES, SENTENCES, RUNS = range(4)
+
+PASSAGE = ["doc_id", "cut", "place", "first_line", "last_line"]
 
 
 def scan(
@@ -41,11 +51,12 @@ def scan(
 
     ``templates`` are pairs of licence id and wording, by default ``standard_templates()``. Case,
     punctuation, British spelling and copyright statements are ignored. Compared are the whole
-    text, every line, and every run of lines made mostly of the templates' words.
+    text, every line, every sentence, and every run of lines made mostly of the templates' words.
 
-    ``matches`` has, in reading order, each passage that reaches ``threshold``, with its lines,
-    counted from 0, and its closest template. Ties go to the longer passage, then to the first id.
-    A document without any, such as an empty one, has a null licence and a ``dice`` of 0. Repeated
+    ``matches`` has, in reading order, the lines of each passage that reaches ``threshold``, counted
+    from 0, and its closest template; ties go to the first id. The best match is the one that shares
+    the most bigrams, but a bare reservation of rights counts only where there is no other. A
+    document without any, such as an empty one, has a null licence and a ``dice`` of 0. Repeated
     rows become one.
     """
     wordings = standard_templates() if templates is None else templates
@@ -57,30 +68,38 @@ def scan(
         documents.sparkSession,
         [(number, *pair) for number, pair in enumerate(wordings)],
         "template int, license string, text string",
-    ).select("template", "license", _words(_normalised("text")).alias("words"))
-    vocabulary = [word for word, in listed.select(F.explode("words")).distinct().collect()]
+    ).withColumn("text", _normalised("text"))
+    listed = listed.selectExpr("template", "license", f"{_words('text')} AS words")
+    vocabulary, longest = listed.selectExpr(
+        "array_distinct(flatten(collect_list(words)))", "coalesce(max(size(words)), 0)"
+    ).first()
     known = _bigrams(listed).withColumnsRenamed({"size": "its_size", "count": "its_count"})
 
-    least = threshold / (2 - threshold) - 1e-9
+    least = threshold / (2 - threshold) * (1 - 1e-9)
     corpus = texts(documents)
     comparable = f"least(size, its_size) >= {least}D * greatest(size, its_size)"
+    standing = f"struct(license = {literal(RESERVED)}, -shared, -dice, license, dice)"
     matches = (
-        _bigrams(_passages(corpus, vocabulary, least))
+        _bigrams(_passages(corpus, vocabulary, least, most_words=int(longest / least) + 1))
         .join(F.broadcast(known), "bigram")
         .where(comparable)
-        .groupBy(*PASSAGE, "run", "size", "template", "license", "its_size")
-        .agg(*named(dice="2 * sum(least(count, its_count)) / (size + its_size)"))
+        .groupBy(*PASSAGE, "size", "template", "license", "its_size")
+        .agg(*named(shared="sum(least(count, its_count))"))
+        .withColumn("dice", F.expr("2 * shared / (size + its_size)"))
         .where(f"dice >= {threshold}D")
         .groupBy(*PASSAGE)
-        .agg(*named(best="min(struct(-dice AS distance, -size AS shortness, license, dice))"))
+        .agg(*named(closest="min(struct(-dice AS distance, license, dice, shared))"))
+        .select(*PASSAGE, "closest.*")
+        .groupBy("doc_id", "first_line", "last_line", "license")
+        .agg(*named(dice="max(dice)", standing=f"min({standing})"))
     )
-    match = "struct(first_line, last_line, best.license, best.dice)"
+    match = "struct(first_line, last_line, license, dice)"
     rows = corpus.select("doc_id").unionByName(matches, allowMissingColumns=True)
     return rows.groupBy("doc_id").agg(
         *named(
-            license="min(best).license",
-            dice="coalesce(max(best.dice), 0)",
-            matches=f"sort_array(collect_list(if(best IS NULL, NULL, {match})))",
+            license="min(standing).license",
+            dice="coalesce(min(standing).dice, 0)",
+            matches=f"sort_array(collect_list(if(standing IS NULL, NULL, {match})))",
         )
     )
 
@@ -90,50 +109,68 @@ def _normalised(text: str) -> Column:
     return F.regexp_replace(spelled, COPYRIGHT, "")
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, SEPARATORS), "")
+def _words(text: str, most_pieces: int = -1) -> str:
+    return f"array_remove(split({text}, r'{SEPARATOR}+', {most_pieces}), '')"
 
 
-def _passages(corpus: DataFrame, vocabulary: list[str], least: float) -> DataFrame:
-    """The ``words`` of the texts, lines and runs of lines that could reach the threshold."""
-    lines = corpus.select(
-        "doc_id", F.transform(F.split(_normalised("text"), "\n"), _words).alias("lines")
-    )
-    worded = "transform(lines, words -> size(words) > 0)"
-    spans = lines.selectExpr(
-        "*",
-        f"int(array_position({worded}, true)) - 1 AS top",
-        f"size(lines) - int(array_position(reverse({worded}), true)) AS bottom",
+def _line_breaks(text: str) -> str:
+    return rf"(octet_length({text}) - octet_length(replace({text}, '\n')))"
+
+
+def _passages(corpus: DataFrame, vocabulary: list[str], least: float, most_words: int) -> DataFrame:
+    """The ``words`` of the texts, lines, sentences and runs that could reach the threshold."""
+    in_order = Window.partitionBy("doc_id", "cut").orderBy("place")
+    lines_before = F.when(F.col("cut") == LINES, F.col("place")).otherwise(
+        F.sum("breaks").over(in_order) - F.col("breaks")
     )
-    familiar = f"filter(words, word -> word IN ({', '.join(map(literal, ['', *vocabulary]))}))"
-    # The whole text comes first, as line -1.
-    whole_and_lines = "posexplode(array_prepend(lines, flatten(lines))) AS (place, words)"
-    likely = (
-        spans.selectExpr("doc_id", "top", "bottom", whole_and_lines)
-        .where(f"size(words) > 0 AND size({familiar}) >= {least}D * size(words)")
-        .selectExpr("doc_id", "top", "bottom", "place - 1 AS line", "words")
-        .distinct()
+    leading, trailing = (
+        _line_breaks(f"regexp_extract({text}, r'^{SEPARATOR}*', 0)")
+        for text in ("text", "reverse(text)")
     )
-    in_order = Window.partitionBy("doc_id").orderBy("line")
-    before = F.lag("line", 1, -1).over(in_order)
-    starts_run = (before < 0) | (F.col("line") - before > GAP_LINES + 1)
+    gap = F.col("place") - F.lag("place").over(in_order) - 1
+    starts_run = F.when((F.col("cut") == LINES) & (gap <= GAP_LINES), 0).otherwise(1)
+    part = f"""struct(place, cut, int(before + {leading}) AS first_line,
+        int(before + breaks - {trailing}) AS last_line, {_words("text")} AS words)"""
     runs = (
-        likely.withColumn("starts", starts_run.cast("int"))
+        _cut(corpus, vocabulary, least, most_words)
+        .withColumn("before", lines_before)
+        .where("text IS NOT NULL")
+        .withColumn("starts", starts_run)
         .withColumn("run", F.sum("starts").over(in_order))
-        .selectExpr(
-            "doc_id",
-            "run",
-            "if(line < 0, top, line) AS first_line",
-            "if(line < 0, bottom, line) AS last_line",
-            "words",
-        )
-        .groupBy("doc_id", "run")
-        .agg(*named(parts="sort_array(collect_list(struct(first_line, last_line, words)))"))
+        .groupBy("doc_id", "cut", "run")
+        .agg(*named(parts=f"sort_array(collect_list({part}))"))
     )
-    joined = """struct(parts[0].first_line AS first_line,
+    joined = f"""struct(parts[0].place AS place, {RUNS} AS cut, parts[0].first_line AS first_line,
         element_at(parts, -1).last_line AS last_line, flatten(parts.words) AS words)"""
-    return runs.selectExpr(
-        "doc_id", "run", f"inline(if(size(parts) > 1, array_append(parts, {joined}), parts))"
+    passages = f"inline(if(size(parts) > 1, array_append(parts, {joined}), parts))"
+    return runs.selectExpr("doc_id", passages).where(f"size(words) <= {most_words}")
+
+
+def _cut(corpus: DataFrame, vocabulary: list[str], least: float, most_words: int) -> DataFrame:
+    """The ``text`` and line ``breaks`` of each piece whose size and words could suit a template.
+
+    Other sentences with line breaks stay without their text, so that lines can be counted. No piece
+    is split into many more than ``most_words``, which bounds the memory for a very long text.
+    """
+    set_apart = F.regexp_replace("text", rf"{SPDX_TAG}[^\n]*", ". $0.")
+    choices = F.regexp_replace(set_apart, SPDX_CHOICE, f". {SPDX_TAG} ")
+    tagged = F.when(F.col("text").contains(SPDX_TAG), choices).otherwise(F.col("text"))
+    cuts = F.array(F.array("text"), F.split("text", "\n"), F.split("text", SENTENCE_END))
+    familiar = f"filter(words, word -> word IN ({', '.join(map(literal, ['', *vocabulary]))}))"
+    likely = f"""exists(array({_words("piece", most_words + 3)}), words ->
+        size(words) BETWEEN 1 AND {most_words} AND size({familiar}) >= {least}D * size(words))"""
+    judged = f"struct({_line_breaks('piece')} AS breaks, if({likely}, piece, NULL) AS text)"
+    if_any = "if(exists(pieces, piece -> piece.text IS NOT NULL), pieces, NULL)"
+    return (
+        corpus.withColumn("text", _normalised("text"))
+        .withColumn("text", tagged)
+        .select("doc_id", F.posexplode(cuts).alias("cut", "pieces"))
+        .selectExpr("doc_id", "cut", f"transform(pieces, piece -> {judged}) AS pieces")
+        .selectExpr("doc_id", "cut", f"posexplode({if_any}) AS (place, piece)")
+        .select("doc_id", "cut", "place", "piece.*")
+        .where(f"text IS NOT NULL OR (cut = {SENTENCES} AND breaks > 0)")
+        .repartition("doc_id")
+        .distinct()
     )
 
 

@@ -10,8 +10,8 @@ import pytest
 
 from martwright.llm import licenses, queries
 from martwright.llm.corpus import read_corpus
-from martwright.llm.license_templates import TEXTS, standard_templates
-from tests.llm.support import corpus, edited, odd_rows, plain, usable
+from martwright.llm.license_templates import RESERVED, TEXTS, standard_templates, templates_in
+from tests.llm.support import corpus, edited, odd_rows, plain, prose, usable
 from tests.support import executed_plan, rows
 
 
@@ -55,6 +55,66 @@ def test_a_one_line_document_matches_once_and_ties_go_to_the_first_id(spark):
     assert found.matches == [(0, 0, "A", 1)]
 
 
+def test_the_longest_match_names_the_licence_and_sentences_and_headings_count(spark):
+    reserved = "Copyright (c) 2031, Made-Up Ltd.\nAll rights reserved.\n\n"
+    terms = "\n\nHere follow made-up terms. They go on\nfor some lines.\n"
+    cases = [
+        (reserved + TEXTS["BSD-2-Clause"].replace("HOLDER", "OWNER"), "BSD-2-Clause"),
+        (reserved, RESERVED),
+        ("A small tool. It is released under\nthe MIT License. Have fun with it!", "MIT"),
+        (f"   GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007{terms}", "LGPL-3.0"),
+        (f"Mozilla Public License Version 2.0\n====={terms}", "MPL-2.0"),
+        (f"Creative Commons Legal Code\n\nCC0 1.0 Universal{terms}", "CC0-1.0"),
+        (f"Attribution-ShareAlike 4.0 International{terms}", "CC-BY-SA-4.0"),
+        ("#!/bin/sh\n# SPDX-License-Identifier: MIT OR Apache-2.0\necho one or two", "Apache-2.0"),
+    ]
+    found = rows(licenses.scan(corpus(spark, enumerate(text for text, _ in cases))))
+    assert [row[1] for row in found] == [name for _, name in cases]
+    assert found[-1][3] == [(1, 1, "Apache-2.0", 1), (1, 1, "MIT", 1)]
+
+
+def test_texts_of_many_lines_against_comparing_every_passage(spark):
+    generator, templates = random.Random(1), [(n, plain(text)) for n, text in standard_templates()]
+    vocabulary = {word for _, words in templates for word in words}
+
+    def text():
+        drawn = generator.choices(templates[:9], k=1) + generator.choices(templates, k=4)
+        pieces = [edited(generator, words, generator.randrange(2)) for _, words in drawn]
+        pieces = generator.sample([*pieces, *(prose(generator, 40) for _ in range(3))], 8)
+        wrapped = (textwrap.fill(" ".join(words), 60) for words in pieces if "spdx" not in words)
+        return "".join(piece + generator.choice([". ", "\n", "\n\n"]) for piece in wrapped)
+
+    def passages(text):
+        lines = [(n, words) for n, line in enumerate(text.split("\n")) if (words := plain(line))]
+        runs = []
+        for number, words in lines:
+            if 3 * sum(word in vocabulary for word in words) >= 2 * len(words):
+                runs += [[]] * (not runs or number - runs[-1][-1][0] > 3)
+                runs[-1].append((number, words))
+        for some in [lines, *runs, *([line] for line in lines)]:
+            yield some[0][0], some[-1][0], [word for _, words in some for word in words]
+        for found in re.finditer(r"\w+(?:[ \n]\w+)*", text):
+            yield *(text.count("\n", 0, place) for place in found.span()), plain(found[0])
+
+    def matches(text):
+        best = {}
+        for first, last, words in passages(text):
+            distance, name = min((-dice(words, wording), name) for name, wording in templates)
+            best[first, last, name] = max(best.get((first, last, name), 0), -distance)
+        return sorted((*match, score) for match, score in best.items() if score >= 0.8)
+
+    documents = [(number, text()) for number in range(12)]
+    found = rows(licenses.scan(corpus(spark, documents)), "doc_id", "matches")
+    assert found == [(number, matches(text)) for number, text in documents]
+
+
+def test_whole_texts_from_a_folder_serve_as_templates(spark, tmp_path):
+    wording = textwrap.fill(" ".join(prose(random.Random(2), 3000)))
+    (tmp_path / "Made-Up-1.0.txt").write_text(wording)
+    found = licenses.scan(corpus(spark, [(1, wording[500:])]), templates_in(str(tmp_path)))
+    assert rows(found, "license") == [("Made-Up-1.0",)]
+
+
 @pytest.mark.parametrize("documents", [odd_rows(), []], ids=["odd", "empty"])
 def test_other_texts_have_no_licence(spark, documents):
     found = rows(licenses.scan(corpus(spark, documents)))
