@@ -11,12 +11,16 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.functions.sql_text import named
 from martwright.llm import arrays, parcels
+from martwright.llm.storage import store
 from martwright.llm.tasks import Columns, map_chunks, map_groups
 from martwright.llm.words import Words, hash_spans, plain_words
+from martwright.operators.joins import lookup
+from martwright.sources.scratch import discard
 
 # A term is a whole word, or the start of one with so many bytes.
 STEM_BYTES = range(4, 11)
@@ -30,8 +34,6 @@ WORDS_PER_HIT = 200
 # A term is useful if it is this many times as frequent under label 1, with so many hits to spare.
 LEAST_LIFT, LEAST_GAIN = 3, 5
 
-CANDIDATES = 4096
-
 CREDIT = np.dtype([("key", "u8"), ("flagged", "i4"), ("clean", "i4")])
 
 
@@ -41,56 +43,83 @@ def term_keys(terms: Sequence[str]) -> np.ndarray:
     return np.where([term.endswith("*") for term in terms], hashes, ~hashes)
 
 
-def hits(words: Words, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, position in ``lexicon`` and count, for each of its distinct terms that a text has."""
-    known, text = pd.Index(lexicon), arrays.owners(words.per_text)
-    pairs = []
+def hits(words: Words, lexicon: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The text, and the position in ``lexicon``, of every occurrence of one of its terms."""
+    text, found = arrays.owners(words.per_text), []
     for keys, word in _terms(words):
-        term = known.get_indexer(keys)
-        found = np.flatnonzero(term >= 0)
-        pairs.append((text[word[found]] << 32) | term[found])
-    distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
-    return distinct >> 32, distinct & 0xFFFFFFFF, counts
+        term = lexicon.get_indexer(keys)
+        known = np.flatnonzero(term >= 0)
+        found.append(np.stack([text[word[known]], term[known]]))
+    return tuple(np.hstack(found))
+
 
+def mine(examples: DataFrame, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms for the examples with label 1 that the ``seeds`` do not explain, and their gains.
 
-def mine(examples: DataFrame, seeds: np.ndarray, most: int) -> np.ndarray:
-    """Up to ``most`` terms for the examples with label 1 that the ``seeds`` do not explain.
+    ``examples`` has ``doc_id``, ``label`` and ``text``. Terms are ranked by how much more they
+    occur under label 1, and each example credits the hits that it still needs to its best ones.
+    Terms whose credit outweighs their hits under label 0 are chosen, and the rest are ranked again
+    until none is worth it. So the many words of one much-copied document count as one.
 
-    ``examples`` is a bounded sample with ``doc_id``, ``label`` and ``text``. Its terms are ranked
-    by how much more they occur under label 1. The best are then chosen one by one, each for the
-    examples that it adds, so the many words of one much-copied document count as one.
+    Only the chosen terms are collected, best first. Each explains ``LEAST_GAIN`` of the hits that
+    the examples need, which bounds their number.
     """
     sizes = dict(examples.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
     penalty = min(LEAST_LIFT * sizes.get(1, 0) / (sizes.get(0) or 1), 1.0)
-    promising = _candidates(examples, sum(sizes.values()), penalty)
-    candidates = np.concatenate([seeds, np.setdiff1d(promising, seeds)])
-
-    def find(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        words = plain_words(chunk["text"])
-        text, term, count = hits(words, candidates)
-        needed = ENOUGH_HITS + words.per_text[text] // WORDS_PER_HIT
-        yield chunk["doc_id"].take(text), chunk["label"].take(text), needed, term, count
-
-    schema = "doc_id bigint, label int, needed int, term int, count int"
-    found = map_chunks(examples, find, schema).toArrow()
-    ids, label, needed, term, count = (column.to_numpy() for column in found.columns)
-    credit, flagged = np.minimum(count, ENOUGH_HITS), label == 1
-    cost = np.bincount(term[~flagged], penalty * credit[~flagged], len(candidates)).astype(float)
-    ids, first, text = np.unique(ids[flagged], return_index=True, return_inverse=True)
-    term, count, credit = term[flagged], count[flagged], credit[flagged]
-
-    wanted = needed[flagged][first] - np.bincount(text, count * (term < len(seeds)), len(ids))
-    cost[: len(seeds)] = np.inf
-    chosen: list[int] = []
-    while len(chosen) < most:
-        gain = np.bincount(term, np.clip(wanted[text], 0, credit), len(candidates)) - cost
-        best = int(gain.argmax())
-        if gain[best] < LEAST_GAIN:
-            break
-        chosen.append(best)
-        cost[best] = np.inf
-        wanted = wanted - np.bincount(text, count * (term == best), len(ids))
-    return candidates[chosen]
+    costs = store(_candidates(examples, sum(sizes.values()), penalty))
+    open_hits = store(lookup(_unexplained(examples.where("label = 1"), seeds), costs, "key"))
+    chosen = []
+    while open_hits.rows and (best := store(_worth_choosing(open_hits.frame))).rows:
+        chosen += best.frame.collect()
+        explained = "sum(if(gain IS NULL, 0, count)) OVER (PARTITION BY doc_id)"
+        marked = lookup(open_hits.frame, best, "key", "left")
+        left = marked.withColumn("wanted", F.expr(f"wanted - {explained}"))
+        still_open = store(left.where("gain IS NULL AND wanted > 0").drop("gain"))
+        discard(open_hits, best)
+        open_hits = still_open
+    discard(costs, open_hits)
+    chosen.sort(key=lambda row: (-row.gain, row.key))
+    keys = np.array([row.key for row in chosen], np.int64)
+    return keys.view(np.uint64), np.array([row.gain for row in chosen])
+
+
+def _worth_choosing(open_hits: DataFrame) -> DataFrame:
+    """The ``key`` and ``gain`` of the terms that pay off even after all better ones are taken."""
+
+    def paying(rows: DataFrame) -> DataFrame:
+        credit = f"sum(greatest(least(wanted, count, {ENOUGH_HITS}), 0))"
+        gains = rows.groupBy("key").agg(*named(gain=f"{credit} - max(cost)"))
+        return gains.where(f"gain >= {LEAST_GAIN}")
+
+    best_first = Window.partitionBy("doc_id").orderBy(F.desc("gain"), "key")
+    by_better = F.sum("count").over(best_first) - F.col("count")
+    ranked = lookup(open_hits, paying(open_hits), "key")
+    return paying(ranked.withColumn("wanted", F.col("wanted") - by_better))
+
+
+def _unexplained(flagged: DataFrame, seeds: np.ndarray) -> DataFrame:
+    """The ``count`` of every other term in the texts that need more hits than the seeds give."""
+
+    def count(chunk: pa.RecordBatch) -> Iterator[Columns]:
+        words, known = plain_words(chunk["text"]), pd.Index(seeds)
+        seeded = np.bincount(hits(words, known)[0], minlength=len(chunk))
+        wanted = ENOUGH_HITS + words.per_text // WORDS_PER_HIT - seeded
+        for keys, text, counts in _counted_terms(words):
+            new = (wanted[text] > 0) & (known.get_indexer(keys) < 0)
+            ids = chunk["doc_id"].take(text[new])
+            yield ids, wanted[text[new]], keys[new].view(np.int64), counts[new]
+
+    return map_chunks(flagged, count, "doc_id bigint, wanted bigint, key bigint, count bigint")
+
+
+def _counted_terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each kind of term: key, text and count of all that a text has."""
+    text = arrays.owners(words.per_text)
+    for keys, word in _terms(words):
+        order = arrays.hash_order(keys)
+        keys, owner = keys[order], text[word[order]]
+        starts = np.flatnonzero(arrays.changes(keys) | arrays.changes(owner))
+        yield keys[starts], owner[starts], np.diff(starts, append=len(keys))
 
 
 def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -103,28 +132,22 @@ def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _candidates(examples: DataFrame, size: int, penalty: float) -> np.ndarray:
-    """The terms with the most hits under label 1, less a ``penalty`` for each of their others."""
+    """The terms whose hits under label 1 outweigh their ``cost``, a ``penalty`` for each other."""
     # Chunks of text have about one distinct term for every ten bytes.
     shards = parcels.shard_count(examples.sparkSession, size // 10)
 
     def credit(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        words = plain_words(chunk["text"])
-        text, label = arrays.owners(words.per_text), chunk["label"].to_numpy()
-        for keys, word in _terms(words):
-            order = arrays.hash_order(keys)
-            keys, owner = keys[order], text[word[order]]
-            starts = np.flatnonzero(arrays.changes(keys) | arrays.changes(owner))
-            count = np.minimum(np.diff(starts, append=len(keys)), ENOUGH_HITS)
-            flagged = count * label[owner[starts]]
-            credits = arrays.records(CREDIT, keys[starts], flagged, count - flagged)
+        for keys, text, counts in _counted_terms(plain_words(chunk["text"])):
+            count = np.minimum(counts, ENOUGH_HITS)
+            flagged = count * chunk["label"].to_numpy()[text]
+            credits = arrays.records(CREDIT, keys, flagged, count - flagged)
             yield parcels.scatter(parcels.combine(credits, "flagged", "clean"), shards)
 
     def rank(shard: pa.Table) -> Iterator[Columns]:
         credits = parcels.combine(parcels.gather(shard, CREDIT), "flagged", "clean")
-        gain = credits["flagged"] - penalty * credits["clean"]
-        yield credits["key"][gain >= LEAST_GAIN].view(np.int64), gain[gain >= LEAST_GAIN]
+        cost = penalty * credits["clean"]
+        useful = credits["flagged"] - cost >= LEAST_GAIN
+        yield credits["key"][useful].view(np.int64), cost[useful]
 
     credited = map_chunks(examples, credit, parcels.PARCEL, chunk_bytes=4 << 20)
-    ranked = map_groups(credited, ["shard"], rank, "key bigint, gain double")
-    best = ranked.orderBy(F.desc("gain"), "key").limit(CANDIDATES).toArrow()
-    return best["key"].to_numpy().view(np.uint64)
+    return map_groups(credited, ["shard"], rank, "key bigint, cost double")

@@ -1,7 +1,7 @@
 """A toxicity classifier trained by weak supervision.
 
 1. Lexicon and pattern voters look at every document. Some lexicons are written below; others are
-   mined from whatever labels there are.
+   mined from whatever labels there are, and so are the odds of words too rare for a lexicon.
 2. A generative label model learns the voters' accuracies and correlations from the counts of their
    joint votes over the whole corpus.
 3. A logistic regression is trained on that model's posterior labels, and scores the documents.
@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ from martwright.llm.label_model import LabelModel, fit_label_model, sigmoid
 from martwright.llm.parcels import tally
 from martwright.llm.storage import store
 from martwright.llm.tasks import Columns, chunk_column, map_chunks
+from martwright.llm.word_odds import WordOdds
 from martwright.llm.words import plain_words
 from martwright.sources.scratch import discard
 
@@ -46,7 +50,7 @@ PATTERNS = {
     "courtesy": (0, r"(?i)\b(?:thank you|thanks|kind regards|best wishes)\b"),
 }
 
-# Mined terms are dealt among this many voters.
+# Mined terms are divided among this many voters, from the few strongest to the many weakest.
 MINED_LEXICONS = 4
 
 # Hits are dense if a text has one for every so many words.
@@ -60,6 +64,7 @@ VOTERS = {
     "dense_hits": 1,
     "very_dense_hits": 1,
     "no_hits": 0,
+    "suspect_words": 1,
 }
 
 # A text is toxic from this score on.
@@ -78,41 +83,44 @@ class Evidence(NamedTuple):
 
 @dataclass(frozen=True)
 class Voters:
-    """The keys of all lexicon ``terms``, and the number of the lexicon that each belongs to."""
+    """The keys of all lexicon ``terms``, the number of each one's lexicon, and the word odds."""
 
     terms: np.ndarray
     lexicons: np.ndarray
+    odds: WordOdds
 
     @classmethod
-    def seeded(cls) -> Voters:
-        """The hand-written voters."""
-        keys = [lexicon.term_keys(terms.split()) for terms in SEED_LEXICONS.values()]
-        return cls(np.concatenate(keys), arrays.owners([len(some) for some in keys]))
-
-    def with_mined(self, terms: np.ndarray) -> Voters:
-        """These voters, with further terms for the mined lexicons."""
-        dealt = len(SEED_LEXICONS) + np.arange(len(terms)) % MINED_LEXICONS
-        return Voters(np.concatenate([self.terms, terms]), np.concatenate([self.lexicons, dealt]))
-
-    def examine(self, strings: pa.Array) -> Evidence:
-        """Let all voters read whole texts."""
+    def learn(cls, examples: DataFrame) -> Voters:
+        """The hand-written voters, and those that some labelled examples suggest."""
+        seeds = [lexicon.term_keys(terms.split()) for terms in SEED_LEXICONS.values()]
+        mined, gains = lexicon.mine(examples, np.concatenate(seeds))
+        tiers = (MINED_LEXICONS * (gains.cumsum() - gains / 2) // gains.sum()).astype(int)
+        lexicons = np.concatenate([arrays.owners([*map(len, seeds)]), len(seeds) + tiers])
+        return cls(np.concatenate([*seeds, mined]), lexicons, WordOdds.count(examples))
+
+    @cached_property
+    def index(self) -> pd.Index:
+        """The terms as a hash table."""
+        return pd.Index(self.terms)
+
+    def examine(self, strings: pa.Array, labels: np.ndarray | float = np.nan) -> Evidence:
+        """Let all voters read whole texts, given the ``labels`` of those that they learned from."""
         words = plain_words(strings)
-        text, term, count = lexicon.hits(words, self.terms)
-        counts = np.zeros((len(strings), len(self.terms)), np.float32)
-        counts[text, term] = count
-        by_lexicon = np.zeros((len(strings), len(SEED_LEXICONS) + MINED_LEXICONS), bool)
-        by_lexicon[text, self.lexicons[term]] = True
+        text, term = lexicon.hits(words, self.index)
+        counts = np.zeros((len(strings), len(SEED_LEXICONS) + MINED_LEXICONS))
+        np.add.at(counts, (text, self.lexicons[term]), 1)
         phrases = [
             pc.match_substring_regex(strings, pattern).to_numpy(zero_copy_only=False)
             for _, pattern in PATTERNS.values()
         ]
-        total = counts.sum(axis=1)
-        density = DENSE_WORDS * total / np.maximum(words.per_text, 1)
-        amounts = total > 1, density >= 1, density >= 2, total == 0
-        fired = np.column_stack([by_lexicon, *phrases, *amounts])
-        overall = np.log1p(total), np.log1p(density), total > 1, np.ones(len(total))
-        features = np.column_stack([np.log1p(counts), *phrases, *overall]).astype(np.float32)
-        return Evidence(fired @ (1 << np.arange(len(VOTERS))), features)
+        total, per_words = counts.sum(axis=1), DENSE_WORDS / np.maximum(words.per_text, 1)
+        odds = self.odds.evidence(words, np.broadcast_to(labels, len(strings)))
+        density, odds_density = total * per_words, odds * per_words
+        amounts = total > 1, density >= 1, density >= 2, total == 0, odds_density >= 1
+        fired = np.column_stack([counts > 0, *phrases, *amounts])
+        measured = np.log1p(np.column_stack([counts, total, density, odds, odds_density]))
+        features = np.column_stack([measured, *phrases, total > 1, np.ones(len(total))])
+        return Evidence(fired @ (1 << np.arange(len(VOTERS))), features.astype(np.float32))
 
 
 @dataclass(frozen=True)
@@ -129,9 +137,7 @@ class ToxicityModel:
         return sigmoid(log_odds.round(9))
 
 
-def fit(
-    documents: DataFrame, labels: DataFrame, most_rows: int = 30_000, most_mined: int = 64
-) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, most_rows: int = 30_000) -> ToxicityModel:
     """Train on a corpus and on ``labels`` (see ``labelled_ids``), which may well be empty.
 
     Votes are counted over all documents. Lexicons are mined from a sample of at most ``most_rows``
@@ -144,13 +150,12 @@ def fit(
     chosen = chosen.groupBy("doc_id").agg(F.max("label").alias("label"))
     sample = store(corpus.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]))
 
-    seeded = Voters.seeded()
-    examples = sample.frame.where("label IS NOT NULL")
-    voters = seeded.with_mined(lexicon.mine(examples, seeded.terms, most_mined))
-    known, evidence = _collect_evidence(sample.frame, voters)
+    voters = Voters.learn(sample.frame.where("label IS NOT NULL"))
+    shared = documents.sparkSession.sparkContext.broadcast(voters)
+    known, evidence = _collect_evidence(sample.frame, shared)
     discard(sample)
 
-    label_model = _label_model(corpus, voters, known, evidence.ballots)
+    label_model = _label_model(corpus, shared, known, evidence.ballots)
     targets = np.where(np.isnan(known), label_model.posterior(_fired(evidence.ballots)), known)
     return ToxicityModel(voters, label_model, _logistic_regression(evidence.features, targets))
 
@@ -158,32 +163,38 @@ def fit(
 def score(model: ToxicityModel, documents: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and ``predicted``: 1 from 0.5 on.
 
-    Only the text matters. An empty one scores like any other in which no voter finds anything.
+    Only the text matters. An empty one scores like any other in which no voter finds anything, and
+    a repeated row is scored each time it occurs.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def judge(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        yield chunk["doc_id"], model.scores(chunk["text"])
+        yield chunk["doc_id"], shared.value.scores(chunk["text"])
 
     scored = map_chunks(texts(documents), judge, "doc_id bigint, score double")
     return scored.withColumn("predicted", F.expr(f"int(score >= {THRESHOLD})"))
 
 
 def keep_harmless(model: ToxicityModel, documents: DataFrame) -> DataFrame:
-    """The rows that ``score`` does not predict toxic, with all their columns and no shuffle."""
+    """The rows that ``score`` does not predict toxic, with all their columns and no shuffle.
+
+    Copies of a row stay or go together.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def passes(chunk: pa.RecordBatch) -> np.ndarray:
-        return model.scores(chunk["text"]) < THRESHOLD
+        return shared.value.scores(chunk["text"]) < THRESHOLD
 
     harmless = chunk_column(documents.sparkSession, passes, "boolean", text=readable_text())
     return identified(documents).where(harmless)
 
 
-def _collect_evidence(sample: DataFrame, voters: Voters) -> tuple[np.ndarray, Evidence]:
+def _collect_evidence(sample: DataFrame, voters: Broadcast) -> tuple[np.ndarray, Evidence]:
     """The labels of the bounded sample, NaN where it has none, and its evidence."""
-    width = voters.examine(pa.array([""])).features.shape[1]
+    width = voters.value.examine(pa.array([""])).features.shape[1]
 
     def examine(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        ballots, features = voters.examine(chunk["text"])
+        ballots, features = voters.value.examine(chunk["text"])
         rows = arrays.pack(features.ravel(), width * np.arange(len(chunk) + 1))
         yield chunk["doc_id"], chunk["label"], ballots, rows
 
@@ -194,10 +205,10 @@ def _collect_evidence(sample: DataFrame, voters: Voters) -> tuple[np.ndarray, Ev
 
 
 def _label_model(
-    corpus: DataFrame, voters: Voters, known: np.ndarray, ballots: np.ndarray
+    corpus: DataFrame, voters: Broadcast, known: np.ndarray, ballots: np.ndarray
 ) -> LabelModel:
     def add(chunk: pa.RecordBatch, counters: np.ndarray) -> None:
-        np.add.at(counters, voters.examine(chunk["text"]).ballots, 1)
+        np.add.at(counters, voters.value.examine(chunk["text"]).ballots, 1)
 
     counts = tally(corpus.select("text"), add, 1 << len(VOTERS))
     cast = np.flatnonzero(counts)

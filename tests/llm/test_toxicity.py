@@ -3,14 +3,20 @@
 The abusive sentences and the words of the invented language are made up for these tests.
 """
 
+import math
 import random
+import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from martwright.llm import queries, toxicity
-from martwright.llm.corpus import labelled_ids, read_corpus
+from martwright.llm import lexicon, queries, toxicity
+from martwright.llm.corpus import held_out, labelled_ids, read_corpus
 from martwright.llm.label_model import fit_label_model
+from martwright.llm.word_odds import WordOdds
+from martwright.llm.words import plain_words
 from martwright.sources.frames import small_frame
 from tests.llm.support import corpus, odd_rows, prose, usable
 from tests.support import rows
@@ -63,6 +69,74 @@ def test_stems_of_another_language_are_mined_among_odd_rows(spark):
     assert [(doc_id, predicted) for doc_id, _, predicted in scores] == expected
 
 
+def invented_words(generator, count, letters):
+    return ["".join(generator.choices(string.ascii_lowercase, k=letters)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("vocabulary", [300, 5000])
+def test_a_large_vocabulary_of_abuse_is_learned(spark, vocabulary):
+    generator = random.Random(vocabulary)
+    abuse = invented_words(generator, vocabulary, letters=8)
+    curses = (generator.sample(abuse, 3 * (i % 4 == 0)) for i in range(10_000))
+    texts = [prose(generator, 60) + some for some in curses]
+    documents = corpus(spark, enumerate(map(" ".join, texts)))
+    model = toxicity.fit(documents, labels(spark, [(i, int(i % 4 == 0)) for i in range(8000)]))
+    unseen = toxicity.score(model, documents.where("doc_id >= 8000")).toPandas()
+    rate = unseen.groupby(unseen.doc_id % 4 == 0).predicted.mean()
+    assert rate[True] >= 0.9 and rate[False] <= 0.01
+
+
+def small_examples(spark):
+    """Labelled texts of words too short to have stems."""
+    generator = random.Random(2)
+    usual, abuse = invented_words(generator, 300, 2), invented_words(generator, 30, 3)
+    made = [
+        (label, generator.choices(usual, k=9) + generator.choices(abuse, k=5 * label))
+        for label in [1, 0, 0] * 50
+    ]
+    records = [(i, label, " ".join(words)) for i, (label, words) in enumerate(made)]
+    return made, small_frame(spark, records, "doc_id bigint, label int, text string")
+
+
+def test_mining_stops_only_when_no_word_has_gain_left(spark):
+    made, examples = small_examples(spark)
+    mined = set(lexicon.mine(examples, np.empty(0, np.uint64))[0])
+    every = sorted({word for _, words in made for word in words})
+    chosen = {word for word, key in zip(every, lexicon.term_keys(every)) if key in mined}
+
+    def gain(word, taken):
+        hits = [(label, min(words.count(word), 3), words) for label, words in made]
+        wanted = [max(3 - sum(other in taken for other in words), 0) for *_, words in hits]
+        return sum(min(n, left) if label else -n for (label, n, _), left in zip(hits, wanted))
+
+    assert len(chosen) == len(mined) > 10 and all(gain(word, set()) >= 5 for word in chosen)
+    assert all(gain(word, chosen) < 5 for word in set(every) - chosen)
+
+
+def test_word_odds_judge_an_example_as_if_it_had_not_been_counted(spark):
+    made, examples = small_examples(spark)
+
+    def evidence(own):
+        others = [(label, words) for label, words in made if words is not own]
+        for word in set(own):
+            seen = [label for label, words in others if word in words]
+            ratio = (seen.count(1) * 152 / 51 + 0.5) / (seen.count(0) * 152 / 101 + 0.5)
+            yield math.log(ratio) * (ratio >= 3)
+
+    words = plain_words(pa.array([" ".join(words) for _, words in made]))
+    found = WordOdds.count(examples).evidence(words, np.array([label for label, _ in made]))
+    assert found == pytest.approx([sum(evidence(words)) for _, words in made])
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, sample_dir, target):
+    read_corpus(spark, sample_dir).write.parquet(f"{target}/documents.parquet")
+    flipped = F.when(held_out(5), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    given = read_corpus(spark, sample_dir, "labels")
+    given.withColumn("toxic", flipped).write.parquet(f"{target}/labels.parquet")
+    before, after = (rows(queries.toxicity_scores(spark, place)) for place in (sample_dir, target))
+    assert before == after
+
+
 def test_an_empty_table_has_no_scores(spark):
     nothing = corpus(spark, [])
     assert rows(toxicity.score(toxicity.fit(nothing, labels(spark, [])), nothing)) == []
