@@ -1,8 +1,8 @@
 """Choosing the documents that resemble a target, by importance resampling (Xie et al., 2023).
 
 Target and raw text each get a bag-of-n-grams model over hashed words and word pairs. A document's
-weight is the ratio of its probabilities under the two. Taking the k largest log weights after
-adding Gumbel noise draws k documents without replacement, in proportion to those weights.
+weight is the ratio of a passage's probabilities under the two. Taking the k largest log weights
+after adding Gumbel noise draws k documents without replacement, in proportion to those weights.
 """
 
 from __future__ import annotations
@@ -42,13 +42,18 @@ def fit(
     return np.log(target_model / raw_model)
 
 
-def weigh(log_ratios: np.ndarray, documents: DataFrame) -> DataFrame:
-    """Each row's ``doc_id``, ``n_features`` and ``log_weight``; both are 0 for an empty text."""
+def weigh(log_ratios: np.ndarray, documents: DataFrame, passage_words: int = 128) -> DataFrame:
+    """Each row's ``doc_id``, ``n_features`` and ``log_weight``; both are 0 for an empty text.
+
+    A text longer than ``passage_words`` weighs as its average passage of that length. Every word
+    counts, but the longest texts do not win the draw just by adding up more of them.
+    """
 
     def add_up(chunk: pa.RecordBatch) -> Iterator[Columns]:
         text, bucket = _features(chunk["text"], len(log_ratios))
-        weights = np.bincount(text, log_ratios[bucket], minlength=len(chunk))
-        yield chunk["doc_id"], np.bincount(text, minlength=len(chunk)), weights
+        sums = np.bincount(text, log_ratios[bucket], minlength=len(chunk))
+        features = np.bincount(text, minlength=len(chunk))
+        yield chunk["doc_id"], features, sums / np.maximum(features / (2 * passage_words - 1), 1)
 
     schema = "doc_id bigint, n_features bigint, log_weight double"
     return map_chunks(texts(documents), add_up, schema)
