@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,7 +23,6 @@ from martwright.llm import arrays
 from martwright.llm.corpus import texts
 from martwright.llm.storage import store
 from martwright.llm.tasks import Columns, map_chunks, runs
-from martwright.llm.words import spaced_words
 from martwright.operators.joins import lookup
 from martwright.operators.ranking import with_row_number
 
@@ -115,7 +115,7 @@ def write_buckets(sequences: DataFrame, location: str) -> None:
 
 
 class _Encoder:
-    """A tokenizer, and the ids of the words it has seen under their sorted hashes."""
+    """A tokenizer, and the words that it has seen with their ids."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
@@ -137,26 +137,27 @@ class _Encoder:
         """The same as ``whole``, put together from the ids of single words."""
         if len(self.ids) > REMEMBERED_IDS:
             self._forget()
-        words = spaced_words(strings)
-        seen = arrays.distinct(words.hashes())
-        places, known = arrays.find(self.hashes, seen.values)
-        new = seen.first[~known]
-        spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
-        ids, sizes = self.whole([words.data[start:end].decode() for start, end in spans])
-        starts = len(self.ids) + arrays.bounds_of(sizes)[:-1]
-        self.hashes = np.insert(self.hashes, places[~known], seen.values[~known])
-        self.starts = np.insert(self.starts, places[~known], starts)
-        self.sizes = np.insert(self.sizes, places[~known], sizes)
+        words = pc.ascii_split_whitespace(strings.cast(pa.string()))
+        seen = words.flatten().dictionary_encode()
+        # The chunk's words are the smaller set, and so the one to build a hash table of.
+        places = pc.index_in(self.words, value_set=seen.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(seen.dictionary), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = seen.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self.words) + np.arange(len(new))
+        ids, sizes = self.whole(new.to_pylist())
+        self.words = pa.concat_arrays([self.words, new])
+        self.bounds = np.append(self.bounds, len(self.ids) + sizes.cumsum())
         self.ids = np.concatenate([self.ids, ids])
 
-        entries = np.searchsorted(self.hashes, seen.values)
-        starts, sizes = self.starts[entries][seen.codes], self.sizes[entries][seen.codes]
-        per_string = np.diff(arrays.bounds_of(sizes)[words.bounds])
+        codes, firsts = seen.indices.to_numpy(), self.bounds[entries]
+        starts, sizes = firsts[codes], (self.bounds[entries + 1] - firsts)[codes]
+        per_string = np.diff(arrays.bounds_of(sizes)[words.offsets.to_numpy()])
         return self.ids[arrays.ranges(starts, sizes)], per_string
 
     def _forget(self) -> None:
-        self.hashes, self.ids = np.empty(0, np.uint64), np.empty(0, "<u4")
-        self.starts, self.sizes = np.empty(0, np.int32), np.empty(0, np.int32)
+        self.words, self.ids = pa.array([], pa.string()), np.empty(0, "<u4")
+        self.bounds = np.zeros(1, np.int64)
 
 
 @lru_cache(maxsize=1)

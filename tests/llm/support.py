@@ -16,6 +16,9 @@ CLASHING = ["score", "line", "lines", "length", "digest", "fingerprint", "block"
 
 LONG_TEXT = " ".join(f"w{i * i % 9973}" for i in range(70_000))
 
+# Two words that were constructed to have the same unkeyed hash.
+COLLIDING_WORDS = "jntxbqdvaazaazaz\nutmitdejqoxufdqd"
+
 ODD_TEXTS = [
     None,
     "",

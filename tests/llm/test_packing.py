@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from martwright.llm import packing, presets, queries
 from martwright.llm.corpus import read_corpus
-from tests.llm.support import corpus, odd_rows, usable
+from tests.llm.support import COLLIDING_WORDS, corpus, odd_rows, usable
 from tests.support import rows
 
 
@@ -45,7 +45,8 @@ def test_an_encoder_that_forgets_its_words_gives_the_same_ids(tokenizer_dir, mon
     monkeypatch.setattr(packing, "REMEMBERED_IDS", 6)
     with open(os.path.join(tokenizer_dir, presets.TOKENIZER), encoding="utf-8") as file:
         encoder = packing._Encoder(file.read())
-    for text in ("a cat", "a dog, a cat", "unpronounceable zzzyx cat", "", "the cat again"):
+    texts = "a cat", "a dog, a cat", "unpronounceable zzzyx cat", "", "the cat again"
+    for text in (*texts, COLLIDING_WORDS):
         found = encoder.by_word(pa.array([text]))
         assert found[0].tolist() == encoder.whole([text])[0].tolist()
 
