@@ -9,10 +9,14 @@ reaches the threshold, whether or not that line stays.
 3. The remaining lines meet by their prefix words, and ``set_join`` filters the pairs.
 4. Each line's first few candidates are verified on the whole sets. One match settles a line; those
    that have none yet get more candidates in each further pass, until they have seen them all.
+
+Words are known by 64-bit hashes under a new random key in each run, so no text can be prepared to
+pass for another.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -45,6 +49,9 @@ PROPOSAL = "doc_id bigint, line int, other_doc_id bigint, other_line int, pendin
 
 FIRST_QUOTA, QUOTA_GROWTH = 2, 16
 
+# A word is too common to bring lines together by itself from this share of all words on.
+CROWDED_SHARE = 1 / 1024
+
 
 def deduplicate_lines(
     documents: DataFrame, threshold: float = 0.8, counter_bits: int = 22
@@ -69,16 +76,28 @@ def shorten(
     threshold: float = 0.8,
     counter_bits: int = 22,
     length_column: str | None = None,
+    settled: Stored | None = None,
 ) -> DataFrame:
     """The rows with all their columns, and with the ``text`` that ``deduplicate_lines`` leaves.
 
     A row that loses lines gets its new number of characters in ``length_column``, if there is one.
     Any other row is untouched, so a null text stays null.
+
+    ``settled`` lists each ``doc_id`` whose fate is known, and whether its text is ``emptied`` or
+    stays whole. No line is removed for repeating one of theirs.
     """
-    kept = _kept_lines(texts(documents), threshold, counter_bits)
+    corpus = texts(documents)
+    if settled is None:
+        kept = _kept_lines(corpus, threshold, counter_bits).selectExpr("*", "boolean(NULL) emptied")
+    else:
+        undecided = store(lookup(corpus, settled, "doc_id", "anti"))
+        kept = _kept_lines(undecided.frame, threshold, counter_bits)
+        kept = kept.unionByName(settled.frame, allowMissingColumns=True)
+        discard(undecided)
     joined = _with_lines(identified(documents).alias("old"), kept.alias("kept"), "left")
     inputs = {"text": readable_text(), "lines": F.col("kept.lines")}
-    text = chunk_column(documents.sparkSession, _changed_texts, "string", **inputs)
+    shortened = chunk_column(documents.sparkSession, _changed_texts, "string", **inputs)
+    text = F.when(F.isnull("kept.emptied"), shortened).when(F.col("kept.emptied"), "")
     changes = {"text": text, length_column: F.char_length(text)}
 
     def current(name: str) -> Column:
@@ -93,7 +112,8 @@ def _kept_lines(corpus: DataFrame, threshold: float, counter_bits: int) -> DataF
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    join = _LineJoin(ratio, _commonness(corpus, counter_bits))
+    key = secrets.randbits(64)
+    join = _LineJoin(ratio, key, *_commonness(corpus, counter_bits, key))
     sketches = map_chunks(corpus, join.sketch_all, f"{SKETCH}, checksum bigint")
     earliest = F.min(F.struct("doc_id", "line", "size", "prefix")).alias("first")
     equal_sets = sketches.groupBy("checksum", "bits_a", "bits_b").agg(earliest)
@@ -110,7 +130,9 @@ class _LineJoin:
     """The steps of the join, which all need the same threshold and order of words."""
 
     threshold: Fraction
+    key: int
     commonness: Broadcast
+    crowded_from: int
 
     def near_copies(self, firsts: Stored, corpus: DataFrame) -> DataFrame:
         """The lines among ``firsts`` that are similar to an earlier one."""
@@ -132,7 +154,7 @@ class _LineJoin:
                 discard(sets)
                 return reduce(DataFrame.union, matches)
             probes = store(lookup(sets.frame, pending, LINE, "semi"))
-            sets = _narrowed(sets, probes.frame)
+            sets = _narrowed(sets, probes.frame, self.threshold)
             shards, quota = self._shards(sets.frame), quota * QUOTA_GROWTH
             sides = (self._postings(side.frame.drop("tokens"), shards) for side in (probes, sets))
             propose = partial(self.propose, quota=quota)
@@ -173,18 +195,17 @@ class _LineJoin:
         self, chunk: pa.RecordBatch, lines: pa.Array, per_text: np.ndarray, chosen: np.ndarray
     ) -> tuple[Columns, np.ndarray, np.ndarray]:
         words = plain_words(lines)
-        hashes, table = words.hashes(), self.commonness.value
+        hashes, table = words.hashes(self.key), self.commonness.value
         commonness = table[_counter(hashes, len(table))]
         worded = words.per_text > 0
         tokens, bounds = set_join.ordered_sets(hashes, words.per_text[worded], commonness)
-        sizes = np.diff(bounds)
-        lengths = set_join.prefix_sizes(sizes, self.threshold)
+        crowded = table[_counter(tokens, len(table))] >= self.crowded_from
         sketch = (
             chunk["doc_id"].take(arrays.owners(per_text)[chosen[worded]]),
             arrays.ranges(0, per_text)[chosen[worded]],
-            sizes,
+            np.diff(bounds),
             *(half.view(np.int64) for half in set_join.bitmaps(tokens, bounds)),
-            arrays.pack(tokens[arrays.ranges(bounds[:-1], lengths)], arrays.bounds_of(lengths)),
+            arrays.pack(*set_join.signatures(tokens, bounds, crowded, self.threshold)),
         )
         return sketch, tokens, bounds
 
@@ -200,7 +221,7 @@ class _LineJoin:
             doc_id, line, size, *bits = (
                 np.repeat(chunk[name].to_numpy(), lengths) for name in SKETCH_COLUMNS[:-1]
             )
-            keys, rest = set_join.posting_keys(tokens, size), size - arrays.ranges(0, lengths)
+            keys, rest = set_join.posting_keys(tokens, size), size - set_join.passed_over(tokens)
             postings = arrays.records(POSTING, keys, doc_id, line, size, rest, *bits)
             yield parcels.scatter(postings, shards)
 
@@ -223,14 +244,18 @@ class _LineJoin:
         return pairs.where(f"{above + below}L * {shared} >= {above}L * {both}").select(*LINE)
 
 
-def _commonness(corpus: DataFrame, counter_bits: int) -> Broadcast:
-    """For each counter, the logarithm of its words' frequency as one byte."""
+def _commonness(corpus: DataFrame, counter_bits: int, key: int) -> tuple[Broadcast, int]:
+    """For each counter, the logarithm of its words' frequency as one byte; and a crowded word's."""
 
     def add(chunk: pa.RecordBatch, counters: np.ndarray) -> None:
-        np.add.at(counters, _counter(plain_words(chunk["text"]).hashes(), len(counters)), 1)
+        np.add.at(counters, _counter(plain_words(chunk["text"]).hashes(key), len(counters)), 1)
+
+    def level(count: np.ndarray) -> np.ndarray:
+        return (5 * np.log2(count + 1)).astype(np.uint8)
 
     counts = parcels.tally(corpus.select("text"), add, 1 << counter_bits)
-    return corpus.sparkSession.sparkContext.broadcast((5 * np.log2(counts + 1)).astype(np.uint8))
+    table = corpus.sparkSession.sparkContext.broadcast(level(counts))
+    return table, int(level(CROWDED_SHARE * counts.sum()))
 
 
 def _counter(hashes: np.ndarray, counters: int) -> np.ndarray:
@@ -270,9 +295,10 @@ def _mentioned(proposals: DataFrame) -> DataFrame:
     return proposals.selectExpr(both).dropna()
 
 
-def _narrowed(sets: Stored, probes: DataFrame) -> Stored:
+def _narrowed(sets: Stored, probes: DataFrame, threshold: Fraction) -> Stored:
     """In place of ``sets``, those of them that share a prefix word with a probe."""
-    prefix_word = "explode(slice(tokens, 1, length(prefix) DIV 8)) AS word"
+    lacking, whole = (1 - threshold).as_integer_ratio()
+    prefix_word = f"explode(slice(tokens, 1, 1 + size * {lacking}L DIV {whole})) AS word"
     asked = store(probes.selectExpr(prefix_word).distinct())
     sharing = lookup(sets.frame.selectExpr(*LINE, prefix_word), asked, "word", "semi")
     narrowed = store(lookup(sets.frame, store(sharing.select(*LINE).distinct()), LINE, "semi"))

@@ -3,25 +3,34 @@
 With all sets in one order, rarest tokens first, two similar ones must share a token of their short
 *prefixes*, be of similar *length*, and have enough tokens left after the shared *position* (Xiao et
 al., 2008). Bitmaps of the two must also nearly agree (Sandes et al., 2017). No filter loses a pair.
+
+Where even a prefix token is very common, as in logs and tables, too many sets share it. Short sets
+then meet by three tokens at once, from a prefix that is two longer (Wang, Li and Feng, 2012).
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 
 from martwright.llm import arrays
 
-# A posting's key is its token with the set's size in the low bits, so the sets that pass the
-# length filter are one range of the sorted postings. ``rest`` counts the tokens from this one on.
+# A posting's key is its signature with the set's size in the low bits, so the sets that pass the
+# length filter are one range of the sorted postings. ``rest`` counts the tokens not passed over.
 POSTING = np.dtype(
     [("key", "u8"), ("doc_id", "i8"), ("line", "i4"), ("size", "i4"), ("rest", "i4")]
     + [("bits_a", "u8"), ("bits_b", "u8")]
 )
 SIZE_BITS = np.uint64(0xFFFF)
 
+# A joint signature has so many tokens. Sets are short enough for them while a similar set can lack
+# no more than a few of their tokens, which bounds the number of signatures.
+JOINT_TOKENS, FEW_LACKING = 3, 4
+
 PAIRS_AT_ONCE = 1 << 16
 PROBES_AT_ONCE = 1 << 11
 
@@ -65,6 +74,41 @@ def prefix_sizes(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     return sizes - _ceil(sizes, threshold) + 1
 
 
+def signatures(
+    tokens: np.ndarray, bounds: np.ndarray, crowded: np.ndarray, threshold: Fraction
+) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of each ordered set's signatures. Any two similar sets share one.
+
+    That is their first common token or, if it is ``crowded`` and either set is short, their first
+    few together. The low bits of a signature count the tokens that were passed over to get it.
+    """
+    sizes = np.diff(bounds)
+    lengths = prefix_sizes(sizes, threshold)
+    owner, place = arrays.owners(lengths), arrays.ranges(0, lengths)
+    single, found = np.ones(len(owner), bool), []
+    longest = int(FEW_LACKING / max(1 - threshold, Fraction(1, 100)))
+    if _ceil(longest, threshold) >= JOINT_TOKENS:
+        is_short = (sizes <= longest) & (_ceil(sizes, threshold) >= JOINT_TOKENS)
+        single = ~(is_short[owner] & crowded[bounds[owner] + place])
+        near_short = (_ceil(sizes, threshold) <= longest) & crowded[bounds[:-1] + lengths - 1]
+        for length in np.unique(lengths[near_short]).tolist():
+            sets = np.flatnonzero(near_short & (lengths == length))
+            places = np.array([*combinations(range(length + JOINT_TOKENS - 1), JOINT_TOKENS)])
+            fits = crowded[bounds[sets, None] + places[:, 0]] & (places[:, -1] < sizes[sets, None])
+            row, choice = np.nonzero(fits)
+            joint = reduce(arrays.chain, tokens[bounds[sets[row]] + places[choice].T])
+            found.append((sets[row], joint, places[choice, -1] - (JOINT_TOKENS - 1)))
+    found.append((owner[single], tokens[bounds[owner] + place][single], place[single]))
+    owner, keys, skipped = map(np.concatenate, zip(*found))
+    in_order = posting_keys(keys, skipped)[np.argsort(owner, kind="stable")]
+    return in_order, arrays.bounds_of(np.bincount(owner, minlength=len(sizes)))
+
+
+def passed_over(signed: np.ndarray) -> np.ndarray:
+    """How many of its set's tokens each signature rules out as common ones."""
+    return (signed & SIZE_BITS).astype(np.int32)
+
+
 def posting_keys(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The ``key`` of ``POSTING``."""
     return (tokens & ~SIZE_BITS) | np.minimum(sizes.astype(np.uint64), SIZE_BITS)

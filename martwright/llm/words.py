@@ -36,9 +36,9 @@ class Words(NamedTuple):
         """How many words each text has."""
         return np.diff(self.bounds)
 
-    def hashes(self) -> np.ndarray:
-        """A hash of each word."""
-        return hash_spans(self.data, self.starts, self.ends - self.starts)
+    def hashes(self, key: int = 0) -> np.ndarray:
+        """A hash of each word. Whoever knows the 64-bit ``key`` can construct colliding words."""
+        return hash_spans(self.data, self.starts, self.ends - self.starts, key)
 
 
 def spaced_words(texts: pa.Array) -> Words:
@@ -52,10 +52,11 @@ def plain_words(texts: pa.Array) -> Words:
     return _split(folded, ALPHANUMERIC)
 
 
-def hash_spans(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def hash_spans(data: bytes, starts: np.ndarray, sizes: np.ndarray, key: int = 0) -> np.ndarray:
     """A hash of each span of ``Words.data``."""
     eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    hashes = chain(sizes.astype(np.uint64), eight_from[starts] & FIRST_BYTES[np.minimum(sizes, 8)])
+    keyed = sizes.astype(np.uint64) ^ np.uint64(key)
+    hashes = chain(keyed, eight_from[starts] & FIRST_BYTES[np.minimum(sizes, 8)])
     longer = np.flatnonzero(sizes > 8)
     for done in range(8, LONG_WORD_BYTES, 8):
         left = sizes[longer] - done
@@ -63,7 +64,7 @@ def hash_spans(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray
         hashes[longer] = chain(hashes[longer], more)
         longer = longer[left > 8]
     for span in longer:
-        hashes[span] = xxhash.xxh64_intdigest(data[starts[span] : starts[span] + sizes[span]])
+        hashes[span] = xxhash.xxh64_intdigest(data[starts[span] : starts[span] + sizes[span]], key)
     return hashes
 
 

@@ -2,13 +2,24 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.llm import line_dedup, parcels, queries
+from martwright.llm import arrays, line_dedup, parcels, queries, set_join
 from martwright.llm.corpus import read_corpus
-from tests.llm.support import LONG_TEXT, corpus, edited, odd_rows, plain, prose, usable
+from tests.llm.support import (
+    COLLIDING_WORDS,
+    LONG_TEXT,
+    corpus,
+    edited,
+    odd_rows,
+    plain,
+    prose,
+    usable,
+)
 from tests.support import rows
 
 
@@ -58,10 +69,47 @@ def test_later_lines_go_whatever_their_case_order_and_punctuation(spark):
 def test_no_filter_loses_a_match(spark, threshold, counter_bits):
     made = families(counter_bits)
     documents = [*made, *made[:5], *odd_rows(), (9999, LONG_TEXT + " and a little more")]
+    documents.append((10_000, COLLIDING_WORDS))
     found = line_dedup.deduplicate_lines(corpus(spark, documents), threshold, counter_bits)
     assert rows(found) == by_all_pairs(documents, threshold)
 
 
+def signed_sets(words, sizes, least_crowded, threshold):
+    """The signatures of sets of small numbers, which stand for their own commonness."""
+    hashed = arrays.mix(np.arange(1, 257, dtype=np.uint64))
+    tokens, bounds = set_join.ordered_sets(hashed[words], sizes, words)
+    crowded = np.isin(tokens, hashed[least_crowded:])
+    return set_join.signatures(tokens, bounds, crowded, threshold)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(n, 10) for n in (2, 5, 7, 8, 9, 10)])
+@pytest.mark.parametrize("least_crowded", [0, 3])
+def test_similar_sets_of_any_sizes_share_a_signature_with_room_for_their_overlap(
+    threshold, least_crowded
+):
+    generator = random.Random(0)
+    made = [generator.sample(range(size + 3), size) for size in range(1, 45) for _ in range(12)]
+    signed, bounds = signed_sets(
+        np.concatenate(made), np.array([*map(len, made)]), least_crowded, threshold
+    )
+    each = (some.tolist() for some in np.split(signed, bounds[1:-1]))
+    skipped = [dict(divmod(key, 1 << 16) for key in some) for some in each]
+    for (a, ours), (b, theirs) in combinations(zip(map(set, made), skipped), 2):
+        if len(a & b) >= threshold * len(a | b):
+            shared = ours.keys() & theirs.keys()
+            assert any(ours[key] <= len(a - b) and theirs[key] <= len(b - a) for key in shared)
+
+
+def test_lines_of_a_small_vocabulary_meet_far_fewer_others():
+    words, sizes = np.random.default_rng(0).integers(0, 100, 12 * 20_000), np.full(20_000, 12)
+
+    def meetings(least_crowded):
+        signed = signed_sets(words, sizes, least_crowded, Fraction(4, 5))[0]
+        return (np.unique(signed >> 16, return_counts=True)[1] ** 2).sum()
+
+    assert meetings(least_crowded=0) < meetings(least_crowded=100) / 15
+
+
 def test_shortening_changes_only_the_text_and_length_of_rows_that_lose_lines(spark):
     made = families(1)
     documents = [*made, *made[:5], *odd_rows()]
