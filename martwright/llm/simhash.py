@@ -8,7 +8,7 @@ a spanning forest, so a dense family of near copies never leaves it as all its p
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import islice, repeat
 
 import numpy as np
@@ -37,6 +37,9 @@ HASH_SEED = 42
 
 ENTRY = np.dtype([("key", "u8"), ("fingerprint", "u8"), ("doc_id", "i8")])
 
+# A wave of probes has about so many for each indexed fingerprint, which bounds its shuffle files.
+WAVE_PROBES = 128
+
 SHINGLES_AT_ONCE = 60_000
 PAIRS_AT_ONCE = 1 << 20
 
@@ -81,8 +84,8 @@ def components(
     members = store(prints.select("doc_id", "fingerprint").distinct()).frame
     distinct = store(members.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
     partitions = partitions or cheapest_partition_count(distinct.rows, max_distance)
-    links = store(_links(distinct.frame, _plan(distinct, max_distance, partitions)))
-    groups = connected_components(links.frame).selectExpr("node AS doc_id", "component")
+    links = _links(distinct, _plan(distinct, max_distance, partitions))
+    groups = connected_components(links).selectExpr("node AS doc_id", "component")
     classes = distinct.frame.join(groups, "doc_id", "left").selectExpr(
         "fingerprint", "coalesce(component, doc_id) AS component_id"
     )
@@ -117,10 +120,11 @@ def _plan(distinct: Stored, distance: int, partitions: int) -> Planner:
     return Planner(layout, histograms.reshape(len(layout.sections), -1), distance)
 
 
-def _links(distinct: DataFrame, planner: Planner) -> DataFrame:
-    """Enough pairs of ids to connect everything that close fingerprints connect."""
-    partitions = len(planner.layout.partitions)
-    shards = parcels.shard_count(distinct.sparkSession, planner.expected_probes())
+def _links(distinct: Stored, planner: Planner) -> DataFrame:
+    """Enough pairs of ids to connect everything that close fingerprints connect, wave by wave."""
+    partitions, probes = len(planner.layout.partitions), planner.expected_probes()
+    waves = probes // (WAVE_PROBES * max(distinct.rows, 1)) + 1
+    shards = parcels.shard_count(distinct.frame.sparkSession, probes // waves)
 
     def entries(chunk: pa.RecordBatch, slots: np.ndarray, rows: np.ndarray | slice) -> Columns:
         prints, ids = _unsigned(chunk)[rows], chunk["doc_id"].to_numpy()[rows]
@@ -135,9 +139,14 @@ def _links(distinct: DataFrame, planner: Planner) -> DataFrame:
         for slots, rows in planner.probes(_unsigned(chunk), parcels.SHARD_RECORDS):
             yield entries(chunk, slots, rows)
 
-    sides = (map_chunks(distinct, side, parcels.PARCEL) for side in (probe, index))
-    verify = partial(_spanning_links, distance=planner.distance)
-    return parcels.probe_shards(*sides, ENTRY, verify, "doc_id bigint, linked_id bigint")
+    def wave(number: int) -> DataFrame:
+        asking = distinct.frame.where(f"pmod(xxhash64(doc_id), {waves}) = {number}")
+        sent = map_chunks(asking, probe, parcels.PARCEL)
+        held = map_chunks(distinct.frame, index, parcels.PARCEL)
+        verify, schema = partial(_spanning_links, distance=planner.distance), "a bigint, b bigint"
+        return store(parcels.probe_shards(sent, held, ENTRY, verify, schema)).frame
+
+    return reduce(DataFrame.union, map(wave, range(waves)))
 
 
 def _spanning_links(probes: np.ndarray, index: np.ndarray, distance: int) -> Iterator[Columns]:
