@@ -6,10 +6,25 @@ import argparse
 import json
 from collections.abc import Sequence
 
-from martwright.llm import queries
+from pyspark.sql import DataFrame, SparkSession
+
+from martwright.llm import presets, queries, whitening
+from martwright.llm.corpus import read_corpus
 from martwright.session import build_session
 from martwright.sources.warehouse import publishing
 
+
+def hard_negatives(spark: SparkSession, source: str) -> DataFrame:
+    """Training triples for every fiftieth embedding."""
+    return presets.training_triples(read_corpus(spark, source, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """The embeddings in the coordinates of all their principal components, at unit variance."""
+    embeddings = read_corpus(spark, source, "embeddings")
+    return whitening.whiten(whitening.fit(embeddings), embeddings)
+
+
 QUERIES = (
     queries.exact_duplicates,
     queries.near_duplicate_groups,
@@ -22,6 +37,8 @@ QUERIES = (
     queries.benchmark_contamination,
     queries.packed_sequences,
     queries.nearest_neighbours,
+    hard_negatives,
+    whitened_embeddings,
 )
 
 
@@ -31,7 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="query")
     for query in QUERIES:
         command = commands.add_parser(query.__name__, help=query.__doc__.splitlines()[0])
-        command.add_argument("--source", required=True, help="folder with documents.parquet")
+        command.add_argument("--source", required=True, help="folder with the corpus tables")
         command.add_argument("--target", required=True, help="location to publish to")
         command.set_defaults(query=query)
     arguments = parser.parse_args(argv)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import packing, toxicity
+from martwright.llm import hard_negatives, packing, toxicity
 from martwright.llm.corpus import held_out, labelled_ids, read_corpus
 
 # The tokenizer, in the folder that the environment variable TOKENIZER_DIR names.
@@ -40,6 +40,11 @@ def benchmark_items(spark: SparkSession, source: str) -> DataFrame:
     return items.selectExpr("item_id", "text AS question", "NULL AS answer")
 
 
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """The positives and hard negatives of a fixed share of the embeddings."""
+    return hard_negatives.mine(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
 def training_labels(spark: SparkSession, source: str, column: str) -> DataFrame:
     """One column of the source's labels, without those that are held out."""
     return labelled_ids(read_corpus(spark, source, "labels").where(~held_out(LABEL_FOLDS)), column)

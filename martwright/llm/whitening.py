@@ -8,19 +8,21 @@ Every usable row counts, repeated ones too; other odd input is treated as ``vect
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm import arrays
 from martwright.llm.spectrum import eigenpairs
 from martwright.llm.tasks import Columns, chunk_column, map_groups, map_partitions
 from martwright.llm.vectors import IS_USABLE, matrix, usable_vectors
+from martwright.sources import filesystem
 from martwright.sources.scratch import checkpoint
 
 # Partial moments are merged in tasks until they are one, or no more than this in all.
@@ -120,6 +122,20 @@ def whiten(model: Whitening, embeddings: DataFrame, name: str = "embedding") ->
     return embeddings.where(IS_USABLE).withColumn(name, F.explode(F.array(whitened)))
 
 
+def save(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Write a model to a new JSON file, so that later vectors can be whitened in the same way."""
+    plain = {name: np.asarray(value).tolist() for name, value in vars(model).items()}
+    filesystem.create_text(spark, path, json.dumps(plain))
+
+
+def load(spark: SparkSession, path: str) -> Whitening:
+    """The model that ``save`` wrote, to the last bit."""
+    saved = json.loads(filesystem.read_text(spark, path))
+    mean, variances = np.array(saved["mean"]), np.array(saved["variances"])
+    components = np.reshape(saved["components"], (len(variances), len(mean)))
+    return Whitening(saved["count"], mean, components, variances, saved["total_variance"])
+
+
 def identity_error(whitened: DataFrame) -> float:
     """The largest absolute entry of some vectors' covariance minus the identity; 0 without any."""
     found = moments(whitened)

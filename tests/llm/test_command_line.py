@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from martwright.llm.__main__ import main
 from martwright.sources.warehouse import Namespace
 from tests.support import rows
@@ -13,3 +15,10 @@ def test_a_query_is_published_even_if_a_text_is_not_utf8(spark, tmp_path, target
     main(["deduplicated_lines", "--source", str(tmp_path), "--target", target])
     assert json.loads(capsys.readouterr().out) == {"deduplicated_lines": 1}
     assert rows(Namespace(spark, target).read("deduplicated_lines")) == [(0, "a\ufffdb", 1, [])]
+
+
+@pytest.mark.parametrize("command", ["hard_negatives", "whitened_embeddings"])
+def test_embedding_commands_publish_their_tables(spark, sample_dir, target, capsys, command):
+    main([command, "--source", sample_dir, "--target", target])
+    assert json.loads(capsys.readouterr().out)[command] > 0
+    assert Namespace(spark, target).tables == [command]

@@ -75,6 +75,15 @@ def test_without_variance_there_are_no_components(spark, vectors):
     assert whitening.identity_error(whitened) == 0
 
 
+@pytest.mark.parametrize("count", [1, 30])
+def test_a_saved_model_whitens_alike(spark, target, count):
+    table = embeddings(spark, numbered(correlated(count, 5, 5)))
+    model = whitening.fit(table, 3)
+    whitening.save(spark, model, f"{target}/model.json")
+    restored = whitening.load(spark, f"{target}/model.json")
+    assert rows(whitening.whiten(restored, table)) == rows(whitening.whiten(model, table))
+
+
 def test_vectors_are_whitened_once_and_where_they_are_read(spark):
     table = spark.range(50).selectExpr("id AS vec_id", "array(id, id * id % 7) AS embedding")
     plan = executed_plan(whitening.whiten(whitening.fit(table), table).where("embedding[0] > 0"))
