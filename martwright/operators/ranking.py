@@ -124,10 +124,10 @@ def with_row_number(
     """Number all rows from 1.
 
     The table is sorted into range partitions, and a row's number is its place in its partition
-    plus the sizes of the earlier ones. It is stored first, because choosing ranges reads it too.
+    plus the sizes of the earlier ones. Choosing ranges repeats the table's work since its last
+    shuffle, so store it first if that is costly.
     """
-    in_order = checkpoint(table).frame.orderBy(*order)
-    placed = checkpoint(in_order.withColumn("_id", F.monotonically_increasing_id()))
+    placed = checkpoint(table.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     partition = f"int(shiftright(_id, {PLACE_BITS}))"
     earlier = range(placed.frame._jdf.queryExecution().toRdd().getNumPartitions() - 1)
     sizes = dict(placed.frame.groupBy(F.expr(partition)).count().collect()) if earlier else {}

@@ -67,11 +67,13 @@ def clean_logs(logs: DataFrame) -> DataFrame:
 def publish_clean_logs(release: Release, logs: DataFrame) -> None:
     """Replace the clean log and its quarantine, reading ``logs`` once."""
     means = _cleaned_means()
-    originals = F.when(_is_rejected(), F.struct(*means))
-    both = logs.withColumn("originals", originals).withColumns(means)
-    rest = release.split(CLEAN_LOGS, both, F.isnull("originals"), both.drop("originals").schema)
-    restored = rest.withColumns({name: F.col("originals")[name] for name in means})
-    release.replace(REJECTED_LOGS, restored.drop("originals"))
+    # A rejected row keeps its texts in place, and beside them the one that is no number.
+    marked = logs.withColumn("unreadable", F.when(_is_rejected(), F.col("s_all_avg")))
+    is_clean, number = F.isnull("unreadable"), means.pop("s_all_avg")
+    texts = {name: F.when(is_clean, text).otherwise(F.col(name)) for name, text in means.items()}
+    both = marked.withColumns(texts | {"s_all_avg": number})
+    rest = release.split(CLEAN_LOGS, both, is_clean, both.drop("unreadable").schema)
+    release.replace(REJECTED_LOGS, rest.withColumn("s_all_avg", rest.unreadable).drop("unreadable"))
 
 
 def rejected_logs(logs: DataFrame) -> DataFrame:
