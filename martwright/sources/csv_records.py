@@ -58,9 +58,10 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> Records:
     holds for one way of splitting the files, and Spark may choose another at the next scan.
     """
     line = F.col("line")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     lines = materialize(
         read_lines(spark, paths)
-        .withColumn("toggles", F.expr("""regexp_count(line, '"') % 2 = 1"""))
+        .withColumn("toggles", quotes % 2 == 1)
         .withColumn("filled", ~line.isin("", "\r"))
         .withColumn("before", _counts_before("toggles", "filled"))
         .withColumn("fits_outside", line.rlike(ORDERLY_LINE))

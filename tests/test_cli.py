@@ -44,7 +44,9 @@ def test_a_generated_market_goes_through_the_daily_run(spark, run, tmp_path, tar
     assert set(findings.values()) == {0}
 
     run("generate-market", target=files, owners=30, properties=200, deals=4, seed=1)
-    run("estate-daily", source=files, target=target, run_id="tuesday", stop_after="mart")
+    tuesday = {"source": files, "target": target, "run_id": "tuesday", "stop_after": "mart"}
+    run("estate-daily", "--bucketed", **tuesday)
+    assert Namespace(spark, f"{target}/raw").layout("estate_transactions")["buckets"] == 8
     mart = Namespace(spark, f"{target}/mart").read(price_mart.TABLE)
     assert 0 < sum(deals for (deals,) in rows(mart, "total_deals")) <= 4
 
@@ -79,6 +81,7 @@ def test_the_skills_audit_finds_eligibility_that_an_edit_took_away(run, tmp_path
     write_csv_files(tmp_path, position_competency=[f"{p},{c}" for p in "12345" for c in "12345678"])
     run("skills-infer", **places)
     assert run("skills-audit", **places) == {"stale_positions": 0}
+    assert run("skills-edit", "--incremental", **places)["employees_touched"] == 0
     requirements = tmp_path / "position_competency.csv"
     run("skills-edit", "--no-infer-again", requirements=requirements, **places)
     assert run("skills-audit", **places)["stale_positions"] > 0
