@@ -74,6 +74,7 @@ def export_csv(
     """Replace ``<table>.csv`` for every table, all or none. Returns their sizes.
 
     Each is a folder of parts or, with ``single_files``, one file in the order of its first column.
+    Sorting reads a table twice and keeps equal keys in their order, so it should be stored.
     """
     files = {
         f"{name}.csv": _in_key_order(table) if single_files else table
@@ -194,7 +195,7 @@ def _exactly(files: Iterable[str]) -> list[str]:
 
 
 def _in_key_order(table: DataFrame) -> DataFrame:
-    """Rows of equal key keep their order, which also lets several tasks share a very common key."""
+    """With ties broken by a row's place, several tasks can share a very common key."""
     return table.orderBy(quoted(table.columns[0]), F.monotonically_increasing_id())
 
 

@@ -41,8 +41,9 @@ def export_upserts(
     ``rows`` has one row per ``key``. ``table`` may name its schema, and ``columns`` is its DDL.
     Every statement has ``BATCH_ROWS`` rows, except the last of each file.
     """
-    if not re.fullmatch(rf"(?:{PLAIN_NAME}\.)?{PLAIN_NAME}", table):
-        raise ValueError(f"{table} is not a plain name of a table or of a schema and table")
+    for word in (*table.split(".", 1), *rows.columns):
+        if not re.fullmatch(PLAIN_NAME, word):
+            raise ValueError(f"{word} is not a plain name, which needs no quotes")
     schema = table.rpartition(".")[0]
     definition = f"CREATE SCHEMA IF NOT EXISTS {schema};\n" if schema else ""
     definition += f"CREATE TABLE IF NOT EXISTS {table} ({columns});\n"
@@ -67,8 +68,7 @@ def read_upserts(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 def _statements(rows: DataFrame, table: str, key: Sequence[str], files: int) -> DataFrame:
     """One partition per file, with its statements in order. The rows are shuffled once."""
-    columns = ", ".join(f'"{name}"' for name in rows.columns)
-    opening = literal(f"INSERT INTO {table} ({columns}) VALUES ")
+    opening = literal(f"INSERT INTO {table} ({', '.join(rows.columns)}) VALUES ")
     closing = literal(f" {on_conflict(rows.columns, key)};")
     ordered, values = ", ".join(map(quoted, key)), ", ".join(map(_constant, rows.schema))
     place = "row_number() OVER (PARTITION BY file ORDER BY key) - 1"
