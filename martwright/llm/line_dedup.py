@@ -209,9 +209,10 @@ class _LineJoin:
         )
         return sketch, tokens, bounds
 
-    def _shards(self, sketches: DataFrame) -> int:
-        postings = sketches.agg(F.expr(f"sum(1 + size * {float(1 - self.threshold)}D)")).first()[0]
-        return parcels.shard_count(sketches.sparkSession, int(postings or 0))
+    @staticmethod
+    def _shards(sketches: DataFrame) -> int:
+        postings = sketches.agg(F.expr("sum(length(prefix)) DIV 8")).first()[0]
+        return parcels.shard_count(sketches.sparkSession, postings or 0)
 
     @staticmethod
     def _postings(sketches: DataFrame, shards: int) -> DataFrame:
