@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,12 +76,12 @@ def _walks_to_junctions(links: DataFrame, origins: DataFrame) -> DataFrame:
     arrived = moving.frame.limit(0)
     while moving.rows:
         onward = moving.frame.union(arrived).toDF("end", "last", "next_end", "next_last", "more")
-        met = materialize(moving.frame.join(onward, ["end", "last"], "left")).frame
-        arrived = arrived.union(met.where("more IS NULL").select(*first_steps.columns))
-        longer = met.where("more IS NOT NULL").selectExpr(
+        met, going_on = _measured(moving.frame.join(onward, ["end", "last"], "left"), "count(more)")
+        arrived = arrived.union(met.frame.where("more IS NULL").select(*first_steps.columns))
+        longer = met.frame.where("more IS NOT NULL").selectExpr(
             "node", "behind", "next_end AS end", "next_last AS last", "length + more AS length"
         )
-        before, moving = moving.rows, Stored(longer, longer.count())
+        before, moving = moving.rows, Stored(longer, going_on)
         # If none has arrived, all that are left go round rings that nothing else is linked to.
         if moving.rows == before:
             break
@@ -87,20 +89,20 @@ def _walks_to_junctions(links: DataFrame, origins: DataFrame) -> DataFrame:
 
 
 def _shortest_paths(links: DataFrame, origins: Stored) -> DataFrame:
-    """``node`` and ``hops`` along links of any ``length``, by passing on each improvement.
+    """``node`` and ``hops`` for every improvement of a distance, along links of any ``length``.
 
     The links are stored once, and a step joins just the fresh distances to them. Nothing can beat
     the shortest of those, so nodes that near are settled. Their links are dropped whenever as many
     have been followed as half of all that are stored. A node leaves the working table once no link
     is long enough to lead back to it, so that table holds only the last few layers.
     """
-    stored = materialize(links)
-    longest = stored.frame.agg(F.max("length")).first()[0] or 0
-    working = origins.frame.selectExpr("node", "0L AS hops", "true AS fresh")
-    fresh, nearest, followed, steps = origins.rows, 0, 0, []
+    stored, longest = _measured(links, "coalesce(max(length), 0)")
+    start = origins.frame.selectExpr("bigint(node) AS node", "0L AS hops", "true AS fresh")
+    working, fresh, nearest, followed, steps = start, origins.rows, 0, 0, []
 
     def reached() -> DataFrame:
-        return links.sparkSession.read.schema("node bigint, hops bigint").parquet(*steps)
+        saved = links.sparkSession.read.schema(start.schema).parquet(*steps)
+        return start.union(saved).where("fresh").drop("fresh")
 
     while fresh:
         recent = working.where(f"hops >= {nearest - longest}")
@@ -113,7 +115,7 @@ def _shortest_paths(links: DataFrame, origins: Stored) -> DataFrame:
             discard(earlier)
             followed = 0
         working, nearest = step.frame, next_nearest
-    return reached().groupBy("node").agg(*named(hops="min(hops)"))
+    return reached()
 
 
 def _pass_on(links: Stored, distances: DataFrame, fresh: int) -> tuple[Stored, list[int]]:
@@ -127,21 +129,26 @@ def _pass_on(links: Stored, distances: DataFrame, fresh: int) -> tuple[Stored, l
         hops="min(hops)", fresh="NOT min(hops) <=> min(so_far)", offers="count_if(so_far IS NULL)"
     )
     improved = (
-        distances.selectExpr("bigint(node) AS node", "hops", "hops AS so_far")
+        distances.selectExpr("node", "hops", "hops AS so_far")
         .union(offers.selectExpr("neighbour", "hops + length", "NULL"))
         .groupBy("node")
         .agg(*measures)
     )
     progress = "array(count_if(fresh), min(if(fresh, hops, NULL)), sum(offers))"
-    counted = CountedRows(improved, progress)
     # A broadcast leaves adaptive execution no skew to mend, and its stages cost a job each.
     static = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.shuffle.partitions": str(links.rows // OFFERS_PER_TASK + 1),
     }
     with settings(frontier.sparkSession, static if fits_broadcast(frontier, fresh) else {}):
-        step = materialize(counted.frame)
-    return step, counted.total(step.frame)
+        return _measured(improved, progress)
+
+
+def _measured(frame: DataFrame, measure: str) -> tuple[Stored, Any]:
+    """A stored result, and a SQL aggregate of it that was taken while it was written."""
+    counted = CountedRows(frame, measure)
+    stored = materialize(counted.frame)
+    return stored, counted.total(stored.frame)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
