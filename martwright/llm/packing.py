@@ -7,6 +7,7 @@ Decomposition").
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -70,7 +71,7 @@ def decompose(
         doc_ids = chunk["doc_id"].take(document)
         yield doc_ids, starts, lengths, sizes[document], arrays.pack(ids, bounds)
 
-    return map_chunks(texts(documents), cut, PIECES, chunk_bytes=4 << 20)
+    return map_chunks(texts(documents), cut, PIECES)
 
 
 def binary_pieces(sizes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,12 +116,16 @@ def write_buckets(sequences: DataFrame, location: str) -> None:
 
 
 class _Encoder:
-    """A tokenizer, and the ids of the words it has seen under their sorted hashes."""
+    """A tokenizer, and the ids of the words it has seen under their sorted hashes.
+
+    The hashes have a random key, so no word can be prepared to get another's ids.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.key = secrets.randbits(64)
         self._forget()
 
     def whole(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +143,7 @@ class _Encoder:
         if len(self.ids) > REMEMBERED_IDS:
             self._forget()
         words = spaced_words(strings)
-        seen = arrays.distinct(words.hashes())
+        seen = arrays.distinct(words.hashes(self.key))
         places, known = arrays.find(self.hashes, seen.values)
         new = seen.first[~known]
         spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
@@ -147,7 +152,9 @@ class _Encoder:
         self.hashes = np.insert(self.hashes, places[~known], seen.values[~known])
         self.starts = np.insert(self.starts, places[~known], starts)
         self.sizes = np.insert(self.sizes, places[~known], sizes)
-        self.ids = np.concatenate([self.ids, ids])
+        # Grown in place, the largest array leaves no holes in the worker's memory.
+        self.ids.resize(len(self.ids) + len(ids), refcheck=False)
+        self.ids[len(self.ids) - len(ids) :] = ids
 
         entries = np.searchsorted(self.hashes, seen.values)
         starts, sizes = self.starts[entries][seen.codes], self.sizes[entries][seen.codes]
