@@ -1,7 +1,8 @@
 """An n-gram language model of any size, and scoring texts with it.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text,
-which is also the context of a text's first word. Tokens and n-grams are known by 64-bit hashes.
+which is also the context of a text's first word. Tokens and n-grams are known by 64-bit hashes
+under a random key of the model's own, so no word can be prepared to pass for another.
 Smoothing is interpolated absolute discounting (Ney, Essen and Kneser, 1994)::
 
     P(w | h) = max(count(h w) - discount, 0) / count(h) + backoff(h) * P(w | h without its first)
@@ -13,14 +14,19 @@ traverses it once.
 
 Either step sends about two records per token. They go in ``waves``, one after the other, which
 divides the disk space that a shuffle needs and changes no result.
+
+However common an n-gram is, a block sends one record for it. Its shard still hears from every
+block, so no shard's records are held at once: they are added up, or answered, batch by batch.
 """
 
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -32,9 +38,9 @@ from pyspark.sql import functions as F
 from martwright.llm import arrays
 from martwright.llm.automaton import Automaton, Level
 from martwright.llm.corpus import texts
-from martwright.llm.parcels import PARCEL, combine, gather, scatter, shard_count
+from martwright.llm.parcels import PARCEL, accumulate, combine, gather, scatter, shard_count
 from martwright.llm.storage import PARQUET_OPTIONS, store
-from martwright.llm.tasks import Columns, map_chunks, map_groups
+from martwright.llm.tasks import Columns, map_chunks, map_groups, stream_groups
 from martwright.llm.words import spaced_words
 from martwright.sources import filesystem
 from martwright.sources.scratch import Stored, discard
@@ -73,19 +79,22 @@ class NgramModel:
     shards: DataFrame
     shard_count: int
     smoothing: Smoothing
+    hash_key: int
 
     def save(self, location: str) -> None:
         """Write the model to a new folder."""
         self.shards.write.options(**PARQUET_OPTIONS).parquet(f"{location}/shards")
-        settings = json.dumps({"shard_count": self.shard_count, **self.smoothing._asdict()})
+        layout = {"shard_count": self.shard_count, "hash_key": self.hash_key}
+        settings = json.dumps(layout | self.smoothing._asdict())
         filesystem.create_text(self.shards.sparkSession, f"{location}/model.json", settings)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> NgramModel:
-        """A model that was saved."""
+        """A model that was saved. One that names no hash key was made with the key 0."""
         settings = json.loads(filesystem.read_text(spark, f"{location}/model.json"))
         shards = spark.read.schema(PARCEL).parquet(f"{location}/shards")
-        return cls(shards, settings.pop("shard_count"), Smoothing(**settings))
+        count, hash_key = settings.pop("shard_count"), settings.pop("hash_key", 0)
+        return cls(shards, count, Smoothing(**settings), hash_key)
 
 
 def train(
@@ -102,8 +111,8 @@ def train(
     """
     if order < 1 or discount < 1 or pseudo_count <= 0:
         raise ValueError("order and discount must be at least 1, and pseudo_count positive")
-    spark = documents.sparkSession
-    blocks = _blocks(documents)
+    spark, hash_key = documents.sparkSession, secrets.randbits(64)
+    blocks = _blocks(documents, hash_key)
     tokens = _sum(blocks.frame, "tokens")
     counting_shards = shard_count(spark, tokens * order // waves)
     # Only about one n-gram for every four tokens recurs, and so is kept.
@@ -113,16 +122,16 @@ def train(
         send = partial(_sightings, order=order, wave=wave, waves=waves, shards=counting_shards)
         sightings = map_chunks(blocks.frame.select("words", "codes"), send, PARCEL, chunk_bytes=1)
         add_up = partial(_totals, discount=discount, shards=model_shards)
-        return store(map_groups(sightings, ["shard"], add_up, f"{PARCEL}, of_words boolean"))
+        return store(stream_groups(sightings, "shard", add_up, f"{PARCEL}, of_words boolean"))
 
     counted = [count_wave(wave) for wave in range(waves)]
     discard(blocks)
     totals = reduce(DataFrame.union, (table.frame for table in counted))
     vocabulary = _sum(totals.where("of_words"), "records")
-    model = store(map_groups(totals, ["shard"], partial(_weigh, shards=model_shards), PARCEL))
+    model = store(stream_groups(totals, "shard", partial(_weigh, shards=model_shards), PARCEL))
     discard(*counted)
     smoothing = Smoothing(order, discount, pseudo_count, tokens, vocabulary)
-    return NgramModel(model.frame, model_shards, smoothing)
+    return NgramModel(model.frame, model_shards, smoothing, hash_key)
 
 
 def score(model: NgramModel, documents: DataFrame, waves: int = 5) -> DataFrame:
@@ -131,7 +140,7 @@ def score(model: NgramModel, documents: DataFrame, waves: int = 5) -> DataFrame:
     ``n_tokens`` includes the end, so an empty text has one. ``n_known`` counts the tokens seen in
     training. ``base_score`` is the score without any context.
     """
-    blocks = _blocks(documents)
+    blocks = _blocks(documents, model.hash_key)
     ask = partial(_requests, order=model.smoothing.order, shards=model.shard_count)
     traverse = partial(_traverse, smoothing=model.smoothing)
 
@@ -139,7 +148,7 @@ def score(model: NgramModel, documents: DataFrame, waves: int = 5) -> DataFrame:
         chosen = blocks.frame.where(f"pmod(xxhash64(block), {waves}) = {wave}")
         requests = map_chunks(chosen.select("block", "words", "codes"), ask, MESSAGE, chunk_bytes=1)
         at_shards = requests.unionByName(model.shards, allowMissingColumns=True)
-        answers = map_groups(at_shards, ["shard"], _answers, MESSAGE)
+        answers = stream_groups(at_shards, "shard", _answers, MESSAGE, order=["block"])
         at_blocks = answers.unionByName(chosen, allowMissingColumns=True)
         return store(map_groups(at_blocks, ["block"], traverse, SCORES)).frame
 
@@ -148,12 +157,12 @@ def score(model: NgramModel, documents: DataFrame, waves: int = 5) -> DataFrame:
     return scores
 
 
-def _blocks(documents: DataFrame) -> Stored:
+def _blocks(documents: DataFrame, hash_key: int) -> Stored:
     """The token streams of the texts, each with the hashes of its own sorted vocabulary."""
 
     def encode(chunk: pa.RecordBatch) -> Iterator[Columns]:
         words = spaced_words(pc.ascii_lower(chunk["text"]))
-        stream = arrays.distinct(np.insert(words.hashes(), words.bounds[1:], END))
+        stream = arrays.distinct(np.insert(words.hashes(hash_key), words.bounds[1:], END))
         content = chunk["doc_id"].to_numpy(), words.per_text + 1, stream.values, stream.codes
         yield [len(stream.codes)], *map(arrays.pack, content)
 
@@ -209,9 +218,9 @@ def _sightings(
         yield scatter(combine(found, "count"), shards)
 
 
-def _totals(sightings: pa.Table, discount: int, shards: int) -> Iterator[Columns]:
+def _totals(sightings: Iterator[pa.RecordBatch], discount: int, shards: int) -> Iterator[Columns]:
     """The counts of a shard's n-grams, and what they claim of their contexts' counts."""
-    counted = combine(gather(sightings, SIGHTING), "count")
+    counted = accumulate(sightings, SIGHTING, "count")
     is_word = counted["context"] == NO_CONTEXT
     words = counted.compress(is_word)
     longer = counted.compress(~is_word & (counted["count"] > discount))
@@ -225,8 +234,8 @@ def _totals(sightings: pa.Table, discount: int, shards: int) -> Iterator[Columns
         yield *parcels, np.full(len(parcels[0]), of_words)
 
 
-def _weigh(totals: pa.Table, shards: int) -> Iterator[Columns]:
-    ngrams = combine(gather(totals, TOTAL), "count", "claimed")
+def _weigh(totals: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
+    ngrams = accumulate(totals, TOTAL, "count", "claimed")
     backoff = (ngrams["count"] - ngrams["claimed"]) / ngrams["count"]
     # Rounding must not make a context with continuations look like one without.
     ceiling = np.where(ngrams["claimed"] > 0, np.nextafter(np.float32(1), np.float32(0)), 1)
@@ -244,16 +253,22 @@ def _requests(block: pa.RecordBatch, order: int, shards: int) -> Iterator[Column
         yield np.full(size, block["block"][0].as_py()), np.full(size, length), *parcels
 
 
-def _answers(shard: pa.Table) -> Iterator[Columns]:
-    """Weights for each requested key, in the order asked, which spares sending the keys back."""
-    requests = shard.filter(shard["block"].is_valid())
-    ngrams = gather(shard.filter(shard["block"].is_null()), NGRAM)
-    keys, bounds = arrays.unpack(requests["payload"], np.uint64)
-    places, known = arrays.find(np.ascontiguousarray(ngrams["key"]), keys)
+def _answers(shard: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Weights for each requested key, in the order asked, which spares sending the keys back.
+
+    The shard's one parcel of n-grams, if it has any, is from no block and so comes first.
+    """
+    first = next(shard)
+    own = first["block"].null_count
+    ngrams = gather(first.slice(0, own), NGRAM)
+    held = np.ascontiguousarray(ngrams["key"])
     choices = np.append(ngrams["weights"], np.array((0, 1), WEIGHTS))
-    weights = choices.take(np.where(known, places, len(ngrams)))
-    address = (requests[name].to_numpy() for name in ("block", "length", "shard", "records"))
-    yield *address, arrays.pack(weights, bounds)
+    for requests in filter(len, chain([first.slice(own)], shard)):
+        keys, bounds = arrays.unpack(requests["payload"], np.uint64)
+        places, known = arrays.find(held, keys)
+        weights = choices.take(np.where(known, places, len(held)))
+        address = (requests[name].to_numpy() for name in ("block", "length", "shard", "records"))
+        yield *address, arrays.pack(weights, bounds)
 
 
 def _traverse(rows: pa.Table, smoothing: Smoothing) -> Iterator[Columns]:

@@ -67,6 +67,21 @@ def combine(records: np.ndarray, *summed: str) -> np.ndarray:
     return combined
 
 
+def accumulate(parcels: Iterable[pa.RecordBatch], dtype: np.dtype, *summed: str) -> np.ndarray:
+    """``combine`` over any number of parcels, in memory that grows only with their different keys.
+
+    Records wait until they outnumber both a shard and the totals so far, which keeps the work
+    linear.
+    """
+    held, waiting = [np.empty(0, dtype)], 0
+    for batch in parcels:
+        if waiting > max(2 * SHARD_RECORDS, len(held[0])):
+            held, waiting = [combine(_joined(held), *summed)], 0
+        held.append(gather(batch, dtype))
+        waiting += len(held[-1])
+    return combine(_joined(held), *summed)
+
+
 def tally(
     frame: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], size: int
 ) -> np.ndarray:
@@ -90,10 +105,7 @@ def tally(
         np.add.at(counters, (counted["key"] >> shift).view(np.int64), counted["count"])
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counted = np.empty(0, COUNTER)
-        for batch in batches:
-            counted = combine(np.concatenate([counted, gather(batch, COUNTER)]), "count")
-        yield scatter(counted, shards)
+        yield scatter(accumulate(batches, COUNTER, "count"), shards)
 
     partial = map_partitions(frame, count, PARCEL).repartition("shard")
     totals = np.zeros(size, np.int64)
@@ -156,6 +168,11 @@ def probe_shards(
     return map_groups(cells, ["shard", "probe_slice", "index_slice"], run, schema)
 
 
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """Records end to end. As plain bytes they are copied at once, not field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+
+
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(shards)) >> 32
 

@@ -94,6 +94,27 @@ def map_groups(
     return frame.groupBy(*keys).applyInArrow(run, schema)
 
 
+def stream_groups(
+    frame: DataFrame,
+    key: str,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Like ``map_groups``, for groups of any size: ``work`` gets a group's batches one by one.
+
+    Within a group, rows come sorted by the columns in ``order``, nulls first.
+    """
+    _supply_package(frame.sparkSession)
+    types = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_batch(columns, types) for columns in work(group))
+
+    in_order = frame.repartition(key).sortWithinPartitions(key, *order)
+    return in_order.groupBy(key).applyInArrow(run, schema)
+
+
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,

@@ -19,6 +19,8 @@ LONG_TEXT = " ".join(f"w{i * i % 9973}" for i in range(70_000))
 # Two words that were constructed to have the same unkeyed hash.
 COLLIDING_WORDS = "jntxbqdvaazaazaz\nutmitdejqoxufdqd"
 
+ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 ODD_TEXTS = [
     None,
     "",

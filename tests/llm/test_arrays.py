@@ -8,11 +8,12 @@ from hypothesis import strategies as st
 
 from martwright.llm import arrays, parcels
 from martwright.llm.storage import DROP_SHUFFLE_FILES, store
-from martwright.llm.tasks import chunks, map_chunks
+from martwright.llm.tasks import chunks, map_chunks, stream_groups
 from martwright.llm.words import plain_words, spaced_words
+from martwright.session import settings
 from martwright.sources import filesystem
 from martwright.sources.scratch import discard
-from tests.llm.support import ODD_TEXTS
+from tests.llm.support import ODD_TEXTS, ROWS_PER_BATCH
 from tests.support import rows
 
 NUMBERED = np.dtype([("key", "u8"), ("id", "i8")])
@@ -111,3 +112,30 @@ def test_weighing_keys_foretells_their_parcels(size):
     keys = arrays.mix(np.arange(size, dtype=np.uint64))
     *sent, _ = parcels.scatter(arrays.records(parcels.COUNTER, keys, 1), 7)
     assert [list(column) for column in parcels.weigh(keys, 7)] == [list(column) for column in sent]
+
+
+def test_a_hot_group_arrives_in_order_and_in_bounded_batches(spark):
+    def describe(batches):
+        pieces = [batch["id"].to_pylist() for batch in batches]
+        yield [max(map(len, pieces))], [sum(pieces, [])]
+
+    keyed = spark.range(299, -1, -1, 4).selectExpr("id", "int(id < 5) AS key")
+    with settings(spark, {ROWS_PER_BATCH: "16"}):
+        found = rows(stream_groups(keyed, "key", describe, "most int, ids array<int>", ["id"]))
+    assert found == [(5, list(range(5))), (16, list(range(5, 300)))]
+
+
+def test_a_hot_key_is_added_up_without_holding_its_records(monkeypatch):
+    sizes, combine = [], parcels.combine
+
+    def measured(records, *summed):
+        sizes.append(len(records))
+        return combine(records, *summed)
+
+    monkeypatch.setattr(parcels, "SHARD_RECORDS", 10)
+    monkeypatch.setattr(parcels, "combine", measured)
+    counters = arrays.records(parcels.COUNTER, np.array([7, 3, 7], np.uint64), 2)
+    batch = pa.record_batch(parcels.scatter(counters, 1), ["shard", "records", "payload"])
+    totals = parcels.accumulate([batch] * 1000, parcels.COUNTER, "count")
+    assert totals.tolist() == [(3, 2000), (7, 4000)]
+    assert max(sizes) < 30
