@@ -52,6 +52,9 @@ FIRST_QUOTA, QUOTA_GROWTH = 2, 16
 # A word is too common to bring lines together by itself from this share of all words on.
 CROWDED_SHARE = 1 / 1024
 
+# How many listed lines a task hashes at most. Were each in its own document, they would take 64 MB.
+LINES_PER_TASK = 1_000_000
+
 
 def deduplicate_lines(
     documents: DataFrame, threshold: float = 0.8, counter_bits: int = 22
@@ -66,9 +69,9 @@ def deduplicate_lines(
     are read four times, so store them first if they are costly to compute.
     """
     corpus = texts(documents)
-    kept = _kept_lines(corpus, threshold, counter_bits)
+    kept, listed = _kept_lines(corpus, threshold, counter_bits)
     schema = "doc_id bigint, text string, n_lines int, removed_lines array<int>"
-    return map_chunks(_with_lines(corpus, kept, "left"), _rewrite, schema)
+    return map_chunks(_with_lines(corpus, kept, listed, "left"), _rewrite, schema)
 
 
 def shorten(
@@ -88,13 +91,15 @@ def shorten(
     """
     corpus = texts(documents)
     if settled is None:
-        kept = _kept_lines(corpus, threshold, counter_bits).selectExpr("*", "boolean(NULL) emptied")
+        kept, listed = _kept_lines(corpus, threshold, counter_bits)
+        kept = kept.selectExpr("*", "boolean(NULL) emptied")
     else:
         undecided = store(lookup(corpus, settled, "doc_id", "anti"))
-        kept = _kept_lines(undecided.frame, threshold, counter_bits)
+        kept, listed = _kept_lines(undecided.frame, threshold, counter_bits)
         kept = kept.unionByName(settled.frame, allowMissingColumns=True)
+        listed += settled.rows
         discard(undecided)
-    joined = _with_lines(identified(documents).alias("old"), kept.alias("kept"), "left")
+    joined = _with_lines(identified(documents).alias("old"), kept.alias("kept"), listed, "left")
     inputs = {"text": readable_text(), "lines": F.col("kept.lines")}
     shortened = chunk_column(documents.sparkSession, _changed_texts, "string", **inputs)
     text = F.when(F.isnull("kept.emptied"), shortened).when(F.col("kept.emptied"), "")
@@ -107,8 +112,11 @@ def shorten(
     return joined.select(*map(current, documents.columns))
 
 
-def _kept_lines(corpus: DataFrame, threshold: float, counter_bits: int) -> DataFrame:
-    """Per ``doc_id``, the numbers of the ``lines`` with words that repeat no earlier one."""
+def _kept_lines(corpus: DataFrame, threshold: float, counter_bits: int) -> tuple[DataFrame, int]:
+    """Per ``doc_id``, the numbers of the ``lines`` with words that repeat no earlier one.
+
+    Also returns how many lines that can be at most.
+    """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
     ratio = Fraction(threshold).limit_denominator(10_000)
@@ -122,7 +130,8 @@ def _kept_lines(corpus: DataFrame, threshold: float, counter_bits: int) -> DataF
     staying = firsts.frame.select(*LINE).repartition("doc_id")
     going = _per_document(join.near_copies(firsts, corpus), "going")
     verdicts = _per_document(staying, "staying").join(going, "doc_id", "left")
-    return verdicts.selectExpr("doc_id", "array_except(staying, nvl(going, array())) AS lines")
+    kept = verdicts.selectExpr("doc_id", "array_except(staying, nvl(going, array())) AS lines")
+    return kept, firsts.rows
 
 
 @dataclass(frozen=True)
@@ -142,7 +151,8 @@ class _LineJoin:
         posted = self._postings(firsts.frame, shards), self._loads(firsts.frame, shards)
         proposals = store(parcels.within_shards(*posted, POSTING, propose, PROPOSAL).distinct())
 
-        wanted = _with_lines(corpus, _per_document(_mentioned(proposals.frame), "lines"), "inner")
+        mentioned = _per_document(_mentioned(proposals.frame), "lines")
+        wanted = _with_lines(corpus, mentioned, firsts.rows, "inner")
         sets = store(map_partitions(wanted, self.sketch_chosen, f"{SKETCH}, tokens array<bigint>"))
         matches = []
         while True:
@@ -311,8 +321,15 @@ def _per_document(lines: DataFrame, name: str) -> DataFrame:
     return lines.groupBy("doc_id").agg(F.collect_set("line").alias(name))
 
 
-def _with_lines(corpus: DataFrame, lists: DataFrame, how: str) -> DataFrame:
-    """Join by hashing, which spares sorting the texts. Lists of any length are not broadcast."""
+def _with_lines(corpus: DataFrame, lists: DataFrame, listed: int, how: str) -> DataFrame:
+    """Join by hashing, which spares sorting the texts. Lists of any length are not broadcast.
+
+    A hash table cannot spill, so the join gets more partitions than the session's if the ``listed``
+    lines need them.
+    """
+    tasks = -(-listed // LINES_PER_TASK)
+    if tasks > parcels.shard_count(corpus.sparkSession):
+        corpus, lists = (side.repartition(tasks, "doc_id") for side in (corpus, lists))
     return corpus.join(lists.hint("shuffle_hash"), "doc_id", how)
 
 

@@ -1,6 +1,7 @@
 """The filtered join against comparing every line with every earlier one."""
 
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 
@@ -20,7 +21,7 @@ from tests.llm.support import (
     prose,
     usable,
 )
-from tests.support import rows
+from tests.support import executed_plan, rows
 
 
 def by_all_pairs(documents, threshold):
@@ -74,6 +75,14 @@ def test_no_filter_loses_a_match(spark, threshold, counter_bits):
     assert rows(found) == by_all_pairs(documents, threshold)
 
 
+def test_the_hash_join_gets_as_many_partitions_as_its_lines_need(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LINES_PER_TASK", 3)
+    documents = [(i, f"only{i} here{i}\na line of all") for i in range(50)]
+    found = line_dedup.deduplicate_lines(corpus(spark, documents))
+    assert rows(found) == by_all_pairs(documents, 0.8)
+    assert re.search(r"hashpartitioning\(doc_id#\w+, 17\)", executed_plan(found))
+
+
 def signed_sets(words, sizes, least_crowded, threshold):
     """The signatures of sets of small numbers, which stand for their own commonness."""
     hashed = arrays.mix(np.arange(1, 257, dtype=np.uint64))
