@@ -19,30 +19,42 @@ NOTICES = (
 )
 
 NAMES = {
+    "Apache-1.1": ["the Apache License, Version 1.1"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "BSL-1.0": ["the Boost Software License, Version 1.0"],
     "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    "EPL-1.0": ["the Eclipse Public License, Version 1.0"],
     "EPL-2.0": ["the Eclipse Public License, Version 2.0"],
     "ISC": ["the ISC License"],
     "MIT": ["the MIT License"],
+    "MPL-1.1": ["the Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
     "Unlicense": ["the Unlicense"],
 }
 
-# Titles of the GNU licences, and the dates of their versions.
+# The title, version and date of each GNU licence.
 GNU = {
-    "AGPL": ("GNU Affero General Public License", {"3": "19 November 2007"}),
-    "GPL": ("GNU General Public License", {"2": "June 1991", "3": "29 June 2007"}),
-    "LGPL": ("GNU Lesser General Public License", {"2.1": "February 1999", "3": "29 June 2007"}),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GFDL-1.2": ("GNU Free Documentation License", "1.2", "November 2002"),
+    "GFDL-1.3": ("GNU Free Documentation License", "1.3", "3 November 2008"),
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
 }
 
 # The headings with which the full texts of other long licences begin.
 HEADINGS = {
+    "Apache-1.1": "The Apache Software License, Version 1.1",
     "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     "CC0-1.0": "CC0 1.0 Universal",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
     "EPL-2.0": "Eclipse Public License - v 2.0",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
     "MPL-2.0": "Mozilla Public License Version 2.0",
 }
 
@@ -62,6 +74,10 @@ be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHA
 FOR A PARTICULAR PURPOSE. See the {title} for more details. You should have received a copy of the
 {title} along with this program."""
 
+GNU_DOCUMENT_HEADER = """Permission is granted to copy, distribute and/or modify this document under
+the terms of the {title}, Version {version} or any later version published by the Free Software
+Foundation; with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts."""
+
 BSD = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: 1. Redistributions of source code must
 retain the above copyright notice, this list of conditions and the following disclaimer.
@@ -137,8 +153,9 @@ TEXTS = {
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of identifier and wording: texts, file headers, headings, notices and SPDX tags."""
     templates = [*TEXTS.items(), *HEADINGS.items()]
-    for license_id, title, version, day in _gnu_versions():
-        templates.append((license_id, GNU_HEADER.format(title=title, version=version)))
+    for license_id, (title, version, day) in GNU.items():
+        header = GNU_DOCUMENT_HEADER if license_id.startswith("GFDL") else GNU_HEADER
+        templates.append((license_id, header.format(title=title, version=version)))
         templates.append((license_id, f"{title} Version {version}, {day}"))
     templates += _creative_commons()
     for license_id, names in _names():
@@ -153,12 +170,6 @@ def templates_in(folder: str) -> list[tuple[str, str]]:
     return [(path.name.removesuffix(".txt"), path.read_text("utf-8")) for path in files]
 
 
-def _gnu_versions() -> Iterator[tuple[str, str, str, str]]:
-    for family, (title, versions) in GNU.items():
-        for version, day in versions.items():
-            yield f"{family}-{float(version)}", title, version, day
-
-
 def _creative_commons() -> Iterator[tuple[str, str]]:
     for code in CC_LICENSES:
         spelled = "-".join(CC_ELEMENTS[element] for element in code.split("-"))
@@ -168,7 +179,7 @@ def _creative_commons() -> Iterator[tuple[str, str]]:
 
 def _names() -> Iterator[tuple[str, list[str]]]:
     yield from NAMES.items()
-    for license_id, title, version, _ in _gnu_versions():
+    for license_id, (title, version, _) in GNU.items():
         yield license_id, [f"the {title}, version {version}", f"the {title} v{float(version)}"]
     for license_id, title in _creative_commons():
         yield license_id, [license_id, f"a Creative Commons {title} License"]

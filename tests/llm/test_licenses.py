@@ -73,6 +73,19 @@ def test_the_longest_match_names_the_licence_and_sentences_and_headings_count(sp
     assert found[-1][3] == [(1, 1, "Apache-2.0", 1), (1, 1, "MIT", 1)]
 
 
+def test_an_earlier_version_is_not_taken_for_a_later_one(spark):
+    cases = [
+        ("GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989", "GPL-1.0"),
+        ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991", "GPL-2.0"),
+        ("GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991", "LGPL-2.0"),
+        ("GNU Free Documentation License\nVersion 1.2, November 2002", "GFDL-1.2"),
+        ("This project is licensed under the Mozilla Public License, Version 1.1", "MPL-1.1"),
+        ("This project is licensed under the Eclipse Public License, Version 1.0", "EPL-1.0"),
+    ]
+    found = licenses.scan(corpus(spark, enumerate(text for text, _ in cases)))
+    assert rows(found, "doc_id", "license") == list(enumerate(name for _, name in cases))
+
+
 def test_texts_of_many_lines_against_comparing_every_passage(spark):
     generator, templates = random.Random(1), [(n, plain(text)) for n, text in standard_templates()]
     vocabulary = {word for _, words in templates for word in words}
