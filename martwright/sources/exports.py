@@ -11,6 +11,10 @@ A swap takes two renames per name, and a run can stop between any two. One that
 undoes its renames. One that is killed leaves the record, from which the next export or load puts
 things right. Which paths exist tells how far a swap came, so undoing can itself stop and resume.
 
+On an object store one rename can take minutes, so a running swap leaves signs of life, and readers
+wait for as long as those go on. Whoever settles a silent swap first marks it as taken over. Should
+its own run wake up after all, that starts no further rename.
+
 Nothing is ever deleted here; how long earlier exports stay is up to a retention policy. One job at
 a time may export to a location.
 """
@@ -20,10 +24,11 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from threading import Lock
+from threading import Event, Lock, Thread
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +44,8 @@ Writer = Callable[[DataFrame, str], None]
 PENDING = "_exports/pending.json"
 FINISHED, UNDONE = "finished", "undone"
 
-# Another application's swap is taken for abandoned once it has not moved on for this long.
-PATIENCE_SECONDS = 2.0
+# How often a running swap leaves a sign of life, and after what silence it counts as abandoned.
+PULSE_SECONDS, PATIENCE_SECONDS = 1.0, 5.0
 
 _swapping = Lock()
 
@@ -62,6 +67,23 @@ class Swap:
             return None
         return cls(spark, home, **json.loads(filesystem.read_text(spark, f"{home}/{PENDING}")))
 
+    def carry_out(self) -> None:
+        """Put all new versions in place, or none of them."""
+        with self._alive():
+            try:
+                self.begin()
+                for move in self.remaining_moves():
+                    if self._is_taken_over():
+                        break
+                    filesystem.move(self.spark, *move)
+                if self._is_taken_over():
+                    raise OSError(f"another run has settled the export to {self.location}")
+                self.finish()
+            except BaseException:
+                if not self._is_taken_over():
+                    self.undo()
+                raise
+
     def begin(self) -> None:
         """Record the intent. This fails while another swap is pending."""
         intent = json.dumps({"run": self.run, "names": self.names})
@@ -78,9 +100,7 @@ class Swap:
         return moves
 
     def finish(self) -> None:
-        """Put all new versions in place."""
-        for move in self.remaining_moves():
-            filesystem.move(self.spark, *move)
+        """Close the record of a swap that has made all its renames."""
         filesystem.move(self.spark, f"{self.location}/{PENDING}", self._record(FINISHED))
 
     def undo(self) -> None:
@@ -95,13 +115,43 @@ class Swap:
         if self == Swap.pending(self.spark, self.location):
             filesystem.move(self.spark, f"{self.location}/{PENDING}", self._record(UNDONE))
 
+    def signs_of_life(self) -> int:
+        """How many signs the swap's own run has left so far."""
+        return len(filesystem.list_names(self.spark, self._own("alive")))
+
+    def take_over(self) -> None:
+        """Tell the swap's own run, should it still be there, to leave the rest to the caller."""
+        file_system, mark = filesystem.locate(self.spark, self._own("taken-over"))
+        file_system.mkdirs(mark)
+
     def paths(self, name: str) -> tuple[str, str, str]:
         """Where a name's new version waits, its fixed path, and where the replaced one goes."""
-        own = f"{self.location}/_exports/{self.run}"
-        return f"{own}/new/{name}", f"{self.location}/{name}", f"{own}/previous/{name}"
+        return self._own(f"new/{name}"), f"{self.location}/{name}", self._own(f"previous/{name}")
+
+    @contextmanager
+    def _alive(self) -> Iterator[None]:
+        ended = Event()
+
+        def pulse() -> None:
+            while not ended.wait(PULSE_SECONDS):
+                filesystem.create_text(self.spark, self._own(f"alive/{uuid.uuid4().hex}"), "")
+
+        thread = Thread(target=pulse, daemon=True)
+        thread.start()
+        try:
+            yield
+        finally:
+            ended.set()
+            thread.join()
+
+    def _is_taken_over(self) -> bool:
+        return filesystem.exists(self.spark, self._own("taken-over"))
 
     def _record(self, outcome: str) -> str:
-        return f"{self.location}/_exports/{self.run}/{outcome}.json"
+        return self._own(f"{outcome}.json")
+
+    def _own(self, name: str) -> str:
+        return f"{self.location}/_exports/{self.run}/{name}"
 
 
 def export(
@@ -111,12 +161,7 @@ def export(
     recover(spark, location)
     swap, sizes = stage(spark, location, frames, writer)
     with _swapping:
-        try:
-            swap.begin()
-            swap.finish()
-        except BaseException:
-            swap.undo()
-            raise
+        swap.carry_out()
     log.info("exported to %s: %s", swap.location, sizes)
     return sizes
 
@@ -147,11 +192,13 @@ def recover(spark: SparkSession, location: str) -> str | None:
         seen = None
         while swap := Swap.pending(spark, location):
             moves = swap.remaining_moves()
-            if seen == (swap, moves):
+            state = swap, moves, swap.signs_of_life()
+            if seen == state:
+                swap.take_over()
                 settle, outcome = (swap.undo, UNDONE) if moves else (swap.finish, FINISHED)
                 settle()
                 log.warning("the stopped export %s to %s was %s", swap.run, location, outcome)
                 return outcome
-            seen = swap, moves
+            seen = state
             sleep(PATIENCE_SECONDS)
     return None

@@ -1,9 +1,12 @@
 """Exports as a tool sees them that knows nothing but their paths."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from threading import Event
 from unittest.mock import patch
 from xml.etree import ElementTree
 
@@ -131,6 +134,58 @@ def test_a_swap_that_is_still_moving_is_left_to_its_own_run(spark, target, monke
     assert (exports.recover(spark, target), sizes(target)) == (None, [9, 9])
 
 
+@contextmanager
+def stalled_export(spark, target):
+    """Another application's export of 9 rows, which hangs after its first rename until released."""
+    frames = dict.fromkeys(["a.csv", "b.csv"], spark.range(9))
+    swap, _ = exports.stage(spark, target, frames, write_csv)
+    move, stalled, released = filesystem.move, Event(), Event()
+
+    def slow(*arguments):
+        move(*arguments)
+        if not stalled.is_set():
+            stalled.set()
+            released.wait(60)
+
+    def release():
+        released.set()
+        running.result(60)
+
+    with patch.object(filesystem, "move", slow), ThreadPoolExecutor(1) as pool:
+        running = pool.submit(swap.carry_out)
+        assert stalled.wait(60)
+        yield swap, release
+
+
+def test_a_reader_waits_for_a_rename_that_outlasts_its_patience(spark, target, monkeypatch):
+    export_rows(spark, target, 3)
+    monkeypatch.setattr(exports, "PULSE_SECONDS", 0.01)
+    waits = count()
+
+    def until_the_next_sign(_):
+        seen, deadline = swap.signs_of_life(), time.monotonic() + 20
+        while swap.signs_of_life() == seen and time.monotonic() < deadline:
+            time.sleep(0.01)
+        if next(waits) == 3:
+            release()
+
+    monkeypatch.setattr(exports, "sleep", until_the_next_sign)
+    with stalled_export(spark, target) as (swap, release):
+        assert exports.recover(spark, target) is None
+    assert sizes(target) == [9, 9]
+
+
+def test_a_run_that_wakes_after_its_swap_was_undone_moves_nothing(spark, target, monkeypatch):
+    export_rows(spark, target, 3)
+    monkeypatch.setattr(exports, "PULSE_SECONDS", 600)
+    with stalled_export(spark, target) as (_, release):
+        assert (exports.recover(spark, target), sizes(target)) == (exports.UNDONE, [3, 3])
+        export_rows(spark, target, 5)
+        with pytest.raises(OSError, match="another run has settled"):
+            release()
+    assert sizes(target) == [5, 5]
+
+
 def test_after_two_rdf_exports_every_subject_is_in_one_file(spark, tmp_path, target):
     source = example.as_parquet(tmp_path / "source")
     for _ in range(2):
