@@ -90,6 +90,8 @@ OPTIONS: dict[str, dict] = {
     "stop_after": {"help": "last stage to run"},
     "requirements": {"help": "CSV of position_id, competency_id to add"},
     "grants": {"help": "CSV of employee_id, full_name, knowledge_id to add"},
+    "waivers": {"help": "CSV of position_id, competency_id to remove"},
+    "revocations": {"help": "CSV of employee_id, knowledge_id to remove"},
     "infer_again": {"action": argparse.BooleanOptionalAction, "help": "replace the inferred facts"},
     "incremental": {"action": "store_true", "help": "infer again only for the employees touched"},
     "employees": {"type": int, "help": "number of employees"},

@@ -2,34 +2,69 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from martwright.functions.sql_text import named
 from martwright.operators.division import missing_items
-from martwright.operators.joins import mark_known, resolve_links
+from martwright.operators.joins import lookup, mark_known, resolve_links
 from martwright.operators.merge import insert_if_absent
 from martwright.skills.base import SkillBase, employee_rows
 
+REVOCATION_SCHEMA = "employee_id bigint, knowledge_id bigint"
+
 
 @dataclass(frozen=True)
 class Edits:
-    """Rows to add, shaped like ``position_competency`` and ``employee_knowledge``."""
+    """Links to add and links to remove. One that is listed for both is there afterwards.
+
+    ``requirements`` and ``grants`` are added, and shaped like ``position_competency`` and
+    ``employee_knowledge``. ``waivers`` and ``revocations`` name, by their two ids, the links that
+    go from those tables; one that is not there, or has a null id, changes nothing.
+    """
 
     requirements: DataFrame | None = None
     grants: DataFrame | None = None
+    waivers: DataFrame | None = None
+    revocations: DataFrame | None = None
+
+    @property
+    def of_requirements(self) -> list[DataFrame]:
+        """The lists that change what positions require."""
+        return [links for links in (self.requirements, self.waivers) if links is not None]
+
+    @property
+    def of_holdings(self) -> list[DataFrame]:
+        """The lists that change what employees know."""
+        return [links for links in (self.grants, self.revocations) if links is not None]
 
     def changed_tables(self, base: SkillBase) -> dict[str, DataFrame]:
         """The new content of each table that these edits touch."""
         changed = {}
-        if self.requirements is not None:
-            changed["position_competency"] = add_requirements(base, self.requirements)
-        if self.grants is not None:
-            merged = merge_grants(base.employee_knowledge, self.grants, base.knowledge)
+        if self.of_requirements:
+            changed["position_competency"] = self.edit_requirements(base)
+        if self.of_holdings:
+            merged = self.edit_holdings(base.employee_knowledge, base.knowledge)
             changed["employee_knowledge"] = merged.drop("is_new")
         return changed
 
+    def edit_requirements(self, base: SkillBase) -> DataFrame:
+        """The position requirements after these edits, each link once."""
+        links = base.position_competency
+        if self.waivers is not None:
+            links = lookup(links, self.waivers.select(links.columns), links.columns, "anti")
+        if self.requirements is None:
+            return links.distinct()
+        return add_requirements(replace(base, position_competency=links), self.requirements)
+
+    def edit_holdings(self, held: DataFrame, knowledge: DataFrame) -> DataFrame:
+        """Some employees' knowledge after these edits, as ``merge_grants`` returns it."""
+        grants = held.where("false") if self.grants is None else self.grants
+        if self.revocations is not None:
+            held = revoke_knowledge(held, self.revocations)
+        return merge_grants(held, grants, knowledge)
+
 
 def add_requirements(base: SkillBase, additions: DataFrame) -> DataFrame:
     """The position requirements with those additions whose ends exist, each link once."""
@@ -45,6 +80,14 @@ def grant_everything(people: DataFrame, knowledge: DataFrame) -> DataFrame:
     return missing_items(novices, "held", items).drop("held", "missing")
 
 
+def revoke_knowledge(held: DataFrame, revocations: DataFrame) -> DataFrame:
+    """The rows of ``held`` with null for revoked knowledge, so that nobody stops being employed."""
+    link = ["employee_id", "knowledge_id"]
+    listed = revocations.selectExpr(*link, "true AS revoked").distinct()
+    left = "if(revoked, NULL, knowledge_id) AS knowledge_id"
+    return lookup(held, listed, link, "left").selectExpr("employee_id", "full_name", left)
+
+
 def merge_grants(held: DataFrame, grants: DataFrame, knowledge: DataFrame) -> DataFrame:
     """Held and granted knowledge, each link once; ``is_new`` marks what only a grant gives.
 

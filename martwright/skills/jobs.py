@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.operators.checks import require_empty
 from martwright.skills import graph, inference, rederivation, staffing
 from martwright.skills.base import TABLES, SkillBase
-from martwright.skills.edits import Edits, merge_grants
+from martwright.skills.edits import REVOCATION_SCHEMA, Edits, merge_grants
 from martwright.sources.csv_files import read_csv, require_csv
 from martwright.sources.exports import export
 from martwright.sources.rdf_xml import as_elements, write_elements
@@ -119,11 +119,15 @@ def apply_edit_files(
     grants: str | None = None,
     infer_again: bool = True,
     incremental: bool = False,
+    waivers: str | None = None,
+    revocations: str | None = None,
 ) -> dict[str, int]:
-    """Add the requirements and grants listed in CSV files, then infer again."""
+    """Add and remove the requirements and knowledge listed in CSV files, then infer again."""
     edits = Edits(
         read_csv(spark, requirements, SCHEMAS["position_competency"]) if requirements else None,
         read_csv(spark, grants, SCHEMAS[HOLDINGS]) if grants else None,
+        read_csv(spark, waivers, SCHEMAS["position_competency"]) if waivers else None,
+        read_csv(spark, revocations, REVOCATION_SCHEMA) if revocations else None,
     )
     if infer_again and incremental:
         return rederive(spark, source, target, edits)

@@ -1,22 +1,23 @@
 """Keeping stored facts true under edits by deleting and rederiving (Gupta et al., 1993).
 
 An employee's facts follow from their own knowledge and from the requirements. So an edit can touch
-only those who are granted something, and those who are eligible for a position that now asks for
-more. All facts of those employees are deleted and inferred again. Holdings and facts are kept in
-partitions by employee, and only the partitions with a touched employee are rewritten.
+only those who gain or lose knowledge, those who are eligible for a position that now asks for more,
+and those who have all that is left of a position that now asks for less. All facts of those
+employees are deleted and inferred again. Holdings and facts are kept in partitions by employee, and
+only the partitions with a touched employee are rewritten.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from martwright.operators.joins import lookup
 from martwright.skills import inference
 from martwright.skills.base import TABLES, SkillBase, employee_rows
-from martwright.skills.edits import Edits, add_requirements, merge_grants
+from martwright.skills.edits import Edits
 from martwright.sources.frames import empty_frame
 from martwright.sources.hash_partitions import HashPartitioned
 from martwright.sources.scratch import Stored, checkpoint, materialize
@@ -37,19 +38,15 @@ def facts_are_current(stored: Namespace) -> bool:
 def store_edits(release: Release, base: SkillBase, edits: Edits) -> Stored:
     """Merge edits into the link tables. Returns the ``employee_id`` of everyone they may touch."""
     touched = empty_frame(release.spark, "employee_id bigint")
-    if edits.requirements is not None:
-        release.replace(REQUIREMENTS, add_requirements(base, edits.requirements))
-        added = release.read(REQUIREMENTS).subtract(base.position_competency)
-        stricter = checkpoint(added.selectExpr("position_id AS target_id").distinct())
-        facts = release.read(FACTS.name)
-        at_risk = lookup(facts.where(facts.fact_type == inference.POSITION), stricter, "target_id")
-        touched = touched.union(at_risk.select("employee_id"))
-    if edits.grants is not None:
-        grants = checkpoint(employee_rows(conform(edits.grants, HOLDINGS.name))).frame
-        touched = touched.union(grants.select("employee_id"))
-        arrivals = grants if HOLDINGS.name in release else grants.union(base.employee_knowledge)
-        merge = partial(merge_grants, grants=arrivals, knowledge=base.knowledge)
-        HOLDINGS.rewrite(release, arrivals, merge)
+    if edits.of_requirements:
+        release.replace(REQUIREMENTS, edits.edit_requirements(base))
+        links, facts = release.read(REQUIREMENTS), release.read(FACTS.name)
+        if edits.requirements is not None:
+            touched = touched.union(_may_lose(base, links, facts))
+        if edits.waivers is not None:
+            touched = touched.union(_may_gain(base, links, facts))
+    if edits.of_holdings:
+        touched = touched.union(_store_holdings(release, base, edits))
     return checkpoint(touched.distinct())
 
 
@@ -72,3 +69,44 @@ def replace_facts(release: Release, touched: Stored, concluded: DataFrame) -> Da
 
     FACTS.rewrite(release, touched.frame.union(after.select("employee_id")), exchange)
     return inference.fact_changes(before, after)
+
+
+def _may_lose(base: SkillBase, links: DataFrame, facts: DataFrame) -> DataFrame:
+    """Who is eligible for a position that the new ``links`` make stricter."""
+    added = links.subtract(base.position_competency)
+    stricter = checkpoint(added.selectExpr("position_id AS target_id").distinct())
+    eligible = facts.where(facts.fact_type == inference.POSITION)
+    return lookup(eligible, stricter, "target_id").select("employee_id")
+
+
+def _may_gain(base: SkillBase, links: DataFrame, facts: DataFrame) -> DataFrame:
+    """Who has every competency that the new ``links`` leave to a position which they ease."""
+    waived = base.position_competency.subtract(links).select("position_id")
+    needs = replace(base, position_competency=links).position_needs()
+    eased = checkpoint(needs.join(waived, "position_id", "semi")).frame
+    if not eased.where("size(required) = 0").isEmpty():
+        return employee_rows(base.employee_knowledge).select("employee_id")
+    wanted = eased.selectExpr("position_id", "size(required) needed", "explode(required) target_id")
+    held = lookup(facts.where(facts.fact_type == inference.COMPETENCY), wanted, "target_id")
+    counted = held.groupBy("employee_id", "position_id", "needed").count()
+    return counted.where("count = needed").select("employee_id")
+
+
+def _store_holdings(release: Release, base: SkillBase, edits: Edits) -> DataFrame:
+    """Rewrite the partitions of those who gain or lose knowledge. Returns their ids."""
+    if edits.grants is not None:
+        grants = employee_rows(conform(edits.grants, HOLDINGS.name))
+        edits = replace(edits, grants=checkpoint(grants).frame)
+    if edits.revocations is not None:
+        edits = replace(edits, revocations=checkpoint(edits.revocations).frame)
+    ids = (links.select("employee_id") for links in edits.of_holdings)
+    edited = reduce(DataFrame.union, ids).dropna()
+    unstored = base.employee_knowledge
+    if HOLDINGS.name in release:
+        unstored = empty_frame(release.spark, HOLDINGS.schema)
+
+    def edit(held: DataFrame) -> DataFrame:
+        return edits.edit_holdings(held.union(unstored), base.knowledge)
+
+    HOLDINGS.rewrite(release, edited.union(unstored.select("employee_id")), edit)
+    return edited

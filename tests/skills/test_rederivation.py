@@ -5,10 +5,12 @@ import shutil
 
 import pytest
 
+from martwright import cli
 from martwright.skills import jobs
-from martwright.skills.edits import Edits
+from martwright.skills.edits import REVOCATION_SCHEMA, Edits
+from martwright.sources.csv_files import write_csv
 from martwright.sources.frames import small_frame
-from martwright.sources.tables import SCHEMAS
+from martwright.sources.tables import SCHEMAS, read_table
 from martwright.sources.warehouse import Namespace
 from tests.awkward_tables import BIG
 from tests.skills import example
@@ -50,6 +52,46 @@ def test_random_edits_leave_the_same_tables_as_a_full_run(spark, awkward_dir, tm
     assert outcomes == {"gained", "lost"}
 
 
+def test_random_removals_leave_the_same_tables_as_a_full_run(spark, awkward_dir, tmp_path):
+    generator, links = random.Random(7), ("position_competency", "employee_knowledge")
+    full, partial, outcomes = str(tmp_path / "full"), str(tmp_path / "partial"), set()
+    jobs.infer(spark, awkward_dir, full)
+    shutil.copytree(full, partial)
+
+    def some(table, count, schema):
+        stated = [(row[0], row[-1]) for row in rows(read_table(spark, awkward_dir, table))]
+        drawn = [*generator.choices(stated, k=count), (None, 1), (1, None), (12345, 1)]
+        return small_frame(spark, drawn, schema)
+
+    waivers = some(links[0], 4, SCHEMAS[links[0]])
+    revocations = some(links[1], 25, REVOCATION_SCHEMA)
+    added = random_edits(spark, generator, links)
+    for edits in (
+        Edits(waivers=waivers, revocations=revocations),
+        Edits(added.requirements, added.grants, waivers, some(links[1], 25, REVOCATION_SCHEMA)),
+    ):
+        jobs.apply_edits(spark, awkward_dir, full, edits)
+        assert "employees_touched" in jobs.rederive(spark, awkward_dir, partial, edits)
+        outcomes |= assert_same_state(spark, full, partial, [*links, jobs.FACTS])
+    assert outcomes == {"gained", "lost"}
+
+
+def test_a_position_whose_last_requirement_is_waived_is_open_to_all(spark, tmp_path, target):
+    source = example.as_parquet(tmp_path / "source")
+    jobs.infer(spark, source, target)
+    held = read_table(spark, source, jobs.HOLDINGS)
+    waivers = read_table(spark, source, "position_competency").where("position_id = 4")
+    revocations = held.where("employee_id = 1").drop("full_name")
+    command = ["skills-edit", "--incremental", "--source", source, "--target", target]
+    for name, links in {"waivers": waivers, "revocations": revocations}.items():
+        write_csv(links, str(tmp_path / name))
+        command += [f"--{name}", str(tmp_path / name)]
+    assert cli.main(command) == 0
+    positions = stored_facts(spark, target, "position")
+    assert all(4 in positions[employee] for (employee,) in rows(held, "employee_id"))
+    assert positions[1] == [4]
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_the_triples_of_a_built_graph_follow(spark, tmp_path):
     full, partial = str(tmp_path / "full"), str(tmp_path / "partial")
