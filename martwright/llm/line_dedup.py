@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from martwright.llm.set_join import POSTING
 from martwright.llm.storage import store
 from martwright.llm.tasks import Columns, chunk_column, chunks, map_chunks, map_partitions
 from martwright.llm.words import plain_words
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, mark_known
 from martwright.sources.scratch import Stored, discard
 
 LINE = ["doc_id", "line"]
@@ -56,6 +57,13 @@ CROWDED_SHARE = 1 / 1024
 LINES_PER_TASK = 1_000_000
 
 
+class KeptLines(NamedTuple):
+    """Per ``doc_id``, the numbers of the ``lines`` that stay; and how many that can be at most."""
+
+    frame: DataFrame
+    listed: int
+
+
 def deduplicate_lines(
     documents: DataFrame, threshold: float = 0.8, counter_bits: int = 22
 ) -> DataFrame:
@@ -74,31 +82,49 @@ def deduplicate_lines(
     return map_chunks(_with_lines(corpus, kept, listed, "left"), _rewrite, schema)
 
 
+def compare_lines(
+    documents: DataFrame, last: DataFrame, threshold: float = 0.8, counter_bits: int = 22
+) -> KeptLines:
+    """The lines that stay if the documents whose ``doc_id`` is in ``last`` come after all others.
+
+    Every line of every document is compared. Only the order differs from ``deduplicate_lines``, so
+    a document in ``last`` never takes a line from one that is not.
+    """
+    corpus = texts(documents)
+    late = last.select("doc_id").distinct()
+    ids = store(mark_known(corpus.select("doc_id").distinct(), "doc_id", late, "late"))
+    in_order = ids.frame.orderBy("late", "doc_id")
+    turns = store(in_order.selectExpr("doc_id", "monotonically_increasing_id() AS turn"))
+    with_turns = _with_lines(corpus, turns.frame, turns.rows, "inner")
+    renumbered = store(with_turns.selectExpr("turn AS doc_id", "text"))
+    by_turn, listed = _kept_lines(renumbered.frame, threshold, counter_bits)
+    kept = store(by_turn.withColumnRenamed("doc_id", "turn").join(turns.frame, "turn").drop("turn"))
+    discard(ids, turns, renumbered)
+    return KeptLines(kept.frame, listed)
+
+
 def shorten(
     documents: DataFrame,
     threshold: float = 0.8,
     counter_bits: int = 22,
     length_column: str | None = None,
-    settled: Stored | None = None,
+    compared: KeptLines | None = None,
+    emptied: Stored | None = None,
 ) -> DataFrame:
     """The rows with all their columns, and with the ``text`` that ``deduplicate_lines`` leaves.
 
     A row that loses lines gets its new number of characters in ``length_column``, if there is one.
     Any other row is untouched, so a null text stays null.
 
-    ``settled`` lists each ``doc_id`` whose fate is known, and whether its text is ``emptied`` or
-    stays whole. No line is removed for repeating one of theirs.
+    ``compared`` is what ``compare_lines`` found in a corpus that holds these rows, and takes the
+    place of a new comparison. ``emptied`` lists once each ``doc_id`` that is to lose all its text.
     """
-    corpus = texts(documents)
-    if settled is None:
-        kept, listed = _kept_lines(corpus, threshold, counter_bits)
+    kept, listed = compared or _kept_lines(texts(documents), threshold, counter_bits)
+    if emptied is None:
         kept = kept.selectExpr("*", "boolean(NULL) emptied")
     else:
-        undecided = store(lookup(corpus, settled, "doc_id", "anti"))
-        kept, listed = _kept_lines(undecided.frame, threshold, counter_bits)
-        kept = kept.unionByName(settled.frame, allowMissingColumns=True)
-        listed += settled.rows
-        discard(undecided)
+        kept = kept.join(emptied.frame.selectExpr("doc_id", "true AS emptied"), "doc_id", "full")
+        listed += emptied.rows
     joined = _with_lines(identified(documents).alias("old"), kept.alias("kept"), listed, "left")
     inputs = {"text": readable_text(), "lines": F.col("kept.lines")}
     shortened = chunk_column(documents.sparkSession, _changed_texts, "string", **inputs)

@@ -75,6 +75,19 @@ def test_clean_lines_survive_once_and_a_near_copy_goes_whole(spark, target):
     assert rows(corpus_pipeline.run(spark, target)) == rows(expected)
 
 
+def test_contaminated_documents_lose_their_repeated_lines_too_and_none_slips_through(spark, target):
+    generator = random.Random(3)
+    item, footer, first, second, third = (" ".join(prose(generator, 40, 10**5)) for _ in range(5))
+    texts = [f"{first}\n{footer}\n{item}\n{first}", f"{second}\n{footer}", f"{third}\n{item}"]
+    write_source(spark, target, enumerate(texts), [], [(1, item)])
+    found = store(corpus_pipeline.drop_repeated_lines(spark, read_corpus(spark, target), target))
+    assert rows(found.frame, "doc_id", "text", "n_chars") == [
+        (i, text, len(text)) for i, text in enumerate([f"{first}\n{item}", texts[1], ""])
+    ]
+    clean = corpus_pipeline.drop_contaminated(spark, found.frame, target)
+    assert rows(clean, "doc_id", "text") == [(1, texts[1]), (2, "")]
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.drop_toxic, corpus_pipeline.drop_contaminated])
 def test_stages_that_judge_each_row_alone_shuffle_nothing(spark, target, capsys, stage):
     insult = "you are such a stupid worthless idiot"

@@ -132,6 +132,21 @@ def test_shortening_changes_only_the_text_and_length_of_rows_that_lose_lines(spa
     ]
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_documents_that_come_last_are_compared_like_all_others(spark):
+    made = families(2)
+    documents = [*made, *made[:5], (-(2**63), made[1][1]), (2**63 - 1, made[0][1]), (None, "no id")]
+    last = [*made[::3], made[0], documents[-3]]
+    late = dict(last)
+    order = sorted({i for i, _ in documents if i is not None}, key=lambda i: (i in late, i))
+    renumbered = [(order.index(i), text) for i, text in documents if i is not None]
+    table = corpus(spark, documents)
+    compared = line_dedup.compare_lines(table, corpus(spark, last), counter_bits=16)
+    found = line_dedup.shorten(table, compared=compared)
+    expected = [(order[turn], text) for turn, text, *_ in by_all_pairs(renumbered, 0.8)]
+    assert rows(found, "doc_id", "text") == sorted(expected)
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_family_that_overfills_its_shards_is_split_without_loss(spark, monkeypatch):
     monkeypatch.setattr(parcels, "SHARD_RECORDS", 12)
