@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.fingerprints import FINGERPRINT, fingerprint
 from martwright.functions.numbers import exact_ratio
 from martwright.functions.sql_text import named
 from martwright.operators.checks import report_too_large
@@ -24,6 +22,7 @@ from martwright.portal.performance_mart import MEANS_TOO_LARGE
 from martwright.sources.frames import CountedRows
 from martwright.sources.scratch import checkpoint
 from martwright.sources.warehouse import Namespace, Release
+from martwright.streaming.first_copies import first_places, rows_at
 from martwright.streaming.keyed_table import KeyedTable
 from martwright.streaming.runner import Feed
 
@@ -35,29 +34,21 @@ DEPARTMENT_ACTIVITY = KeyedTable("department_activity", ("department_id", "num_w
 def ingest_logs(spark: SparkSession, feed: Feed) -> StreamingQuery:
     """Append each distinct row once to the clean log or, if rejected, to the quarantine.
 
-    The state is one 128-bit fingerprint per distinct row. A batch holds its rows and, beside them,
-    the fingerprints that it is the first to bring.
+    The state is one 128-bit fingerprint and one place per distinct row. The rows themselves go
+    straight from the arriving files to their table.
     """
     logs = feed.read(spark, "user_logs")
-    rows = logs.selectExpr(*fingerprint(logs.columns), "struct(*) AS content")
-    # On a stream, dropDuplicates would send all copies of a row to one task, whereas aggregations
-    # combine them first. The current time is the batch's, also when it is replayed.
-    novelties = (
-        rows.withColumn("batch", F.current_timestamp())
-        .groupBy(*FINGERPRINT)
-        .agg(*named(is_new="min(batch) = max(batch)"))
-    )
 
-    def append(release: Release, batch: DataFrame) -> None:
-        paired = batch.groupBy(*FINGERPRINT).agg(
-            *named(content="any_value(content, true)", is_new="bool_or(is_new)")
-        )
-        first_seen = checkpoint(paired.where("is_new").select("content.*")).frame
+    def append(release: Release, places: DataFrame) -> None:
+        first_seen, expected = rows_at(places, logs.schema)
+        written = 0
         for table, sift in ((CLEAN_LOGS, clean_logs), (REJECTED_LOGS, rejected_logs)):
-            release.append(table, sift(first_seen))
+            written += release.append(table, sift(first_seen))
             release.compact(table)
+        if written != expected:
+            raise RuntimeError(f"files in {feed.inbox} changed while they were being read")
 
-    return feed.start(rows.unionByName(novelties, allowMissingColumns=True), append)
+    return feed.start(first_places(logs), append)
 
 
 def maintain_grade_mart(spark: SparkSession, feed: Feed) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """Every stream ends with the batch answer, through late rows, a crash and a restart."""
 
+import random
 import shutil
 from datetime import date
 from pathlib import Path
@@ -13,7 +14,7 @@ from martwright.portal import sql as portal_sql
 from martwright.skills import sql as skills_sql
 from martwright.sources import filesystem, warehouse
 from martwright.sources.warehouse import Namespace
-from martwright.streaming import estate, portal, skills, sql
+from martwright.streaming import estate, first_copies, portal, skills, sql
 from martwright.streaming.jobs import run_stream
 from martwright.streaming.runner import STATE_SETTINGS, Feed
 from tests.skills import example
@@ -82,6 +83,61 @@ def test_a_row_that_is_sent_again_is_stored_or_quarantined_once(spark, tmp_path,
     assert rows(result.read(portal.REJECTED_LOGS), "s_all_avg") == [("нет",)]
 
 
+def shuffled_bytes(spark):
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_ingesting_shuffles_far_less_than_the_rows_hold(spark, tmp_path, target):
+    inbox, generator = tmp_path / "inbox", random.Random(0)
+    records = [{"name_vatt": generator.randbytes(500).hex()} for _ in range(5000)]
+    write_table(inbox, "user_logs", records)
+    before = shuffled_bytes(spark)
+    assert run_stream(spark, "log-ingest", str(inbox), target)[portal.CLEAN_LOGS] == len(records)
+    assert 0 < shuffled_bytes(spark) - before < 100 * len(records)
+
+
+@pytest.mark.usefixtures("small_splits")
+@pytest.mark.parametrize("blocks", [0, 1000], ids=["shuffled", "broadcast"])
+def test_first_copies_are_found_in_split_resent_empty_and_oddly_named_files(
+    spark, tmp_path, target, monkeypatch, blocks
+):
+    monkeypatch.setattr(first_copies, "MOST_BROADCAST_BLOCKS", blocks)
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    deliveries = [
+        {"a+b %20 [1]": [*range(2500), *range(0, 2500, 7)], "c{d}*#?": range(2000, 3500)},
+        {"empty": []},
+        {"resent": range(2500), "late": range(3400, 3600)},
+    ]
+    for delivery in deliveries:
+        for name, ids in delivery.items():
+            records = [{"userid": i, "s_all_avg": "1,5" if i % 100 else "x"} for i in ids]
+            write_table(tmp_path, "user_logs", records)
+            table = pq.read_table(tmp_path / "user_logs.parquet")
+            pq.write_table(table, inbox / f"{name}.parquet", row_group_size=700)
+        run_stream(spark, "log-ingest", str(inbox), target)
+    result = Namespace(spark, target)
+    assert rows(result.read(portal.CLEAN_LOGS), "userid") == [(i,) for i in range(3600) if i % 100]
+    assert rows(result.read(portal.REJECTED_LOGS), "userid") == [(i,) for i in range(0, 3600, 100)]
+
+
+def test_a_batch_whose_file_shrinks_midway_is_not_published(spark, tmp_path, target, monkeypatch):
+    inbox = tmp_path / "inbox"
+    write_table(inbox, "user_logs", [{"userid": 1}, {"userid": 2}])
+
+    def shrinking(frame, checkpoint=first_copies.checkpoint):
+        stored = checkpoint(frame)
+        write_table(inbox, "user_logs", [{"userid": 1}])
+        return stored
+
+    monkeypatch.setattr(first_copies, "checkpoint", shrinking)
+    with pytest.raises(StreamingQueryException, match="changed while"):
+        run_stream(spark, "log-ingest", str(inbox), target)
+    assert Namespace(spark, target).tables == []
+
+
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path, target):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
