@@ -6,27 +6,27 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
 ROOT = 0
+MISSING = -1
 
 # A stream is read in lanes of this many tokens, which all take their steps together.
 LANE_TOKENS = 128
 
 
 class Level(NamedTuple):
-    """The different n-grams of one length that occur in a stream, and what training says of them.
+    """The model's n-grams of one length that occur in a stream, and what training says of them.
 
     ``context`` and ``suffix`` number an n-gram without its last and without its first token in
-    the level below. ``count`` is 0 for one that the model does not have. ``backoff`` is the share
-    of probability that it leaves, as a context, to its suffix.
+    the level below. ``backoff`` is the share of probability that it leaves, as a context, to its
+    suffix. ``ending`` has, for each token of the stream, the n-gram that ends there or ``MISSING``.
     """
 
-    label: np.ndarray
     context: np.ndarray
     suffix: np.ndarray
     count: np.ndarray
     backoff: np.ndarray
+    ending: np.ndarray
 
 
 class Automaton:
@@ -46,74 +46,71 @@ class Automaton:
         discount: int,
     ) -> None:
         """Start from the figures of single tokens, and add the ``longer`` n-grams in turn."""
-        self.labels = len(probability)
-        self.memory = 0
-        self._arc_parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        self.failure_target, self.failure_weight = np.array([ROOT]), np.zeros(1)
+        self.weight, self.target = np.zeros(0), np.zeros(0, np.int32)
+        self.failure_weight, self.failure_target = np.zeros(1), np.full(1, ROOT, np.int32)
+        # How many tokens each state remembers.
+        self.depth = np.zeros(1, np.int16)
+        self._levels: list[tuple[int, np.ndarray]] = []
 
-        at_root = np.full(self.labels, ROOT)
-        state = self._add(at_root, np.arange(self.labels), probability, backoff, at_root)
+        state = self._add(probability, backoff, np.full(len(probability), ROOT, np.int32))
         for level in longer:
-            known = np.flatnonzero(level.count)
-            context, suffix = level.context[known], level.suffix[known]
-            own = (level.count[known].astype(float) - discount) / count[context]
-            smoothed = own + backoff[context] * probability[suffix]
-            targets = self._add(
-                state[context], level.label[known], smoothed, level.backoff[known], state[suffix]
-            )
+            self._levels.append((len(self.weight), level.ending))
+            context, suffix = level.context.astype(np.intp), level.suffix.astype(np.intp)
+            own = (level.count.astype(float) - discount) / count[context]
+            probability = own + backoff[context] * probability[suffix]
             count, backoff = level.count, level.backoff
-            probability, state = np.zeros(len(count)), np.full(len(count), ROOT)
-            probability[known], state[known] = smoothed, targets
-            self.memory += 1
-
-        keys, self.weight, self.target = map(np.concatenate, zip(*self._arc_parts))
-        self._arc_parts.clear()
-        # The root's arcs come first, in the order of their labels, and need no search.
-        self.inner_arcs = pd.Index(keys[self.labels :])
+            state = self._add(probability, backoff, state[suffix])
+        self.memory = len(self._levels)
 
     def read(self, tokens: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token, in one pass from left to right.
+        """The log10 probability of each token of the stream, in one pass from left to right.
 
         A state remembers at most ``memory`` tokens, so a lane that starts so much earlier is in
         the right state when its own tokens begin. The stream is a ring: its last token, the end
         of a text, precedes its first.
         """
+        arcs = self._arcs_for(tokens)
         firsts = np.arange(0, len(tokens), LANE_TOKENS)
-        steps = np.arange(-self.memory, LANE_TOKENS)
-        labels = tokens[(steps[:, None] + firsts) % len(tokens)]
-        weights = np.zeros(labels.shape)
+        weights = np.zeros((self.memory + LANE_TOKENS, len(firsts)))
         state = np.full(len(firsts), ROOT)
-        for label, weight in zip(labels, weights):
-            arc = label.astype(np.int64)
-            lanes = np.flatnonzero(state != ROOT)
+        for step, weight in enumerate(weights, start=-self.memory):
+            rows = (firsts + step) * arcs.shape[1]
+            arc = arcs.take(rows + self.depth.take(state), mode="wrap")
+            lanes = np.flatnonzero(arc == MISSING)
             at = state[lanes]
             while len(lanes):
-                found = self.inner_arcs.get_indexer(at * self.labels + arc[lanes])
-                taken, failed = np.flatnonzero(found >= 0), np.flatnonzero(found < 0)
-                arc[lanes[taken]] = self.labels + found[taken]
+                weight[lanes] += self.failure_weight.take(at)
+                at = self.failure_target.take(at)
+                arc[lanes] = found = arcs.take(rows[lanes] + self.depth.take(at), mode="wrap")
+                failed = np.flatnonzero(found == MISSING)
                 lanes, at = lanes[failed], at[failed]
-                weight[lanes] += self.failure_weight[at]
-                at = self.failure_target[at]
-                inner = np.flatnonzero(at != ROOT)
-                lanes, at = lanes[inner], at[inner]
-            weight += self.weight[arc]
-            state = self.target[arc]
+            weight += self.weight.take(arc)
+            state = self.target.take(arc)
         return weights[self.memory :].T.ravel()[: len(tokens)]
 
+    def _arcs_for(self, tokens: np.ndarray) -> np.ndarray:
+        """For each token and each depth, the arc that reads it from a state of that depth.
+
+        The tokens before it allow only one such state, so no arc has to be searched for.
+        """
+        arcs = np.full((len(tokens), max(self.memory, self.depth[-1]) + 1), MISSING, np.int32)
+        arcs[:, 0] = tokens
+        for depth, (first_arc, ending) in enumerate(self._levels, start=1):
+            ends = np.flatnonzero(ending != MISSING)
+            arcs[:, depth][ends] = first_arc + ending[ends]
+        return arcs
+
     def _add(
-        self,
-        source: np.ndarray,
-        label: np.ndarray,
-        probability: np.ndarray,
-        backoff: np.ndarray,
-        suffix_state: np.ndarray,
+        self, probability: np.ndarray, backoff: np.ndarray, suffix_state: np.ndarray
     ) -> np.ndarray:
-        """Add the arcs of some n-grams and the states they need. Returns where each leads."""
+        """Add the arcs of the latest level and the states they need. Returns where each leads."""
         continued = np.flatnonzero(backoff < 1)
         target = suffix_state.copy()
         target[continued] = len(self.failure_target) + np.arange(len(continued))
         self.failure_target = np.append(self.failure_target, suffix_state[continued])
         cost = np.log10(backoff[continued], dtype=float)
         self.failure_weight = np.append(self.failure_weight, cost)
-        self._arc_parts.append((source * self.labels + label, np.log10(probability), target))
+        self.depth = np.append(self.depth, np.full(len(continued), len(self._levels) + 1, np.int16))
+        self.weight = np.append(self.weight, np.log10(probability))
+        self.target = np.append(self.target, target)
         return target

@@ -13,7 +13,8 @@ the n-grams it contains (Brants et al., 2007), builds that part of the model's a
 traverses it once.
 
 Either step sends about two records per token. They go in ``waves``, one after the other, which
-divides the disk space that a shuffle needs and changes no result.
+divides the disk space that a shuffle needs and changes no result. Most n-grams are rare, so one
+that a block has once travels without a count, and one that the model lacks gets no weights.
 
 However common an n-gram is, a block sends one record for it. Its shard still hears from every
 block, so no shard's records are held at once: they are added up, or answered, batch by batch.
@@ -36,11 +37,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm import arrays
-from martwright.llm.automaton import Automaton, Level
+from martwright.llm.automaton import MISSING, Automaton, Level
 from martwright.llm.corpus import texts
-from martwright.llm.parcels import PARCEL, accumulate, combine, gather, scatter, shard_count
+from martwright.llm.parcels import PARCEL, accumulate, combine, gather, scatter_sorted, shard_count
 from martwright.llm.storage import PARQUET_OPTIONS, store
-from martwright.llm.tasks import Columns, map_chunks, map_groups, stream_groups
+from martwright.llm.tasks import Columns, chunks, map_chunks, map_groups, stream_groups
 from martwright.llm.words import spaced_words
 from martwright.sources import filesystem
 from martwright.sources.scratch import Stored, discard
@@ -50,12 +51,18 @@ NO_CONTEXT = np.uint64(0)
 
 # The text in one block, which has about a million tokens.
 BLOCK_BYTES = 6 << 20
+# A block is hashed in pieces, whose intermediate arrays stay in a processor's cache.
+PIECE_BYTES = 1 << 18
+PIECE_TOKENS = 1 << 14
 
 BLOCK = "tokens bigint, doc_ids binary, sizes binary, words binary, codes binary"
+SIGHTINGS = f"{PARCEL}, once boolean"
 MESSAGE = f"block bigint, length int, {PARCEL}"
+ANSWER = "block bigint, length int, shard int, known binary, payload binary"
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 SIGHTING = np.dtype([("key", "u8"), ("context", "u8"), ("count", "i8")])
+SINGLE_SIGHTING = np.dtype([("key", "u8"), ("context", "u8")])
 # ``claimed`` is the sum of the discounted counts of the n-grams that continue this one.
 TOTAL = np.dtype([("key", "u8"), ("count", "i8"), ("claimed", "i8")])
 WEIGHTS = np.dtype([("count", "f4"), ("backoff", "f4")])
@@ -120,7 +127,8 @@ def train(
 
     def count_wave(wave: int) -> Stored:
         send = partial(_sightings, order=order, wave=wave, waves=waves, shards=counting_shards)
-        sightings = map_chunks(blocks.frame.select("words", "codes"), send, PARCEL, chunk_bytes=1)
+        streams = blocks.frame.select("words", "codes")
+        sightings = map_chunks(streams, send, SIGHTINGS, chunk_bytes=1)
         add_up = partial(_totals, discount=discount, shards=model_shards)
         return store(stream_groups(sightings, "shard", add_up, f"{PARCEL}, of_words boolean"))
 
@@ -144,52 +152,76 @@ def score(model: NgramModel, documents: DataFrame, waves: int = 5) -> DataFrame:
     ask = partial(_requests, order=model.smoothing.order, shards=model.shard_count)
     traverse = partial(_traverse, smoothing=model.smoothing)
 
-    def score_wave(wave: int) -> DataFrame:
-        chosen = blocks.frame.where(f"pmod(xxhash64(block), {waves}) = {wave}")
+    def score_wave(chosen: DataFrame) -> DataFrame:
         requests = map_chunks(chosen.select("block", "words", "codes"), ask, MESSAGE, chunk_bytes=1)
         at_shards = requests.unionByName(model.shards, allowMissingColumns=True)
-        answers = stream_groups(at_shards, "shard", _answers, MESSAGE, order=["block"])
+        answers = stream_groups(at_shards, "shard", _answers, ANSWER, order=["block"])
         at_blocks = answers.unionByName(chosen, allowMissingColumns=True)
         return store(map_groups(at_blocks, ["block"], traverse, SCORES)).frame
 
-    scores = reduce(DataFrame.union, [score_wave(wave) for wave in range(waves)])
+    scores = reduce(DataFrame.union, [score_wave(chosen) for chosen in _dealt(blocks, waves)])
     discard(blocks)
     return scores
 
 
 def _blocks(documents: DataFrame, hash_key: int) -> Stored:
     """The token streams of the texts, each with the hashes of its own sorted vocabulary."""
+    blocks = map_chunks(texts(documents), partial(_encode, hash_key=hash_key), BLOCK, BLOCK_BYTES)
+    return store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
-    def encode(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        words = spaced_words(pc.ascii_lower(chunk["text"]))
-        stream = arrays.distinct(np.insert(words.hashes(hash_key), words.bounds[1:], END))
-        content = chunk["doc_id"].to_numpy(), words.per_text + 1, stream.values, stream.codes
-        yield [len(stream.codes)], *map(arrays.pack, content)
 
-    blocks = map_chunks(texts(documents), encode, BLOCK, BLOCK_BYTES)
-    return store(blocks.withColumn("block", F.monotonically_increasing_id()))
+def _dealt(blocks: Stored, waves: int) -> list[DataFrame]:
+    """The blocks of each wave. Whole files are dealt, as a filter would decode all every time."""
+    files, spark = sorted(blocks.frame.inputFiles()), blocks.frame.sparkSession
+    if len(files) < 2:
+        return [blocks.frame]
+    paths = [f"{blocks.folder}/{file.rpartition('/')[2]}" for file in files]
+    hands = (paths[wave::waves] for wave in range(min(waves, len(paths))))
+    return [spark.read.schema(blocks.frame.schema).parquet(*hand) for hand in hands]
+
+
+def _encode(chunk: pa.RecordBatch, hash_key: int) -> Iterator[Columns]:
+    def tokenize(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        words = spaced_words(pc.ascii_lower(piece["text"]))
+        return np.insert(words.hashes(hash_key), words.bounds[1:], END), words.per_text + 1
+
+    tokens, sizes = map(np.concatenate, zip(*map(tokenize, chunks([chunk], PIECE_BYTES))))
+    stream = arrays.distinct(tokens)
+    content = chunk["doc_id"].to_numpy(), sizes, stream.values, stream.codes
+    yield [len(tokens)], *map(arrays.pack, content)
 
 
 def _stream(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return arrays.unpack(block["words"], np.uint64)[0], arrays.unpack(block["codes"], np.int32)[0]
 
 
-def _within_texts(words: np.ndarray, codes: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    """For each length from 2: whether the n-gram that ends at each token stays within its text."""
-    inside, continued = np.ones(len(codes), bool), codes != int(np.searchsorted(words, END))
-    for _ in range(1, order):
-        yield inside
-        inside = np.roll(inside & continued, 1)
-
+def _longer_ngrams(words: np.ndarray, codes: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For each length from 2: the key of the n-gram that ends at each of a block's tokens.
 
-def _longer_ngrams(
-    words: np.ndarray, codes: np.ndarray, order: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 2: the keys of a block's n-grams, and at which tokens they end."""
-    keys = tokens = words.take(codes)
-    for inside in _within_texts(words, codes, order):
-        keys = arrays.chain(np.roll(keys, 1), tokens)
-        yield keys[inside], inside
+    Those that reach back into an earlier text are never counted, so no model has them.
+    """
+    keys = tokens = words[codes]
+    for _ in range(1, order):
+        keys = np.roll(keys, 1)
+        for first in range(0, len(keys), PIECE_TOKENS):
+            piece = slice(first, first + PIECE_TOKENS)
+            keys[piece] = arrays.chain(keys[piece], tokens[piece])
+        yield keys
+
+
+def _ngrams_from(
+    words: np.ndarray, codes: np.ndarray, starts: np.ndarray, order: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and contexts of the longer n-grams that begin at ``starts`` and stay within a text."""
+    keys, contexts = [words[:0]], [words[:0]]
+    context, ends = words.take(codes.take(starts)), starts + 1
+    for _ in range(1, order):
+        final = words.take(codes.take(ends))
+        keys.append(arrays.chain(context, final))
+        contexts.append(context)
+        continued = final != END
+        context, ends = keys[-1][continued], ends[continued] + 1
+    return np.concatenate(keys), np.concatenate(contexts)
 
 
 def _sightings(
@@ -197,41 +229,58 @@ def _sightings(
 ) -> Iterator[Columns]:
     """A block's own counts of the n-grams that belong to a wave.
 
-    One byte of each of its tokens decides an n-gram's wave, so only the wave's own are hashed.
+    One byte of each of its first two tokens decides an n-gram's wave. So only the wave's own are
+    hashed, and the key of one is the context of the next longer.
     """
     words, codes = _stream(block)
-    marks = words.astype(np.uint8)
+    marks = words.astype(np.uint8)[codes]
     first, last = 256 * wave // waves, 256 * (wave + 1) // waves - 1
 
     def in_wave(marks: np.ndarray) -> np.ndarray:
-        return (marks >= first) & (marks <= last)
+        return np.flatnonzero((marks >= first) & (marks <= last))
+
+    uses = np.bincount(codes.take(in_wave(marks)))
+    own = np.flatnonzero(uses > 0)
+    of_words = arrays.records(SIGHTING, words[own], NO_CONTEXT, uses[own])
+
+    starts = in_wave(np.roll(marks, 1) * np.uint8(37) + marks) - 1
+    keys, contexts = _ngrams_from(words, codes, starts, order)
+    places, keys = arrays.sort_hashes(keys)
+    firsts = np.flatnonzero(arrays.changes(keys))
+    counts = np.diff(firsts, append=len(keys))
+
+    def found(dtype: np.dtype, chosen: np.ndarray, *rest: np.ndarray) -> np.ndarray:
+        return arrays.records(dtype, keys.take(chosen), contexts.take(places.take(chosen)), *rest)
+
+    repeated = found(SIGHTING, firsts[counts > 1], counts[counts > 1])
+    yield _flagged(combine(np.concatenate([of_words, repeated]), "count"), shards, False)
+    yield _flagged(found(SINGLE_SIGHTING, firsts[counts == 1]), shards, True)
+
+
+def _flagged(records: np.ndarray, shards: int, flag: bool) -> Columns:
+    parcels = scatter_sorted(records, shards)
+    return [*parcels, np.full(len(parcels[0]), flag)]
+
 
-    own = np.flatnonzero(in_wave(marks))
-    yield scatter(arrays.records(SIGHTING, words[own], NO_CONTEXT, np.bincount(codes)[own]), shards)
-    token_marks = marks = marks.take(codes)
-    for earlier, inside in enumerate(_within_texts(words, codes, order), start=1):
-        marks = np.roll(marks, 1) * np.uint8(37) + token_marks
-        ends = np.flatnonzero(inside & in_wave(marks))
-        *before, final = (words.take(codes[ends - back]) for back in range(earlier, -1, -1))
-        contexts = reduce(arrays.chain, before)
-        found = arrays.records(SIGHTING, arrays.chain(contexts, final), contexts, 1)
-        yield scatter(combine(found, "count"), shards)
+def _with_counts(sightings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same sightings, with the count of 1 that the single ones were sent without."""
+    for batch in sightings:
+        yield batch.filter(pc.invert(batch["once"]))
+        single = gather(batch.filter(batch["once"]), SINGLE_SIGHTING)
+        counted = arrays.records(SIGHTING, single["key"], single["context"], 1)
+        yield pa.record_batch({"payload": arrays.pack(counted)})
 
 
 def _totals(sightings: Iterator[pa.RecordBatch], discount: int, shards: int) -> Iterator[Columns]:
     """The counts of a shard's n-grams, and what they claim of their contexts' counts."""
-    counted = accumulate(sightings, SIGHTING, "count")
+    counted = accumulate(_with_counts(sightings), SIGHTING, "count")
     is_word = counted["context"] == NO_CONTEXT
     words = counted.compress(is_word)
     longer = counted.compress(~is_word & (counted["count"] > discount))
     claims = arrays.records(TOTAL, longer["context"], 0, longer["count"] - discount)
     others = np.concatenate([arrays.records(TOTAL, longer["key"], longer["count"], 0), claims])
-    for totals, of_words in (
-        (arrays.records(TOTAL, words["key"], words["count"], 0), True),
-        (combine(others, "count", "claimed"), False),
-    ):
-        parcels = scatter(totals, shards)
-        yield *parcels, np.full(len(parcels[0]), of_words)
+    yield _flagged(arrays.records(TOTAL, words["key"], words["count"], 0), shards, True)
+    yield _flagged(combine(others, "count", "claimed"), shards, False)
 
 
 def _weigh(totals: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
@@ -240,21 +289,21 @@ def _weigh(totals: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
     # Rounding must not make a context with continuations look like one without.
     ceiling = np.where(ngrams["claimed"] > 0, np.nextafter(np.float32(1), np.float32(0)), 1)
     weights = arrays.records(WEIGHTS, ngrams["count"], np.minimum(backoff, ceiling))
-    yield scatter(arrays.records(NGRAM, ngrams["key"], weights), shards)
+    yield scatter_sorted(arrays.records(NGRAM, ngrams["key"], weights), shards)
 
 
 def _requests(block: pa.RecordBatch, order: int, shards: int) -> Iterator[Columns]:
     """The sorted keys of a block's different n-grams, one length after the other."""
     words, codes = _stream(block)
-    longer = (np.sort(keys) for keys, _ in _longer_ngrams(words, codes, order))
-    for length, keys in enumerate([words, *longer], start=1):
-        parcels = scatter(keys.compress(arrays.changes(keys)).view([("key", "u8")]), shards)
+    longer = map(np.sort, _longer_ngrams(words, codes, order))
+    for length, keys in enumerate(chain([words], longer), start=1):
+        parcels = scatter_sorted(keys[arrays.changes(keys)].view([("key", "u8")]), shards)
         size = len(parcels[0])
         yield np.full(size, block["block"][0].as_py()), np.full(size, length), *parcels
 
 
 def _answers(shard: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Weights for each requested key, in the order asked, which spares sending the keys back.
+    """Which requested keys are known, and their weights. The order asked stands in for the keys.
 
     The shard's one parcel of n-grams, if it has any, is from no block and so comes first.
     """
@@ -262,42 +311,51 @@ def _answers(shard: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     own = first["block"].null_count
     ngrams = gather(first.slice(0, own), NGRAM)
     held = np.ascontiguousarray(ngrams["key"])
-    choices = np.append(ngrams["weights"], np.array((0, 1), WEIGHTS))
+    weights = np.ascontiguousarray(ngrams["weights"])
     for requests in filter(len, chain([first.slice(own)], shard)):
         keys, bounds = arrays.unpack(requests["payload"], np.uint64)
         places, known = arrays.find(held, keys)
-        weights = choices.take(np.where(known, places, len(held)))
-        address = (requests[name].to_numpy() for name in ("block", "length", "shard", "records"))
-        yield *address, arrays.pack(weights, bounds)
+        hits = np.flatnonzero(known)
+        payload = arrays.pack(weights.take(places.take(hits)), np.searchsorted(hits, bounds))
+        address = (requests[name].to_numpy() for name in ("block", "length", "shard"))
+        yield *address, arrays.pack(known, bounds), payload
 
 
 def _traverse(rows: pa.Table, smoothing: Smoothing) -> Iterator[Columns]:
     """Score a block's texts from its row and the answers to its requests."""
     block = rows.filter(rows["codes"].is_valid())
+    answers = rows.select(["shard", "known", "payload"])
     words, codes = _stream(block)
 
     def answered(length: int) -> tuple[np.ndarray, np.ndarray]:
-        parcels = rows.select(["shard", "payload"]).filter(pc.equal(rows["length"], length))
-        weights = gather(parcels.sort_by("shard"), WEIGHTS)
-        return weights["count"], weights["backoff"]
+        parcels = answers.filter(pc.equal(rows["length"], length)).sort_by("shard")
+        return np.flatnonzero(arrays.unpack(parcels["known"], bool)[0]), gather(parcels, WEIGHTS)
 
     def longer_levels() -> Iterator[Level]:
         shorter = codes
-        ngrams = _longer_ngrams(words, codes, smoothing.order)
-        for length, (keys, inside) in enumerate(ngrams, start=2):
-            seen = arrays.distinct(keys)
-            ends = np.flatnonzero(inside)[seen.first]
-            yield Level(codes[ends], shorter[ends - 1], shorter[ends], *answered(length))
-            shorter = np.zeros_like(codes)
-            shorter[inside] = seen.codes
-
-    counts, backoff = answered(1)
+        for length, keys in enumerate(_longer_ngrams(words, codes, smoothing.order), start=2):
+            known, weights = answered(length)
+            places, keys = arrays.sort_hashes(keys)
+            bounds = np.flatnonzero(np.append(arrays.changes(keys), True))
+            firsts, uses = bounds[known], bounds[known + 1] - bounds[known]
+            ends = places[firsts]
+            context, suffix = shorter[ends - 1], shorter[ends]
+            # Only a colliding hash can make an n-gram seem known when its parts are not.
+            sound = (context != MISSING) & (suffix != MISSING)
+            shorter = np.full_like(codes, MISSING)
+            shorter[places[arrays.ranges(firsts[sound], uses[sound])]] = arrays.owners(uses[sound])
+            fields = context, suffix, weights["count"], weights["backoff"]
+            yield Level(*(field[sound] for field in fields), shorter)
+
+    known, weights = answered(1)
+    counts, backoff = np.zeros(len(words), np.float32), np.ones(len(words), np.float32)
+    counts[known], backoff[known] = weights["count"], weights["backoff"]
     everything = smoothing.tokens + smoothing.pseudo_count * (smoothing.vocabulary + 1)
     alone = (counts.astype(float) + smoothing.pseudo_count) / everything
     automaton = Automaton(alone, counts, backoff, longer_levels(), smoothing.discount)
 
     sizes = arrays.unpack(block["sizes"], np.int64)[0]
-    per_token = (counts > 0).astype(int)[codes], np.log10(alone)[codes], automaton.read(codes)
+    per_token = (counts > 0)[codes], np.log10(alone)[codes], automaton.read(codes)
     sums = (np.add.reduceat(values, arrays.bounds_of(sizes)[:-1]) for values in per_token)
     yield arrays.unpack(block["doc_ids"], np.int64)[0], sizes, *sums
 

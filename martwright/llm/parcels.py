@@ -45,6 +45,15 @@ def scatter(records: np.ndarray, shards: int) -> Columns:
     return [shard[starts].astype(np.int32), np.diff(bounds), arrays.pack(records, bounds)]
 
 
+def scatter_sorted(records: np.ndarray, shards: int) -> Columns:
+    """``scatter`` for records in key order, which need only be cut where each shard begins."""
+    beginnings = ((np.arange(shards, dtype=np.uint64) << 32) + (shards - 1)) // shards << 32
+    starts = np.searchsorted(records["key"], beginnings)
+    used = np.flatnonzero(np.diff(starts, append=len(records)))
+    bounds = np.append(starts[used], len(records))
+    return [used.astype(np.int32), np.diff(bounds), arrays.pack(records, bounds)]
+
+
 def weigh(keys: np.ndarray, shards: int) -> Columns:
     """The ``LOAD`` rows for records with these keys: their parcels without the payload."""
     counts = np.bincount(_shard_of(keys, shards).view(np.int64))
